@@ -24,7 +24,7 @@ def jobs() -> dict[str, Job]:
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """The SQL, in DuckDB's dialect, that states what ``job`` returns by default, if there is any."""
+    """The DuckDB SQL that states what ``job`` returns by default, if there is any."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
 

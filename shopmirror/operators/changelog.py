@@ -6,11 +6,11 @@ key, anything else sets its row). Changes may come in any order, and more than o
 copies. Below, a key's *state* is its row as a struct, or null while it doesn't exist.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopmirror.functions.names import columns
-from shopmirror.operators.schema import align, require_keys
+from shopmirror.operators.schema import require_keys, require_same_columns
 from shopmirror.operators.skew import join_on_keys, with_slice
 from shopmirror.storage.workspace import materialize
 
@@ -30,9 +30,8 @@ def latest_states(log: DataFrame, like: DataFrame, keys: list[str]) -> DataFrame
 
 def apply_changes(table: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
     """The table after all changes of the log."""
-    untouched = join_on_keys(table, log.select(columns(keys)).distinct(), keys, "left_anti")
-    latest = latest_states(log, table, keys)
-    return untouched.unionByName(latest.where(F.col("state").isNotNull()).select("state.*"))
+    existing = latest_states(log, table, keys).where(F.col("state").isNotNull())
+    return _untouched(table, log, keys).unionByName(existing.select("state.*"))
 
 
 def daily_net_changes(table: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,7 +41,7 @@ def daily_net_changes(table: DataFrame, log: DataFrame, keys: list[str]) -> Data
     the calendar bounds every window.
     """
     per_day = (
-        _logged_states(log, table, keys)
+        _logged_states(log, table, keys, "changed_at")
         .groupBy(*columns(keys), F.to_date("changed_at").alias("day"))
         .agg(F.max("change_id").alias("change_id"), F.max_by("state", "change_id").alias("state"))
     )
@@ -79,38 +78,36 @@ def version_history(
     ``slices`` of change ids; windows run within a slice, and one summary row per key and slice
     carries across what the neighbouring slices need to know.
     """
-    changes = with_slice(_logged_states(log, table, keys), "change_id", "slice", slices).distinct()
+    deliveries = _logged_states(log, table, keys, "changed_at")
+    changes = with_slice(deliveries, "change_id", "slice", slices).distinct()
     starts = _starting_states(table, log, keys).withColumns(
         {"slice": F.lit(-1), "change_id": F.lit(0)}
     )
     timeline = changes.unionByName(starts, allowMissingColumns=True)
     versions = _number_versions(materialize(_drop_idle_changes(timeline, keys)), keys)
-    untouched = join_on_keys(table, log.select(columns(keys)).distinct(), keys, "left_anti")
-    return versions.unionByName(untouched.withColumn("version", F.lit(1)), allowMissingColumns=True)
+    only_versions = _untouched(table, log, keys).withColumn("version", F.lit(1))
+    return versions.unionByName(only_versions, allowMissingColumns=True)
 
 
 def _drop_idle_changes(timeline: DataFrame, keys: list[str]) -> DataFrame:
-    within = Window.partitionBy(*columns(keys), "slice").orderBy("change_id")
-    across = Window.partitionBy(columns(keys)).orderBy("slice")
-    carried = (
+    within, across = _slice_windows(keys)
+    handed_on = (
         timeline.groupBy(*columns(keys), "slice")
-        .agg(F.max_by("state", "change_id").alias("last_state"))
-        .select(*columns(keys), "slice", F.lag("last_state").over(across).alias("state_before"))
+        .agg(F.max_by("state", "change_id").alias("state"))
+        .withColumn("slice", F.lead("slice").over(across))
+        .where(F.col("slice").isNotNull())
     )
-    opens_slice = F.row_number().over(within) == 1
-    previous = F.when(opens_slice, F.col("state_before")).otherwise(F.lag("state").over(within))
     return (
-        join_on_keys(timeline, carried, [*keys, "slice"], "inner")
-        .withColumn("is_idle", F.col("state").eqNullSafe(previous))
-        .where(~F.col("is_idle"))
-        .drop("state_before", "is_idle")
+        timeline.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("is_idle", F.col("state").eqNullSafe(F.lag("state").over(within)))
+        .where(F.col("change_id").isNotNull() & ~F.col("is_idle"))
+        .drop("is_idle")
     )
 
 
 def _number_versions(timeline: DataFrame, keys: list[str]) -> DataFrame:
-    within = Window.partitionBy(*columns(keys), "slice").orderBy("change_id")
-    across = Window.partitionBy(columns(keys)).orderBy("slice")
-    carried = (
+    within, across = _slice_windows(keys)
+    handed_on = (
         timeline.groupBy(*columns(keys), "slice")
         .agg(F.count("state").alias("versions"), F.min_by("changed_at", "change_id").alias("start"))
         .select(
@@ -120,25 +117,32 @@ def _number_versions(timeline: DataFrame, keys: list[str]) -> DataFrame:
             F.lead("start").over(across).alias("next_start"),
         )
     )
-    version = F.col("versions_before") + F.count("state").over(within)
+    version = F.first("versions_before").over(within) + F.count("state").over(within)
+    end = F.coalesce(F.lead("changed_at").over(within), F.first("next_start").over(within))
     return (
-        join_on_keys(timeline, carried, [*keys, "slice"], "inner")
-        .select(
-            "state",
-            version.cast("int").alias("version"),
-            F.col("changed_at").alias("valid_from"),
-            F.coalesce(F.lead("changed_at").over(within), "next_start").alias("valid_to"),
-        )
+        timeline.unionByName(handed_on, allowMissingColumns=True)
+        .withColumns({"version": version.cast("int"), "valid_to": end})
         .where(F.col("state").isNotNull())
-        .select("state.*", "version", "valid_from", "valid_to")
+        .select("state.*", "version", F.col("changed_at").alias("valid_from"), "valid_to")
     )
 
 
-def _logged_states(log: DataFrame, like: DataFrame, keys: list[str]) -> DataFrame:
+def _slice_windows(keys: list[str]) -> tuple[WindowSpec, WindowSpec]:
+    """A key's rows within a slice, and its slices. A summary row has no change id, so it leads."""
+    within = Window.partitionBy(*columns(keys), "slice").orderBy("change_id")
+    return within, Window.partitionBy(columns(keys)).orderBy("slice")
+
+
+def _logged_states(log: DataFrame, like: DataFrame, keys: list[str], *extra: str) -> DataFrame:
     require_keys(like, keys)
-    align(log.select(columns(name for name in log.columns if name in like.columns)), like)
+    carried = [name for name in log.columns if name in like.columns]
+    require_same_columns(log.select(columns(carried)), like)
     state = F.when(F.col("op") != DELETE_OP, F.struct(columns(like.columns)))
-    return log.select(*columns(keys), "change_id", "changed_at", state.alias("state"))
+    return log.select(*columns(keys), "change_id", *extra, state.alias("state"))
+
+
+def _untouched(table: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
+    return join_on_keys(table, log.select(columns(keys)).distinct(), keys, "left_anti")
 
 
 def _starting_states(table: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:

@@ -74,7 +74,7 @@ def classify(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame
 
 
 def count_pending(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """One row: the ``row_count`` of a target with unique keys, and the keys a merge would change."""
+    """One row: the target's ``row_count``, and how many unique keys a merge would change."""
     return pair_by_key(source, target, keys).agg(
         F.count("old_row").alias("row_count"),
         F.count_if(F.col("change_type") != UNCHANGED).alias("pending_count"),

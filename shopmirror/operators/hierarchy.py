@@ -114,7 +114,7 @@ def _double_reach(teams: DataFrame) -> DataFrame:
 
 
 def _share_loop_totals(teams: DataFrame) -> DataFrame:
-    """Sums go round a loop again and again, so its nodes take the plain sum of all that reach it."""
+    """Sums circle a loop again and again, so its nodes take the plain sum of all that reach it."""
     endless = teams.where(F.col("ahead").isNotNull())
     per_loop = endless.groupBy("loop").agg(
         F.count("*").alias("loop_size"), F.sum("value").alias("loop_total")

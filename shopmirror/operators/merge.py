@@ -25,7 +25,7 @@ from shopmirror.operators.diff import (
     pair_by_key,
     tally_rows,
 )
-from shopmirror.operators.schema import require_keys
+from shopmirror.operators.schema import align, require_keys
 from shopmirror.operators.skew import join_on_keys
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
@@ -68,11 +68,12 @@ def merge_into(
     target = snapshot.read(base)
     changes = pair_by_key(source, target, keys).where(F.col("change_type") != UNCHANGED)
     if not delete_missing:
-        changes = changes.replace(DELETE, KEPT, "change_type")
+        spared = F.when(F.col("change_type") == DELETE, KEPT).otherwise(F.col("change_type"))
+        changes = changes.withColumn("change_type", spared)
     changes = materialize(changes)
     counts = _count_types(changes)
     if REPEATED in counts:
-        raise _refusal(keys, key_faults(source, target, keys))
+        raise _refusal(source, target, keys, changes.where(F.col("change_type") == REPEATED))
     if not counts.keys() - {KEPT}:
         return MergeResult(target, changes, keys, counts, base.partitioning and [])
     rows, partitions = _apply(snapshot, base, changes.where(F.col("change_type") != KEPT), keys)
@@ -132,9 +133,11 @@ def merge_tables(source: Tables, keys: Mapping[str, list[str]], store: SnapshotS
 
 def require_unique_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> None:
     """Check a merge's key on both sides without starting the merge."""
-    faults = materialize(key_faults(source, target, keys))
-    if not faults.isEmpty():
-        raise _refusal(keys, faults)
+    require_keys(target, keys)
+    uses = tally_rows(align(source, target).select(columns(keys)), target.select(columns(keys)))
+    repeated = materialize(uses.where(F.greatest("source_count", "target_count") > 1))
+    if not repeated.isEmpty():
+        raise _refusal(source, target, keys, repeated)
 
 
 def _apply(
@@ -165,6 +168,9 @@ def _count_types(changes: DataFrame) -> dict[str, int]:
     return dict(changes.groupBy("change_type").count().collect())
 
 
-def _refusal(keys: list[str], faults: DataFrame) -> RepeatedKeyError:
-    key = ", ".join(keys)
-    return RepeatedKeyError(f"Merge refused: the key ({key}) is not unique on both sides", faults)
+def _refusal(
+    source: DataFrame, target: DataFrame, keys: list[str], repeated: DataFrame
+) -> RepeatedKeyError:
+    at_fault = [join_on_keys(side, repeated, keys, "left_semi") for side in (source, target)]
+    message = f"Merge refused: {repeated.count()} values of the key ({', '.join(keys)}) repeat"
+    return RepeatedKeyError(message, key_faults(*at_fault, keys))

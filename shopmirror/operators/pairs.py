@@ -20,7 +20,7 @@ _PAIR = ["first", "second"]
 
 @dataclass(frozen=True)
 class _Bar:
-    """The count that a pair must reach. If it only ties, its first item must not exceed ``first``."""
+    """The count that a pair must reach. On a tie, its first item must not exceed ``first``."""
 
     count: int = 1
     first: object = None
@@ -43,16 +43,18 @@ def top_pairs(
     order = [F.desc("count"), F.asc("first"), F.asc("second")]
     items = items.select("basket", "item").dropna()
     frequency = items.groupBy("item").agg(F.count("*").alias("rows"))
-    ranking = frequency.orderBy(F.desc("rows"), "item").take(leaders + 1)
-    leading = items.where(F.col("item").isin([row.item for row in ranking[:leaders]]))
+    ranking = materialize(top_rows(frequency, [F.desc("rows"), F.asc("item")], leaders + 1))
+    is_leader = F.col("position") <= leaders
+    leading = items.join(F.broadcast(ranking.where(is_leader)), "item", "left_semi")
     best = top_rows(_count_pairs(leading, baskets), order, limit)
-    if len(ranking) <= leaders:
+    runner_up = ranking.where(~is_leader).first()
+    if runner_up is None:
         return best
 
     best = materialize(best)
     last = best.where(F.col("position") == limit).first()
     bar = _Bar(last["count"], last["first"]) if last else _Bar()
-    if ranking[leaders].rows < bar.count:
+    if runner_up["rows"] < bar.count:
         return best
 
     frequent = frequency.where(F.col("rows") >= bar.count).select("item")

@@ -1,4 +1,4 @@
-"""Numbering rows in a given order without sending them all to one task."""
+"""Sorting and numbering rows without sending them all to one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from shopmirror.storage.workspace import materialize
 
 
+def largest_first(report: DataFrame, measure: str, label: str) -> DataFrame:
+    """Sort by falling ``measure`` and break ties by ``label``, with nulls last in both."""
+    return report.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last(label))
+
+
 def top_rows(rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``position``. Each task passes on only its own best."""
     position = F.row_number().over(Window.orderBy(*order))

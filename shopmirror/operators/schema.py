@@ -10,6 +10,12 @@ from shopmirror.functions.names import columns
 
 def align(rows: DataFrame, like: DataFrame) -> DataFrame:
     """``rows`` in the column order of ``like``. Other names or types are refused, never cast."""
+    require_same_columns(rows, like)
+    return rows if rows.columns == like.columns else rows.select(columns(like.columns))
+
+
+def require_same_columns(rows: DataFrame, like: DataFrame) -> None:
+    """Refuse tables whose column names or types differ. Their order may."""
     given, wanted = dict(rows.dtypes), dict(like.dtypes)
     differences = [
         f"{name} is {given.get(name, 'missing')} against {wanted.get(name, 'missing')}"
@@ -18,7 +24,6 @@ def align(rows: DataFrame, like: DataFrame) -> DataFrame:
     ]
     if differences:
         raise SchemaMismatchError("The tables' columns differ: " + "; ".join(differences))
-    return rows if rows.columns == like.columns else rows.select(columns(like.columns))
 
 
 def require_comparable(rows: DataFrame) -> None:

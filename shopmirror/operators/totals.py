@@ -7,6 +7,11 @@ from shopmirror.functions.names import column, columns
 from shopmirror.storage.snapshots import Snapshot
 
 
+def last_step(totals: Snapshot) -> int | None:
+    """The last step that was added to the totals, if any."""
+    return totals.version().properties.get("step")
+
+
 def add_to_totals(
     totals: Snapshot, differences: DataFrame, groups: list[str], count: str, step: int
 ) -> bool:

@@ -9,30 +9,27 @@ from pyspark.sql import functions as F
 from shopmirror.functions.names import column, columns
 from shopmirror.operators.schema import require_keys
 from shopmirror.operators.skew import join_on_keys
+from shopmirror.storage.workspace import materialize
 
 LOADED = "loaded"
 CONFLICT = "conflict"
 NO_KEY = "no_key"
 
 
-def judge_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def key_verdicts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each different row with its number of ``copies`` and a ``verdict`` on its key.
 
     The verdict is 'no_key' if a key column is null, 'conflict' if a different row has the same
-    key, and otherwise 'loaded'. The loaded rows have unique keys.
+    key, and otherwise 'loaded'. The loaded rows have unique keys. ``rows`` is read once, now.
     """
     require_keys(rows, keys)
     has_key = reduce(and_, [key.isNotNull() for key in columns(keys)])
-    different = rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("copies"))
-    conflicts = (
-        different.where(has_key)
-        .groupBy(columns(keys))
-        .agg(F.count("*").alias("_versions"))
-        .where(F.col("_versions") > 1)
-    )
+    different = materialize(rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("copies")))
+    versions = different.groupBy(columns(keys)).agg(F.count("*").alias("_versions"))
+    conflicts = materialize(versions.where(F.col("_versions") > 1))
     verdict = F.when(~has_key, NO_KEY).when(F.col("_versions") > 1, CONFLICT).otherwise(LOADED)
-    judged = join_on_keys(different, conflicts, keys, "left").withColumn("verdict", verdict)
-    return judged.drop("_versions")
+    marked = join_on_keys(different, conflicts, keys, "left").withColumn("verdict", verdict)
+    return marked.drop("_versions")
 
 
 def count_orphans(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.operators.copying import ChangeLog, IfExists, copy_one_moment, copy_tables
 from shopmirror.operators.profile import describe_tables, null_counts
-from shopmirror.operators.validation import LOADED, judge_keys
+from shopmirror.operators.validation import LOADED, key_verdicts
 from shopmirror.shop import (
     KEYS,
     LIVE_TABLES,
@@ -20,7 +20,7 @@ from shopmirror.shop import (
 )
 from shopmirror.sources.tables import Source, Tables, open_tables
 from shopmirror.storage.snapshots import SnapshotStore
-from shopmirror.storage.workspace import materialize, output_folder
+from shopmirror.storage.workspace import output_folder
 
 CHANGE_LOGS = {ORDERS: ChangeLog(ORDER_CHANGES, KEYS[ORDERS])}
 
@@ -96,11 +96,11 @@ def validated_payment_snapshot(
     Returns each different row with its number of copies and the verdict on it.
     """
     store = SnapshotStore(spark, output_folder(spark, output))
-    judged = materialize(judge_keys(Shop(spark, source).payments, KEYS[PAYMENTS]))
+    payments = key_verdicts(Shop(spark, source).payments, KEYS[PAYMENTS])
     is_loaded = F.col("verdict") == LOADED
-    store.quarantine(PAYMENTS).replace(judged.where(~is_loaded))
-    store.snapshot(PAYMENTS).replace(judged.where(is_loaded).drop("copies", "verdict"))
-    return judged
+    store.quarantine(PAYMENTS).replace(payments.where(~is_loaded))
+    store.snapshot(PAYMENTS).replace(payments.where(is_loaded).drop("copies", "verdict"))
+    return payments
 
 
 def _sizes_with(

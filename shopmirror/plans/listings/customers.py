@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopmirror.functions.custom import TextFunction, apply_to_column, search_key
 from shopmirror.functions.money import MONEY, money_sum
 from shopmirror.functions.text import replace_literal, star_middle
+from shopmirror.operators.ranking import largest_first
 from shopmirror.plans import sales
 from shopmirror.shop import SHIPPED, Shop
 from shopmirror.sources.tables import Source
@@ -38,8 +39,9 @@ def dialling_list(spark: SparkSession, source: Source) -> DataFrame:
 
 def customers_by_credit_limit(spark: SparkSession, source: Source) -> DataFrame:
     """All customers from the highest credit limit to the lowest, those without one last."""
-    limits = Shop(spark, source).customers.select("customer_number", "customer_name", "credit_limit")
-    return limits.orderBy(F.desc("credit_limit"), "customer_number")
+    customers = Shop(spark, source).customers
+    limits = customers.select("customer_number", "customer_name", "credit_limit")
+    return largest_first(limits, "credit_limit", "customer_number")
 
 
 def customers_without_orders(spark: SparkSession, source: Source) -> DataFrame:

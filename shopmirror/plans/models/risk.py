@@ -7,7 +7,7 @@ limit, and how often the customer and their country cancelled before.
 from datetime import date
 from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ _MEASURES = ["lead_days", "log_value", "log_credit_limit"]
 _KNOTS = [0.01, 0.25, 0.5, 0.75, 0.99]
 # A country's or customer's rate starts from this many imagined orders at the wider average.
 _PRIOR_ORDERS = 30
+# Features are scaled so that rounding them to whole steps loses little.
+_STEPS_PER_LOG_ODDS = 5
+_STEPS_PER_RAMP = 2
 
 
 def cancellation_risk(
@@ -40,19 +43,31 @@ def cancellation_risk(
     rated = _with_rate(orders, orders, "country", "country_rate", F.lit(training.rate))
     rated = _with_rate(rated, orders, "customer_number", "customer_rate", F.col("country_rate"))
     country, customer = _log_odds("country_rate"), _log_odds("customer_rate")
-    features = [country, customer - country]
+    features = [country * _STEPS_PER_LOG_ODDS, (customer - country) * _STEPS_PER_LOG_ODDS]
     for name in _MEASURES:
-        features += _ramps(F.col(name), training[name] or [])
-    examples = materialize(rated.select("order_number", "label", F.array(features).alias("values")))
-    examples = examples.withColumn("features", array_to_vector("values"))
+        features += [ramp * _STEPS_PER_RAMP for ramp in _ramps(F.col(name), training[name] or [])]
+    names = [f"feature_{index}" for index in range(len(features))]
+    examples = rated.withColumns(dict(zip(names, features)))
 
-    model = LogisticRegression(regParam=0.003, tol=1e-4).fit(examples.where(is_training))
-    risk = vector_to_array("probability")[1].alias("risk")
-    return model.transform(examples.where(~is_training)).select("order_number", risk)
+    model = _fit(examples.where(is_training), names)
+    scored = model.transform(_with_vector(examples.where(~is_training), names))
+    return scored.select("order_number", vector_to_array("probability")[1].alias("risk"))
+
+
+def _fit(examples: DataFrame, features: list[str]) -> LogisticRegressionModel:
+    """Fit on counts of orders with the same rounded features, so iterations don't reread orders."""
+    rounded = [F.rint(name).cast("int").alias(name) for name in features]
+    cells = materialize(examples.groupBy("label", *rounded).count())
+    regression = LogisticRegression(weightCol="count", regParam=0.003, tol=1e-4)
+    return regression.fit(_with_vector(cells, features))
+
+
+def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(features).cast("array<double>")))
 
 
 def _describe_orders(shop: Shop, cutoff: date | str) -> DataFrame:
-    """The dated orders. Only those before the cutoff have a ``label``, so no later outcome leaks."""
+    """The dated orders. Only those before the cutoff get a ``label``: no later outcome leaks."""
     dated = shop.orders.dropna(subset="order_date")
     valued = dated.join(sales.totals_by(shop.order_lines, "order_number"), "order_number", "left")
     is_cancelled = F.col("status").eqNullSafe(CANCELLED).cast("double")

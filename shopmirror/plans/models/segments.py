@@ -21,15 +21,15 @@ def customer_segments(
     if mixes.isEmpty():
         return mixes.select("customer_number", "line_count", F.lit(0).alias("segment"))
     points = mixes.withColumn("features", array_to_vector("mix"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).select("customer_number", "line_count", "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+    return k_means.fit(points).transform(points).select("customer_number", "line_count", "segment")
 
 
 def _customer_mixes(shop: Shop, status: str) -> DataFrame:
     """Per known customer, the ``line_count`` and each product line's share of it as an array."""
     listed = shop.product_lines.select("product_line").take(_MOST_PRODUCT_LINES + 1)
     if len(listed) > _MOST_PRODUCT_LINES:
-        raise ValueError(f"A mix of over {_MOST_PRODUCT_LINES} product lines is too wide to cluster")
+        raise ValueError(f"Over {_MOST_PRODUCT_LINES} product lines are too many to cluster by")
     shares = [
         F.count_if(F.col("product_line") == name) / F.count("*") for (name,) in sorted(listed)
     ]

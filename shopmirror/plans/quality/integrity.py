@@ -1,13 +1,14 @@
-"""Whether tables that were copied one after another still fit together."""
+"""Whether copied tables still fit together, and still match their source."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmirror.operators.profile import drift_by
 from shopmirror.operators.validation import count_orphans
 from shopmirror.session import run_each
-from shopmirror.shop import FOREIGN_KEYS, KEYS, LIVE_TABLES
+from shopmirror.shop import FOREIGN_KEYS, KEYS, LIVE_TABLES, Shop
 from shopmirror.sources.tables import Source, open_tables
 
 
@@ -21,3 +22,13 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
         for child, column, parent in FOREIGN_KEYS
     ]
     return reduce(DataFrame.unionByName, checks)
+
+
+def snapshot_drift_by_day(spark: SparkSession, source: Source) -> DataFrame:
+    """Find by checksums the order dates on which snapshot and live table differ.
+
+    It shuffles no orders, so it is a cheap test of whether a merge is due, or has worked.
+    """
+    shop = Shop(spark, source)
+    drift = drift_by(shop.orders, shop.old_orders, F.to_date("order_date"))
+    return drift.toDF("order_date", "live_count", "snapshot_count", "drifted")

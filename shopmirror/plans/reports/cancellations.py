@@ -1,10 +1,11 @@
 """Which countries cancel the most."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmirror.operators.diff import tally_rows
-from shopmirror.operators.totals import add_to_totals
+from shopmirror.operators.ranking import largest_first, with_position
+from shopmirror.operators.totals import add_to_totals, last_step
 from shopmirror.plans import sales
 from shopmirror.shop import CANCELLED, Shop
 from shopmirror.sources.tables import Source
@@ -13,6 +14,7 @@ from shopmirror.storage.snapshots import SnapshotStore
 from shopmirror.storage.workspace import materialize, output_folder
 
 CANCELLATION_REPORT = "cancelled_count_by_country"
+REFRESHED_REPORT = "refreshed_cancellations"
 
 
 def cancelled_orders_by_country(
@@ -23,17 +25,21 @@ def cancelled_orders_by_country(
     output: str | None = None,
     result_format: str = PARQUET,
 ) -> DataFrame:
-    """Count cancelled orders per customer country and store the report, largest count first."""
-    shop = Shop(spark, source)
-    order = [F.desc("count"), F.asc_nulls_last("country")]
-    report = sales.count_by_country(sales.orders_with(shop.orders, status), shop.customers)
+    """Count cancelled orders per customer country and store the report.
+
+    The stored rows come back with the largest count first, so the first row answers which country
+    cancels the most.
+    """
+    report = _ranked_countries(Shop(spark, source), status)
     path = f"{output_folder(spark, output)}/{CANCELLATION_REPORT}"
-    return store_result(report.orderBy(order), path, result_format).orderBy(order)
+    return largest_first(store_result(report, path, result_format), "count", "country")
 
 
-def most_cancelling_country(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """Store the cancellation report and answer with its first row."""
-    return cancelled_orders_by_country(spark, source, **options).limit(1)
+def most_cancelling_country(
+    spark: SparkSession, source: Source, *, status: str = CANCELLED
+) -> DataFrame:
+    """The first row of the cancellation report alone, without storing anything."""
+    return _ranked_countries(Shop(spark, source), status).limit(1)
 
 
 def cancelled_items_by_country(
@@ -53,8 +59,8 @@ def cancelled_items_by_country(
     )
     measures = ["order_count", "line_count", "item_count"]
     per_country = sales.sum_by_country(per_order, shop.customers, measures)
-    countries = Window.orderBy(F.desc("item_count"), F.asc_nulls_last("country"))
-    report = per_country.withColumn("position", F.row_number().over(countries))
+    ranked = with_position(per_country, [F.desc("item_count"), F.asc_nulls_last("country")])
+    report = ranked.withColumn("position", F.col("position").cast("int"))
     path = f"{output_folder(spark, output)}/cancelled_items_by_country"
     return store_result(report, path, result_format).orderBy("position")
 
@@ -76,47 +82,50 @@ def cancellation_rate_by_year(
 
 
 def refresh_cancellation_report(
-    spark: SparkSession,
-    source: Source,
-    *,
-    status: str = CANCELLED,
-    refresh_number: int = 1,
-    output: str | None = None,
+    spark: SparkSession, source: Source, *, status: str = CANCELLED, output: str | None = None
 ) -> DataFrame:
-    """Update the stored cancellation report from the orders that changed since the snapshot.
+    """Update a stored cancellation report from the orders that changed since it was made.
 
-    Returns what each country had, gained and lost, and what the stored report now says. Give
-    each new pair of snapshot and live table a greater ``refresh_number``; repeating a number
-    counts nothing twice.
+    Returns what each country had, gained and lost, and what the stored report now says. The first
+    run starts the report from the earlier extract of the orders. The report records which version
+    of the cancelled orders it has counted, so a refresh that is repeated or restarted counts
+    nothing twice. Customers are taken to stay in their country.
     """
     shop = Shop(spark, source)
-    before = sales.orders_with(shop.old_orders, status)
-    report = SnapshotStore(spark, output_folder(spark, output)).seed(
-        CANCELLATION_REPORT, sales.count_by_country(before, shop.customers)
-    )
-    now = sales.orders_with(shop.orders, status)
+    store = SnapshotStore(spark, output_folder(spark, output))
+
+    def cancelled(orders: DataFrame) -> DataFrame:
+        return sales.orders_with(orders, status).select("order_number", "customer_number")
+
+    counted = store.seed("counted_cancellations", cancelled(shop.old_orders))
+    report = store.seed(REFRESHED_REPORT, sales.count_by_country(counted.read(), shop.customers))
+    old = report.read().toDF("country", "old_count")
+
+    before = counted.read(counted.version(last_step(report) or 1))
+    now = counted.replace(cancelled(shop.orders))
     moves = materialize(_gains_and_losses(now, before, shop.customers))
     net = moves.select("country", (F.col("added") - F.col("removed")).alias("count"))
-    add_to_totals(report, net, ["country"], "count", refresh_number)
+    add_to_totals(report, net, ["country"], "count", step=counted.version().number)
 
-    current = report.version()
-    old = report.read(report.version(current.number - 1)).toDF("country", "old_count")
-    new = report.read(current).toDF("country", "new_count")
     measures = ["old_count", "added", "removed", "new_count"]
     return (
         old.unionByName(moves, allowMissingColumns=True)
-        .unionByName(new, allowMissingColumns=True)
+        .unionByName(report.read().toDF("country", "new_count"), allowMissingColumns=True)
         .groupBy("country")
         .agg(*[F.sum(measure).alias(measure) for measure in measures])
         .fillna(0)
     )
 
 
+def _ranked_countries(shop: Shop, status: str) -> DataFrame:
+    counts = sales.count_by_country(sales.orders_with(shop.orders, status), shop.customers)
+    return largest_first(counts, "count", "country")
+
+
 def _gains_and_losses(now: DataFrame, before: DataFrame, customers: DataFrame) -> DataFrame:
     """Per country, the orders ``added`` to and ``removed`` from it. A move within it is neither."""
-    owner = ["order_number", "customer_number"]
     changed = (
-        tally_rows(now.select(owner), before.select(owner))
+        tally_rows(now, before)
         .withColumn("net", F.col("source_count") - F.col("target_count"))
         .where(F.col("net") != 0)
     )

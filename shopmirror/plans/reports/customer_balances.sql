@@ -1,5 +1,6 @@
 WITH bills AS (
-    SELECT customer_number, sum(quantity_ordered * price_each::DECIMAL(21, 2))::DECIMAL(31, 2) AS debit
+    SELECT customer_number,
+           sum(quantity_ordered * price_each::DECIMAL(21, 2))::DECIMAL(31, 2) AS debit
     FROM shop_orderdetails JOIN shop_orders USING (order_number)
     WHERE status = 'Shipped'
     GROUP BY customer_number

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.money import MONEY, line_amount, money_sum, or_zero
 from shopmirror.functions.periods import in_year, month_number
+from shopmirror.operators.ranking import largest_first
 from shopmirror.plans import sales
 from shopmirror.shop import REPORT_YEAR, SHIPPED, Shop
 from shopmirror.sources.tables import Source
@@ -23,16 +24,21 @@ def revenue_by_product_line(
     output: str | None = None,
     result_format: str = PARQUET,
 ) -> DataFrame:
-    """Sum a year's shipped revenue per product line and store the report, largest first."""
-    order = [F.desc("revenue"), F.asc("product_line")]
-    report = _line_totals(Shop(spark, source), status, year).select("product_line", "revenue")
+    """Sum a year's shipped revenue per product line and store the report.
+
+    The stored rows come back with the largest revenue first, so the first row answers which line
+    earns the most.
+    """
+    report = _ranked_lines(Shop(spark, source), status, year)
     path = f"{output_folder(spark, output)}/{REVENUE_REPORT}"
-    return store_result(report.orderBy(order), path, result_format).orderBy(order)
+    return largest_first(store_result(report, path, result_format), "revenue", "product_line")
 
 
-def top_earning_product_line(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """Store the revenue report and answer with its first row."""
-    return revenue_by_product_line(spark, source, **options).limit(1)
+def top_earning_product_line(
+    spark: SparkSession, source: Source, *, status: str = SHIPPED, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The first row of the revenue report alone, without storing anything."""
+    return _ranked_lines(Shop(spark, source), status, year).limit(1)
 
 
 def best_selling_line_by_units(
@@ -153,6 +159,11 @@ def revenue_restatement(
     return old.join(new, "product_line", "full").withColumn("difference", difference)
 
 
+def _ranked_lines(shop: Shop, status: str, year: int) -> DataFrame:
+    revenue = _line_totals(shop, status, year).select("product_line", "revenue")
+    return largest_first(revenue, "revenue", "product_line")
+
+
 def _line_totals(shop: Shop, status: str, year: int) -> DataFrame:
     orders = sales.orders_with(shop.orders, status, year)
     return sales.product_line_totals(orders, shop.order_lines, shop.listed_products)

@@ -1,5 +1,6 @@
 WITH earlier AS (
-    SELECT product_line, sum(quantity_ordered * price_each::DECIMAL(21, 2))::DECIMAL(31, 2) AS old_revenue
+    SELECT product_line,
+           sum(quantity_ordered * price_each::DECIMAL(21, 2))::DECIMAL(31, 2) AS old_revenue
     FROM snap_orderdetails
     JOIN snap_orders USING (order_number)
     JOIN shop_products USING (product_code)
@@ -7,7 +8,8 @@ WITH earlier AS (
     WHERE status = 'Shipped' AND year(order_date) = 2005
     GROUP BY product_line
 ), later AS (
-    SELECT product_line, sum(quantity_ordered * price_each::DECIMAL(21, 2))::DECIMAL(31, 2) AS new_revenue
+    SELECT product_line,
+           sum(quantity_ordered * price_each::DECIMAL(21, 2))::DECIMAL(31, 2) AS new_revenue
     FROM shop_orderdetails
     JOIN shop_orders USING (order_number)
     JOIN shop_products USING (product_code)

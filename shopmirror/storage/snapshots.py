@@ -89,9 +89,10 @@ class Snapshot:
         return self._journal.has(1)
 
     def require_absent(self) -> None:
-        """Refuse a path that holds a snapshot, or a table that plain Spark has written."""
-        if self.exists() or files.exists(self.spark, f"{self.path}/_SUCCESS"):
-            raise SnapshotExistsError(f"A table is already stored at {self.path}")
+        """Refuse a path that already holds a table."""
+        self._refuse_foreign_table()
+        if self.exists():
+            raise SnapshotExistsError(f"A snapshot already exists at {self.path}")
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one by its number."""
@@ -159,6 +160,10 @@ class Snapshot:
         properties = {**base.properties, **(properties or {})}
         return self.publish(replace(draft, folders=kept + draft.folders, properties=properties))
 
+    def restore(self, number: int) -> DataFrame:
+        """Undo later writes by publishing an earlier version again. No data is copied."""
+        return self.publish(replace(self.version(number), number=self._journal.last_number() + 1))
+
     def stage(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Version:
         """Write the next version without showing it to readers yet."""
         return self._write(rows, partitioning, self._journal.last_number() + 1)
@@ -192,7 +197,12 @@ class Snapshot:
             if name.partition("-")[0] in finished and name not in used
         ]
 
+    def _refuse_foreign_table(self) -> None:
+        if files.exists(self.spark, f"{self.path}/_SUCCESS"):
+            raise SnapshotExistsError(f"{self.path} holds a table that is not a snapshot")
+
     def _write(self, rows: DataFrame, partitioning: Partitioning | None, number: int) -> Version:
+        self._refuse_foreign_table()
         folder = f"v{number}-{uuid4().hex[:8]}"
         if partitioning is None:
             rows.write.parquet(f"{self.path}/{folder}")

@@ -6,10 +6,12 @@ table. No input is dropped for being late, and the result doesn't depend on the
 """
 
 from datetime import timedelta
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmirror.errors import SourceError
 from shopmirror.functions.periods import hour_start
 from shopmirror.operators.changelog import DELETE_OP, INSERT_OP, UPDATE_OP
 from shopmirror.operators.totals import add_to_totals
@@ -132,7 +134,7 @@ def stream_cancelled_by_country(
     # For a table of cancelled orders, a change to any other status is a delete.
     op = F.when(F.col("status") == status, F.col("op")).otherwise(DELETE_OP).alias("op")
     changes = _arrivals(spark, source, ORDER_CHANGES, files_per_batch)
-    catch_up(each_batch(changes.select("change_id", "changed_at", op, *owner), report, follow))
+    catch_up(each_batch(changes.select("change_id", op, *owner), report, follow))
     return report.read()
 
 
@@ -162,7 +164,7 @@ def stream_hourly_changes(
     spark: SparkSession,
     source: str,
     *,
-    late_after_minutes: float = 10,
+    late_after_minutes: float = 10.0,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
@@ -175,8 +177,8 @@ def stream_hourly_changes(
         (delay > F.lit(timedelta(minutes=late_after_minutes))).alias("is_late"),
     )
 
-    def summarise(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("hour_start").agg(
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("hour_start").agg(
             F.count("*").alias("change_count"),
             F.count_if(op == INSERT_OP).alias("inserts"),
             F.count_if(op == UPDATE_OP).alias("updates"),
@@ -185,12 +187,15 @@ def stream_hourly_changes(
         )
 
     hours = Snapshot(spark, f"{output_folder(spark, output)}/streamed_hourly_changes")
-    writer = sum_into(first_deliveries(deliveries), hours, summarise, ["hour_start"], "change_count")
+    changes = first_deliveries(deliveries)
+    writer = sum_into(changes, hours, summarise, ["hour_start"], "change_count")
     with state_on_disk(spark):
         catch_up(writer.outputMode("update"))
     return hours.read()
 
 
 def _arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
+    if not isinstance(source, str | PathLike):
+        raise SourceError("A streaming job needs a folder as its source")
     path = ParquetFolder(spark, source).path(table)
     return arriving_files(spark, path, SCHEMAS[table], files_per_batch)

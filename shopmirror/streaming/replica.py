@@ -50,8 +50,11 @@ class Replica:
         blocks = base.partitioning and base.partitioning.values_in(log)
         stored = self.snapshot.read(base, partitions=blocks)
         with materialized(self._newer_rows(log, stored)) as newer:
+            if newer.isEmpty():
+                return
             if before_write:
-                before_write(_existing(stored.join(newer, self._key, "left_semi")), _existing(newer))
+                replaced = stored.join(newer, self._key, "left_semi")
+                before_write(_existing(replaced), _existing(newer))
             merged = newer.unionByName(stored.join(newer, self._key, "left_anti"))
             self.snapshot.revise(base, merged, partitions=blocks)
 

@@ -62,6 +62,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows that each task produces."""
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def breaking(rows: DataFrame) -> DataFrame:
     """``rows`` followed by a task that fails with 'disk full', a fault made up for the tests."""
     failure = F.raise_error(F.concat(F.lit("disk full "), F.col("id")))
