@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.errors import UnstableSourceError
 from shopmirror.operators.changelog import apply_changes
-from shopmirror.operators.profile import fingerprint
+from shopmirror.operators.checksums import fingerprint
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
 from shopmirror.storage.snapshots import SnapshotStore, Version

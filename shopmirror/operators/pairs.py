@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.operators.ranking import top_rows
+from shopmirror.operators.ranking import largest_first, top_rows
 from shopmirror.operators.skew import join_on_keys, shuffle_width
 from shopmirror.storage.workspace import materialize
 
@@ -40,10 +40,10 @@ def top_pairs(
     ``baskets`` count. Ties go to the lesser items. ``leaders`` and ``small_basket`` bound how many
     items one task pairs up for one basket; they affect the cost and never the result.
     """
-    order = [F.desc("count"), F.asc("first"), F.asc("second")]
+    order = largest_first("count", *_PAIR)
     items = items.select("basket", "item").dropna()
     frequency = items.groupBy("item").agg(F.count("*").alias("rows"))
-    ranking = materialize(top_rows(frequency, [F.desc("rows"), F.asc("item")], leaders + 1))
+    ranking = materialize(top_rows(frequency, largest_first("rows", "item"), leaders + 1))
     is_leader = F.col("position") <= leaders
     leading = items.join(F.broadcast(ranking.where(is_leader)), "item", "left_semi")
     best = top_rows(_count_pairs(leading, baskets), order, limit)

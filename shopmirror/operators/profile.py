@@ -3,11 +3,10 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from shopmirror.functions.names import column, columns
-from shopmirror.operators.schema import require_comparable, stack
+from shopmirror.functions.names import column
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
 
@@ -16,7 +15,6 @@ _REGISTER_BITS = 14
 # A frequent-items sketch with this many counters per 1/share miscounts by a quarter of the
 # share at most.
 _COUNTERS_PER_SHARE = 12
-# Per-task sketches are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
 
 
@@ -52,25 +50,22 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """One row per column: its name, exact ``filled_count`` and ``distinct_estimate``."""
-    return _per_column(
-        rows,
-        [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(column(name)).alias("filled_count"),
-                estimate_distinct(column(name)).alias("distinct_estimate"),
-            )
-            for name in rows.columns
-        ],
-    )
+    partial_results, results = [], []
+    for index, name in enumerate(rows.columns):
+        partial_results += [
+            F.count(column(name)).alias(f"filled_{index}"),
+            _distinct_sketch(column(name)).alias(f"sketch_{index}"),
+        ]
+        filled = F.coalesce(F.sum(f"filled_{index}"), F.lit(0))
+        estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{index}")), filled)
+        results.append(F.struct(F.lit(name), filled, estimate))
+    merged = _per_column(_in_merge_groups(rows).agg(*partial_results), results)
+    return merged.toDF("column_name", "filled_count", "distinct_estimate")
 
 
 def estimate_distinct(value: Column) -> Column:
     """Aggregate: about how many different non-null values there are, never more than rows."""
-    # Hashing first admits every type, and empty text, which the sketch would skip.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
-    return F.least(estimate, F.count(value))
+    return F.least(F.hll_sketch_estimate(_distinct_sketch(value)), F.count(value))
 
 
 def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
@@ -82,9 +77,7 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     counters = round(_COUNTERS_PER_SHARE / share)
     most_values = round(2 / share)
     return (
-        rows.select(column(name).alias("value"))
-        .dropna()
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        _in_merge_groups(rows.select(column(name).alias("value")).dropna())
         .agg(
             F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
             F.count("*").alias("total"),
@@ -101,34 +94,14 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     )
 
 
-def fingerprint(rows: DataFrame) -> tuple:
-    """The row count and a checksum that ignores row order. Computing it shuffles no rows."""
-    return tuple(rows.agg(F.count("*"), F.sum(_row_hash(rows))).first())
-
-
-def drift_by(source: DataFrame, target: DataFrame, group: Column) -> DataFrame:
-    """Per ``group``: ``source_count``, ``target_count`` and whether the two sides have ``drifted``.
-
-    Only 64-bit checksums are shuffled, so this costs one scan of each side. A group that is
-    flagged does differ; one that differs is missed only if the checksums collide.
-    """
-    require_comparable(source)
-    in_source, row_hash = F.col("_side") == "source", _row_hash(source)
-    return (
-        stack({"source": source, "target": target}, origin="_side")
-        .groupBy(group)
-        .agg(
-            F.count_if(in_source).alias("source_count"),
-            F.count_if(~in_source).alias("target_count"),
-            (F.sum(F.when(in_source, row_hash).otherwise(-row_hash)) != 0).alias("drifted"),
-        )
-    )
+def _distinct_sketch(value: Column) -> Column:
+    """Hashing first admits every type, and also empty text, which the sketch would skip."""
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A hash wide enough to be summed. ``xxhash64`` skips nulls, so their places are added."""
-    values = columns(sorted(rows.columns))
-    return F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(28,0)")
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    """Group the scan's tasks, so that their sketches merge in two steps and not all in one task."""
+    return rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
 
 
 def _per_column(rows: DataFrame, aggregates: list[Column]) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shopmirror.storage.workspace import materialize
 
 
-def largest_first(report: DataFrame, measure: str, label: str) -> DataFrame:
-    """Sort by falling ``measure`` and break ties by ``label``, with nulls last in both."""
-    return report.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last(label))
+def largest_first(measure: str, *labels: str) -> list[Column]:
+    """The order of every report: falling ``measure``, ties by ``labels``, nulls last in all."""
+    return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, labels)]
 
 
 def top_rows(rows: DataFrame, order: list[Column], limit: int) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shopmirror.functions.names import column, columns
 
 _SMALLEST_RUN = 10_000
+_SLICES_PER_TASK = 4
+_MOST_SLICES = 2048
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -30,10 +32,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -
 def with_slice(rows: DataFrame, order: str, name: str, slices: int | None = None) -> DataFrame:
     """Number the rows' equally filled ranges of the numeric column ``order``, from 0 upwards.
 
-    Grouping by a key and this slice keeps every group about as small as an average task's share,
-    and keeps the order within and between the groups of a key.
+    Grouped by a key and this slice, no group holds much more than one in ``slices`` of all rows,
+    and a key's groups follow each other in order.
     """
-    slices = slices or shuffle_width(rows)
+    slices = slices or min(_SLICES_PER_TASK * shuffle_width(rows), _MOST_SLICES)
     shares = [step / slices for step in range(1, slices)] or [1.0]
     cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / slices))) or [0.0]
     bucketizer = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol=name)

@@ -41,7 +41,7 @@ def customers_by_credit_limit(spark: SparkSession, source: Source) -> DataFrame:
     """All customers from the highest credit limit to the lowest, those without one last."""
     customers = Shop(spark, source).customers
     limits = customers.select("customer_number", "customer_name", "credit_limit")
-    return largest_first(limits, "credit_limit", "customer_number")
+    return limits.orderBy(largest_first("credit_limit", "customer_number"))
 
 
 def customers_without_orders(spark: SparkSession, source: Source) -> DataFrame:

@@ -63,5 +63,6 @@ def revenue_lines(spark: SparkSession, source: Source, *, year: int = REPORT_YEA
     """The order lines behind the revenue report, with their product line and amount."""
     shop = Shop(spark, source)
     orders = sales.orders_with(shop.orders, SHIPPED, year)
-    lines = sales.sold_lines(orders, shop.order_lines, shop.listed_products)
-    return lines.select("order_number", "order_date", "product_code", "product_line", "amount")
+    lines = sales.lines_near(orders, shop.order_lines)
+    sold = sales.sold_lines(orders, lines, shop.listed_products)
+    return sold.select("order_number", "order_date", "product_code", "product_line", "amount")

@@ -1,8 +1,8 @@
 """A forecast of monthly revenue per product line.
 
 Revenue is noisy, because a single bulk order can multiply a line's month. So growth and season are
-learnt from the number of order lines of the whole shop, and each product line is then given its
-usual (median) revenue per such order line.
+learnt from the whole shop's number of orders, and each product line is then given its usual
+(median) revenue per order of the shop.
 """
 
 from datetime import date
@@ -15,7 +15,6 @@ from shopmirror.functions.periods import month_number
 from shopmirror.plans import sales
 from shopmirror.shop import SHIPPED, Shop
 from shopmirror.sources.tables import Source
-from shopmirror.storage.workspace import materialize
 
 _TREND_MONTHS = 36
 _MIX_MONTHS = 12
@@ -33,19 +32,19 @@ def forecast_line_revenue(
     """Forecast each product line's shipped revenue from the orders dated before ``first_month``."""
     shop = Shop(spark, source)
     origin = F.trunc(F.lit(first_month).cast("date"), "month")
-    earlier = sales.orders_with(shop.orders, status).where(F.col("order_date") < origin)
-    age = month_number(origin) - month_number(F.col("order_date"))
-    monthly = materialize(
-        sales.sold_lines(earlier, sales.priced(shop.order_lines), shop.listed_products)
-        .groupBy("product_line", age.alias("age"))
-        .agg(F.count("*").alias("line_count"), F.sum("amount").cast("double").alias("revenue"))
-    )
-    volumes = monthly.groupBy("age").agg(F.sum("line_count").alias("volume"))
-    recent = dict(volumes.where(F.col("age") <= _TREND_MONTHS).collect())
-    history = [recent.get(months_ago, 0) for months_ago in range(_TREND_MONTHS, 0, -1)]
+    placed = F.col("order_date")
+    age = month_number(origin) - month_number(placed)
+    orders = sales.orders_with(shop.orders, status).withColumn("age", age)
+
+    def orders_of_last(span: int) -> DataFrame:
+        return orders.where((placed >= F.add_months(origin, -span)) & (placed < origin))
+
+    volumes = dict(orders_of_last(_TREND_MONTHS).groupBy("age").count().collect())
+    history = [volumes.get(months_ago, 0) for months_ago in range(_TREND_MONTHS, 0, -1)]
+    yields = _usual_yields(shop, orders_of_last(_MIX_MONTHS), history[-_MIX_MONTHS:])
     coming = F.posexplode(F.lit(extend_series(history, months))).alias("step", "volume")
     return (
-        shop.product_lines.join(_usual_yields(monthly, volumes), "product_line", "left")
+        shop.product_lines.join(yields, "product_line", "left")
         .select("product_line", "usual_yield", coming)
         .select(
             "product_line",
@@ -55,16 +54,22 @@ def forecast_line_revenue(
     )
 
 
-def _usual_yields(monthly: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Per product line, its median revenue per order line of the shop in the months it sold.
+def _usual_yields(shop: Shop, orders: DataFrame, volumes: list[int]) -> DataFrame:
+    """Per product line, its median monthly revenue per order of the shop.
 
-    The median is scaled by the share of the recent months in which the line sold at all.
+    The median is taken over the months in which the line sold, and scaled by their share of the
+    months in which the shop did. ``volumes`` are the shop's orders per month, the latest last.
     """
-    recent = volumes.where(F.col("age") <= _MIX_MONTHS)
-    regularity = F.count("*") / recent.agg(F.count("*")).scalar()
-    median = F.median(F.col("revenue") / F.col("volume"))
-    per_line = monthly.join(recent, "age").groupBy("product_line")
-    return per_line.agg((median * regularity).alias("usual_yield"))
+    lines = sales.priced(sales.lines_near(orders, shop.order_lines))
+    volume = F.element_at(F.lit(volumes), -F.col("age"))
+    regularity = F.count("*") / max(1, sum(count > 0 for count in volumes))
+    return (
+        sales.sold_lines(orders, lines, shop.listed_products)
+        .groupBy("product_line", "age")
+        .agg(F.try_divide(F.sum("amount").cast("double"), volume).alias("per_order"))
+        .groupBy("product_line")
+        .agg((F.median("per_order") * regularity).alias("usual_yield"))
+    )
 
 
 def extend_series(history: list[float], months: int) -> list[float]:

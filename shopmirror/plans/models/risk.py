@@ -24,7 +24,7 @@ _KNOTS = [0.01, 0.25, 0.5, 0.75, 0.99]
 # A country's or customer's rate starts from this many imagined orders at the wider average.
 _PRIOR_ORDERS = 30
 # Features are scaled so that rounding them to whole steps loses little.
-_STEPS_PER_LOG_ODDS = 5
+_STEPS_PER_LOG_ODDS = 8
 _STEPS_PER_RAMP = 2
 
 
@@ -56,12 +56,17 @@ def cancellation_risk(
 
 def _fit(examples: DataFrame, features: list[str]) -> LogisticRegressionModel:
     """Fit on counts of orders with the same rounded features, so iterations don't reread orders."""
-    rounded = [F.rint(name).cast("int").alias(name) for name in features]
+    rounded = [F.floor(F.col(name) + _dither(name)).alias(name) for name in features]
     cells = materialize(examples.groupBy("label", *rounded).count())
     regression = LogisticRegression(weightCol="count", regParam=0.003, tol=1e-4)
     return regression.fit(_with_vector(cells, features))
 
 
+def _dither(feature: str) -> Column:
+    """An even spread from 0 to 1, so that rounding can't part a group's orders by their label."""
+    return F.pmod(F.xxhash64("order_number", F.lit(feature)), 1000) / 1000
+
+
 def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(features).cast("array<double>")))
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmirror.operators.profile import drift_by
+from shopmirror.operators.checksums import drift_by
 from shopmirror.operators.validation import count_orphans
 from shopmirror.session import run_each
 from shopmirror.shop import FOREIGN_KEYS, KEYS, LIVE_TABLES, Shop

@@ -9,7 +9,7 @@ from shopmirror.operators.totals import add_to_totals, last_step
 from shopmirror.plans import sales
 from shopmirror.shop import CANCELLED, Shop
 from shopmirror.sources.tables import Source
-from shopmirror.storage.results import PARQUET, store_result
+from shopmirror.storage.results import PARQUET, store_result, store_sorted
 from shopmirror.storage.snapshots import SnapshotStore
 from shopmirror.storage.workspace import materialize, output_folder
 
@@ -30,16 +30,16 @@ def cancelled_orders_by_country(
     The stored rows come back with the largest count first, so the first row answers which country
     cancels the most.
     """
-    report = _ranked_countries(Shop(spark, source), status)
+    report = _counts(Shop(spark, source), status)
     path = f"{output_folder(spark, output)}/{CANCELLATION_REPORT}"
-    return largest_first(store_result(report, path, result_format), "count", "country")
+    return store_sorted(report, largest_first("count", "country"), path, result_format)
 
 
 def most_cancelling_country(
     spark: SparkSession, source: Source, *, status: str = CANCELLED
 ) -> DataFrame:
     """The first row of the cancellation report alone, without storing anything."""
-    return _ranked_countries(Shop(spark, source), status).limit(1)
+    return _counts(Shop(spark, source), status).orderBy(largest_first("count", "country")).limit(1)
 
 
 def cancelled_items_by_country(
@@ -59,7 +59,7 @@ def cancelled_items_by_country(
     )
     measures = ["order_count", "line_count", "item_count"]
     per_country = sales.sum_by_country(per_order, shop.customers, measures)
-    ranked = with_position(per_country, [F.desc("item_count"), F.asc_nulls_last("country")])
+    ranked = with_position(per_country, largest_first("item_count", "country"))
     report = ranked.withColumn("position", F.col("position").cast("int"))
     path = f"{output_folder(spark, output)}/cancelled_items_by_country"
     return store_result(report, path, result_format).orderBy("position")
@@ -117,9 +117,8 @@ def refresh_cancellation_report(
     )
 
 
-def _ranked_countries(shop: Shop, status: str) -> DataFrame:
-    counts = sales.count_by_country(sales.orders_with(shop.orders, status), shop.customers)
-    return largest_first(counts, "count", "country")
+def _counts(shop: Shop, status: str) -> DataFrame:
+    return sales.count_by_country(sales.orders_with(shop.orders, status), shop.customers)
 
 
 def _gains_and_losses(now: DataFrame, before: DataFrame, customers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.money import MONEY, money_sum, or_zero
 from shopmirror.functions.periods import in_year
-from shopmirror.operators.ranking import top_rows
+from shopmirror.operators.ranking import largest_first, top_rows
 from shopmirror.plans import sales
 from shopmirror.shop import CANCELLED, REPORT_YEAR, SHIPPED, Shop
 from shopmirror.sources.tables import Source
@@ -23,11 +23,11 @@ def top_customers(
     shop = Shop(spark, source)
     orders = sales.orders_with(shop.orders, status, year)
     buyers = (
-        sales.customer_revenue(orders, sales.priced(shop.order_lines))
+        sales.customer_revenue(orders, sales.priced(sales.lines_near(orders, shop.order_lines)))
         .join(shop.customers, "customer_number")
         .select("customer_number", "customer_name", "country", "revenue")
     )
-    return top_rows(buyers, [F.desc("revenue"), F.asc("customer_number")], limit)
+    return top_rows(buyers, largest_first("revenue", "customer_number"), limit)
 
 
 def customer_balances(spark: SparkSession, source: Source, *, status: str = SHIPPED) -> DataFrame:
@@ -53,9 +53,10 @@ def revenue_by_office(spark: SparkSession, source: Source, *, year: int = REPORT
     """Credit a year's shipments, cancellations and revenue to the office of the customer's rep."""
     shop = Shop(spark, source)
     status = F.col("status")
+    orders = shop.orders.where(status.isin(SHIPPED, CANCELLED) & in_year(F.col("order_date"), year))
+    totals = sales.totals_by(sales.lines_near(orders, shop.order_lines), "order_number")
     per_customer = (
-        shop.orders.where(status.isin(SHIPPED, CANCELLED) & in_year(F.col("order_date"), year))
-        .join(sales.totals_by(shop.order_lines, "order_number"), "order_number", "left")
+        orders.join(totals, "order_number", "left")
         .groupBy("customer_number")
         .agg(
             F.count_if(status == SHIPPED).alias("shipped"),

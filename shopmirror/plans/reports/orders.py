@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmirror.operators.ranking import with_position
+from shopmirror.operators.ranking import largest_first, with_position
 from shopmirror.plans import sales
 from shopmirror.shop import Shop
 from shopmirror.sources.tables import Source
@@ -22,7 +22,7 @@ def orders_by_value(spark: SparkSession, source: Source) -> DataFrame:
         .select("order_number", "line_count", F.col("revenue").alias("order_value"))
         .fillna({"line_count": 0})
     )
-    return with_position(valued, [F.desc("order_value"), F.asc("order_number")])
+    return with_position(valued, largest_first("order_value", "order_number"))
 
 
 def order_line_facts(

@@ -23,9 +23,10 @@ def top_products_per_line(
     """
     shop = Shop(spark, source)
     orders = sales.orders_with(shop.orders, status, year)
+    lines = sales.priced(sales.lines_near(orders, shop.order_lines))
     within_line = Window.partitionBy("product_line").orderBy(F.desc("revenue"), "product_code")
     return (
-        sales.product_totals(orders, sales.priced(shop.order_lines), shop.listed_products)
+        sales.product_totals(orders, lines, shop.listed_products)
         .select("product_line", "product_code", "product_name", "units", "revenue")
         .withColumn("position", F.row_number().over(within_line))
         .where(F.col("position") <= limit)

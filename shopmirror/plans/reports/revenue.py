@@ -9,7 +9,7 @@ from shopmirror.operators.ranking import largest_first
 from shopmirror.plans import sales
 from shopmirror.shop import REPORT_YEAR, SHIPPED, Shop
 from shopmirror.sources.tables import Source
-from shopmirror.storage.results import PARQUET, store_result
+from shopmirror.storage.results import PARQUET, store_result, store_sorted
 from shopmirror.storage.workspace import output_folder
 
 REVENUE_REPORT = "revenue_product_line"
@@ -29,16 +29,17 @@ def revenue_by_product_line(
     The stored rows come back with the largest revenue first, so the first row answers which line
     earns the most.
     """
-    report = _ranked_lines(Shop(spark, source), status, year)
+    report = _line_totals(Shop(spark, source), status, year).select("product_line", "revenue")
     path = f"{output_folder(spark, output)}/{REVENUE_REPORT}"
-    return largest_first(store_result(report, path, result_format), "revenue", "product_line")
+    return store_sorted(report, largest_first("revenue", "product_line"), path, result_format)
 
 
 def top_earning_product_line(
     spark: SparkSession, source: Source, *, status: str = SHIPPED, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The first row of the revenue report alone, without storing anything."""
-    return _ranked_lines(Shop(spark, source), status, year).limit(1)
+    report = _line_totals(Shop(spark, source), status, year).select("product_line", "revenue")
+    return report.orderBy(largest_first("revenue", "product_line")).limit(1)
 
 
 def best_selling_line_by_units(
@@ -52,7 +53,7 @@ def best_selling_line_by_units(
 ) -> DataFrame:
     """Store the units and revenue of the product line that sold the most units in a year."""
     totals = _line_totals(Shop(spark, source), status, year).drop("line_count")
-    best = totals.orderBy(F.desc("units"), "product_line").limit(1)
+    best = totals.orderBy(largest_first("units", "product_line")).limit(1)
     return store_result(best, f"{output_folder(spark, output)}/best_selling_line", result_format)
 
 
@@ -90,10 +91,11 @@ def revenue_by_country_and_line(
     """
     shop = Shop(spark, source)
     orders = sales.orders_with(shop.orders, status, year)
-    orders = sales.with_country(orders, shop.customers, "left")
+    lines = sales.lines_near(orders, shop.order_lines)
+    located = sales.with_country(orders, shop.customers, "left")
     # A cube repeats its input for every level, so it gets the sums rather than the lines.
     finest = (
-        sales.sold_lines(orders, shop.order_lines, shop.listed_products)
+        sales.sold_lines(located, lines, shop.listed_products)
         .groupBy("country", "product_line")
         .agg(F.count("*").alias("line_count"), money_sum("amount").alias("revenue"))
     )
@@ -147,9 +149,10 @@ def revenue_restatement(
 ) -> DataFrame:
     """Set the revenue report from the snapshots against the live one, to see how stale it is."""
     shop = Shop(spark, source)
+    old_orders = sales.orders_with(shop.old_orders, status, year)
     old = sales.product_line_totals(
-        sales.orders_with(shop.old_orders, status, year),
-        shop.old_order_lines,
+        old_orders,
+        sales.lines_near(old_orders, shop.old_order_lines),
         shop.products.join(shop.old_product_lines, "product_line", "left_semi"),
     ).select("product_line", F.col("revenue").alias("old_revenue"))
     new = _line_totals(shop, status, year).select(
@@ -159,11 +162,7 @@ def revenue_restatement(
     return old.join(new, "product_line", "full").withColumn("difference", difference)
 
 
-def _ranked_lines(shop: Shop, status: str, year: int) -> DataFrame:
-    revenue = _line_totals(shop, status, year).select("product_line", "revenue")
-    return largest_first(revenue, "revenue", "product_line")
-
-
 def _line_totals(shop: Shop, status: str, year: int) -> DataFrame:
     orders = sales.orders_with(shop.orders, status, year)
-    return sales.product_line_totals(orders, shop.order_lines, shop.listed_products)
+    lines = sales.lines_near(orders, shop.order_lines)
+    return sales.product_line_totals(orders, lines, shop.listed_products)

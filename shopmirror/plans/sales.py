@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.money import line_amount, money_sum
 from shopmirror.functions.periods import in_year
+from shopmirror.operators.pruning import within_key_range
 
 
 def orders_with(orders: DataFrame, status: str, year: int | None = None) -> DataFrame:
@@ -25,6 +26,11 @@ def priced(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_near(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The order lines that are worth reading for the orders of one period."""
+    return within_key_range(order_lines, orders, "order_number")
+
+
 def with_country(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the country of each row's customer. A left join keeps rows of unknown customers."""
     return rows.join(customers.select("customer_number", "country"), "customer_number", how)

@@ -25,8 +25,9 @@ def team_revenue(
 ) -> DataFrame:
     """Roll a year's shipped revenue up from each customer's rep to all managers above."""
     shop = Shop(spark, source)
+    orders = sales.orders_with(shop.orders, status, year)
     per_rep = (
-        sales.customer_revenue(sales.orders_with(shop.orders, status, year), shop.order_lines)
+        sales.customer_revenue(orders, sales.lines_near(orders, shop.order_lines))
         .join(shop.customers, "customer_number")
         .groupBy(F.col("sales_rep_employee_number").alias("node"))
         .agg(money_sum("revenue").alias("value"))

@@ -3,8 +3,11 @@
 from os import PathLike
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmirror.errors import SourceError
+
 
 class Tables(Protocol):
     """A ``ParquetFolder``, ``JdbcTables``, a ``SnapshotStore`` or a plain dict of DataFrames."""
@@ -25,7 +28,10 @@ class ParquetFolder:
 
     def __getitem__(self, table: str) -> DataFrame:
         """Open the table with the schema that its files hold."""
-        return self._spark.read.parquet(self.path(table))
+        try:
+            return self._spark.read.parquet(self.path(table))
+        except AnalysisException as error:
+            raise SourceError(f"Cannot read {table}: {error}") from error
 
     def path(self, table: str) -> str:
         """Where the table's files are."""

@@ -2,7 +2,7 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopmirror.errors import ConfigurationError
 from shopmirror.storage.snapshots import Snapshot
@@ -36,6 +36,13 @@ def store_result(rows: DataFrame, path: str, result_format: str = DELTA) -> Data
     return read_result(spark, path, DELTA)
 
 
+def store_sorted(
+    rows: DataFrame, order: list[Column], path: str, result_format: str = DELTA
+) -> DataFrame:
+    """Like ``store_result``, but each file is sorted and the stored rows come back in ``order``."""
+    return store_result(rows.sortWithinPartitions(order), path, result_format).orderBy(order)
+
+
 def read_result(spark: SparkSession, path: str, result_format: str = DELTA) -> DataFrame:
     """Open a stored result table."""
     require_format(spark, result_format)

@@ -132,11 +132,6 @@ class Snapshot:
         self.require_absent()
         return self.publish(self._write(rows, partitioning, 1))
 
-    def create_empty(self, schema: StructType) -> DataFrame:
-        """Publish a first version without rows. An existing snapshot is refused."""
-        self.require_absent()
-        return self.publish(Version(1, [], schema, None, {}))
-
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
         """Make ``rows`` the whole content and reopen it. They may be read from this snapshot."""
         return self.publish(self.stage(rows, partitioning))
@@ -256,6 +251,14 @@ class SnapshotStore:
             snapshot.create(rows, partitioning)
         return snapshot
 
+    def seed_empty(self, table: str, schema: str) -> Snapshot:
+        """The snapshot of ``table``, started without rows if there is none yet."""
+        snapshot = self.snapshot(table)
+        if not snapshot.exists():
+            snapshot.require_absent()
+            snapshot.publish(Version(1, [], StructType.fromDDL(schema), None, {}))
+        return snapshot
+
     def publish_set(self, staged: Mapping[str, Version]) -> None:
         """Publish staged versions of several tables, then record that they belong together."""
         for table, version in staged.items():

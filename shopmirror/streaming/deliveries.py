@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.names import columns
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads its own changes rather than the store's files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
@@ -32,13 +37,13 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let the streams started in the block keep their state in RocksDB instead of on the heap.
 
-    A state store that the session has chosen itself is left alone.
+    Settings that the session has chosen itself are left alone.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    missing = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in missing:
+            spark.conf.unset(name)

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmirror.errors import SourceError
+from shopmirror.functions.money import MONEY
 from shopmirror.functions.periods import hour_start
 from shopmirror.operators.changelog import DELETE_OP, INSERT_OP, UPDATE_OP
+from shopmirror.operators.pruning import within_key_range
 from shopmirror.operators.totals import add_to_totals
 from shopmirror.plans import sales
 from shopmirror.plans.staff.rosters import with_masked_email
@@ -152,9 +154,12 @@ def stream_revenue_by_product_line(
     orders, products = sales.orders_with(shop.orders, status, year), shop.listed_products
 
     def summarise(lines: DataFrame) -> DataFrame:
-        return sales.product_line_totals(orders, lines, products).drop("units")
+        their_orders = within_key_range(orders, lines, "order_number")
+        return sales.product_line_totals(their_orders, lines, products).drop("units")
 
-    report = Snapshot(spark, f"{output_folder(spark, output)}/streamed_revenue")
+    report = SnapshotStore(spark, output_folder(spark, output)).seed_empty(
+        "streamed_revenue", f"product_line string, line_count bigint, revenue {MONEY}"
+    )
     arrivals = _arrivals(spark, source, ORDER_LINES, files_per_batch).drop("order_line_number")
     catch_up(sum_into(arrivals, report, summarise, ["product_line"], "line_count"))
     return report.read()
@@ -186,7 +191,11 @@ def stream_hourly_changes(
             F.count_if("is_late").alias("late_count"),
         )
 
-    hours = Snapshot(spark, f"{output_folder(spark, output)}/streamed_hourly_changes")
+    hours = SnapshotStore(spark, output_folder(spark, output)).seed_empty(
+        "streamed_hourly_changes",
+        """hour_start timestamp_ntz, change_count bigint, inserts bigint, updates bigint,
+           deletes bigint, late_count bigint""",
+    )
     changes = first_deliveries(deliveries)
     writer = sum_into(changes, hours, summarise, ["hour_start"], "change_count")
     with state_on_disk(spark):

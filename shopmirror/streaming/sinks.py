@@ -36,13 +36,11 @@ def sum_into(
     groups: list[str],
     count: str,
 ) -> DataStreamWriter:
-    """Add the summary of each batch to stored totals, which start empty.
+    """Add the summary of each batch to stored totals.
 
     ``summarise`` is an ordinary batch plan, so it may aggregate before it joins and gets adaptive
     execution, neither of which a stateful streaming plan would.
     """
-    if not totals.exists():
-        totals.create_empty(summarise(rows).schema)
 
     def add(batch: DataFrame, number: int) -> None:
         if not add_to_totals(totals, summarise(batch), groups, count, number):

@@ -6,8 +6,8 @@ import pytest
 
 from shopmirror.cli import main
 from shopmirror.errors import SnapshotExistsError
+from shopmirror.operators.checksums import fingerprint
 from shopmirror.operators.copying import copy_tables
-from shopmirror.operators.profile import fingerprint
 from shopmirror.plans.ingest.full_run import RunSettings, run_shop
 from shopmirror.plans.ingest.snapshots import (
     resume_snapshots,

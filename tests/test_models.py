@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopmirror.plans.models.forecast import extend_series, forecast_line_revenue
 from shopmirror.plans.models.risk import cancellation_risk
 from shopmirror.plans.models.segments import customer_segments
-from shopmirror.shop import LIVE_TABLES, ORDERS
+from shopmirror.shop import LIVE_TABLES, ORDER_LINES, ORDERS
 from shopmirror.sources.tables import ParquetFolder
 from tests.support import open_duckdb
 
@@ -95,6 +95,18 @@ def test_the_forecast_covers_every_line_and_ignores_later_orders(spark, odd_shop
     assert forecast_line_revenue(spark, empty_shop).isEmpty()
 
 
+def test_one_huge_order_hardly_moves_the_forecast(spark, sample_shop):
+    tables = with_orders(spark, sample_shop, lambda orders: orders)
+    order = tables[ORDERS].where("status = 'Shipped' AND order_date = '2004-11-15'").first()[0]
+    lines = tables[ORDER_LINES]
+    doubled = lines.union(lines.withColumn("order_number", F.lit(order)))
+    usual, with_bulk = (
+        forecast_line_revenue(spark, source).agg(F.sum("forecast")).first()[0]
+        for source in (tables, tables | {ORDER_LINES: doubled})
+    )
+    assert with_bulk == pytest.approx(usual, rel=0.05)
+
+
 def test_without_earlier_orders_the_forecast_is_zero(spark, odd_shop):
     none = with_orders(spark, odd_shop, lambda orders: orders.limit(0))
     assert {row.forecast for row in forecast_line_revenue(spark, none).collect()} == {0.0}

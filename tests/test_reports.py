@@ -115,6 +115,7 @@ def test_filters_reach_the_scan_and_long_texts_are_not_read(spark, sample_shop,
     revenue_lines(spark, sample_shop).explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(status,Shipped)" in plan and "LessThan(order_date,2006-01-01)" in plan
+    assert "GreaterThanOrEqual(order_number," in plan
     assert "comments" not in plan and "description" not in plan
 
 
