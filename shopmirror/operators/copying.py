@@ -1,4 +1,4 @@
-"""Copying whole tables from a source into snapshots."""
+"""Copying tables from a source into snapshots."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmirror.errors import UnstableSourceError
+from shopmirror.functions.names import column
 from shopmirror.operators.changelog import apply_changes
 from shopmirror.operators.checksums import fingerprint
+from shopmirror.operators.schema import align
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
-from shopmirror.storage.snapshots import SnapshotStore, Version
+from shopmirror.storage.snapshots import Snapshot, SnapshotStore, Version
 from shopmirror.storage.workspace import materialize
 
 IfExists = Literal["refuse", "replace", "keep"]
@@ -58,6 +60,15 @@ def copy_tables(
     return run_each(store.spark, copy, tables, concurrency)
 
 
+def copy_newer_rows(snapshot: Snapshot, source: DataFrame, serial: str) -> DataFrame:
+    """Append the source rows whose rising ``serial`` number exceeds all stored ones; reopen."""
+    base = snapshot.version()
+    stored = snapshot.read(base)
+    last = stored.agg(F.max(column(serial))).first()[0]
+    is_newer = column(serial).isNotNull() if last is None else column(serial) > last
+    return snapshot.append(base, align(source, stored).where(is_newer))
+
+
 def copy_one_moment(
     source: Tables,
     tables: Sequence[str],

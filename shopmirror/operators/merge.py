@@ -7,7 +7,7 @@ snapshot is touched only after the checks have passed, and only if something cha
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ from shopmirror.operators.schema import align, require_keys
 from shopmirror.operators.skew import join_on_keys
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
-from shopmirror.storage.snapshots import Snapshot, SnapshotStore, Version
+from shopmirror.storage.snapshots import Snapshot, SnapshotStore
 from shopmirror.storage.workspace import materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -40,13 +40,17 @@ HELD = "held"
 
 @dataclass(frozen=True)
 class MergeResult:
-    """The reopened snapshot, and the ``change_type`` of every key that was not left unchanged."""
+    """What a merge did.
+
+    ``rows`` is the reopened snapshot. ``changes`` has the ``change_type`` of every key that was
+    not left unchanged, and ``counts`` the number of keys per type.
+    """
 
     rows: DataFrame
     changes: DataFrame
     keys: list[str]
     counts: dict[str, int]
-    rewritten_partitions: list[str | None] | None = None
+    touched_partitions: list[str | None] = field(default_factory=list)
 
     def labelled_rows(self) -> DataFrame:
         """The snapshot's rows, each with what the merge did to it."""
@@ -56,13 +60,21 @@ class MergeResult:
 
 
 def merge_into(
-    snapshot: Snapshot, source: DataFrame, keys: list[str], *, delete_missing: bool = True
+    snapshot: Snapshot,
+    source: DataFrame,
+    keys: list[str],
+    *,
+    delete_missing: bool = True,
+    max_deletes: int | None = None,
 ) -> MergeResult:
     """Insert new keys, replace modified rows and delete the keys that the source lacks.
 
     An empty source therefore empties the snapshot. With ``delete_missing=False`` such keys stay
-    and are labelled 'kept'. In a partitioned snapshot only partitions with a change are
-    rewritten. Repeated keys and differing columns are refused.
+    and are labelled 'kept'. Repeated keys, differing columns and more than ``max_deletes`` deletes
+    are refused.
+
+    Inserts alone are appended. Otherwise the snapshot is rewritten, or just its partitions with a
+    change if it is partitioned.
     """
     base = snapshot.version()
     target = snapshot.read(base)
@@ -74,10 +86,21 @@ def merge_into(
     counts = _count_types(changes)
     if REPEATED in counts:
         raise _refusal(source, target, keys, changes.where(F.col("change_type") == REPEATED))
-    if not counts.keys() - {KEPT}:
-        return MergeResult(target, changes, keys, counts, base.partitioning and [])
-    rows, partitions = _apply(snapshot, base, changes.where(F.col("change_type") != KEPT), keys)
-    return MergeResult(rows, changes, keys, counts, partitions)
+    if max_deletes is not None and counts.get(DELETE, 0) > max_deletes:
+        raise MergeRefusedError(f"Merge refused: {counts[DELETE]} deletes, {max_deletes} allowed")
+    if counts.keys() <= {KEPT}:
+        return MergeResult(target, changes, keys, counts)
+
+    outgoing = changes.where(F.col("change_type").isin(UPDATE, DELETE)).select("old_row.*")
+    incoming = changes.where(F.col("change_type").isin(UPDATE, INSERT)).select("new_row.*")
+    partitions = base.partitions_of(outgoing.unionByName(incoming))
+    if counts.keys() <= {KEPT, INSERT}:
+        rows = snapshot.append(base, incoming)
+    else:
+        stored = snapshot.read(base, partitions=partitions)
+        staying = join_on_keys(stored, outgoing.select(columns(keys)), keys, "left_anti")
+        rows = snapshot.revise(base, staying.unionByName(incoming), partitions=partitions)
+    return MergeResult(rows, changes, keys, counts, partitions or [])
 
 
 def merge_with_quarantine(
@@ -108,7 +131,7 @@ def merge_with_quarantine(
         is_held, stored = F.col("_conflict").isNotNull(), columns(target.columns)
         quarantine.replace(marked.where(is_held & in_source).select(stored))
         merged = marked.where(F.when(is_held, in_target).otherwise(in_source)).select(stored)
-        rows = snapshot.revise(base, merged)
+        rows = snapshot.revise(base, merged.sortWithinPartitions(columns(keys)))
     return MergeResult(rows, changes, keys, _count_types(changes))
 
 
@@ -140,17 +163,6 @@ def require_unique_keys(source: DataFrame, target: DataFrame, keys: list[str]) -
         raise _refusal(source, target, keys, repeated)
 
 
-def _apply(
-    snapshot: Snapshot, base: Version, changes: DataFrame, keys: list[str]
-) -> tuple[DataFrame, list[str | None] | None]:
-    outgoing = changes.where(F.col("old_row").isNotNull()).select("old_row.*")
-    incoming = changes.where(F.col("new_row").isNotNull()).select("new_row.*")
-    partitions = base.partitioning and base.partitioning.values_in(outgoing.unionByName(incoming))
-    stored = snapshot.read(base, partitions=partitions)
-    staying = join_on_keys(stored, outgoing.select(columns(keys)), keys, "left_anti")
-    return snapshot.revise(base, staying.unionByName(incoming), partitions=partitions), partitions
-
-
 def _report(table: str, outcome: str, rows: DataFrame, *counts: int | None) -> DataFrame:
     inserted, updated, deleted = (F.lit(count).cast("long") for count in counts)
     return rows.agg(

@@ -76,7 +76,7 @@ def shop_full_run(
     """Run the whole job, starting the product lines from the source's earlier extract of them."""
     require_format(spark, settings.result_format)
     store = SnapshotStore(spark, output_folder(spark, output))
-    store.seed(PRODUCT_LINES, Shop(spark, source).old_product_lines)
+    store.seed(PRODUCT_LINES, lambda: Shop(spark, source).old_product_lines)
     return run_shop(spark, source, store.root, settings)
 
 

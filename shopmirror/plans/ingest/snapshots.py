@@ -84,7 +84,7 @@ def deduplicate_line_snapshot(
 ) -> DataFrame:
     """Rewrite the stored snapshot of the order lines in place, keeping each repeated row once."""
     store = SnapshotStore(spark, output_folder(spark, output))
-    snapshot = store.seed(ORDER_LINES, Shop(spark, source).old_order_lines)
+    snapshot = store.seed(ORDER_LINES, lambda: Shop(spark, source).old_order_lines)
     return snapshot.replace(snapshot.read().distinct())
 
 

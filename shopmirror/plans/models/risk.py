@@ -56,17 +56,14 @@ def cancellation_risk(
 
 def _fit(examples: DataFrame, features: list[str]) -> LogisticRegressionModel:
     """Fit on counts of orders with the same rounded features, so iterations don't reread orders."""
-    rounded = [F.floor(F.col(name) + _dither(name)).alias(name) for name in features]
+    # A fixed rounding point could fall between a group's cancelled orders and its others.
+    dither = F.pmod(F.xxhash64("order_number"), 1000) / 1000
+    rounded = [F.floor(F.col(name) + dither).alias(name) for name in features]
     cells = materialize(examples.groupBy("label", *rounded).count())
     regression = LogisticRegression(weightCol="count", regParam=0.003, tol=1e-4)
     return regression.fit(_with_vector(cells, features))
 
 
-def _dither(feature: str) -> Column:
-    """An even spread from 0 to 1, so that rounding can't part a group's orders by their label."""
-    return F.pmod(F.xxhash64("order_number", F.lit(feature)), 1000) / 1000
-
-
 def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(features).cast("array<double>")))
 
@@ -82,9 +79,8 @@ def _describe_orders(shop: Shop, cutoff: date | str) -> DataFrame:
         "country",
         F.when(F.col("order_date") < F.lit(cutoff).cast("date"), is_cancelled).alias("label"),
         F.datediff("required_date", "order_date").cast("double").alias("lead_days"),
-        # Like a logarithm, but defined for zero and for credit notes.
-        F.asinh("revenue").alias("log_value"),
-        F.asinh("credit_limit").alias("log_credit_limit"),
+        _signed_log("revenue").alias("log_value"),
+        _signed_log("credit_limit").alias("log_credit_limit"),
     )
 
 
@@ -100,6 +96,10 @@ def _with_rate(rows: DataFrame, orders: DataFrame, key: str, name: str, prior: C
     return with_history.withColumn(name, rate).drop("seen", "cancelled")
 
 
+def _signed_log(amount: str) -> Column:
+    return F.signum(amount) * F.log1p(F.abs(amount))
+
+
 def _log_odds(rate: str) -> Column:
     return F.log(F.col(rate) / (1 - F.col(rate)))
 

@@ -97,7 +97,7 @@ def refresh_cancellation_report(
     def cancelled(orders: DataFrame) -> DataFrame:
         return sales.orders_with(orders, status).select("order_number", "customer_number")
 
-    counted = store.seed("counted_cancellations", cancelled(shop.old_orders))
+    counted = store.seed("counted_cancellations", lambda: cancelled(shop.old_orders))
     report = store.seed(REFRESHED_REPORT, sales.count_by_country(counted.read(), shop.customers))
     old = report.read().toDF("country", "old_count")
 

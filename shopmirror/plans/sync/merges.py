@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmirror.errors import RepeatedKeyError
+from shopmirror.operators.copying import copy_newer_rows
 from shopmirror.operators.diff import key_faults
 from shopmirror.operators.merge import (
     merge_into,
@@ -35,28 +36,41 @@ def merge_product_lines(
 ) -> DataFrame:
     """Merge the live product lines into their snapshot; return its rows and what befell each."""
     shop, store = _open(spark, source, output)
-    snapshot = store.seed(PRODUCT_LINES, shop.old_product_lines)
+    snapshot = store.seed(PRODUCT_LINES, lambda: shop.old_product_lines)
     return merge_into(snapshot, shop.product_lines, KEYS[PRODUCT_LINES]).labelled_rows()
 
 
 def merge_mirror(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Make the order snapshot equal the live table by inserts, updates and deletes."""
     shop, store = _open(spark, source, output)
-    snapshot = store.seed(ORDERS, shop.old_orders)
+    snapshot = store.seed(ORDERS, lambda: shop.old_orders)
     return merge_into(snapshot, shop.orders, KEYS[ORDERS]).labelled_rows()
 
 
 def merge_upsert(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Insert and update the order snapshot, keeping the orders that the source has deleted."""
     shop, store = _open(spark, source, output)
-    snapshot = store.seed(ORDERS, shop.old_orders)
+    snapshot = store.seed(ORDERS, lambda: shop.old_orders)
     return merge_into(snapshot, shop.orders, KEYS[ORDERS], delete_missing=False).labelled_rows()
 
 
+def append_new_orders(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Top up the order snapshot with the orders numbered after its last one.
+
+    The source hands over only these, so it is cheap to run between merges. It sees no corrections
+    and no deletes.
+    """
+    shop, store = _open(spark, source, output)
+    snapshot = store.seed(ORDERS, lambda: shop.old_orders)
+    return copy_newer_rows(snapshot, shop.orders, "order_number")
+
+
 def merge_key_check(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Merge the order lines only if their key is unique, and list the keys that forbid it."""
     shop, store = _open(spark, source, output)
-    snapshot = store.seed(ORDER_LINES, shop.old_order_lines)
+    snapshot = store.seed(ORDER_LINES, lambda: shop.old_order_lines)
     live, stored, keys = shop.order_lines, snapshot.read(), KEYS[ORDER_LINES]
     try:
         require_unique_keys(live, stored, keys)
@@ -72,7 +86,7 @@ def merge_composite_key(
 ) -> DataFrame:
     """Merge the order lines by order and product, quarantining keys with conflicting lines."""
     shop, store = _open(spark, source, output)
-    snapshot = store.seed(ORDER_LINES, shop.old_order_lines)
+    snapshot = store.seed(ORDER_LINES, lambda: shop.old_order_lines)
     quarantine = store.quarantine(ORDER_LINES)
     merged = merge_with_quarantine(snapshot, shop.order_lines, KEYS[ORDER_LINES], quarantine)
     return merged.labelled_rows().select(*shop.order_lines.columns, "change_type")
@@ -83,11 +97,11 @@ def merge_touched_months(
 ) -> DataFrame:
     """Merge into an order snapshot stored by month, rewriting only the months that changed."""
     shop, store = _open(spark, source, output)
-    snapshot = store.seed(ORDERS_BY_MONTH, shop.old_orders, BY_MONTH)
+    snapshot = store.seed(ORDERS_BY_MONTH, lambda: shop.old_orders, BY_MONTH)
     before = snapshot.read()
     merged = merge_into(snapshot, shop.orders, KEYS[ORDERS])
     month = F.col("order_month").cast("string")
-    touched = F.lit(merged.rewritten_partitions).cast("array<string>")
+    touched = F.lit(merged.touched_partitions).cast("array<string>")
     return (
         stack({"before": before, "after": merged.rows})
         .groupBy(BY_MONTH.value.alias("order_month"))
@@ -104,7 +118,11 @@ def sync_all_snapshots(
 ) -> DataFrame:
     """Merge product lines, orders and order lines, each by its key, and report on each."""
     shop, store = _open(spark, source, output)
-    run_each(spark, lambda table: store.seed(table, shop.tables[EXTRACTS[table]]), EXTRACTS)
+
+    def seed(table: str) -> None:
+        store.seed(table, lambda: shop.tables[EXTRACTS[table]])
+
+    run_each(spark, seed, EXTRACTS)
     return merge_tables(shop.tables, {table: KEYS[table] for table in EXTRACTS}, store)
 
 

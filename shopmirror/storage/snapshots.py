@@ -14,7 +14,7 @@ No data file is renamed or deleted, so open readers stay valid and earlier versi
 A snapshot has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
@@ -47,10 +47,6 @@ class Partitioning:
         """A row's partition value."""
         return F.expr(self.expression)
 
-    def values_in(self, rows: DataFrame) -> list[str | None]:
-        """The partition values of ``rows`` as text: at most one per folder of the snapshot."""
-        return [row[0] for row in rows.select(self.value.cast("string")).distinct().collect()]
-
     def folder_name(self, value: object) -> str:
         """The name of the folder that holds ``value``."""
         return f"{self.name}={_NULL_PARTITION if value is None else value}"
@@ -66,11 +62,18 @@ class Version:
     partitioning: Partitioning | None
     properties: Mapping[str, object]
 
+    def partitions_of(self, rows: DataFrame) -> list[str | None] | None:
+        """The partition values of ``rows`` as text, one per folder; None if not partitioned."""
+        if self.partitioning is None:
+            return None
+        values = rows.select(self.partitioning.value.cast("string")).distinct()
+        return [value for (value,) in values.collect()]
+
     def folders_of(self, partitions: Collection[object] | None) -> list[str]:
         """The folders that hold these partition values; all folders for None."""
         if partitions is None:
             return self.folders
-        if self.partitioning is None:
+        if partitions and self.partitioning is None:
             raise ValueError("The snapshot is not partitioned")
         names = {self.partitioning.folder_name(value) for value in partitions}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
@@ -155,6 +158,10 @@ class Snapshot:
         properties = {**base.properties, **(properties or {})}
         return self.publish(replace(draft, folders=kept + draft.folders, properties=properties))
 
+    def append(self, base: Version, rows: DataFrame) -> DataFrame:
+        """Publish ``base`` with ``rows`` added and reopen it. No stored file is rewritten."""
+        return self.revise(base, rows, partitions=[])
+
     def restore(self, number: int) -> DataFrame:
         """Undo later writes by publishing an earlier version again. No data is copied."""
         return self.publish(replace(self.version(number), number=self._journal.last_number() + 1))
@@ -243,12 +250,18 @@ class SnapshotStore:
         return self.snapshot(f"{table}_quarantine")
 
     def seed(
-        self, table: str, rows: DataFrame, partitioning: Partitioning | None = None
+        self,
+        table: str,
+        rows: DataFrame | Callable[[], DataFrame],
+        partitioning: Partitioning | None = None,
     ) -> Snapshot:
-        """The snapshot of ``table``, started from ``rows`` if there is none yet."""
+        """The snapshot of ``table``, started from ``rows`` if there is none yet.
+
+        Pass a function for rows that needn't, or can't, be opened once the snapshot exists.
+        """
         snapshot = self.snapshot(table)
         if not snapshot.exists():
-            snapshot.create(rows, partitioning)
+            snapshot.create(rows() if callable(rows) else rows, partitioning)
         return snapshot
 
     def seed_empty(self, table: str, schema: str) -> Snapshot:

@@ -47,7 +47,7 @@ class Replica:
         in step. If the job stops after it, the next attempt calls it with the same rows.
         """
         base = self.snapshot.version()
-        blocks = base.partitioning and base.partitioning.values_in(log)
+        blocks = base.partitions_of(log)
         stored = self.snapshot.read(base, partitions=blocks)
         with materialized(self._newer_rows(log, stored)) as newer:
             if newer.isEmpty():

@@ -5,11 +5,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shopmirror.errors import RepeatedKeyError, SchemaMismatchError
+from shopmirror.errors import MergeRefusedError, RepeatedKeyError, SchemaMismatchError
 from shopmirror.operators import diff
 from shopmirror.operators.merge import merge_into, merge_tables, merge_with_quarantine
-from shopmirror.plans.sync.merges import merge_key_check
-from shopmirror.shop import OLD_ORDER_LINES, ORDER_LINES
+from shopmirror.plans.sync.merges import merge_key_check, merge_mirror
+from shopmirror.shop import OLD_ORDER_LINES, ORDER_LINES, ORDERS
 from shopmirror.storage.snapshots import Partitioning, Snapshot, SnapshotStore
 from tests.support import assert_rows, bag, breaking, files_under
 
@@ -53,6 +53,20 @@ def test_an_empty_source_empties_a_mirror_but_not_an_upsert(snapshot, table):
     assert_rows(merge_into(snapshot, table(SOURCE), ["k"]).rows, SOURCE)
 
 
+def test_too_many_deletes_are_refused(snapshot, table):
+    with pytest.raises(MergeRefusedError, match="7 deletes, 1 allowed"):
+        merge_into(snapshot, table([]), ["k"], max_deletes=1)
+    assert_rows(snapshot.read(), TARGET)
+    assert_rows(merge_into(snapshot, table(SOURCE), ["k"], max_deletes=1).rows, SOURCE)
+
+
+def test_inserts_alone_rewrite_no_file(snapshot, table):
+    before, grown = set(snapshot.read().inputFiles()), [*TARGET, ("new", 8)]
+    merge_into(snapshot, table(grown), ["k"])
+    assert_rows(snapshot.read(schema_from_files=True), grown)
+    assert before < set(snapshot.read().inputFiles())
+
+
 def test_a_repeated_merge_writes_nothing(snapshot, table):
     merge_into(snapshot, table(SOURCE), ["k"])
     before = files_under(snapshot.path)
@@ -149,7 +163,7 @@ def test_only_touched_partitions_are_rewritten(spark, store):
     january = snapshot.read(partitions=["2005-01-01"]).inputFiles()
     source = rows({1: 1, 2: 3, 3: 3, 5: 3})
     merged = merge_into(snapshot, source, ["k"])
-    assert set(merged.rewritten_partitions) == {"2005-02-01", "2005-03-01", None}
+    assert set(merged.touched_partitions) == {"2005-02-01", "2005-03-01", None}
     assert bag(snapshot.read()) == bag(source)
     assert snapshot.read(partitions=["2005-01-01"]).inputFiles() == january
     assert_rows(snapshot.read(partitions=["2005-02-01", None]), [])
@@ -191,6 +205,12 @@ def test_the_key_check_lets_only_a_sound_merge_go_ahead(spark, store, live, stor
     assert_rows(store[ORDER_LINES], stored)
 
 
+def test_a_later_run_needs_only_the_live_table(spark, store):
+    store.seed(ORDERS, spark.range(2).toDF("order_number"))
+    source = {ORDERS: spark.range(1, 3).toDF("order_number")}
+    assert_rows(merge_mirror(spark, source, output=store.root), [(1, "unchanged"), (2, "insert")])
+
+
 KEYED = st.dictionaries(st.none() | st.integers(0, 9), st.sampled_from([None, "", "a", "A", "a "]))
 
 
