@@ -16,6 +16,7 @@ from shopmirror.operators.skew import join_on_keys, shuffle_width
 from shopmirror.storage.workspace import materialize
 
 _PAIR = ["first", "second"]
+_MOST_PASSED_OVER = 1000
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,13 @@ class _Bar:
     count: int = 1
     first: object = None
 
+    def raised_by(self, best: DataFrame, limit: int) -> "_Bar":
+        """The bar after seeing ``best``, whose counts may be too low but are never too high."""
+        last = best.where(F.col("position") == limit).first()
+        if last is None or last["count"] < self.count:
+            return self
+        return _Bar(last["count"], last["first"])
+
 
 def top_pairs(
     items: DataFrame,
@@ -40,27 +48,29 @@ def top_pairs(
     ``baskets`` count. Ties go to the lesser items. ``leaders`` and ``small_basket`` bound how many
     items one task pairs up for one basket; they affect the cost and never the result.
     """
-    order = largest_first("count", *_PAIR)
     items = items.select("basket", "item").dropna()
     frequency = items.groupBy("item").agg(F.count("*").alias("rows"))
     ranking = materialize(top_rows(frequency, largest_first("rows", "item"), leaders + 1))
     is_leader = F.col("position") <= leaders
     leading = items.join(F.broadcast(ranking.where(is_leader)), "item", "left_semi")
-    best = top_rows(_count_pairs(leading, baskets), order, limit)
+    best = _best(_count_pairs(leading, baskets), limit)
     runner_up = ranking.where(~is_leader).first()
     if runner_up is None:
         return best
 
     best = materialize(best)
-    last = best.where(F.col("position") == limit).first()
-    bar = _Bar(last["count"], last["first"]) if last else _Bar()
+    bar = _Bar().raised_by(best, limit)
     if runner_up["rows"] < bar.count:
         return best
 
     frequent = frequency.where(F.col("rows") >= bar.count).select("item")
     contenders = join_on_keys(items, frequent, ["item"], "left_semi").distinct()
     contenders = materialize(contenders.join(baskets, "basket", "left_semi"))
-    return top_rows(_count_contenders(contenders, bar, small_basket), order, limit)
+    return _best(_count_contenders(contenders, limit, bar, small_basket), limit)
+
+
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    return top_rows(pairs, largest_first("count", *_PAIR), limit)
 
 
 def _count_pairs(items: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
@@ -77,14 +87,16 @@ def _count_pairs(items: DataFrame, baskets: DataFrame | None = None) -> DataFram
     )
 
 
-def _count_contenders(items: DataFrame, bar: _Bar, small_basket: int) -> DataFrame:
+def _count_contenders(items: DataFrame, limit: int, bar: _Bar, small_basket: int) -> DataFrame:
     """Exact counts of all pairs that may reach the bar. Large baskets only confirm candidates."""
-    sizes = items.groupBy("basket").count()
-    large_baskets = materialize(sizes.where(F.col("count") > small_basket).select("basket"))
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
+    large_baskets = materialize(sizes.where(F.col("size") > small_basket))
     in_small = _count_pairs(items.join(large_baskets, "basket", "left_anti"))
     if large_baskets.isEmpty():
         return in_small
 
+    in_small = materialize(in_small)
+    bar = bar.raised_by(_best(in_small, limit), limit)
     large = materialize(items.join(large_baskets, "basket", "left_semi"))
     # An item's number of large baskets is the most that these can add to any of its pairs.
     gains = materialize(large.groupBy("item").agg(F.count("*").alias("gain")))
@@ -95,7 +107,11 @@ def _count_contenders(items: DataFrame, bar: _Bar, small_basket: int) -> DataFra
         .where(F.col("count") + F.least("first_gain", "second_gain") >= bar.count)
         .select(*_PAIR, "count")
     )
-    unseen = _pairs_of_large_baskets(large.join(gains, "item"), bar).withColumn("count", F.lit(0))
+    # A pair in n baskets is still met when the n - 1 largest are passed over.
+    passed_over = min(bar.count - 1, _MOST_PASSED_OVER)
+    largest = large_baskets.orderBy(largest_first("size", "basket")).limit(passed_over)
+    searched = large.join(largest, "basket", "left_anti").join(gains, "item")
+    unseen = _pairs_of_large_baskets(searched, bar).withColumn("count", F.lit(0))
     candidates = materialize(_add_counts(hopeful, unseen))
     in_large = (
         candidates.join(large.toDF("basket", "first"), "first")

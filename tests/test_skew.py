@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopmirror.operators.pairs import top_pairs
 from shopmirror.operators.skew import repeat_rows, with_slice
 from shopmirror.operators.validation import key_verdicts
 from shopmirror.plans.listings.orders import revenue_lines
@@ -87,3 +88,11 @@ def test_an_order_of_all_products_is_never_paired_up(spark):
     orders = spark.range(-1, 3000).selectExpr("id AS order_number", "'Shipped' AS status")
     source = {ORDERS: orders, ORDER_LINES: everything.union(pairs)}
     assert_rows(products_bought_together(spark, source, limit=2), [(0, 1, 3, 1), (0, 2, 3, 2)])
+
+
+def test_the_largest_basket_is_passed_over_even_if_every_item_could_reach_the_bar(spark):
+    """All 64,000 cells of a cube in one basket, and each of its straight lines in another."""
+    lines = "-1, id div 40 * 3, (id div 1600 * 40 + id % 40) * 3 + 1, id % 1600 * 3 + 2"
+    items = spark.range(64_000).selectExpr(f"explode(array({lines})) AS basket", "id AS item")
+    found = top_pairs(items, items.select("basket").distinct(), 2, leaders=10, small_basket=30)
+    assert_rows(found, [(0, 1, 2, 1), (0, 2, 2, 2)])
