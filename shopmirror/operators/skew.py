@@ -6,8 +6,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.functions.names import column, columns
+from shopmirror.functions.names import column, columns, quoted
 
+_HOT_SHARE = 0.05
+_SAMPLED_SHARE = 0.01
 _SMALLEST_RUN = 10_000
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 2048
@@ -29,6 +31,28 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def hot_values(rows: DataFrame, names: list[str]) -> dict[str, list]:
+    """Per column, up to 20 values among which are those that hold 5% of a sample of the rows."""
+    sample = rows.select(columns(names)).sample(_SAMPLED_SHARE, seed=1)
+    return dict(zip(names, sample.freqItems(list(map(quoted, names)), _HOT_SHARE).first()))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: list[str]
+) -> DataFrame:
+    """Inner join that spreads the rows of the ``hot`` keys over all tasks, by their other columns.
+
+    Adaptive execution splits only partitions of hundreds of megabytes. Salting is for joins that
+    are followed by so much work per row that a smaller one already holds up the job. The salt is
+    a hash, so a repeated task sends each row to the same place.
+    """
+    width = shuffle_width(rows)
+    salts = F.when(column(key).isin(hot), width).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*columns(spread_by)), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"]).drop("_salt")
+
+
 def with_slice(rows: DataFrame, order: str, name: str, slices: int | None = None) -> DataFrame:
     """Number the rows' equally filled ranges of the numeric column ``order``, from 0 upwards.
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmirror.functions.money import line_amount
 from shopmirror.operators.ranking import largest_first, with_position
+from shopmirror.operators.skew import hot_values, salted_join
 from shopmirror.plans import sales
 from shopmirror.shop import Shop
 from shopmirror.sources.tables import Source
@@ -34,7 +36,11 @@ def order_line_facts(
     """
     shop = Shop(spark, source)
     orders = sales.with_country(shop.orders, shop.customers, "left")
-    facts = sales.sold_lines(orders, shop.order_lines, shop.listed_products).select(
+    lines = joined = shop.order_lines
+    lookups = {"order_number": orders, "product_code": shop.listed_products}
+    for key, hot in hot_values(lines, list(lookups)).items():
+        joined = salted_join(joined, lookups[key], key, hot, spread_by=lines.columns)
+    facts = joined.select(
         "order_number",
         "order_line_number",
         "order_date",
@@ -46,7 +52,7 @@ def order_line_facts(
         "product_line",
         "quantity_ordered",
         "price_each",
-        "amount",
+        line_amount().alias("amount"),
     )
     stored = Snapshot(spark, f"{output_folder(spark, output)}/{FACT_TABLE}")
     return stored.replace(facts, Partitioning("year", "order_year", gather=False))

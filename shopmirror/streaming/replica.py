@@ -12,6 +12,7 @@ from shopmirror.storage.snapshots import Partitioning, Snapshot
 from shopmirror.storage.workspace import materialized
 
 ROWS_PER_BLOCK = 500_000
+_FEW_BLOCKS = 16
 _MOST_BLOCKS = 4096
 
 
@@ -82,7 +83,8 @@ class Replica:
         count = min(ceil(size / rows_per_block), _MOST_BLOCKS)
         if count <= 1:
             return None
-        return Partitioning("block", f"pmod({quoted(self._key)} div {ceil(size / count)}, {count})")
+        block = f"pmod({quoted(self._key)} div {ceil(size / count)}, {count})"
+        return Partitioning("block", block, gather=count > _FEW_BLOCKS)
 
 
 def _existing(stored: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmirror.operators.pairs import top_pairs
-from shopmirror.operators.skew import repeat_rows, with_slice
+from shopmirror.operators.skew import hot_values, repeat_rows, salted_join, with_slice
 from shopmirror.operators.validation import key_verdicts
 from shopmirror.plans.listings.orders import revenue_lines
 from shopmirror.plans.reports.products import products_bought_together, top_products_per_line
@@ -13,7 +13,7 @@ from shopmirror.plans.sync.comparisons import paired_line_versions, retained_sna
 from shopmirror.shop import KEYS, LIVE_TABLES, OLD_ORDER_LINES, ORDER_LINES, ORDERS
 from shopmirror.sources.tables import ParquetFolder
 from shopmirror.storage.workspace import materialize
-from tests.support import assert_rows, final_plan, settings, task_sizes
+from tests.support import assert_rows, bag, final_plan, settings, task_sizes
 
 # As on a cluster: nothing is small enough to broadcast, and a hot partition counts as large.
 AT_SCALE = {
@@ -59,6 +59,15 @@ def test_joins_on_a_hot_key_are_split(spark, hot_shop, job, split_joins):
         assert final_plan(job(spark, hot_shop)).count("skew=true") == split_joins
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, hot_shop):
+    lines, orders, key = hot_shop[ORDER_LINES], hot_shop[ORDERS], "order_number"
+    with settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(lines, orders, key, hot_values(lines, [key])[key], lines.columns)
+        assert bag(joined) == bag(lines.join(orders, key))
+        sizes = task_sizes(joined)
+    assert max(sizes) < sum(sizes) / 10
+
+
 def test_slices_are_even_however_the_values_lie(spark):
     rows = spark.range(8000).select(F.pow("id", F.lit(4)).cast("long").alias("serial"))
     slices = with_slice(rows, "serial", "slice").groupBy("slice")
