@@ -17,6 +17,7 @@ from shopmirror.storage.workspace import materialize
 
 _PAIR = ["first", "second"]
 _MOST_PASSED_OVER = 1000
+_MOST_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -122,12 +123,12 @@ def _count_contenders(items: DataFrame, limit: int, bar: _Bar, small_basket: int
 
 
 def _pairs_of_large_baskets(items: DataFrame, bar: _Bar) -> DataFrame:
-    """The pairs that could reach the bar through large baskets alone, spread over all tasks."""
+    """The pairs that could reach the bar through large baskets alone, spread over many tasks."""
     able = items.where(F.col("gain") >= bar.count)
     openers = able
     if bar.first is not None:
         openers = able.where((F.col("gain") > bar.count) | (F.col("item") <= bar.first))
-    width = shuffle_width(items)
+    width = min(shuffle_width(items), _MOST_SALTS)
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
     firsts = openers.select("basket", F.col("item").alias("first"), every_salt.alias("salt"))
     seconds = able.select(

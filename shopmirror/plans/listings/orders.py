@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.money import line_amount
 from shopmirror.plans import sales
-from shopmirror.shop import CANCELLED, REPORT_YEAR, SHIPPED, Shop
+from shopmirror.shop import CANCELLED, REPORT_YEAR, SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
 
 
@@ -61,7 +61,7 @@ def line_amounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_lines(spark: SparkSession, source: Source, *, year: int = REPORT_YEAR) -> DataFrame:
     """The order lines behind the revenue report, with their product line and amount."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, SALES_TABLES)
     orders = sales.orders_with(shop.orders, SHIPPED, year)
     lines = sales.lines_near(orders, shop.order_lines)
     sold = sales.sold_lines(orders, lines, shop.listed_products)

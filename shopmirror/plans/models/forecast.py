@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.periods import month_number
 from shopmirror.plans import sales
-from shopmirror.shop import SHIPPED, Shop
+from shopmirror.shop import SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
 
 _TREND_MONTHS = 36
@@ -30,7 +30,7 @@ def forecast_line_revenue(
     status: str = SHIPPED,
 ) -> DataFrame:
     """Forecast each product line's shipped revenue from the orders dated before ``first_month``."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, SALES_TABLES)
     origin = F.trunc(F.lit(first_month).cast("date"), "month")
     placed = F.col("order_date")
     age = month_number(origin) - month_number(placed)

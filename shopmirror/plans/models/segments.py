@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmirror.plans import sales
-from shopmirror.shop import SHIPPED, Shop
+from shopmirror.shop import SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
 from shopmirror.storage.workspace import materialize
 
@@ -17,7 +17,7 @@ def customer_segments(
     spark: SparkSession, source: Source, *, segments: int = 8, status: str = SHIPPED, seed: int = 7
 ) -> DataFrame:
     """Give every buying customer a ``segment`` of customers with a similar mix of product lines."""
-    mixes = materialize(_customer_mixes(Shop(spark, source), status))
+    mixes = materialize(_customer_mixes(Shop(spark, source, SALES_TABLES), status))
     if mixes.isEmpty():
         return mixes.select("customer_number", "line_count", F.lit(0).alias("segment"))
     points = mixes.withColumn("features", array_to_vector("mix"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopmirror.operators import profile
 from shopmirror.operators.quantiles import decimal_quantiles
 from shopmirror.plans import sales
-from shopmirror.shop import LIVE_TABLES, SHIPPED, Shop
+from shopmirror.shop import LIVE_TABLES, SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source, open_tables
 
 
@@ -24,7 +24,7 @@ def approx_buyers_per_line(
     spark: SparkSession, source: Source, *, status: str = SHIPPED
 ) -> DataFrame:
     """Estimate how many different customers bought from each product line in each year."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, SALES_TABLES)
     orders = sales.orders_with(shop.orders, status).dropna(subset=["order_date", "customer_number"])
     return (
         sales.sold_lines(orders, shop.order_lines, shop.listed_products)

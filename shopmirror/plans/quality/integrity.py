@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from shopmirror.operators.checksums import drift_by
 from shopmirror.operators.validation import count_orphans
-from shopmirror.session import run_each
 from shopmirror.shop import FOREIGN_KEYS, KEYS, LIVE_TABLES, Shop
-from shopmirror.sources.tables import Source, open_tables
+from shopmirror.sources.tables import Source
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Count the null and the dangling values of every column that points to another table."""
-    tables = run_each(spark, open_tables(spark, source).__getitem__, LIVE_TABLES)
+    shop = Shop(spark, source, LIVE_TABLES)
     checks = [
-        count_orphans(tables[child], column, tables[parent], KEYS[parent][0]).select(
+        count_orphans(shop[child], column, shop[parent], KEYS[parent][0]).select(
             F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "*"
         )
         for child, column, parent in FOREIGN_KEYS

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.operators.pairs import top_pairs
 from shopmirror.plans import sales
-from shopmirror.shop import REPORT_YEAR, SHIPPED, Shop
+from shopmirror.shop import REPORT_YEAR, SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
 
 
@@ -21,7 +21,7 @@ def top_products_per_line(
 
     Spark applies the limit in every task before the shuffle, so a large line sends few rows.
     """
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, SALES_TABLES)
     orders = sales.orders_with(shop.orders, status, year)
     lines = sales.priced(sales.lines_near(orders, shop.order_lines))
     within_line = Window.partitionBy("product_line").orderBy(F.desc("revenue"), "product_code")

@@ -7,7 +7,7 @@ from shopmirror.functions.money import MONEY, line_amount, money_sum, or_zero
 from shopmirror.functions.periods import in_year, month_number
 from shopmirror.operators.ranking import largest_first
 from shopmirror.plans import sales
-from shopmirror.shop import REPORT_YEAR, SHIPPED, Shop
+from shopmirror.shop import CUSTOMERS, EXTRACTS, REPORT_YEAR, SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
 from shopmirror.storage.results import PARQUET, store_result, store_sorted
 from shopmirror.storage.workspace import output_folder
@@ -29,7 +29,8 @@ def revenue_by_product_line(
     The stored rows come back with the largest revenue first, so the first row answers which line
     earns the most.
     """
-    report = _line_totals(Shop(spark, source), status, year).select("product_line", "revenue")
+    shop = Shop(spark, source, SALES_TABLES)
+    report = _line_totals(shop, status, year).select("product_line", "revenue")
     path = f"{output_folder(spark, output)}/{REVENUE_REPORT}"
     return store_sorted(report, largest_first("revenue", "product_line"), path, result_format)
 
@@ -38,7 +39,8 @@ def top_earning_product_line(
     spark: SparkSession, source: Source, *, status: str = SHIPPED, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The first row of the revenue report alone, without storing anything."""
-    report = _line_totals(Shop(spark, source), status, year).select("product_line", "revenue")
+    shop = Shop(spark, source, SALES_TABLES)
+    report = _line_totals(shop, status, year).select("product_line", "revenue")
     return report.orderBy(largest_first("revenue", "product_line")).limit(1)
 
 
@@ -52,7 +54,7 @@ def best_selling_line_by_units(
     result_format: str = PARQUET,
 ) -> DataFrame:
     """Store the units and revenue of the product line that sold the most units in a year."""
-    totals = _line_totals(Shop(spark, source), status, year).drop("line_count")
+    totals = _line_totals(Shop(spark, source, SALES_TABLES), status, year).drop("line_count")
     best = totals.orderBy(largest_first("units", "product_line")).limit(1)
     return store_result(best, f"{output_folder(spark, output)}/best_selling_line", result_format)
 
@@ -61,7 +63,7 @@ def monthly_revenue_by_line(
     spark: SparkSession, source: Source, *, status: str = SHIPPED
 ) -> DataFrame:
     """Revenue per product line and month, with the year to date and the month a year earlier."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, SALES_TABLES)
     orders = sales.orders_with(shop.orders, status).dropna(subset="order_date")
     monthly = (
         sales.sold_lines(orders, sales.priced(shop.order_lines), shop.listed_products)
@@ -89,7 +91,7 @@ def revenue_by_country_and_line(
 
     ``grain`` tells a subtotal from the null country, which also takes in unknown customers.
     """
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, [*SALES_TABLES, CUSTOMERS])
     orders = sales.orders_with(shop.orders, status, year)
     lines = sales.lines_near(orders, shop.order_lines)
     located = sales.with_country(orders, shop.customers, "left")
@@ -115,7 +117,7 @@ def revenue_exclusions(
     spark: SparkSession, source: Source, *, status: str = SHIPPED, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Account for every order line: why the revenue report leaves it out, or that it is counted."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, SALES_TABLES)
     orders = shop.orders.select(
         "order_number",
         F.col("status").eqNullSafe(status).alias("is_shipped"),
@@ -148,7 +150,7 @@ def revenue_restatement(
     spark: SparkSession, source: Source, *, status: str = SHIPPED, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Set the revenue report from the snapshots against the live one, to see how stale it is."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, [*SALES_TABLES, *EXTRACTS.values()])
     old_orders = sales.orders_with(shop.old_orders, status, year)
     old = sales.product_line_totals(
         old_orders,

@@ -120,10 +120,10 @@ def sync_all_snapshots(
     shop, store = _open(spark, source, output)
 
     def seed(table: str) -> None:
-        store.seed(table, lambda: shop.tables[EXTRACTS[table]])
+        store.seed(table, lambda: shop[EXTRACTS[table]])
 
     run_each(spark, seed, EXTRACTS)
-    return merge_tables(shop.tables, {table: KEYS[table] for table in EXTRACTS}, store)
+    return merge_tables(shop, {table: KEYS[table] for table in EXTRACTS}, store)
 
 
 def _open(spark: SparkSession, source: Source, output: str | None) -> tuple[Shop, SnapshotStore]:

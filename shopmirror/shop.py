@@ -1,9 +1,10 @@
 """The shop's data model: its tables, their keys and how they refer to each other."""
 
-from functools import cached_property
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmirror.session import run_each
 from shopmirror.sources.tables import Source, open_tables
 
 # The eight tables of the live database.
@@ -35,6 +36,7 @@ KEYS = {
     PRODUCTS: ["product_code"],
 }
 LIVE_TABLES = tuple(KEYS)
+SALES_TABLES = (ORDERS, ORDER_LINES, PRODUCTS, PRODUCT_LINES)
 
 # (table, column, the table whose key the column holds). The database enforces none of them.
 FOREIGN_KEYS = [
@@ -55,12 +57,16 @@ REPORT_YEAR = 2005
 ROSTER_OFFICE = "5"
 
 
-def _table(name: str) -> cached_property:
-    return cached_property(lambda shop: shop.tables[name])
+def _table(name: str) -> property:
+    return property(lambda shop: shop[name])
 
 
 class Shop:
-    """The shop's tables in one source, each opened when a job first uses it."""
+    """The shop's tables in one source, each opened once, when a job first uses it.
+
+    Opening a table means asking for its schema, so a job with many names them in ``ahead`` to have
+    them opened side by side.
+    """
 
     customers = _table(CUSTOMERS)
     employees = _table(EMPLOYEES)
@@ -75,10 +81,16 @@ class Shop:
     old_product_lines = _table(OLD_PRODUCT_LINES)
     order_changes = _table(ORDER_CHANGES)
 
-    def __init__(self, spark: SparkSession, source: Source):
-        self.tables = open_tables(spark, source)
+    def __init__(self, spark: SparkSession, source: Source, ahead: Iterable[str] = ()):
+        self._source = open_tables(spark, source)
+        self._opened = run_each(spark, lambda table: self._source[table], ahead)
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = self._source[table]
+        return self._opened[table]
 
-    @cached_property
+    @property
     def listed_products(self) -> DataFrame:
         """The products whose product line exists. Only these count in reports by line."""
         return self.products.join(self.product_lines, "product_line", "left_semi")

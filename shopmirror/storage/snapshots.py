@@ -34,6 +34,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Partitioning:
     """One folder ``name=value`` per value of a SQL ``expression`` of date or integer type.
 
+    The expression must give a row the same value in every session, whatever its time zone.
+
     ``gather`` shuffles each folder's rows together before the write, splitting large folders over
     several tasks. Without it every task writes a file to every folder, which suits few folders.
     """
@@ -136,7 +138,7 @@ class Snapshot:
         return self.publish(self._write(rows, partitioning, 1))
 
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
-        """Make ``rows`` the whole content and reopen it. They may be read from this snapshot."""
+        """Replace content and layout whole, and reopen. ``rows`` may come from this snapshot."""
         return self.publish(self.stage(rows, partitioning))
 
     def revise(
@@ -181,8 +183,8 @@ class Snapshot:
         self._journal.write(version.number, record)
         return self.read(version)
 
-    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that none of the newest versions uses, for the operator's retention job.
+    def obsolete_folders(self, keep_versions: int = 2, pinned: int | None = None) -> list[str]:
+        """Folders that neither the newest versions nor the ``pinned`` one use, for a retention job.
 
         Leftovers of failed writes are listed once a later write has succeeded; a write in
         progress never is.
@@ -190,7 +192,8 @@ class Snapshot:
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         last = self._journal.last_number()
-        kept = [self.version(number) for number in range(1, last + 1)[-keep_versions:]]
+        numbers = [*range(1, last + 1)[-keep_versions:], pinned]
+        kept = [self.version(number) for number in numbers if number]
         used = {folder.partition("/")[0] for version in kept for folder in version.folders}
         finished = {f"v{number}" for number in range(1, last + 1)}
         return [
@@ -281,11 +284,23 @@ class SnapshotStore:
 
     def last_set(self) -> dict[str, DataFrame]:
         """The tables as last published together, whatever was written to any of them since."""
-        last = self._sets.last_number()
-        if not last:
-            raise SnapshotNotFoundError(f"No set of snapshots was published at {self.root}")
         tables = {}
-        for table, number in self._sets.read(last).items():
+        for table, number in self._last_set_versions().items():
             snapshot = self.snapshot(table)
             tables[table] = snapshot.read(snapshot.version(number))
+        if not tables:
+            raise SnapshotNotFoundError(f"No set of snapshots was published at {self.root}")
         return tables
+
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """The obsolete folders of all snapshots under the root, sparing those of the last set."""
+        pinned = self._last_set_versions()
+        return [
+            folder
+            for table in files.list_names(self.spark, self.root)
+            for folder in self.snapshot(table).obsolete_folders(keep_versions, pinned.get(table))
+        ]
+
+    def _last_set_versions(self) -> dict[str, int]:
+        last = self._sets.last_number()
+        return self._sets.read(last) if last else {}

@@ -20,7 +20,7 @@ from shopmirror.errors import (
 )
 from shopmirror.storage.journal import Journal
 from shopmirror.storage.results import DELTA, PARQUET, read_result, require_format, store_result
-from shopmirror.storage.snapshots import Partitioning, Snapshot
+from shopmirror.storage.snapshots import Partitioning, Snapshot, SnapshotStore
 from shopmirror.storage.workspace import materialize, materialized, shared_folder
 from tests.support import assert_rows, breaking, files_under
 
@@ -150,6 +150,18 @@ def test_obsolete_folders_spare_what_is_in_use_or_being_written(spark, snapshot)
     assert snapshot.obsolete_folders(keep_versions=1) == paths
 
 
+def test_the_folders_of_the_last_set_never_become_obsolete(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path)
+    with pytest.raises(SnapshotNotFoundError):
+        store.last_set()
+    snapshot = store.snapshot("table")
+    store.publish_set({"table": snapshot.stage(spark.range(1))})
+    for size in (2, 3):
+        snapshot.replace(spark.range(size))
+    second = f"{snapshot.path}/{snapshot.version(2).folders[0]}"
+    assert store.obsolete_folders(keep_versions=1) == [second]
+
+
 def test_a_journal_finds_its_last_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(1, 19):
