@@ -53,6 +53,7 @@ def top_pairs(
     frequency = items.groupBy("item").agg(F.count("*").alias("rows"))
     ranking = materialize(top_rows(frequency, largest_first("rows", "item"), leaders + 1))
     is_leader = F.col("position") <= leaders
+    # At most ``leaders`` rows, whatever the number of items.
     leading = items.join(F.broadcast(ranking.where(is_leader)), "item", "left_semi")
     best = _best(_count_pairs(leading, baskets), limit)
     runner_up = ranking.where(~is_leader).first()

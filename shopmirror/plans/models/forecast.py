@@ -39,6 +39,7 @@ def forecast_line_revenue(
     def orders_of_last(span: int) -> DataFrame:
         return orders.where((placed >= F.add_months(origin, -span)) & (placed < origin))
 
+    # One number per month of the trend is all that leaves the cluster.
     volumes = dict(orders_of_last(_TREND_MONTHS).groupBy("age").count().collect())
     history = [volumes.get(months_ago, 0) for months_ago in range(_TREND_MONTHS, 0, -1)]
     yields = _usual_yields(shop, orders_of_last(_MIX_MONTHS), history[-_MIX_MONTHS:])

@@ -16,7 +16,10 @@ FACT_TABLE = "order_line_facts"
 
 
 def orders_by_value(spark: SparkSession, source: Source) -> DataFrame:
-    """Value every order and give it its ``position`` from the largest to the smallest."""
+    """Value every order and give it its ``position`` from the largest to the smallest.
+
+    The ranking is in that column; the rows themselves come in no particular order.
+    """
     shop = Shop(spark, source)
     totals = sales.totals_by(shop.order_lines, "order_number")
     valued = (
@@ -33,6 +36,7 @@ def order_line_facts(
     """Store one wide table of order lines with their order, product line, country and amount.
 
     It has a folder per year: ``Snapshot(spark, path).read(partitions=[2005])`` opens one alone.
+    The tasks that join also write, so the most frequent orders and products are salted.
     """
     shop = Shop(spark, source)
     orders = sales.with_country(shop.orders, shop.customers, "left")
