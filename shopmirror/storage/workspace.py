@@ -4,7 +4,7 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 the planner its true size.
 """
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -14,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmirror.errors import ConfigurationError
 from shopmirror.storage.files import TemporaryFolder
 
+LOCAL_FOLDER_VARIABLE = "SHOPMIRROR_WORK_DIR"
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The library's folder under ``spark.checkpoint.dir``. Only local mode may leave that unset."""
+    """The library's folder under ``spark.checkpoint.dir``.
+
+    Only local mode may leave that unset. It then works under ``$SHOPMIRROR_WORK_DIR``, or else in
+    the session's warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -24,8 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise ConfigurationError(
                 "Set spark.checkpoint.dir to a folder that all executors can reach"
             )
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shopmirror-"))
-        folder = context.getCheckpointDir()
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{folder.rstrip('/')}/shopmirror"
 
 
@@ -53,6 +60,49 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Workspace:
+    """The intermediate tables of a job with many steps. They last until the ``with`` block ends.
+
+    The shuffle files of a step are dropped as soon as its table is written, so the job needs disk
+    for its largest step rather than for all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and reopen them."""
+        folder = _scratch_folder(self._spark)
+        cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            table = _write_and_reopen(rows, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        finally:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table of this workspace last until the application ends."""
+        self._folders.pop(table).remove_on_exit()
+        return table
+
+
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
 
