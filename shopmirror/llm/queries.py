@@ -1,12 +1,85 @@
-"""Each operator applied with its production settings to a whole table of a corpus folder."""
+"""Each operator applied with its production settings to a whole table of a corpus.
 
-from pyspark.sql import DataFrame, SparkSession
+A corpus has the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmirror.llm.bpe.tokenizer import BpeTokenizer
 from shopmirror.llm.jaccard.join import similarity_groups
+from shopmirror.llm.leaks.decontamination import flag_contaminated
+from shopmirror.llm.lm.scoring import LanguageModel
+from shopmirror.llm.pages.extraction import extract_main_text
+from shopmirror.llm.pages.url_filter import judge_urls
+from shopmirror.llm.pages.url_rules import ALLOW, BLOCK, Rule
+from shopmirror.llm.quality.classifier import QualityModel
 from shopmirror.llm.substring_dedup import cut_repeats
+from shopmirror.llm.top_k_search import quantized, top_k
 from shopmirror.sources.tables import Source, open_tables
 
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def nearest_vectors(
+    spark: SparkSession, source: Source, *, k: int = 5, query_step: int = 50
+) -> DataFrame:
+    """For each vector whose id is a multiple of ``query_step``, the ``k`` others that score best."""
+    embeddings = open_tables(spark, source)["embeddings"]
+    vectors = quantized(embeddings.select("vec_id", "embedding").toDF("id", "vector"))
+    best = top_k(vectors.where(F.col("id") % query_step == 0), vectors, k, exclude_own_id=True)
+    return best.withColumnRenamed("id", "vec_id")
+
+
+def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Allow or block every page by its URL: by a rule if one fits, else by what the rules teach."""
+    return judge_urls(open_tables(spark, source)["pages"], URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's log10 probability under a model trained on four fifths of them."""
+    documents, held_out = open_tables(spark, source)["documents"], _held_out(folds=5)
+    model = LanguageModel.fit(documents.where(~held_out))
+    trained_on = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained_on, "base_score", "score"
+    )
+
+
+def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's quality from 0 to 1, learnt from the labels of two thirds of them."""
+    tables, held_out = open_tables(spark, source), _held_out(folds=3)
+    documents = tables["documents"]
+    model = QualityModel.fit(documents, tables["labels"].where(~held_out))
+    score = model.assess()["score"].alias("score")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def bpe_round_trip(
+    spark: SparkSession, source: Source, *, vocabulary: str | None = None
+) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text decoded from them."""
+    tokenizer = BpeTokenizer.from_file(vocabulary)
+    encoded = open_tables(spark, source)["documents"].select("doc_id", tokenizer.encode().alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, source: Source) -> DataFrame:
+    """The article of every page, without its menus, adverts, comments and markup."""
+    return extract_main_text(open_tables(spark, source)["pages"])
+
 
 def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Every document with the least id among those linked to it by 80% equal 5-word shingles."""
@@ -16,5 +89,16 @@ def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
 def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
     """Per document, how many words lie in repeated 35-word windows, and a digest of the others."""
     cut = cut_repeats(open_tables(spark, source)["documents"])
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    kept = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
+    """For every document, whether it holds an item of the benchmark."""
+    tables = open_tables(spark, source)
+    return flag_contaminated(tables["documents"], tables["benchmark"])
+
+
+def _held_out(folds: int) -> Column:
+    """One of ``folds`` parts of the documents, the same in every engine. A null id is never in it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

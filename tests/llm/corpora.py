@@ -43,3 +43,9 @@ def corpus(spark: SparkSession, texts: list, ids: list | None = None) -> DataFra
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
+
+
+def tricky_text(chance: random.Random, pieces: int) -> str:
+    """A jumble of whatever moves the cuts between pre-tokens."""
+    parts = [*"   \n\t\xa0\x1c\x85''sdlrev1é日😀!<|>\u0558\u0301", "'ll", "the", "<|endoftext|>"]
+    return "".join(chance.choices(parts, k=pieces))
