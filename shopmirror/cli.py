@@ -1,4 +1,4 @@
-"""The command line: ``python -m shopmirror run``, ``job`` and ``list``."""
+"""The command line: ``python -m shopmirror run``, ``merge``, ``job``, ``list`` and ``obsolete``."""
 
 import argparse
 import inspect
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmirror import catalog
 from shopmirror.errors import ConfigurationError, ShopMirrorError
 from shopmirror.plans.ingest.full_run import RunSettings, run_shop
+from shopmirror.plans.sync.merges import merge_table
 from shopmirror.session import build_session
 from shopmirror.shop import KEYS
-from shopmirror.sources.jdbc import POSTGRESQL_DRIVER, Database, JdbcTables
+from shopmirror.sources.jdbc import POSTGRESQL_DRIVER, ROWS_PER_TASK, Database, JdbcTables
 from shopmirror.sources.tables import Source
 from shopmirror.storage.results import RESULT_FORMATS
-from shopmirror.storage.snapshots import Snapshot, SnapshotStore
+from shopmirror.storage.snapshots import KEPT_VERSIONS, Snapshot, SnapshotStore
 
 PASSWORD_VARIABLE = "SHOPMIRROR_DB_PASSWORD"
 
@@ -52,6 +53,26 @@ def _run_shop(options: argparse.Namespace) -> None:
     _show(run_shop(spark, _source(spark, options), options.output, settings))
 
 
+def _merge(options: argparse.Namespace) -> None:
+    spark = build_session()
+    changes = merge_table(
+        spark,
+        _source(spark, options),
+        options.name,
+        options.key,
+        options.snapshot,
+        delete_missing=not options.keep_missing,
+        max_deletes=options.max_deletes,
+        allow_added_columns=options.allow_added_columns,
+    )
+    _show(changes.groupBy("change_type").count().orderBy("change_type"))
+
+
+def _list_obsolete(options: argparse.Namespace) -> None:
+    for path in SnapshotStore(build_session(), options.root).obsolete_paths(options.keep):
+        print(path)
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job = catalog.jobs().get(options.name)
     if job is None:
@@ -70,6 +91,10 @@ def _typed(job: catalog.Job, name: str, text: str) -> object:
     default = defaults[name]
     if isinstance(default, tuple):
         return text.split(",")
+    if isinstance(default, bool):
+        if text.lower() not in ("true", "false"):
+            raise ConfigurationError(f"{name} is true or false, not {text!r}")
+        return text.lower() == "true"
     return type(default)(text) if isinstance(default, int | float) else text
 
 
@@ -80,7 +105,15 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
         return SnapshotStore(spark, options.snapshots)
     password = os.environ.get(PASSWORD_VARIABLE)
     database = Database(options.jdbc_url, options.jdbc_driver, options.jdbc_user, password)
-    return JdbcTables(spark, database, names=dict(options.table), split_by=KEYS)
+    return JdbcTables(
+        spark,
+        database,
+        names=dict(options.table),
+        split_by=KEYS | {table: names.split(",") for table, names in options.split_by},
+        bounds={table: ends.split(",") for table, ends in options.bounds},
+        rows_per_task=options.rows_per_task,
+        max_tasks=options.max_tasks,
+    )
 
 
 def _show(result: DataFrame) -> None:
@@ -102,14 +135,16 @@ def _source_options() -> argparse.ArgumentParser:
     where.add_argument("--jdbc-url", help=f"read a database; the password is ${PASSWORD_VARIABLE}")
     parser.add_argument("--jdbc-driver", default=POSTGRESQL_DRIVER, metavar="CLASS")
     parser.add_argument("--jdbc-user")
-    parser.add_argument(
-        "--table",
-        type=_assignment,
-        action="append",
-        default=[],
-        metavar="OURS=THEIRS",
-        help="a table's name in the database, such as shop_orders=orders",
-    )
+    for flag, form, meaning in (
+        ("--table", "OURS=THEIRS", "a table's name in the database, such as shop_orders=orders"),
+        ("--split-by", "TABLE=COLUMN,...", "the columns that divide a table among tasks"),
+        ("--bounds", "TABLE=END,...", "where to divide it, which spares the database a sort"),
+    ):
+        parser.add_argument(
+            flag, type=_assignment, action="append", default=[], metavar=form, help=meaning
+        )
+    parser.add_argument("--rows-per-task", type=int, default=ROWS_PER_TASK, metavar="N")
+    parser.add_argument("--max-tasks", type=int, metavar="N", help="per table; no limit by default")
     return parser
 
 
@@ -127,6 +162,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--office", default=defaults.office_code)
     run.set_defaults(command=_run_shop)
 
+    merge = commands.add_parser("merge", parents=source, help="merge any table into its snapshot")
+    merge.add_argument("name", metavar="TABLE")
+    merge.add_argument("--key", required=True, action="append", metavar="COLUMN")
+    merge.add_argument("--snapshot", required=True, metavar="PATH")
+    merge.add_argument("--keep-missing", action="store_true", help="delete no row")
+    merge.add_argument("--max-deletes", type=int, metavar="N")
+    merge.add_argument("--allow-added-columns", action="store_true")
+    merge.set_defaults(command=_merge)
+
+    obsolete = commands.add_parser("obsolete", help="list the old files under a root of snapshots")
+    obsolete.add_argument("root")
+    obsolete.add_argument("--keep", type=int, default=KEPT_VERSIONS, metavar="VERSIONS")
+    obsolete.set_defaults(command=_list_obsolete)
+
     job = commands.add_parser("job", parents=source, help="run one job and show its first rows")
     job.add_argument("name")
     job.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")

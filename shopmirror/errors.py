@@ -15,12 +15,8 @@ class SourceError(ShopMirrorError):
     """A source table cannot be read."""
 
 
-class UnstableSourceError(SourceError):
-    """The source kept changing, so no copy of one moment could be taken."""
-
-
 class SnapshotExistsError(ShopMirrorError):
-    """A snapshot would be replaced although the caller asked to create it."""
+    """A path is taken: by foreign files, or by a snapshot that was to be created there."""
 
 
 class SnapshotNotFoundError(ShopMirrorError):

@@ -7,11 +7,6 @@ from shopmirror.functions.names import columns
 from shopmirror.operators.schema import require_comparable, stack
 
 
-def fingerprint(rows: DataFrame) -> tuple:
-    """The row count and a checksum that ignores row order."""
-    return tuple(rows.agg(F.count("*"), F.sum(_row_hash(rows))).first())
-
-
 def drift_by(source: DataFrame, target: DataFrame, group: Column) -> DataFrame:
     """Per ``group``: ``source_count``, ``target_count`` and whether the two sides have ``drifted``.
 

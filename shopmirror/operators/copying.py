@@ -1,22 +1,21 @@
 """Copying tables from a source into snapshots."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.errors import UnstableSourceError
-from shopmirror.functions.names import column
-from shopmirror.operators.changelog import apply_changes
-from shopmirror.operators.checksums import fingerprint
+from shopmirror.functions.names import column, columns
+from shopmirror.operators.changelog import DELETE_OP, apply_changes, latest_states
+from shopmirror.operators.pruning import within_key_range
 from shopmirror.operators.schema import align
+from shopmirror.operators.skew import join_on_keys
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
 from shopmirror.storage.snapshots import Snapshot, SnapshotStore, Version
-from shopmirror.storage.workspace import materialize
+from shopmirror.storage.workspace import Workspace
 
 IfExists = Literal["refuse", "replace", "keep"]
 COPIED = "copied"
@@ -25,10 +24,16 @@ KEPT = "kept"
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The source table that logs another's changes as they commit, and the logged table's key."""
+    """The source table ``name``, which logs the changes to ``table`` as they commit.
 
+    The rows of the ``followers`` belong to a row of ``table`` by its ``keys``, and come and go
+    with it.
+    """
+
+    name: str
     table: str
     keys: list[str]
+    followers: Sequence[str] = ()
 
 
 def copy_tables(
@@ -53,6 +58,7 @@ def copy_tables(
     def copy(table: str) -> str:
         snapshot = store.snapshot(table)
         if if_exists == "keep" and snapshot.exists():
+            snapshot.settle()
             return KEPT
         snapshot.replace(source[table])
         return COPIED
@@ -62,7 +68,7 @@ def copy_tables(
 
 def copy_newer_rows(snapshot: Snapshot, source: DataFrame, serial: str) -> DataFrame:
     """Append the source rows whose rising ``serial`` number exceeds all stored ones; reopen."""
-    base = snapshot.version()
+    base = snapshot.settle()
     stored = snapshot.read(base)
     last = stored.agg(F.max(column(serial))).first()[0]
     is_newer = column(serial).isNotNull() if last is None else column(serial) > last
@@ -73,58 +79,54 @@ def copy_one_moment(
     source: Tables,
     tables: Sequence[str],
     store: SnapshotStore,
+    log: ChangeLog,
     *,
-    logs: Mapping[str, ChangeLog] | None = None,
-    attempts: int = 5,
+    since: int | None = None,
     concurrency: int = 8,
-) -> dict[str, int]:
-    """Copy tables that keep changing so that all show one moment; tell how often each was copied.
-
-    Parallel readers share no transaction, so the moment is established afterwards. Once all copies
-    are written, the end of each change log is noted. A table with a log is rolled forward to that
-    position, however busy it is. A table without one is read again: if it still matches its copy
-    it stood still across the moment, and otherwise it is copied anew for a later moment.
-
-    Nothing is published until all tables agree. ``store.last_set()`` reopens them together.
-    Several logs must draw their change ids from one sequence.
+) -> int | None:
+    """Copy tables that never rest as of one position in the log, and return that position.
+
+    The logged table and its followers are copied first, and then the end of the log is the moment.
+    The table is rolled forward to it, from the position ``since`` if it is known to hold all
+    changes up to there. Followers are read again for just the keys that changed: they lose the rows
+    of keys that don't exist at the moment, and keep their first copy of keys deleted after it. No
+    follower's row thus loses its owner, but one that changes during the second read may be newer.
+
+    Tables without a log can't be set to a moment. They are copied last, so that they hold whatever
+    had been inserted by then. Nothing is copied twice, and nothing is published until all is
+    written. ``store.last_set()`` reopens the tables together.
     """
-    logs = {table: log for table, log in (logs or {}).items() if table in tables}
-    unlogged = [table for table in tables if table not in logs]
+    followers = [table for table in log.followers if table in tables]
 
     def each(action, names):
         return run_each(store.spark, action, names, concurrency)
 
-    def stage(table: str) -> Version:
+    def logged_after(position: int | None) -> DataFrame:
+        entries = source[log.name]
+        return entries if position is None else entries.where(F.col("change_id") > position)
+
+    def follow(table: str) -> Version:
+        alive = latest.where(F.col("state").isNotNull()).select(columns(log.keys))
+        nearby = within_key_range(source[table], alive, log.keys[0])
+        reread = work.table(join_on_keys(nearby, alive, log.keys, "left_semi"))
+        later = work.table(logged_after(moment))
+        deletes = later.where(F.col("op") == DELETE_OP).select(columns(log.keys))
+        gone = work.table(join_on_keys(alive, deletes.distinct(), log.keys, "left_semi"))
+        outdated = join_on_keys(latest, gone, log.keys, "left_anti")
+        staying = join_on_keys(blurred[table], outdated, log.keys, "left_anti")
+        renewed = join_on_keys(reread, gone, log.keys, "left_anti")
+        return store.snapshot(table).stage(staying.unionByName(renewed))
+
+    def copy(table: str) -> Version:
+        if table == log.table:
+            return store.snapshot(table).stage(apply_changes(blurred[table], missed, log.keys))
         return store.snapshot(table).stage(source[table])
 
-    def has_moved(table: str) -> bool:
-        return fingerprint(source[table]) != fingerprint(store.snapshot(table).read(staged[table]))
-
-    def roll_forward(table: str) -> Version:
-        missed = _between(source[logs[table].table], start, moment)
-        return store.snapshot(table).stage(apply_changes(blurred[table], missed, logs[table].keys))
-
-    start = _log_position(source, logs)
-    blurred = each(lambda table: materialize(source[table]), logs)
-    copies, staged, moving = Counter(list(logs)), {}, unlogged
-    for _ in range(attempts):
-        staged |= each(stage, moving)
-        copies.update(moving)
-        moment = _log_position(source, logs)
-        moving = [table for table, moved in each(has_moved, unlogged).items() if moved]
-        if not moving:
-            store.publish_set(staged | each(roll_forward, logs))
-            return {table: copies[table] for table in tables}
-    raise UnstableSourceError(
-        f"{', '.join(moving)} still changed after {attempts} attempts; name a change log for them"
-    )
-
-
-def _log_position(source: Tables, logs: Mapping[str, ChangeLog]) -> int | None:
-    ends = [source[log.table].agg(F.max("change_id")).first()[0] for log in logs.values()]
-    return max((end for end in ends if end is not None), default=None)
-
-
-def _between(log: DataFrame, after: int | None, through: int | None) -> DataFrame:
-    reached = log.where(F.col("change_id") <= F.lit(through))
-    return reached if after is None else reached.where(F.col("change_id") > after)
+    with Workspace(store.spark) as work:
+        blurred = each(lambda table: work.table(source[table]), [log.table, *followers])
+        moment = source[log.name].agg(F.max("change_id")).first()[0]
+        missed = work.table(logged_after(since).where(F.col("change_id") <= F.lit(moment)))
+        latest = work.table(latest_states(missed, blurred[log.table], log.keys))
+        staged = each(follow, followers)
+        store.publish_set(staged | each(copy, [table for table in tables if table not in staged]))
+    return moment

@@ -1,22 +1,23 @@
 """Comparing a source table with its target, with or without a key.
 
-Columns pair by name, null equals null and values are compared in full, never by hash. Most
-comparisons stack both tables and group them once. That reads each side a single time and folds a
-much-repeated row or key before the shuffle, where a join would multiply it in one task.
+Columns pair by name, null equals null and values are compared in full, never by hash. Without a key,
+both tables are stacked and grouped once, which folds a much-repeated row before the shuffle. With
+one, the keys alone are checked that way, and then the rows meet in one full join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmirror.errors import RepeatedKeyError
 from shopmirror.functions.names import column, columns
 from shopmirror.operators.schema import align, require_comparable, require_keys, stack
 from shopmirror.operators.skew import join_on_keys
+from shopmirror.storage.workspace import pinned
 
 INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
 UNCHANGED = "unchanged"
-REPEATED = "repeated"
 
 
 def tally_rows(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -37,40 +38,47 @@ def new_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     return unseen.drop("source_count", "target_count")
 
 
+def require_unique_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> None:
+    """Refuse tables that don't fit together, or a key that either holds more than once."""
+    require_keys(target, keys)
+    require_comparable(target)
+    uses = tally_rows(align(source, target).select(columns(keys)), target.select(columns(keys)))
+    repeated = uses.where(F.greatest("source_count", "target_count") > 1)
+    if faults := repeated.count():
+        at_fault = [join_on_keys(side, repeated, keys, "left_semi") for side in (source, target)]
+        message = f"Refusing a repeated key: {faults} values of ({', '.join(keys)}) occur twice"
+        raise RepeatedKeyError(message, key_faults(*at_fault, keys))
+
+
 def pair_by_key(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key of either table: the keys, ``old_row``, ``new_row`` and ``change_type``.
+    """One row per unique key of either table: the keys, ``old_row``, ``new_row``, ``change_type``.
 
-    The rows are structs in the target's column order, null where that side lacks the key. A key
-    that either side holds more than once has the change type 'repeated'.
+    The rows are structs in the target's column order, null where that side lacks the key.
     """
     require_keys(target, keys)
-    row = F.struct(columns(target.columns))
-    in_source = F.col("_side") == "source"
-    paired = (
-        _both_sides(source, target)
-        .groupBy(columns(keys))
-        .agg(
-            F.first(F.when(~in_source, row), ignorenulls=True).alias("old_row"),
-            F.first(F.when(in_source, row), ignorenulls=True).alias("new_row"),
-            F.greatest(F.count_if(in_source), F.count_if(~in_source)).alias("_most_rows"),
-        )
-    )
+    require_comparable(target)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(columns(target.columns)).alias(name))
+
     old, new = F.col("old_row"), F.col("new_row")
+    same_key = [old[key].eqNullSafe(new[key]) for key in keys]
     change_type = (
-        F.when(F.col("_most_rows") > 1, REPEATED)
-        .when(old.isNull(), INSERT)
+        F.when(old.isNull(), INSERT)
         .when(new.isNull(), DELETE)
         .when(old.eqNullSafe(new), UNCHANGED)
         .otherwise(UPDATE)
     )
-    return paired.select(*columns(keys), old, new, change_type.alias("change_type"))
+    paired = side(target, "old_row").join(side(align(source, target), "new_row"), same_key, "full")
+    either_key = [F.coalesce(new[key], old[key]).alias(key) for key in keys]
+    return paired.select(*either_key, old, new, change_type.alias("change_type"))
 
 
 def classify(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``change_type`` of every key. The job that computes it fails on a repeated key."""
-    complaint = F.concat(F.lit("Refusing a repeated key: "), F.to_json(F.struct(columns(keys))))
-    is_unique = F.when(F.col("change_type") == REPEATED, F.raise_error(complaint)).otherwise(True)
-    return pair_by_key(source, target, keys).where(is_unique).drop("old_row", "new_row")
+    """The ``change_type`` of every key. A repeated key is refused before anything is returned."""
+    source, target = pinned(source), pinned(target)
+    require_unique_keys(source, target, keys)
+    return pair_by_key(source, target, keys).drop("old_row", "new_row")
 
 
 def count_pending(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:

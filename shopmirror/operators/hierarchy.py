@@ -2,14 +2,15 @@
 
 Both operators use pointer jumping: each pass doubles the distance that a node looks ahead. A chain
 of length n takes about log2(n) passes over one row per node, and no list of ancestors is built.
-Every pass is written to the shared folder, so a lost executor costs one pass at most.
+Every pass is written to the shared folder, so a lost executor costs one pass at most, and is
+removed once the next is written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmirror.operators.skew import join_on_keys
-from shopmirror.storage.workspace import materialize
+from shopmirror.storage.workspace import Workspace
 
 ROOTED = "rooted"
 BROKEN = "broken"
@@ -24,20 +25,21 @@ def trace_chains(links: DataFrame) -> DataFrame:
     """
     known = links.select(F.col("node").alias("known"))
     outcome = F.when(F.col("parent").isNull(), ROOTED).when(F.col("known").isNull(), BROKEN)
-    walks = materialize(
-        links.join(known, F.col("parent") == F.col("known"), "left").select(
-            "node",
-            outcome.alias("outcome"),
-            F.coalesce("known", "node").alias("top"),
-            F.col("known").isNotNull().cast("long").alias("depth"),
-        )
+    first_steps = links.join(known, F.col("parent") == F.col("known"), "left").select(
+        "node",
+        outcome.alias("outcome"),
+        F.coalesce("known", "node").alias("top"),
+        F.col("known").isNotNull().cast("long").alias("depth"),
     )
-    # Depths have no gaps, so a pass that finishes no walk shows that the rest never finish.
     is_open = F.col("outcome").isNull()
-    open_before, still_open = None, walks.where(is_open).count()
-    while still_open not in (0, open_before):
-        walks = materialize(_extend_walks(walks))
-        open_before, still_open = still_open, walks.where(is_open).count()
+    with Workspace(links.sparkSession) as work:
+        walks = work.table(first_steps)
+        # Depths have no gaps, so a pass that finishes no walk shows that the rest never finish.
+        open_before, still_open = None, walks.where(is_open).count()
+        while still_open not in (0, open_before):
+            walks = work.advance(walks, _extend_walks(walks))
+            open_before, still_open = still_open, walks.where(is_open).count()
+        work.keep(walks)
     return walks.select(
         "node",
         F.coalesce("outcome", F.lit(LOOP)).alias("outcome"),
@@ -64,31 +66,30 @@ def roll_up(links: DataFrame) -> DataFrame:
     A team is a node and all nodes whose chain reaches it, each counted once. All nodes on a loop
     therefore share one team.
     """
-    teams = materialize(
-        links.select(
-            "node",
-            "value",
-            F.lit(1).cast("long").alias("size"),
-            F.col("value").alias("total"),
-            F.col("parent").alias("ahead"),
-            F.col("node").alias("least"),
-        )
+    alone = links.select(
+        "node",
+        "value",
+        F.lit(1).cast("long").alias("size"),
+        F.col("value").alias("total"),
+        F.col("parent").alias("ahead"),
+        F.col("node").alias("least"),
     )
-    # The nodes pointed at thin out until only those on loops are left. Once the least node seen
-    # has settled too, it is the same all around a loop and names it.
-    targets_before = None
-    while True:
-        teams = materialize(_double_reach(teams))
-        targets, unsettled = (
-            teams.where(F.col("ahead").isNotNull())
-            .agg(F.count_distinct("ahead"), F.count_if("least_fell"))
-            .first()
-        )
-        if targets == 0:
-            return teams.select("node", "value", "size", "total")
-        if targets == targets_before and not unsettled:
-            return _share_loop_totals(teams)
-        targets_before = targets
+    with Workspace(links.sparkSession) as work:
+        # The nodes pointed at thin out until only those on loops are left. Once the least node
+        # seen has settled too, it is the same all around a loop and names it.
+        teams, targets_before = work.table(alone), None
+        while True:
+            teams = work.advance(teams, _double_reach(teams))
+            targets, unsettled = (
+                teams.where(F.col("ahead").isNotNull())
+                .agg(F.count_distinct("ahead"), F.count_if("least_fell"))
+                .first()
+            )
+            if targets == 0:
+                return work.keep(teams).select("node", "value", "size", "total")
+            if targets == targets_before and not unsettled:
+                return _share_loop_totals(work.keep(teams))
+            targets_before = targets
 
 
 def _double_reach(teams: DataFrame) -> DataFrame:

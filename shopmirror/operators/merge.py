@@ -1,41 +1,42 @@
 """Merging a source table into its stored snapshot by key.
 
-A merge reads the source once and keeps what it learns in an intermediate table. Checks, write and
-report all work from that table, so they see one state of a source that keeps changing. The
-snapshot is touched only after the checks have passed, and only if something changed.
+A merge works on one state of the source, however that keeps changing. It checks the keys, finds
+the changes in one join, and writes the source's rows and those it keeps without shuffling them
+again. The snapshot is touched only after the checks have passed, and only if something changed.
 """
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.errors import MergeRefusedError, RepeatedKeyError
+from shopmirror.errors import MergeRefusedError
 from shopmirror.functions.names import columns
 from shopmirror.operators.diff import (
     DELETE,
     INSERT,
-    REPEATED,
     UNCHANGED,
     UPDATE,
-    key_faults,
     pair_by_key,
+    require_unique_keys,
     tally_rows,
 )
-from shopmirror.operators.schema import align, require_keys
+from shopmirror.operators.schema import align, require_keys, widen
 from shopmirror.operators.skew import join_on_keys
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
 from shopmirror.storage.snapshots import Snapshot, SnapshotStore
-from shopmirror.storage.workspace import materialize, materialized
+from shopmirror.storage.workspace import materialize, materialized, pinned
 
 log = logging.getLogger(__name__)
 
 KEPT = "kept"
 HELD = "held"
+FILLED = "filled"
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,10 @@ class MergeResult:
         labelled = join_on_keys(self.rows, labels, self.keys, "left")
         return labelled.withColumn("change_type", F.coalesce("change_type", F.lit(UNCHANGED)))
 
+    def deleted_rows(self) -> DataFrame:
+        """The rows that ``merge_into`` removed, labelled likewise."""
+        return self.changes.where(F.col("change_type") == DELETE).select("old_row.*", "change_type")
+
 
 def merge_into(
     snapshot: Snapshot,
@@ -66,40 +71,47 @@ def merge_into(
     *,
     delete_missing: bool = True,
     max_deletes: int | None = None,
+    allow_added_columns: bool = False,
 ) -> MergeResult:
     """Insert new keys, replace modified rows and delete the keys that the source lacks.
 
     An empty source therefore empties the snapshot. With ``delete_missing=False`` such keys stay
     and are labelled 'kept'. Repeated keys, differing columns and more than ``max_deletes`` deletes
-    are refused.
+    are refused. With ``allow_added_columns``, columns that only the source has are stored after
+    the snapshot's own, and a row that differs in nothing else is labelled 'filled'.
 
     Inserts alone are appended. Otherwise the snapshot is rewritten, or just its partitions with a
     change if it is partitioned.
     """
-    base = snapshot.version()
-    target = snapshot.read(base)
+    base = snapshot.settle()
+    stored = snapshot.read(base)
+    target = widen(stored, source) if allow_added_columns else stored
+    is_widened = target.columns != stored.columns
+    require_keys(stored, keys)
+    source = pinned(align(source, target))
+    require_unique_keys(source, target, keys)
+
     changes = pair_by_key(source, target, keys).where(F.col("change_type") != UNCHANGED)
-    if not delete_missing:
-        spared = F.when(F.col("change_type") == DELETE, KEPT).otherwise(F.col("change_type"))
-        changes = changes.withColumn("change_type", spared)
-    changes = materialize(changes)
+    label = _label(delete_missing, stored.columns if is_widened else None)
+    changes = materialize(changes.withColumn("change_type", label))
     counts = _count_types(changes)
-    if REPEATED in counts:
-        raise _refusal(source, target, keys, changes.where(F.col("change_type") == REPEATED))
     if max_deletes is not None and counts.get(DELETE, 0) > max_deletes:
         raise MergeRefusedError(f"Merge refused: {counts[DELETE]} deletes, {max_deletes} allowed")
-    if counts.keys() <= {KEPT}:
-        return MergeResult(target, changes, keys, counts)
+    if counts.keys() <= {KEPT} and not is_widened:
+        return MergeResult(stored, changes, keys, counts)
+
+    def rows_of(side: str, *change_types: str) -> DataFrame:
+        return changes.where(F.col("change_type").isin(*change_types)).select(f"{side}.*")
 
-    outgoing = changes.where(F.col("change_type").isin(UPDATE, DELETE)).select("old_row.*")
-    incoming = changes.where(F.col("change_type").isin(UPDATE, INSERT)).select("new_row.*")
-    partitions = base.partitions_of(outgoing.unionByName(incoming))
-    if counts.keys() <= {KEPT, INSERT}:
+    incoming, outgoing = rows_of("new_row", UPDATE, INSERT), rows_of("old_row", UPDATE, DELETE)
+    partitions = None if is_widened else base.partitions_of(outgoing.unionByName(incoming))
+    if counts.keys() <= {KEPT, INSERT} and not is_widened:
         rows = snapshot.append(base, incoming)
     else:
-        stored = snapshot.read(base, partitions=partitions)
-        staying = join_on_keys(stored, outgoing.select(columns(keys)), keys, "left_anti")
-        rows = snapshot.revise(base, staying.unionByName(incoming), partitions=partitions)
+        merged = source.unionByName(rows_of("old_row", KEPT)) if KEPT in counts else source
+        if partitions is not None:
+            merged = merged.where(base.partitioning.among(partitions))
+        rows = snapshot.revise(base, merged, partitions=partitions)
     return MergeResult(rows, changes, keys, counts, partitions or [])
 
 
@@ -111,7 +123,7 @@ def merge_with_quarantine(
     Identical rows count as one. A key with several different source rows is in conflict: these
     rows replace the content of ``quarantine``, and the key's snapshot rows stay as 'held'.
     """
-    base = snapshot.version()
+    base = snapshot.settle()
     target = snapshot.read(base)
     require_keys(target, keys)
     in_source, in_target = F.col("source_count") > 0, F.col("target_count") > 0
@@ -154,13 +166,15 @@ def merge_tables(source: Tables, keys: Mapping[str, list[str]], store: SnapshotS
     return reduce(DataFrame.unionByName, run_each(store.spark, merge_one, keys).values())
 
 
-def require_unique_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> None:
-    """Check a merge's key on both sides without starting the merge."""
-    require_keys(target, keys)
-    uses = tally_rows(align(source, target).select(columns(keys)), target.select(columns(keys)))
-    repeated = materialize(uses.where(F.greatest("source_count", "target_count") > 1))
-    if not repeated.isEmpty():
-        raise _refusal(source, target, keys, repeated)
+def _label(delete_missing: bool, columns_before_widening: list[str] | None) -> Column:
+    label = found = F.col("change_type")
+    if not delete_missing:
+        label = F.when(found == DELETE, KEPT).otherwise(label)
+    if columns_before_widening:
+        old, new = F.col("old_row"), F.col("new_row")
+        same = [old[name].eqNullSafe(new[name]) for name in columns_before_widening]
+        label = F.when(reduce(and_, same, found == UPDATE), FILLED).otherwise(label)
+    return label
 
 
 def _report(table: str, outcome: str, rows: DataFrame, *counts: int | None) -> DataFrame:
@@ -178,11 +192,3 @@ def _report(table: str, outcome: str, rows: DataFrame, *counts: int | None) -> D
 
 def _count_types(changes: DataFrame) -> dict[str, int]:
     return dict(changes.groupBy("change_type").count().collect())
-
-
-def _refusal(
-    source: DataFrame, target: DataFrame, keys: list[str], repeated: DataFrame
-) -> RepeatedKeyError:
-    at_fault = [join_on_keys(side, repeated, keys, "left_semi") for side in (source, target)]
-    message = f"Merge refused: {repeated.count()} values of the key ({', '.join(keys)}) repeat"
-    return RepeatedKeyError(message, key_faults(*at_fault, keys))

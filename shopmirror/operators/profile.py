@@ -48,6 +48,25 @@ def null_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def compare_columns(live: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per column of either table: its type and number of values on each side, and a ``verdict``."""
+
+    def side(rows: DataFrame, label: str) -> DataFrame:
+        described = [F.struct(F.lit(name), F.lit(kind), F.count(column(name))) for name, kind in rows.dtypes]
+        return _per_column(rows, described).toDF("column_name", f"{label}_type", f"{label}_filled")
+
+    old, new = F.col("snapshot_type"), F.col("live_type")
+    verdict = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "dropped")
+        .when(old != new, "retyped")
+        .otherwise("same")
+    )
+    paired = side(snapshot, "snapshot").join(side(live, "live"), "column_name", "full")
+    filled = ["snapshot_filled", "live_filled"]
+    return paired.select("column_name", old, new, *filled, verdict.alias("verdict"))
+
+
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """One row per column: its name, exact ``filled_count`` and ``distinct_estimate``."""
     partial_results, results = [], []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.names import column, columns
 from shopmirror.operators.skew import join_on_keys
+from shopmirror.storage.workspace import materialize
 
 _DIGITS_IN_A_DOUBLE = 15
 
@@ -22,10 +23,11 @@ def decimal_quantiles(
 
     A quantile's rank is off by at most the group's size divided by ``accuracy``. Spark's sketch
     holds doubles, so an estimate with more digits than a double keeps is looked up again among
-    the few values that are that long.
+    the few values that are that long. ``rows`` are computed once.
     """
     decimal = rows.schema[name].dataType
-    values = rows.select(*columns(groups), column(name).alias("_value")).dropna(subset="_value")
+    values = rows.select(*columns(groups), column(name).alias("_value"))
+    values = materialize(values.dropna(subset="_value"))
     rounded = F.col("_value").cast("double")
     sketched = values.groupBy(columns(groups)).agg(
         F.count("*").alias("value_count"),

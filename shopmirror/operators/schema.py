@@ -26,6 +26,12 @@ def require_same_columns(rows: DataFrame, like: DataFrame) -> None:
         raise SchemaMismatchError("The tables' columns differ: " + "; ".join(differences))
 
 
+def widen(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """``rows``, followed by nulls for the columns that only ``like`` has."""
+    added = [field for field in like.schema if field.name not in rows.columns]
+    return rows.select("*", *[F.lit(None).cast(new.dataType).alias(new.name) for new in added])
+
+
 def require_comparable(rows: DataFrame) -> None:
     """Refuse columns that Spark cannot test for equality."""
     if names := [field.name for field in rows.schema if not _is_comparable(field.dataType)]:

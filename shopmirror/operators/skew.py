@@ -3,14 +3,16 @@
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmirror.functions.names import column, columns, quoted
+from shopmirror.storage.workspace import materialize
 
 _HOT_SHARE = 0.05
 _SAMPLED_SHARE = 0.01
-_SMALLEST_RUN = 10_000
+_SMALLEST_RUN = 100
+_TILE_ROWS = 128
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 2048
 
@@ -53,6 +55,29 @@ def salted_join(
     return salted.join(copied, [key, "_salt"]).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join for keys that may have many different rows on both sides.
+
+    Each side's rows of such a key are hashed into bands, and each pair of bands is a task's worth
+    of work. Adaptive execution would not split it, as few bytes go in. Both sides are read twice.
+    """
+
+    def bands(rows: DataFrame, name: str) -> DataFrame:
+        needed = F.ceil(F.count("*") / _TILE_ROWS).cast("int").alias(name)
+        return rows.groupBy(columns(keys)).agg(needed).where(F.col(name) > 1)
+
+    crowded = materialize(bands(left, "_left").join(bands(right, "_right"), keys, "full"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        band = F.pmod(F.hash(*columns(rows.columns)), F.coalesce(own, F.lit(1)))
+        every_band = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        tiles = rows.join(crowded, keys, "left").withColumns({own: band, other: every_band})
+        return tiles.repartition(shuffle_width(rows), *columns(keys), "_left", "_right")
+
+    left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
+
+
 def with_slice(rows: DataFrame, order: str, name: str, slices: int | None = None) -> DataFrame:
     """Number the rows' equally filled ranges of the numeric column ``order``, from 0 upwards.
 
@@ -66,19 +91,43 @@ def with_slice(rows: DataFrame, order: str, name: str, slices: int | None = None
     return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
 
 
+def running_total(rows: DataFrame, key: str, day: str, serial: str, value: str) -> DataFrame:
+    """Add the ``running_total`` of ``value`` per key, in the order of ``day`` and a unique number.
+
+    No window spans all rows of a key. Sums run within one day and slice of the numbers, and start
+    from the totals of the key's earlier days and slices. ``rows`` are read three times.
+    """
+    sliced, part = with_slice(rows, serial, "_slice"), [key, day, "_slice"]
+    parts_in_order = Window.partitionBy(column(key)).orderBy(column(day), "_slice")
+    start = F.sum("_total").over(parts_in_order) - F.col("_total")
+    totals = sliced.groupBy(columns(part)).agg(F.sum(column(value)).alias("_total"))
+    started = join_on_keys(sliced, totals.select(*columns(part), start.alias("_start")), part, "inner")
+    within = F.sum(column(value)).over(Window.partitionBy(columns(part)).orderBy(column(serial)))
+    return started.withColumn("running_total", F.col("_start") + within).drop("_slice", "_start")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its positive column ``times`` says, and drop that column.
 
     A large count is cut into runs of about its square root, which are spread over the cluster
     before they are expanded.
     """
-    kept = columns(name for name in rows.columns if name != times)
+    runs = cut_into_runs(rows, times)
+    return expand_runs(runs.repartition(shuffle_width(rows), *columns(runs.columns)))
+
+
+def cut_into_runs(rows: DataFrame, times: str) -> DataFrame:
+    """Turn a row that stands for ``times`` copies into different rows that each stand for a run."""
     total = F.col(times).cast("long")
     run = F.greatest(F.lit(_SMALLEST_RUN), F.ceil(F.sqrt(total)))
-    run_length = F.least(run, total - F.col("_run_start")).cast("int")
     return (
         rows.withColumn("_run_start", F.explode(F.sequence(F.lit(0), total - 1, run)))
-        .repartition(shuffle_width(rows), *kept, "_run_start")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), run_length)))
-        .select(kept)
+        .withColumn("_run_length", F.least(run, total - F.col("_run_start")).cast("int"))
+        .drop(times)
     )
+
+
+def expand_runs(runs: DataFrame) -> DataFrame:
+    """The copies that the rows of ``cut_into_runs`` stand for."""
+    copies = runs.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "_run_length")))
+    return copies.drop("_run_start", "_run_length", "_copy")

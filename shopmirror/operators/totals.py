@@ -20,7 +20,7 @@ def add_to_totals(
     A group whose ``count`` falls to zero leaves the table. The step's number is published
     together with the rows, so a repeated step is recognised, changes nothing and returns False.
     """
-    base = totals.version()
+    base = totals.settle()
     if step <= base.properties.get("step", -1):
         return False
     sums = [

@@ -16,23 +16,23 @@ from shopmirror.shop import (
     CANCELLED,
     KEYS,
     LIVE_TABLES,
+    OLD_PRODUCT_LINES,
     PRODUCT_LINES,
     REPORT_YEAR,
     ROSTER_OFFICE,
     SHIPPED,
-    Shop,
 )
-from shopmirror.sources.tables import Source, Tables, open_tables
-from shopmirror.storage.results import DELTA, PARQUET, require_format
+from shopmirror.sources.tables import Source, open_tables
+from shopmirror.storage.results import require_format
 from shopmirror.storage.snapshots import SnapshotStore
 from shopmirror.storage.workspace import output_folder
 
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What the reports of a run ask about, and the format they are stored in."""
+    """What the reports of a run ask about, and the format they are stored in if not Delta."""
 
-    result_format: str = DELTA
+    result_format: str | None = None
     cancelled_status: str = CANCELLED
     shipped_status: str = SHIPPED
     year: int = REPORT_YEAR
@@ -40,15 +40,27 @@ class RunSettings:
 
 
 def run_shop(
-    spark: SparkSession, source: Source, output: str, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    settings: RunSettings = RunSettings(),
+    first_product_lines: str | None = None,
 ) -> DataFrame:
     """Refresh all snapshots and reports under ``output``, and summarise what is stored there.
 
     The source is read once per table and the reports are built from the snapshots. Every table is
     published whole or not at all, so a run that stopped is simply started again.
+    ``first_product_lines`` names a table to start that snapshot from, if there is none yet.
     """
     require_format(spark, settings.result_format)
-    refresh = partial(_refresh, open_tables(spark, source), SnapshotStore(spark, output))
+    tables, store = open_tables(spark, source), SnapshotStore(spark, output)
+
+    def refresh(table: str) -> DataFrame:
+        if table == PRODUCT_LINES and (first_product_lines or store.snapshot(table).exists()):
+            snapshot = store.seed(table, lambda: tables[first_product_lines])
+            return merge_into(snapshot, tables[table], KEYS[table]).rows
+        return store.snapshot(table).replace(tables[table])
+
     snapshots = run_each(spark, refresh, LIVE_TABLES)
 
     reports = {
@@ -71,20 +83,10 @@ def shop_full_run(
     source: Source,
     *,
     output: str | None = None,
-    settings: RunSettings = RunSettings(result_format=PARQUET),
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Run the whole job, starting the product lines from the source's earlier extract of them."""
-    require_format(spark, settings.result_format)
-    store = SnapshotStore(spark, output_folder(spark, output))
-    store.seed(PRODUCT_LINES, lambda: Shop(spark, source).old_product_lines)
-    return run_shop(spark, source, store.root, settings)
-
-
-def _refresh(source: Tables, store: SnapshotStore, table: str) -> DataFrame:
-    snapshot = store.snapshot(table)
-    if table == PRODUCT_LINES and snapshot.exists():
-        return merge_into(snapshot, source[table], KEYS[table]).rows
-    return snapshot.replace(source[table])
+    return run_shop(spark, source, output_folder(spark, output), settings, OLD_PRODUCT_LINES)
 
 
 def _summary(dataset: str, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Taking, reopening and rewriting snapshots."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from shopmirror.sources.tables import Source, Tables, open_tables
 from shopmirror.storage.snapshots import SnapshotStore
 from shopmirror.storage.workspace import output_folder
 
-CHANGE_LOGS = {ORDERS: ChangeLog(ORDER_CHANGES, KEYS[ORDERS])}
+ORDER_LOG = ChangeLog(ORDER_CHANGES, ORDERS, KEYS[ORDERS], followers=[ORDER_LINES])
 
 
 def snapshot_tables(
@@ -49,7 +49,9 @@ def resume_snapshots(
     """Finish a snapshot run that stopped: keep the complete tables and copy the others."""
     store = SnapshotStore(spark, output_folder(spark, output))
     outcomes = copy_tables(open_tables(spark, source), tables, store, if_exists="keep")
-    return _sizes_with(spark, store, "outcome", outcomes)
+    by_table = F.map_from_arrays(F.lit(list(outcomes)), F.lit(list(outcomes.values())))
+    outcome = by_table[F.col("table_name")].alias("outcome")
+    return _sizes(spark, store, tables).select("table_name", outcome, "row_count")
 
 
 def snapshot_one_moment(
@@ -57,18 +59,20 @@ def snapshot_one_moment(
     source: Source,
     *,
     tables: Sequence[str] = LIVE_TABLES,
-    logs: Mapping[str, ChangeLog] = CHANGE_LOGS,
-    attempts: int = 5,
+    log: ChangeLog = ORDER_LOG,
+    since: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Copy tables while the database keeps changing, so that all snapshots show one moment.
+    """Copy tables while the database keeps changing, with orders and lines at one log position.
 
-    Returns how often each table had to be copied, and the rows that its snapshot holds.
+    Returns per table the ``log_position`` that it shows, null for a table that the log doesn't
+    cover, and the rows that its snapshot holds.
     """
     store = SnapshotStore(spark, output_folder(spark, output))
-    live = open_tables(spark, source)
-    copies = copy_one_moment(live, tables, store, logs=logs, attempts=attempts)
-    return _sizes_with(spark, store.last_set(), "copies", copies)
+    moment = copy_one_moment(open_tables(spark, source), tables, store, log, since=since)
+    is_covered = F.col("table_name").isin(log.table, *log.followers)
+    position = F.when(is_covered, F.lit(moment).cast("long")).alias("log_position")
+    return _sizes(spark, store.last_set(), tables).select("table_name", position, "row_count")
 
 
 def snapshot_products(
@@ -103,11 +107,6 @@ def validated_payment_snapshot(
     return payments
 
 
-def _sizes_with(
-    spark: SparkSession, stored: Tables, name: str, notes: Mapping[str, object]
-) -> DataFrame:
-    """Per table: its name, its note in a column ``name``, and its ``row_count``."""
-    sizes = describe_tables(spark, stored, list(notes), lambda rows: rows.groupBy().count())
-    by_table = F.map_from_arrays(F.lit(list(notes)), F.lit(list(notes.values())))
-    note = by_table[F.col("table_name")].alias(name)
-    return sizes.select("table_name", note, F.col("count").alias("row_count"))
+def _sizes(spark: SparkSession, stored: Tables, tables: Sequence[str]) -> DataFrame:
+    row_count = F.count("*").alias("row_count")
+    return describe_tables(spark, stored, tables, lambda rows: rows.agg(row_count))

@@ -7,7 +7,7 @@ from shopmirror.functions.custom import apply_to_column, search_key
 from shopmirror.functions.money import money_sum
 from shopmirror.shop import Shop
 from shopmirror.sources.tables import Source
-from shopmirror.storage.results import PARQUET, store_result
+from shopmirror.storage.results import store_result
 from shopmirror.storage.workspace import output_folder
 
 
@@ -38,7 +38,11 @@ def ordered_products(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stock_value_by_line(
-    spark: SparkSession, source: Source, *, output: str | None = None, result_format: str = PARQUET
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Store what the stock of each product line cost to buy."""
     value = money_sum(F.col("quantity_in_stock") * F.col("buy_price")).alias("stock_value")

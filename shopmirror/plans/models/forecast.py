@@ -2,23 +2,28 @@
 
 Revenue is noisy, because a single bulk order can multiply a line's month. So growth and season are
 learnt from the whole shop's number of orders, and each product line is then given its usual
-(median) revenue per order of the shop.
+revenue per order of the shop. All earlier months count, older and thinner ones for less.
 """
 
 from datetime import date
+from math import inf
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmirror.functions.periods import month_number
 from shopmirror.plans import sales
 from shopmirror.shop import SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
+from shopmirror.storage.workspace import materialize
+
+HALF_LIFE_MONTHS = 12.0
 
-_TREND_MONTHS = 36
-_MIX_MONTHS = 12
 _FITTING_STEPS = 25
+# How strongly a short history is drawn towards no growth and no season.
+_FLAT_PRIOR = 3.0
+_EVEN_PRIOR = 0.01
 
 
 def forecast_line_revenue(
@@ -28,22 +33,24 @@ def forecast_line_revenue(
     first_month: date | str = date(2005, 10, 1),
     months: int = 3,
     status: str = SHIPPED,
+    half_life: float = HALF_LIFE_MONTHS,
 ) -> DataFrame:
-    """Forecast each product line's shipped revenue from the orders dated before ``first_month``."""
+    """Forecast each product line's shipped revenue from the orders dated before ``first_month``.
+
+    A month counts half as much as the one ``half_life`` months after it.
+    """
     shop = Shop(spark, source, SALES_TABLES)
     origin = F.trunc(F.lit(first_month).cast("date"), "month")
     placed = F.col("order_date")
     age = month_number(origin) - month_number(placed)
-    orders = sales.orders_with(shop.orders, status).withColumn("age", age)
-
-    def orders_of_last(span: int) -> DataFrame:
-        return orders.where((placed >= F.add_months(origin, -span)) & (placed < origin))
-
-    # One number per month of the trend is all that leaves the cluster.
-    volumes = dict(orders_of_last(_TREND_MONTHS).groupBy("age").count().collect())
-    history = [volumes.get(months_ago, 0) for months_ago in range(_TREND_MONTHS, 0, -1)]
-    yields = _usual_yields(shop, orders_of_last(_MIX_MONTHS), history[-_MIX_MONTHS:])
-    coming = F.posexplode(F.lit(extend_series(history, months))).alias("step", "volume")
+    orders = sales.orders_with(shop.orders, status).where(placed < origin).withColumn("age", age)
+
+    # One number per calendar month is all that leaves the cluster.
+    volumes = materialize(orders.groupBy("age").agg(F.count("*").alias("volume")))
+    known = dict(volumes.collect())
+    history = [known.get(months_ago, 0) for months_ago in range(max(known, default=0), 0, -1)]
+    yields = _usual_yields(shop, orders, volumes, half_life)
+    coming = F.posexplode(F.lit(extend_series(history, months, half_life))).alias("step", "volume")
     return (
         shop.product_lines.join(yields, "product_line", "left")
         .select("product_line", "usual_yield", coming)
@@ -55,43 +62,57 @@ def forecast_line_revenue(
     )
 
 
-def _usual_yields(shop: Shop, orders: DataFrame, volumes: list[int]) -> DataFrame:
-    """Per product line, its median monthly revenue per order of the shop.
+def _usual_yields(shop: Shop, orders: DataFrame, volumes: DataFrame, half_life: float) -> DataFrame:
+    """Per product line, its mean monthly revenue per order of the shop.
 
-    The median is taken over the months in which the line sold, and scaled by their share of the
-    months in which the shop did. ``volumes`` are the shop's orders per month, the latest last.
+    Months weigh by their orders and their age. The months in which the line sold are first drawn
+    within their quartiles, which tames bulk orders, and the others count as 0.
     """
-    lines = sales.priced(sales.lines_near(orders, shop.order_lines))
-    volume = F.element_at(F.lit(volumes), -F.col("age"))
-    regularity = F.count("*") / max(1, sum(count > 0 for count in volumes))
-    return (
-        sales.sold_lines(orders, lines, shop.listed_products)
+    weighted = volumes.withColumn("weight", F.col("volume") * 0.5 ** (F.col("age") / half_life))
+    monthly = (
+        sales.sold_lines(orders, sales.priced(shop.order_lines), shop.listed_products)
         .groupBy("product_line", "age")
-        .agg(F.try_divide(F.sum("amount").cast("double"), volume).alias("per_order"))
+        .agg(F.sum("amount").cast("double").alias("revenue"))
+        .join(weighted, "age")
+    )
+    per_order = F.col("revenue") / F.col("volume")
+    # The calendar bounds this window. Its order makes the sum below come out the same each time.
+    all_months = Window.partitionBy("product_line").orderBy("age").rowsBetween(-inf, inf)
+    quartiles = F.percentile(per_order, [0.25, 0.75]).over(all_months)
+    tamed = F.least(F.greatest(per_order, quartiles[0]), quartiles[1])
+    return (
+        monthly.select("product_line", (tamed * F.col("weight")).alias("share"))
         .groupBy("product_line")
-        .agg((F.median("per_order") * regularity).alias("usual_yield"))
+        .agg(F.sum("share").alias("total"))
+        .withColumn("usual_yield", F.try_divide("total", weighted.agg(F.sum("weight")).scalar()))
     )
 
 
-def extend_series(history: list[float], months: int) -> list[float]:
+def extend_series(
+    history: list[float], months: int, half_life: float = HALF_LIFE_MONTHS
+) -> list[float]:
     """Continue a monthly series as a straight trend times a factor for each calendar month.
 
-    Months before trade really began are dropped. A year or less can't tell trend from season, and
-    is continued at its mean.
+    Months from before trade really began weigh next to nothing. The shorter the history, the
+    nearer it is continued to its mean.
     """
     series = np.array(history, dtype=float)
     if not series.any():
         return [0.0] * months
-    series = series[np.argmax(series >= np.median(series[series > 0]) / 5) :]
-    if len(series) <= 12:
-        return [float(series.mean())] * months
+    steps = np.arange(-len(series), 0)
+    typical = np.average(series, weights=series)
+    begun = np.minimum(4 * np.maximum.accumulate(series) / typical, 1) ** 2
+    weights = begun * 0.5 ** (-steps / half_life)
 
-    steps = np.arange(len(series))
     calendar_month, season = steps % 12, np.ones(12)
     for _ in range(_FITTING_STEPS):
-        factors = season[calendar_month]
-        level, slope = np.linalg.lstsq(np.column_stack([factors, factors * steps]), series)[0]
-        trend = np.maximum(level + slope * steps, 1e-9)
-        season = np.bincount(calendar_month, series) / np.bincount(calendar_month, trend)
-    future = np.arange(len(series), len(series) + months)
+        design = season[calendar_month] * np.stack([np.ones(len(steps)), steps])
+        normal = (weights * design) @ design.T + np.diag([0, _FLAT_PRIOR])
+        level, slope = np.linalg.lstsq(normal, (weights * design) @ series)[0]
+        seen, expected = (
+            np.bincount(calendar_month, weights * values, 12) + _EVEN_PRIOR * typical
+            for values in (series, np.maximum(level + slope * steps, 0))
+        )
+        season = seen / expected
+    future = np.arange(months)
     return (np.maximum(level + slope * future, 0) * season[future % 12]).tolist()

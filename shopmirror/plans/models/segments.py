@@ -1,17 +1,18 @@
 """Customer segments by k-means on the mix of product lines that each customer buys."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shopmirror.operators.ranking import with_position
+from shopmirror.operators.skew import join_on_keys
 from shopmirror.plans import sales
 from shopmirror.shop import SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
 from shopmirror.storage.workspace import materialize
 
-_MOST_PRODUCT_LINES = 1000
-
 
 def customer_segments(
     spark: SparkSession, source: Source, *, segments: int = 8, status: str = SHIPPED, seed: int = 7
@@ -20,23 +21,35 @@ def customer_segments(
     mixes = materialize(_customer_mixes(Shop(spark, source, SALES_TABLES), status))
     if mixes.isEmpty():
         return mixes.select("customer_number", "line_count", F.lit(0).alias("segment"))
-    points = mixes.withColumn("features", array_to_vector("mix"))
     k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
-    return k_means.fit(points).transform(points).select("customer_number", "line_count", "segment")
+    return k_means.fit(mixes).transform(mixes).select("customer_number", "line_count", "segment")
 
 
 def _customer_mixes(shop: Shop, status: str) -> DataFrame:
-    """Per known customer, the ``line_count`` and each product line's share of it as an array."""
-    listed = shop.product_lines.select("product_line").take(_MOST_PRODUCT_LINES + 1)
-    if len(listed) > _MOST_PRODUCT_LINES:
-        raise ValueError(f"Over {_MOST_PRODUCT_LINES} product lines are too many to cluster by")
-    shares = [
-        F.count_if(F.col("product_line") == name) / F.count("*") for (name,) in sorted(listed)
-    ]
-    orders = sales.orders_with(shop.orders, status)
+    """Per known customer, the ``line_count`` and each product line's share of it as ``features``.
+
+    A mix holds only the lines that the customer bought, so there may be any number of lines.
+    """
+    places = with_position(shop.product_lines.select("product_line"), [F.col("product_line")])
+    products = join_on_keys(shop.products, places, ["product_line"], "inner")
+    numbered = products.withColumn("product_line", F.col("position") - 1)
+    bought = F.sort_array(F.collect_list(F.struct("product_line", "count")))
+    shares = F.transform("bought.count", lambda count: count / F.col("line_count"))
+    mix = _sparse_vector(shop.product_lines.count(), F.col("bought.product_line"), shares)
     return (
-        sales.sold_lines(orders, shop.order_lines, shop.listed_products)
+        sales.sold_lines(sales.orders_with(shop.orders, status), shop.order_lines, numbered)
+        .groupBy("customer_number", "product_line")
+        .count()
         .groupBy("customer_number")
-        .agg(F.count("*").alias("line_count"), F.array(shares).cast("array<double>").alias("mix"))
+        .agg(F.sum("count").alias("line_count"), bought.alias("bought"))
         .join(shop.customers.select("customer_number"), "customer_number")
+        .select("customer_number", "line_count", mix.alias("features"))
     )
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No SQL function makes a sparse vector, but the JSON reader can, without a Python worker."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct([value.alias(name) for name, value in fields.items()])
+    written = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]

@@ -9,7 +9,7 @@ from shopmirror.operators.totals import add_to_totals, last_step
 from shopmirror.plans import sales
 from shopmirror.shop import CANCELLED, Shop
 from shopmirror.sources.tables import Source
-from shopmirror.storage.results import PARQUET, store_result, store_sorted
+from shopmirror.storage.results import store_result, store_sorted
 from shopmirror.storage.snapshots import SnapshotStore
 from shopmirror.storage.workspace import materialize, output_folder
 
@@ -23,7 +23,7 @@ def cancelled_orders_by_country(
     *,
     status: str = CANCELLED,
     output: str | None = None,
-    result_format: str = PARQUET,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Count cancelled orders per customer country and store the report.
 
@@ -48,7 +48,7 @@ def cancelled_items_by_country(
     *,
     status: str = CANCELLED,
     output: str | None = None,
-    result_format: str = PARQUET,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Rank countries by the units in their cancelled orders, and store the report."""
     shop = Shop(spark, source)
@@ -89,24 +89,28 @@ def refresh_cancellation_report(
     Returns what each country had, gained and lost, and what the stored report now says. The first
     run starts the report from the earlier extract of the orders. The report records which version
     of the cancelled orders it has counted, so a refresh that is repeated or restarted counts
-    nothing twice. Customers are taken to stay in their country.
+    nothing twice. Each order is kept with the country it was counted for, and is taken off that one
+    even if its customer has moved or gone.
     """
     shop = Shop(spark, source)
     store = SnapshotStore(spark, output_folder(spark, output))
+    # The version that the report has counted must outlast any number of stopped runs.
+    ledger = SnapshotStore(spark, store.root, keep_versions=None)
 
     def cancelled(orders: DataFrame) -> DataFrame:
-        return sales.orders_with(orders, status).select("order_number", "customer_number")
+        with_country = sales.with_country(sales.orders_with(orders, status), shop.customers)
+        return with_country.select("order_number", "country")
 
-    counted = store.seed("counted_cancellations", lambda: cancelled(shop.old_orders))
-    report = store.seed(REFRESHED_REPORT, sales.count_by_country(counted.read(), shop.customers))
-    old = report.read().toDF("country", "old_count")
-
-    before = counted.read(counted.version(last_step(report) or 1))
+    counted = ledger.seed("counted_cancellations", lambda: cancelled(shop.old_orders))
+    report = store.seed(REFRESHED_REPORT, lambda: counted.read().groupBy("country").count())
+    earlier_report, before = report.version(), counted.version(last_step(report) or 1)
     now = counted.replace(cancelled(shop.orders))
-    moves = materialize(_gains_and_losses(now, before, shop.customers))
+    moves = materialize(_gains_and_losses(now, counted.read(before)))
     net = moves.select("country", (F.col("added") - F.col("removed")).alias("count"))
     add_to_totals(report, net, ["country"], "count", step=counted.version().number)
+    counted.trim(keep_versions=1)
 
+    old = report.read(earlier_report).toDF("country", "old_count")
     measures = ["old_count", "added", "removed", "new_count"]
     return (
         old.unionByName(moves, allowMissingColumns=True)
@@ -121,20 +125,8 @@ def _counts(shop: Shop, status: str) -> DataFrame:
     return sales.count_by_country(sales.orders_with(shop.orders, status), shop.customers)
 
 
-def _gains_and_losses(now: DataFrame, before: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per country, the orders ``added`` to and ``removed`` from it. A move within it is neither."""
-    changed = (
-        tally_rows(now, before)
-        .withColumn("net", F.col("source_count") - F.col("target_count"))
-        .where(F.col("net") != 0)
-    )
-    return (
-        sales.with_country(changed, customers)
-        .groupBy("order_number", "country")
-        .agg(F.sum("net").alias("net"))
-        .groupBy("country")
-        .agg(
-            F.count_if(F.col("net") > 0).alias("added"),
-            F.count_if(F.col("net") < 0).alias("removed"),
-        )
-    )
+def _gains_and_losses(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Per country, the orders ``added`` to and ``removed`` from it."""
+    net = F.col("source_count") - F.col("target_count")
+    changed = tally_rows(now, before).where(net != 0).groupBy("country")
+    return changed.agg(F.count_if(net > 0).alias("added"), F.count_if(net < 0).alias("removed"))

@@ -1,14 +1,18 @@
 """What customers bought and paid, and the offices that look after them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmirror.functions.money import MONEY, money_sum, or_zero
-from shopmirror.functions.periods import in_year
+from shopmirror.functions.periods import in_year, month_number
 from shopmirror.operators.ranking import largest_first, top_rows
+from shopmirror.operators.skew import join_on_keys, running_total
 from shopmirror.plans import sales
 from shopmirror.shop import CANCELLED, REPORT_YEAR, SHIPPED, Shop
 from shopmirror.sources.tables import Source
+from shopmirror.storage.workspace import materialize
 
 
 def top_customers(
@@ -49,6 +53,66 @@ def customer_balances(spark: SparkSession, source: Source, *, status: str = SHIP
     )
 
 
+def receivables_aging(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date | str = date(2006, 3, 31),
+    status: str = SHIPPED,
+) -> DataFrame:
+    """Settle each customer's shipped orders, oldest first, and list the unpaid ones with their age.
+
+    A customer's credit is their payments, a cheque booked twice counting once, and their orders of
+    negative amount. Undated orders are the oldest.
+    """
+    shop, amount = Shop(spark, source), F.col("amount")
+    orders = materialize(
+        sales.orders_with(shop.orders, status)
+        .join(sales.totals_by(shop.order_lines, "order_number"), "order_number")
+        .select("order_number", "customer_number", "order_date", F.col("revenue").alias("amount"))
+    )
+    cheques = shop.payments.distinct().select("customer_number", amount)
+    credited = cheques.union(orders.where(amount < 0).select("customer_number", -amount))
+    credits = credited.groupBy("customer_number").agg(money_sum(amount).alias("credit"))
+    customers = shop.customers.select("customer_number").join(credits, "customer_number", "left")
+    billed = running_total(
+        orders.where(amount > 0), "customer_number", "order_date", "order_number", "amount"
+    )
+    unpaid = F.col("running_total") - F.greatest("credit", F.lit(0))
+    return (
+        join_on_keys(billed, customers, ["customer_number"], "inner")
+        .where(unpaid > 0)
+        .select(
+            *orders.columns,
+            F.least(amount, unpaid).cast(MONEY).alias("open_amount"),
+            F.date_diff(F.lit(as_of).cast("date"), "order_date").alias("age_days"),
+        )
+    )
+
+
+def customer_cohorts(spark: SparkSession, source: Source, *, status: str = SHIPPED) -> DataFrame:
+    """Group customers by the month of their first shipped order, and follow what they buy later."""
+    shop = Shop(spark, source)
+    # One row per customer and month, so the calendar bounds both windows.
+    activity = (
+        sales.orders_with(shop.orders, status)
+        .dropna(subset="order_date")
+        .join(sales.totals_by(shop.order_lines, "order_number"), "order_number", "left")
+        .groupBy("customer_number", F.trunc("order_date", "month").alias("month"))
+        .agg(F.count("*").alias("orders"), money_sum("revenue").alias("revenue"))
+        .join(shop.customers, "customer_number", "left_semi")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_number")))
+    )
+    months_since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
+    cohorts = activity.groupBy("cohort_month", months_since.alias("months_since")).agg(
+        F.count("*").alias("active_customers"),
+        F.sum("orders").alias("order_count"),
+        or_zero(F.sum("revenue")).alias("revenue"),
+    )
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month")).alias("cohort_size")
+    return cohorts.select(*cohorts.columns[:2], size, *cohorts.columns[2:])
+
+
 def revenue_by_office(spark: SparkSession, source: Source, *, year: int = REPORT_YEAR) -> DataFrame:
     """Credit a year's shipments, cancellations and revenue to the office of the customer's rep."""
     shop = Shop(spark, source)

@@ -9,7 +9,7 @@ from shopmirror.operators.ranking import largest_first
 from shopmirror.plans import sales
 from shopmirror.shop import CUSTOMERS, EXTRACTS, REPORT_YEAR, SALES_TABLES, SHIPPED, Shop
 from shopmirror.sources.tables import Source
-from shopmirror.storage.results import PARQUET, store_result, store_sorted
+from shopmirror.storage.results import store_result, store_sorted
 from shopmirror.storage.workspace import output_folder
 
 REVENUE_REPORT = "revenue_product_line"
@@ -22,7 +22,7 @@ def revenue_by_product_line(
     status: str = SHIPPED,
     year: int = REPORT_YEAR,
     output: str | None = None,
-    result_format: str = PARQUET,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Sum a year's shipped revenue per product line and store the report.
 
@@ -51,7 +51,7 @@ def best_selling_line_by_units(
     status: str = SHIPPED,
     year: int = REPORT_YEAR,
     output: str | None = None,
-    result_format: str = PARQUET,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Store the units and revenue of the product line that sold the most units in a year."""
     totals = _line_totals(Shop(spark, source, SALES_TABLES), status, year).drop("line_count")

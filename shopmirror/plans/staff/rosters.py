@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopmirror.functions.email import mask_email
 from shopmirror.shop import ROSTER_OFFICE, Shop
 from shopmirror.sources.tables import Source
-from shopmirror.storage.results import PARQUET, store_result
+from shopmirror.storage.results import store_result
 from shopmirror.storage.workspace import output_folder
 
 OFFICE_ROSTER = "japan_employees"
@@ -24,7 +24,7 @@ def masked_office_roster(
     *,
     office_code: str = ROSTER_OFFICE,
     output: str | None = None,
-    result_format: str = PARQUET,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Store the staff of one office with masked addresses, in a column named 'e-mail'."""
     staff = Shop(spark, source).employees.where(F.col("office_code") == office_code)
@@ -40,7 +40,7 @@ def masked_sales_reps_by_country(
     job_title: str = "Sales Rep",
     country: str = "Japan",
     output: str | None = None,
-    result_format: str = PARQUET,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Store the salespeople of all offices in one country, with masked addresses."""
     shop = Shop(spark, source)
@@ -53,7 +53,11 @@ def masked_sales_reps_by_country(
 
 
 def masked_staff_snapshot(
-    spark: SparkSession, source: Source, *, output: str | None = None, result_format: str = PARQUET
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    result_format: str | None = None,
 ) -> DataFrame:
     """Store a copy of the whole staff table with every address masked."""
     staff = with_masked_email(Shop(spark, source).employees)

@@ -1,13 +1,14 @@
-"""What has changed between a snapshot and its live table. Nothing is written."""
+"""What has changed between a snapshot and its live table. Neither is touched."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmirror.operators import diff
 from shopmirror.operators.schema import align, stack
-from shopmirror.operators.skew import join_on_keys, repeat_rows
+from shopmirror.operators.skew import join_on_keys, repeat_rows, tiled_join
 from shopmirror.shop import KEYS, ORDER_LINES, ORDERS, Shop
 from shopmirror.sources.tables import Source
+from shopmirror.storage.workspace import materialize
 
 
 def changed_product_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -123,22 +124,22 @@ def paired_line_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Snapshot and live lines of one order and product side by side, where they differ.
 
     Equal lines are folded before the join and multiplied out after it, so a line that both sides
-    repeat very often costs nothing unless it has changed.
+    repeat very often costs nothing unless it has changed. A key with many different lines is
+    paired up by many tasks.
     """
     shop = Shop(spark, source)
     keys = KEYS[ORDER_LINES]
     terms = [*keys, "quantity_ordered", "price_each"]
 
     def versions(lines: DataFrame, side: str) -> DataFrame:
-        folded = lines.groupBy(terms).count()
+        folded = materialize(lines.dropna(subset=keys).groupBy(terms).count())
         return folded.toDF(*keys, f"{side}_quantity", f"{side}_price", f"{side}_copies")
 
     same_quantity = F.col("old_quantity").eqNullSafe(F.col("new_quantity"))
     same_price = F.col("old_price").eqNullSafe(F.col("new_price"))
     pairs = (F.col("old_copies") * F.col("new_copies")).alias("pairs")
     corrections = (
-        versions(shop.old_order_lines, "old")
-        .join(versions(shop.order_lines, "new"), keys)
+        tiled_join(versions(shop.old_order_lines, "old"), versions(shop.order_lines, "new"), keys)
         .where(~(same_quantity & same_price))
         .select(*keys, "old_quantity", "new_quantity", "old_price", "new_price", pairs)
     )

@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 from shopmirror.errors import RepeatedKeyError
 from shopmirror.operators.copying import copy_newer_rows
 from shopmirror.operators.diff import key_faults
-from shopmirror.operators.merge import (
-    merge_into,
-    merge_tables,
-    merge_with_quarantine,
-    require_unique_keys,
-)
+from shopmirror.operators.merge import merge_into, merge_tables, merge_with_quarantine
 from shopmirror.operators.schema import stack
 from shopmirror.session import run_each
 from shopmirror.shop import EXTRACTS, KEYS, ORDER_LINES, ORDERS, PRODUCT_LINES, Shop
-from shopmirror.sources.tables import Source
-from shopmirror.storage.snapshots import Partitioning, SnapshotStore
+from shopmirror.sources.tables import Source, open_tables
+from shopmirror.storage.snapshots import Partitioning, Snapshot, SnapshotStore
 from shopmirror.storage.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -31,6 +26,19 @@ ORDERS_BY_MONTH = f"{ORDERS}_by_month"
 BY_MONTH = Partitioning("order_month", "trunc(order_date, 'month')")
 
 
+def merge_table(
+    spark: SparkSession, source: Source, table: str, keys: list[str], path: str, **options: object
+) -> DataFrame:
+    """Merge any table of the source by ``keys`` into the snapshot at ``path``.
+
+    Returns the reopened rows and the deleted ones, each with its ``change_type``. The ``options``
+    are those of ``merge_into``.
+    """
+    merged = merge_into(Snapshot(spark, path), open_tables(spark, source)[table], keys, **options)
+    log.info("Merged %s into %s: %s", table, path, merged.counts)
+    return merged.labelled_rows().unionByName(merged.deleted_rows())
+
+
 def merge_product_lines(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
@@ -73,7 +81,6 @@ def merge_key_check(spark: SparkSession, source: Source, *, output: str | None =
     snapshot = store.seed(ORDER_LINES, lambda: shop.old_order_lines)
     live, stored, keys = shop.order_lines, snapshot.read(), KEYS[ORDER_LINES]
     try:
-        require_unique_keys(live, stored, keys)
         merge_into(snapshot, live, keys)
     except RepeatedKeyError as refusal:
         log.error("%s; %s is untouched", refusal, snapshot.path)
@@ -98,12 +105,12 @@ def merge_touched_months(
     """Merge into an order snapshot stored by month, rewriting only the months that changed."""
     shop, store = _open(spark, source, output)
     snapshot = store.seed(ORDERS_BY_MONTH, lambda: shop.old_orders, BY_MONTH)
-    before = snapshot.read()
+    before = snapshot.version()
     merged = merge_into(snapshot, shop.orders, KEYS[ORDERS])
     month = F.col("order_month").cast("string")
     touched = F.lit(merged.touched_partitions).cast("array<string>")
     return (
-        stack({"before": before, "after": merged.rows})
+        stack({"before": snapshot.read(before), "after": merged.rows})
         .groupBy(BY_MONTH.value.alias("order_month"))
         .agg(
             F.count_if(F.col("origin") == "before").alias("rows_before"),

@@ -17,12 +17,16 @@ PAYMENTS = "shop_payments"
 PRODUCT_LINES = "shop_product_lines"
 PRODUCTS = "shop_products"
 
-# Earlier extracts of three of them, and the log of later changes to the orders.
+# Earlier extracts of five of them, and the log of later changes to the orders.
+OLD_CUSTOMERS = "snap_customers"
+OLD_EMPLOYEES = "snap_employees"
 OLD_ORDER_LINES = "snap_orderdetails"
 OLD_ORDERS = "snap_orders"
 OLD_PRODUCT_LINES = "snap_product_lines"
 ORDER_CHANGES = "order_changes"
 EXTRACTS = {ORDER_LINES: OLD_ORDER_LINES, ORDERS: OLD_ORDERS, PRODUCT_LINES: OLD_PRODUCT_LINES}
+# These two were taken before their tables' columns changed.
+OUTDATED_EXTRACTS = {CUSTOMERS: OLD_CUSTOMERS, EMPLOYEES: OLD_EMPLOYEES}
 
 # The intended keys. The database enforces all but those of the order lines and the payments.
 KEYS = {

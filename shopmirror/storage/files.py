@@ -47,11 +47,20 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return not system.exists(location) and system.rename(draft, location)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a path that is still free, in a folder that exists."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, to)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Cannot move {path} to {to}")
+
+
 class TemporaryFolder:
     """A folder with a new, unique name under ``parent``: the only thing the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
 
     def remove(self) -> None:

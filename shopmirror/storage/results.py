@@ -1,5 +1,7 @@
 """Result tables, replaced whole by each run: Delta, or Parquet if the caller asks for it."""
 
+import os
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +12,15 @@ from shopmirror.storage.snapshots import Snapshot
 DELTA = "delta"
 PARQUET = "parquet"
 RESULT_FORMATS = (DELTA, PARQUET)
+FORMAT_VARIABLE = "SHOPMIRROR_RESULT_FORMAT"
+
 
+def require_format(spark: SparkSession, result_format: str | None = None) -> str:
+    """The format asked for, here or in ``$SHOPMIRROR_RESULT_FORMAT``, or else Delta.
 
-def require_format(spark: SparkSession, result_format: str) -> None:
-    """Fail before any work is done if results can't be stored in this format."""
+    Fails if results can't be stored in it.
+    """
+    result_format = result_format or os.environ.get(FORMAT_VARIABLE) or DELTA
     if result_format not in RESULT_FORMATS:
         raise ValueError(f"Unknown result format {result_format!r}; choose from {RESULT_FORMATS}")
     if result_format == DELTA and not _has_connector(spark, DELTA):
@@ -21,32 +28,31 @@ def require_format(spark: SparkSession, result_format: str) -> None:
             "The Delta connector is not on Spark's class path. Add the io.delta:delta-spark "
             "package to the session, or ask for result_format='parquet'."
         )
+    return result_format
 
 
-def store_result(rows: DataFrame, path: str, result_format: str = DELTA) -> DataFrame:
+def store_result(rows: DataFrame, path: str, result_format: str | None = None) -> DataFrame:
     """Replace the result table at ``path`` and return what it now holds.
 
     In both formats a failed write leaves the previous result readable.
     """
     spark = rows.sparkSession
-    require_format(spark, result_format)
-    if result_format == PARQUET:
+    if require_format(spark, result_format) == PARQUET:
         return Snapshot(spark, path).replace(rows)
     rows.write.save(str(path), format=DELTA, mode="overwrite", overwriteSchema=True)
     return read_result(spark, path, DELTA)
 
 
 def store_sorted(
-    rows: DataFrame, order: list[Column], path: str, result_format: str = DELTA
+    rows: DataFrame, order: list[Column], path: str, result_format: str | None = None
 ) -> DataFrame:
     """Like ``store_result``, but each file is sorted and the stored rows come back in ``order``."""
     return store_result(rows.sortWithinPartitions(order), path, result_format).orderBy(order)
 
 
-def read_result(spark: SparkSession, path: str, result_format: str = DELTA) -> DataFrame:
+def read_result(spark: SparkSession, path: str, result_format: str | None = None) -> DataFrame:
     """Open a stored result table."""
-    require_format(spark, result_format)
-    if result_format == PARQUET:
+    if require_format(spark, result_format) == PARQUET:
         return Snapshot(spark, path).read()
     return spark.read.load(str(path), format=DELTA)
 

@@ -1,22 +1,21 @@
-"""Parquet snapshots that are replaced without ever being half-written.
+"""Parquet snapshots that a failed write cannot damage, and that any Parquet reader can open.
 
 Spark's overwrite mode deletes the old files before it writes the new ones. A failure in between
 loses the table, and so does a job that reads the table it replaces. Here every write goes to a
-new folder, and a small record published afterwards makes it the current version::
+folder that readers skip. A small record then marks it as finished, and the old and new parts, which
+are files or partition folders, change places::
 
     orders/
-        _versions/00000001.json
-        _versions/00000002.json      names the folders of the current rows
-        v1-3f9c2a7e/part-*.parquet
-        v2-81d0b6c4/part-*.parquet
+        part-*.parquet               the current rows, and nothing else
+        _versions/00000002.json      names their parts
+        _aside/v1-3f9c.../           parts that are not current: earlier or unfinished ones
 
-No data file is renamed or deleted, so open readers stay valid and earlier versions stay readable.
-A snapshot has one writer at a time.
+If a job stops between these moves, the library still reads the right parts, and the next writer
+completes them. A snapshot has one writer at a time, and must be reopened after each write.
 """
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,14 @@ from shopmirror.errors import SnapshotExistsError, SnapshotNotFoundError
 from shopmirror.storage import files
 from shopmirror.storage.journal import Journal
 
+KEPT_VERSIONS = 3
+
 # What Spark puts in a folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OWN_FOLDERS = {"_aside", "_versions"}
+
+# The folders that this process has written, by path. No others are ever removed.
+_written: dict[str, files.TemporaryFolder] = {}
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,11 @@ class Partitioning:
         """A row's partition value."""
         return F.expr(self.expression)
 
+    def among(self, partitions: Collection[str | None]) -> Column:
+        """Whether a row lies in one of these partitions, whose values are given as text."""
+        text = F.coalesce(self.value.cast("string"), F.lit(_NULL_PARTITION))
+        return text.isin([_NULL_PARTITION if value is None else value for value in partitions])
+
     def folder_name(self, value: object) -> str:
         """The name of the folder that holds ``value``."""
         return f"{self.name}={_NULL_PARTITION if value is None else value}"
@@ -56,10 +66,10 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a snapshot. ``folders`` are relative to the snapshot's path."""
+    """One complete state of a snapshot. ``parts`` gives the write that each part came from."""
 
     number: int
-    folders: list[str]
+    parts: Mapping[str, str]
     schema: StructType
     partitioning: Partitioning | None
     properties: Mapping[str, object]
@@ -71,22 +81,27 @@ class Version:
         values = rows.select(self.partitioning.value.cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
-    def folders_of(self, partitions: Collection[object] | None) -> list[str]:
-        """The folders that hold these partition values; all folders for None."""
+    def parts_of(self, partitions: Collection[object] | None) -> list[str]:
+        """The parts that hold these partition values; all parts for None."""
         if partitions is None:
-            return self.folders
+            return list(self.parts)
         if partitions and self.partitioning is None:
             raise ValueError("The snapshot is not partitioned")
-        names = {self.partitioning.folder_name(value) for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+        return sorted(self.parts.keys() & {self.partitioning.folder_name(v) for v in partitions})
 
 
 class Snapshot:
-    """The stored copy of one table."""
+    """The stored copy of one table.
+
+    The newest ``keep_versions`` stay readable, or all for None. Older ones are removed if this
+    process wrote them; ``obsolete_paths`` lists those of earlier runs.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = KEPT_VERSIONS):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._keep_versions = keep_versions
+        self._aside = f"{self.path}/_aside"
         self._journal = Journal(spark, f"{self.path}/_versions")
 
     def exists(self) -> bool:
@@ -94,10 +109,10 @@ class Snapshot:
         return self._journal.has(1)
 
     def require_absent(self) -> None:
-        """Refuse a path that already holds a table."""
-        self._refuse_foreign_table()
+        """Refuse a path that already holds a snapshot or anything else."""
         if self.exists():
             raise SnapshotExistsError(f"A snapshot already exists at {self.path}")
+        self._refuse(set(files.list_names(self.spark, self.path)) - _OWN_FOLDERS)
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one by its number."""
@@ -108,12 +123,18 @@ class Snapshot:
         record = self._journal.read(number)
         return Version(
             number,
-            record["folders"],
+            record["parts"],
             StructType.fromJson(record["schema"]),
             record["partitioning"] and Partitioning(**record["partitioning"]),
             record["properties"],
         )
 
+    def settle(self) -> Version:
+        """The current version, for a writer: with the moves of a stopped job completed."""
+        version = self.version()
+        self._show(version)
+        return version
+
     def read(
         self,
         version: Version | None = None,
@@ -127,7 +148,8 @@ class Snapshot:
         ``schema_from_files`` instead.
         """
         version = version or self.version()
-        paths = [f"{self.path}/{folder}" for folder in version.folders_of(partitions)]
+        aside = self._require_kept(version)
+        paths = [aside.get(part, f"{self.path}/{part}") for part in version.parts_of(partitions)]
         if schema_from_files and paths:
             return self.spark.read.parquet(*paths)
         return self.spark.read.schema(version.schema).parquet(*paths)
@@ -149,42 +171,75 @@ class Snapshot:
         partitions: Collection[object] | None = None,
         properties: Mapping[str, object] | None = None,
     ) -> DataFrame:
-        """Publish the successor of ``base``, which must still be current, and reopen it.
+        """Publish the successor of ``base``, which ``settle`` gave, and reopen it.
 
         With ``partitions``, ``rows`` are the new content of just these; one without rows becomes
         empty and all others keep their files. ``properties`` are published with the rows.
         """
-        draft = self._write(rows, base.partitioning, base.number + 1)
-        superseded = set(base.folders_of(partitions))
-        kept = [folder for folder in base.folders if folder not in superseded]
-        properties = {**base.properties, **(properties or {})}
-        return self.publish(replace(draft, folders=kept + draft.folders, properties=properties))
+        superseded = set(base.parts_of(partitions))
+        # An empty partitioned table has a plain file for its schema, which any revision drops.
+        kept = {
+            part: write
+            for part, write in base.parts.items()
+            if part not in superseded and ("=" in part or base.partitioning is None)
+        }
+        draft = self._write(rows, base.partitioning, base.number + 1, kept)
+        return self.publish(replace(draft, properties={**base.properties, **(properties or {})}))
 
     def append(self, base: Version, rows: DataFrame) -> DataFrame:
-        """Publish ``base`` with ``rows`` added and reopen it. No stored file is rewritten."""
-        return self.revise(base, rows, partitions=[])
+        """Publish ``base`` with ``rows`` added. Only the partitions they fall in are rewritten."""
+        touched = base.partitions_of(rows) or []
+        if touched:
+            rows = self.read(base, partitions=touched).unionByName(rows)
+        return self.revise(base, rows, partitions=touched)
 
     def restore(self, number: int) -> DataFrame:
         """Undo later writes by publishing an earlier version again. No data is copied."""
-        return self.publish(replace(self.version(number), number=self._journal.last_number() + 1))
+        earlier = self.version(number)
+        self._require_kept(earlier)
+        return self.publish(replace(earlier, number=self.settle().number + 1))
 
     def stage(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Version:
         """Write the next version without showing it to readers yet."""
-        return self._write(rows, partitioning, self._journal.last_number() + 1)
+        if self.exists():
+            return self._write(rows, partitioning, self.settle().number + 1)
+        self.require_absent()
+        return self._write(rows, partitioning, 1)
 
     def publish(self, version: Version) -> DataFrame:
         """Make a staged version current and reopen it."""
         record = {
-            "folders": version.folders,
+            "parts": version.parts,
             "schema": version.schema.jsonValue(),
             "partitioning": version.partitioning and asdict(version.partitioning),
             "properties": version.properties,
         }
         self._journal.write(version.number, record)
-        return self.read(version)
+        self._show(version)
+        if self._keep_versions and version.number > self._keep_versions:
+            self.trim(self._keep_versions)
+        paths = [f"{self.path}/{part}" for part in version.parts]
+        return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def obsolete_folders(self, keep_versions: int = 2, pinned: int | None = None) -> list[str]:
-        """Folders that neither the newest versions nor the ``pinned`` one use, for a retention job.
+    def trim(self, keep_versions: int) -> list[str]:
+        """Remove the obsolete paths that this process wrote, and return the others."""
+        others = []
+        for path in self.obsolete_paths(keep_versions):
+            if folder := _written.pop(path, None):
+                folder.remove()
+            else:
+                others.append(path)
+        return others
+
+    def spare(self, version: Version) -> None:
+        """Exempt a version's files from ``trim``."""
+        for write in version.parts.values():
+            _written.pop(f"{self._aside}/{write}", None)
+
+    def obsolete_paths(
+        self, keep_versions: int = KEPT_VERSIONS, pinned: int | None = None
+    ) -> list[str]:
+        """What neither the newest versions nor the ``pinned`` one use, for a retention job.
 
         Leftovers of failed writes are listed once a later write has succeeded; a write in
         progress never is.
@@ -192,33 +247,76 @@ class Snapshot:
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         last = self._journal.last_number()
-        numbers = [*range(1, last + 1)[-keep_versions:], pinned]
-        kept = [self.version(number) for number in numbers if number]
-        used = {folder.partition("/")[0] for version in kept for folder in version.folders}
-        finished = {f"v{number}" for number in range(1, last + 1)}
-        return [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if name.partition("-")[0] in finished and name not in used
-        ]
-
-    def _refuse_foreign_table(self) -> None:
-        if files.exists(self.spark, f"{self.path}/_SUCCESS"):
-            raise SnapshotExistsError(f"{self.path} holds a table that is not a snapshot")
+        numbers = filter(None, [*range(1, last + 1)[-keep_versions:], pinned])
+        used = {item for number in numbers for item in self.version(number).parts.items()}
+        used_writes, obsolete = {write for _, write in used}, []
+        for write in files.list_names(self.spark, self._aside):
+            folder = f"{self._aside}/{write}"
+            if write in used_writes:
+                unused = [part for part in self._parts_in(folder) if (part, write) not in used]
+                obsolete += [f"{folder}/{part}" for part in sorted(unused)]
+            elif int(write[1:].partition("-")[0]) <= last:
+                obsolete.append(folder)
+        return obsolete
+
+    def _parts_in(self, folder: str) -> set[str]:
+        """The names in a folder that Parquet readers don't skip."""
+        return {name for name in files.list_names(self.spark, folder) if name[0] not in "_."}
+
+    def _parts_aside(self, version: Version) -> dict[str, str]:
+        """The paths of a version's parts that are not in the table's own folder."""
+        return {
+            part: f"{self._aside}/{write}/{part}"
+            for write in set(version.parts.values())
+            for part in self._parts_in(f"{self._aside}/{write}")
+            if version.parts.get(part) == write
+        }
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None, number: int) -> Version:
-        self._refuse_foreign_table()
-        folder = f"v{number}-{uuid4().hex[:8]}"
+    def _require_kept(self, version: Version) -> dict[str, str]:
+        aside = self._parts_aside(version)
+        if self._journal.has(version.number + 1):
+            not_current = version.parts.items() - self.version().parts.items()
+            if any(part not in aside for part, _ in not_current):
+                raise SnapshotNotFoundError(f"Version {version.number} of {self.path} is not kept")
+        return aside
+
+    def _show(self, version: Version) -> None:
+        """Put the version's parts into the table's folder, once its predecessor's have left it."""
+        entering = self._parts_aside(version)
+        leaving = self._parts_in(self.path) - (version.parts.keys() - entering.keys())
+        earlier = self.version(version.number - 1).parts if leaving and version.number > 1 else {}
+        self._refuse(leaving - earlier.keys())
+        for part in leaving:
+            files.move(self.spark, f"{self.path}/{part}", f"{self._aside}/{earlier[part]}/{part}")
+        for part, path in entering.items():
+            files.move(self.spark, path, f"{self.path}/{part}")
+
+    def _refuse(self, foreign: set[str]) -> None:
+        if foreign:
+            raise SnapshotExistsError(f"{self.path} holds {min(foreign)}, which is not a snapshot's")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning | None,
+        number: int,
+        kept: Mapping[str, str] | None = None,
+    ) -> Version:
+        folder, kept = files.TemporaryFolder(self.spark, self._aside, f"v{number}-"), kept or {}
+        _written[folder.path] = folder
         if partitioning is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            folders = [folder]
+            rows.write.parquet(folder.path)
         else:
-            names = _write_partitions(rows, partitioning, f"{self.path}/{folder}")
-            folders = [f"{folder}/{name}" for name in names]
-        return Version(number, folders, rows.schema, partitioning, {})
+            _write_partitions(rows, partitioning, folder.path)
+            if not kept and not self._parts_in(folder.path):
+                rows.limit(0).write.mode("append").parquet(folder.path)
+        parts = dict.fromkeys(sorted(self._parts_in(folder.path)), folder.name)
+        if strays := parts.keys() & kept.keys():
+            raise ValueError(f"The rows reach into {min(strays)}, which was not to be revised")
+        return Version(number, {**kept, **parts}, rows.schema, partitioning, {})
 
 
-def _write_partitions(rows: DataFrame, partitioning: Partitioning, path: str) -> list[str]:
+def _write_partitions(rows: DataFrame, partitioning: Partitioning, path: str) -> None:
     name = partitioning.name
     if name.lower() in map(str.lower, rows.columns):
         raise ValueError(f"The partition name {name!r} is already that of a column")
@@ -228,15 +326,14 @@ def _write_partitions(rows: DataFrame, partitioning: Partitioning, path: str) ->
     if partitioning.gather:
         labelled = labelled.hint("rebalance", name)
     labelled.write.partitionBy(name).parquet(path)
-    written = files.list_names(rows.sparkSession, path)
-    return [folder for folder in written if folder.startswith(f"{name}=")]
 
 
 class SnapshotStore:
     """One snapshot per table under a common root. Jobs accept it as their source."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = KEPT_VERSIONS):
         self.spark = spark
+        self._keep_versions = keep_versions
         self.root = str(root).rstrip("/")
         self._sets = Journal(spark, f"{self.root}/_sets")
 
@@ -246,7 +343,7 @@ class SnapshotStore:
 
     def snapshot(self, table: str) -> Snapshot:
         """The snapshot of ``table``, whether or not it has been written."""
-        return Snapshot(self.spark, f"{self.root}/{table}")
+        return Snapshot(self.spark, f"{self.root}/{table}", self._keep_versions)
 
     def quarantine(self, table: str) -> Snapshot:
         """Where the rows go that can't be admitted to the snapshot of ``table``."""
@@ -263,21 +360,20 @@ class SnapshotStore:
         Pass a function for rows that needn't, or can't, be opened once the snapshot exists.
         """
         snapshot = self.snapshot(table)
-        if not snapshot.exists():
+        if snapshot.exists():
+            snapshot.settle()
+        else:
             snapshot.create(rows() if callable(rows) else rows, partitioning)
         return snapshot
 
     def seed_empty(self, table: str, schema: str) -> Snapshot:
         """The snapshot of ``table``, started without rows if there is none yet."""
-        snapshot = self.snapshot(table)
-        if not snapshot.exists():
-            snapshot.require_absent()
-            snapshot.publish(Version(1, [], StructType.fromDDL(schema), None, {}))
-        return snapshot
+        return self.seed(table, self.spark.read.schema(schema).parquet())
 
     def publish_set(self, staged: Mapping[str, Version]) -> None:
         """Publish staged versions of several tables, then record that they belong together."""
         for table, version in staged.items():
+            self.snapshot(table).spare(version)
             self.snapshot(table).publish(version)
         numbers = {table: version.number for table, version in staged.items()}
         self._sets.write(self._sets.last_number() + 1, numbers)
@@ -292,13 +388,13 @@ class SnapshotStore:
             raise SnapshotNotFoundError(f"No set of snapshots was published at {self.root}")
         return tables
 
-    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
-        """The obsolete folders of all snapshots under the root, sparing those of the last set."""
+    def obsolete_paths(self, keep_versions: int = KEPT_VERSIONS) -> list[str]:
+        """The obsolete paths of all snapshots under the root, sparing those of the last set."""
         pinned = self._last_set_versions()
         return [
-            folder
+            path
             for table in files.list_names(self.spark, self.root)
-            for folder in self.snapshot(table).obsolete_folders(keep_versions, pinned.get(table))
+            for path in self.snapshot(table).obsolete_paths(keep_versions, pinned.get(table))
         ]
 
     def _last_set_versions(self) -> dict[str, int]:

@@ -7,6 +7,7 @@ the planner its true size.
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from shopmirror.storage.files import TemporaryFolder
 LOCAL_FOLDER_VARIABLE = "SHOPMIRROR_WORK_DIR"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_cleanup = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,6 +62,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` in one state, however often they are read.
+
+    Files were listed when they were opened, so they need no copy. Anything else, such as a
+    database, is read once into an intermediate table.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    reads_files = all(
+        leaf.nodeName() == "LogicalRelation"
+        and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
+        for leaf in map(leaves.apply, range(leaves.size()))
+    )
+    return rows if reads_files and plan.deterministic() else materialize(rows)
+
+
 class Workspace:
     """The intermediate tables of a job with many steps. They last until the ``with`` block ends.
 
@@ -80,18 +98,21 @@ class Workspace:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and reopen them."""
         folder = _scratch_folder(self._spark)
-        cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            table = _write_and_reopen(rows, folder.path)
+            with _dropping_shuffle_files(self._spark):
+                table = _write_and_reopen(rows, folder.path)
         except BaseException:
             folder.remove()
             raise
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
         self._folders[table] = folder
         return table
 
+    def advance(self, table: DataFrame, successor: DataFrame) -> DataFrame:
+        """Compute ``successor`` into a table, and then release the one that it follows."""
+        successor = self.table(successor)
+        self.release(table)
+        return successor
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables of this workspace that no later step reads."""
         for table in tables:
@@ -103,6 +124,20 @@ class Workspace:
         return table
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Of jobs that run side by side, only the one that switched the setting on switches it off."""
+    with _changing_cleanup:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if was_off:
+            with _changing_cleanup:
+                spark.conf.set(_SHUFFLE_CLEANUP, False)
+
+
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
 

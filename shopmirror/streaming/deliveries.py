@@ -6,8 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmirror.functions.names import columns
-
+_SALTS = 256
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,20 +16,14 @@ _STATE_ON_DISK = {
 }
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each different row once, however far apart its copies arrive. Needs output mode 'update'.
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``, however far apart its copies arrive.
 
-    Unlike ``dropDuplicates``, an aggregate folds a flood of copies before the shuffle. It keeps
-    the time of the batch that first brought each row, which Spark records and reuses when a batch
-    is repeated. The state is never dropped, so select few columns first.
+    Copies are first thinned out per group of reading tasks, so a flood of one row never meets in
+    one task. The state is never dropped.
     """
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(columns(rows.columns))
-        .agg(F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch"))
-        .where(F.col("_first_batch") == F.col("_last_batch"))
-        .select(columns(rows.columns))
-    )
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([key, "_salt"]).dropDuplicates([key]).drop("_salt")
 
 
 @contextmanager

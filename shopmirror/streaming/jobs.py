@@ -99,7 +99,7 @@ def stream_merge_orders(
     orders = Replica(snapshot, "order_number").seed(Shop(spark, source).orders)
     changes = _arrivals(spark, source, ORDER_CHANGES, files_per_batch)
     catch_up(each_batch(changes, snapshot, lambda batch, _: orders.apply(batch)))
-    return orders.rows()
+    return orders.fold()
 
 
 def stream_cancelled_by_country(
@@ -113,16 +113,16 @@ def stream_cancelled_by_country(
     """Keep the cancellation report current while orders are cancelled, reinstated or moved.
 
     Only the cancelled orders' numbers and customers are tracked, and a batch adds just its own
-    gains and losses to the report. Customers are taken to stay in their country.
+    gains and losses to the report. Customers may have moved or gone since the last call, which no
+    change tells, so a call first counts the tracked orders for the countries as they are now.
     """
     shop = Shop(spark, source)
     store = SnapshotStore(spark, output_folder(spark, output))
     owner = ["order_number", "customer_number"]
     cancelled = Replica(store.snapshot("streamed_cancelled_orders"), "order_number")
     cancelled.seed(sales.orders_with(shop.orders, status).select(owner))
-    report = store.seed(
-        "streamed_cancellations", sales.count_by_country(cancelled.rows(), shop.customers)
-    )
+    report = store.snapshot("streamed_cancellations")
+    report.replace(sales.count_by_country(cancelled.rows(), shop.customers))
 
     def follow(batch: DataFrame, number: int) -> None:
         def update_report(leaving: DataFrame, entering: DataFrame) -> None:
@@ -137,6 +137,7 @@ def stream_cancelled_by_country(
     op = F.when(F.col("status") == status, F.col("op")).otherwise(DELETE_OP).alias("op")
     changes = _arrivals(spark, source, ORDER_CHANGES, files_per_batch)
     catch_up(each_batch(changes.select("change_id", op, *owner), report, follow))
+    cancelled.fold()
     return report.read()
 
 
@@ -196,10 +197,10 @@ def stream_hourly_changes(
         """hour_start timestamp_ntz, change_count bigint, inserts bigint, updates bigint,
            deletes bigint, late_count bigint""",
     )
-    changes = first_deliveries(deliveries)
+    changes = first_deliveries(deliveries, "change_id")
     writer = sum_into(changes, hours, summarise, ["hour_start"], "change_count")
     with state_on_disk(spark):
-        catch_up(writer.outputMode("update"))
+        catch_up(writer)
     return hours.read()
 
 

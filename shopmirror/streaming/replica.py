@@ -1,91 +1,96 @@
 """A snapshot that follows a change log whose entries arrive late, out of order and twice."""
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.functions.names import column, quoted
+from shopmirror.functions.names import column, columns
 from shopmirror.operators.changelog import latest_states
-from shopmirror.storage.snapshots import Partitioning, Snapshot
+from shopmirror.storage.snapshots import Snapshot
 from shopmirror.storage.workspace import materialized
 
-ROWS_PER_BLOCK = 500_000
-_FEW_BLOCKS = 16
-_MOST_BLOCKS = 4096
-
 
 class Replica:
-    """The rows of a table with an integer key, each with the ``last_change_id`` that set it.
+    """The rows of a table with a unique key, each with the ``last_change_id`` that set it.
 
-    A deleted key stays behind as a hidden marker, so that an older change can't revive it. A large
-    table is stored in blocks of neighbouring keys, and a batch rewrites only the blocks it touches.
+    A batch only appends its newest row per key to a side table, so it writes no more than its own
+    size. ``rows`` lets the greatest change id decide, and ``fold`` writes that outcome into the
+    snapshot. A deleted key stays in the side table, so that an older change can't revive it.
     """
 
     def __init__(self, snapshot: Snapshot, key: str):
         self.snapshot = snapshot
+        self._recent = Snapshot(snapshot.spark, f"{snapshot.path}/_recent")
         self._key = key
 
-    def seed(self, rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> "Replica":
-        """Start from ``rows`` unless the replica exists. Their number fixes that of the blocks."""
+    def seed(self, rows: DataFrame) -> "Replica":
+        """Start from ``rows`` unless the replica exists."""
         if not self.snapshot.exists():
-            marks = {"last_change_id": F.lit(None).cast("long"), "_deleted": F.lit(False)}
-            blocks = self._blocks(rows.count(), rows_per_block)
-            self.snapshot.create(rows.withColumns(marks), blocks)
+            self.snapshot.create(rows.withColumn("last_change_id", F.lit(None).cast("long")))
+        if not self._recent.exists():
+            self._recent.create(self._folded().limit(0))
         return self
 
     def rows(self) -> DataFrame:
-        """The rows that exist now."""
-        return _existing(self.snapshot.read())
+        """The rows that exist after all applied batches."""
+        return _existing(self._resolve(self._folded(), self._recent.read()))
 
     def apply(
         self, log: DataFrame, before_write: Callable[[DataFrame, DataFrame], None] | None = None
     ) -> None:
-        """Apply the changes that are newer than what is stored; applying them again does nothing.
+        """Take in a batch of changes. Older and repeated ones have no effect.
 
         ``before_write`` gets the rows that leave and the rows that enter, to keep a derived table
         in step. If the job stops after it, the next attempt calls it with the same rows.
         """
-        base = self.snapshot.version()
-        blocks = base.partitions_of(log)
-        stored = self.snapshot.read(base, partitions=blocks)
-        with materialized(self._newer_rows(log, stored)) as newer:
-            if newer.isEmpty():
-                return
-            if before_write:
-                replaced = stored.join(newer, self._key, "left_semi")
-                before_write(_existing(replaced), _existing(newer))
-            merged = newer.unionByName(stored.join(newer, self._key, "left_anti"))
-            self.snapshot.revise(base, merged, partitions=blocks)
-
-    def _newer_rows(self, log: DataFrame, stored: DataFrame) -> DataFrame:
-        table = stored.drop("last_change_id", "_deleted")
-        applied = F.col("last_change_id")
-        seen = stored.where(applied.isNotNull()).select(column(self._key), applied)
+        if before_write is None:
+            return self._append(self._newest_rows(log))
+        with materialized(self._newest_rows(log)) as batch:
+            stored = self._folded().unionByName(self._recent.read())
+            with materialized(self._newest(stored.join(batch, self._key, "left_semi"))) as before:
+                before_write(_existing(before), _existing(self._newest(before.unionByName(batch))))
+            self._append(batch)
+
+    def fold(self) -> DataFrame:
+        """Bring the snapshot itself up to date, for outside readers, and reopen it."""
+        recent = self._recent.settle()
+        if not recent.properties.get("pending"):
+            return self.snapshot.read()
+        rows = self.snapshot.replace(self.rows())
+        deletes = self._newest(self._recent.read(recent)).where("_deleted")
+        self._recent.revise(recent, deletes, properties={"pending": False})
+        return rows
+
+    def _append(self, rows: DataFrame) -> None:
+        self._recent.revise(self._recent.settle(), rows, partitions=[], properties={"pending": True})
+
+    def _folded(self) -> DataFrame:
+        return self.snapshot.read().withColumn("_deleted", F.lit(False))
+
+    def _resolve(self, folded: DataFrame, recent: DataFrame) -> DataFrame:
+        touched = recent.select(column(self._key)).distinct()
+        contested = folded.join(touched, self._key, "left_semi").unionByName(recent)
+        resolved = folded.join(touched, self._key, "left_anti").unionByName(self._newest(contested))
+        return resolved.select(columns(folded.columns))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """Inside a struct a null change id counts, and as the least."""
+        newest = F.max_by(F.struct(columns(versions.columns)), F.struct("last_change_id"))
+        return versions.groupBy(column(self._key)).agg(newest.alias("_row")).select("_row.*")
+
+    def _newest_rows(self, log: DataFrame) -> DataFrame:
+        table = self.snapshot.read().drop("last_change_id")
         values = [
             column(name) if name == self._key else F.col("state")[name].alias(name)
             for name in table.columns
         ]
-        return (
-            latest_states(log, table, [self._key])
-            .join(seen, self._key, "left")
-            .where(applied.isNull() | (applied < F.col("change_id")))
-            .select(
-                *values,
-                F.col("change_id").alias("last_change_id"),
-                F.col("state").isNull().alias("_deleted"),
-            )
+        return latest_states(log, table, [self._key]).select(
+            *values,
+            F.col("change_id").alias("last_change_id"),
+            F.col("state").isNull().alias("_deleted"),
         )
 
-    def _blocks(self, size: int, rows_per_block: int) -> Partitioning | None:
-        """Runs of neighbouring keys, dealt in turn to a fixed number of blocks."""
-        count = min(ceil(size / rows_per_block), _MOST_BLOCKS)
-        if count <= 1:
-            return None
-        block = f"pmod({quoted(self._key)} div {ceil(size / count)}, {count})"
-        return Partitioning("block", block, gather=count > _FEW_BLOCKS)
-
 
-def _existing(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("_deleted")).drop("_deleted")
+def _existing(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("_deleted")).drop("_deleted")

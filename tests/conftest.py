@@ -5,6 +5,7 @@ import pytest
 from hypothesis import settings
 
 from shopmirror.session import build_session
+from shopmirror.storage.results import FORMAT_VARIABLE, PARQUET
 from tests.odd_shop import odd_tables, write_tables
 
 # Every example runs Spark jobs, so there are few of them, and the same ones each time.
@@ -34,7 +35,9 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(FORMAT_VARIABLE, PARQUET)
+        yield session
     session.stop()
 
 

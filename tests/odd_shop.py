@@ -110,7 +110,7 @@ DELAYS = [timedelta(seconds=seconds) for seconds in (-1, 0, 600, 600.000001, 10*
 
 
 def odd_tables(seed: int) -> dict[str, pa.Table]:
-    """All twelve tables. They keep their keys and required columns, and nothing else."""
+    """All fourteen tables. They keep their keys and required columns, and nothing else."""
     random = Random(seed)
 
     def draw(shape):
@@ -143,7 +143,7 @@ def odd_tables(seed: int) -> dict[str, pa.Table]:
         if random.random() < 0.5:
             change |= first_rows.get(change["order_number"], {})
 
-    return {
+    tables = {
         "shop_customers": table(keyed(CUSTOMER), CUSTOMER),
         "shop_employees": table(keyed(EMPLOYEE), EMPLOYEE),
         "shop_offices": table(keyed(OFFICE), OFFICE),
@@ -157,6 +157,17 @@ def odd_tables(seed: int) -> dict[str, pa.Table]:
         "snap_product_lines": table(edited(product_lines, PRODUCT_LINE), PRODUCT_LINE),
         "order_changes": table(with_repeats(changes), CHANGE),
     }
+    customers = edited(tables["shop_customers"].to_pylist(), CUSTOMER)
+    customers.append(draw(CUSTOMER) | {"customer_number": 99})
+    staff = edited(tables["shop_employees"].to_pylist(), EMPLOYEE)
+    staff.append(draw(EMPLOYEE) | {"employee_number": 99})
+    for person in staff:
+        person["office_code"] = int(person["office_code"]) if person["office_code"] else None
+    old_staff = table(staff, EMPLOYEE | {"office_code": (pa.int32(), [])})
+    return tables | {
+        "snap_customers": table(customers, CUSTOMER).drop_columns("postal_code"),
+        "snap_employees": old_staff.rename_columns({"job_title": "title"}),
+    }
 
 
 def write_tables(tables: dict[str, pa.Table], folder: Path) -> str:

@@ -3,17 +3,14 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopmirror.cli import main
 from shopmirror.errors import SnapshotExistsError
-from shopmirror.operators.checksums import fingerprint
+from shopmirror.operators.checksums import drift_by
 from shopmirror.operators.copying import copy_tables
 from shopmirror.plans.ingest.full_run import RunSettings, run_shop
-from shopmirror.plans.ingest.snapshots import (
-    resume_snapshots,
-    snapshot_one_moment,
-    validated_payment_snapshot,
-)
+from shopmirror.plans.ingest.snapshots import resume_snapshots, validated_payment_snapshot
 from shopmirror.session import run_each
 from shopmirror.shop import LIVE_TABLES, ORDERS, PAYMENTS
 from shopmirror.sources.tables import ParquetFolder
@@ -47,21 +44,15 @@ def test_a_stopped_run_is_resumed_without_touching_finished_tables(spark, store)
     assert files_under(f"{store.root}/a") == finished
 
 
-def test_a_quiet_source_is_copied_once_and_its_old_log_is_not_replayed(spark, odd_shop, store):
-    live = ParquetFolder(spark, odd_shop)
-    report = snapshot_one_moment(spark, odd_shop, output=store.root)
-    assert_rows(report, [(table, 1, live[table].count()) for table in LIVE_TABLES])
-    assert bag(store.last_set()[ORDERS]) == bag(live[ORDERS])
-
-
-def test_a_fingerprint_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
-    def of(*rows):
-        return fingerprint(spark.createDataFrame(list(rows), "a string, b string"))
+def test_a_checksum_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
+    def differ(*sides):
+        tables = [spark.createDataFrame(rows, "a string, b string") for rows in sides]
+        return drift_by(*tables, F.lit("all")).first().drifted
 
     left, right = ("x", None), (None, "x")
-    assert of(left, right) == of(right, left)
-    assert of(left, left) != of(right, right)
-    assert of(left, left, right) != of(left, right, right)
+    assert not differ([left, right], [right, left])
+    assert differ([left, left], [right, right])
+    assert differ([left, left, right], [left, right, right])
 
 
 def test_payments_that_break_the_key_are_quarantined_and_a_rerun_replaces_both(spark, store):
@@ -132,6 +123,24 @@ def test_the_command_line_runs_the_shop_and_then_a_job_on_its_snapshots(
     assert Snapshot(spark, best).read().count() == 3
 
 
+def test_the_command_line_merges_any_table_by_any_key(spark, store, tmp_path_factory, capsys):
+    folder = tmp_path_factory.mktemp("live")
+    live = [("b", 1, "x", True), ("a", 2, "x", False)]
+    spark.createDataFrame(live, "v string, k int, j string, new boolean").write.parquet(
+        f"{folder}/things.parquet"
+    )
+    stored = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y")], "v string, k int, j string")
+    snapshot = store.seed("things", stored)
+    merge = ["merge", "things", "--folder", str(folder), "--snapshot", snapshot.path]
+    assert main([*merge, "--key", "k", "--key", "j"]) == 1
+    assert "new is boolean" in capsys.readouterr().err
+    assert main([*merge, "--key", "k", "--key", "j", "--allow-added-columns"]) == 0
+    assert_rows(store["things"], live)
+    capsys.readouterr()
+    assert main(["obsolete", store.root, "--keep", "1"]) == 0
+    assert capsys.readouterr().out.startswith(f"{snapshot.path}/_aside/v1-")
+
+
 def test_the_command_line_lists_jobs_and_explains_mistakes(capsys):
     assert main(["list"]) == 0
     assert "merge_mirror" in capsys.readouterr().out

@@ -46,5 +46,4 @@ def test_jobs_without_sql_are_the_ones_with_tests_of_their_own():
         "customer_segments",
         "forecast_line_revenue",
         "product_search_keys",
-        "snapshot_one_moment",
     }

@@ -1,6 +1,9 @@
 from datetime import date
 from functools import partial
+from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,6 +11,7 @@ from hypothesis import strategies as st
 from shopmirror.errors import MergeRefusedError, RepeatedKeyError, SchemaMismatchError
 from shopmirror.operators import diff
 from shopmirror.operators.merge import merge_into, merge_tables, merge_with_quarantine
+from shopmirror.plans.sync.erasure import erase_deleted_customers
 from shopmirror.plans.sync.merges import merge_key_check, merge_mirror
 from shopmirror.shop import OLD_ORDER_LINES, ORDER_LINES, ORDERS
 from shopmirror.storage.snapshots import Partitioning, Snapshot, SnapshotStore
@@ -88,9 +92,44 @@ def test_a_repeated_target_key_is_refused(store, table):
         merge_into(store.seed("twins", table([("a", 7)] * 2)), table([("a", 7)]), ["k"])
 
 
-def test_classifying_a_repeated_key_fails_even_when_only_counted(table):
-    with pytest.raises(Exception, match="repeated key"):
-        diff.classify(table([("a", 7)] * 2), table([]), ["k"]).count()
+def test_classifying_refuses_a_repeated_key_before_any_row_is_taken(table):
+    with pytest.raises(RepeatedKeyError, match="repeated key"):
+        diff.classify(table([*SOURCE, ("a", 7), ("a", 7)]), table(TARGET), ["k"]).take(1)
+
+
+@pytest.mark.parametrize("layout", [None, Partitioning("third", "k div 3")])
+def test_an_added_column_reaches_every_file_even_if_no_row_changes(spark, store, table, layout):
+    snapshot = store.seed("table", table(TARGET), layout)
+    source = table(TARGET).selectExpr("date(NULL) AS since", "k", "v")
+    assert merge_into(snapshot, source, ["k"], allow_added_columns=True).counts == {}
+    assert_rows(store["table"], [(*row, None) for row in TARGET])
+    with pytest.raises(SchemaMismatchError, match="since is missing"):
+        merge_into(snapshot, table(TARGET), ["k"], allow_added_columns=True)
+
+
+def test_an_upsert_keeps_the_deleted_rows_of_a_partition_that_it_rewrites(store, table):
+    snapshot = store.seed("table", table([*TARGET, ("a", 99)]), Partitioning("ten", "k div 10"))
+    merge_into(snapshot, table(SOURCE), ["k"], delete_missing=False)
+    assert_rows(snapshot.read(), [*SOURCE, ("a", 6), ("a", 99)])
+
+
+def test_an_erasure_that_stopped_is_finished_and_leaves_no_earlier_version(
+    spark, odd_shop, store, monkeypatch
+):
+    revise, writes = Snapshot.revise, count(1)
+
+    def dying_revise(snapshot, base, rows):
+        return revise(snapshot, base, breaking(rows) if next(writes) == 3 else rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(Snapshot, "revise", dying_revise)
+        erase_deleted_customers(spark, odd_shop, output=store.root)
+    finished = erase_deleted_customers(spark, odd_shop, output=store.root).collect()
+    undisturbed = erase_deleted_customers(spark, odd_shop).collect()
+    assert all(row.rows_removed for row in undisturbed)
+    assert [row.rows_after for row in finished] == [row.rows_after for row in undisturbed]
+    on_disk = sum(pq.read_metadata(path).num_rows for path in Path(store.root).rglob("*.parquet"))
+    assert on_disk == sum(row.rows_after for row in finished)
 
 
 @pytest.mark.parametrize("columns", [["k"], ["v", "k", "1 AS extra"], ["v", "bigint(k) AS k"]])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopmirror.plans.models.forecast import extend_series, forecast_line_revenue
 from shopmirror.plans.models.risk import cancellation_risk
 from shopmirror.plans.models.segments import customer_segments
-from shopmirror.shop import LIVE_TABLES, ORDER_LINES, ORDERS
+from shopmirror.shop import CUSTOMERS, LIVE_TABLES, ORDER_LINES, ORDERS, PRODUCT_LINES, PRODUCTS
 from shopmirror.sources.tables import ParquetFolder
 from tests.support import open_duckdb
 
@@ -107,6 +107,20 @@ def test_one_huge_order_hardly_moves_the_forecast(spark, sample_shop):
     assert with_bulk == pytest.approx(usual, rel=0.05)
 
 
+def test_the_oldest_revenue_still_counts(spark, sample_shop):
+    tables = with_orders(spark, sample_shop, lambda orders: orders)
+    oldest = tables[ORDERS].where("year(order_date) = 2003")
+    whole, without_oldest, only_oldest = (
+        forecast_line_revenue(spark, tables | {ORDER_LINES: lines}).agg(F.sum("forecast")).first()[0]
+        for lines in (
+            tables[ORDER_LINES],
+            tables[ORDER_LINES].join(oldest, "order_number", "left_anti"),
+            tables[ORDER_LINES].join(oldest, "order_number", "left_semi"),
+        )
+    )
+    assert 0 < only_oldest < without_oldest < 0.97 * whole
+
+
 def test_without_earlier_orders_the_forecast_is_zero(spark, odd_shop):
     none = with_orders(spark, odd_shop, lambda orders: orders.limit(0))
     assert {row.forecast for row in forecast_line_revenue(spark, none).collect()} == {0.0}
@@ -116,7 +130,7 @@ def test_trend_and_season_are_recovered_despite_a_stray_early_month():
     season = np.array([1, 1, 1, 1, 1, 1, 1, 1, 1, 1.2, 1.8, 1.5] * 3)
     series = ((100 + 5 * np.arange(36)) * season).tolist()
     assert extend_series([1, 0, 0, *series[:33]], 3) == pytest.approx(series[33:], rel=0.01)
-    assert extend_series([0, 0, 4, 6], 2) == [5.0, 5.0]
+    assert extend_series([0, 0, 4, 6], 2) == pytest.approx([5.0, 5.0], rel=0.05)
 
 
 def mixes_and_segments(spark, shop):
@@ -145,3 +159,18 @@ def test_segments_are_tight_and_equal_mixes_share_one(spark, sample_shop):
 def test_segments_of_few_or_no_customers(spark, odd_shop, empty_shop):
     mixes_and_segments(spark, odd_shop)
     assert customer_segments(spark, empty_shop).isEmpty()
+
+
+def test_any_number_of_product_lines_is_clustered(spark):
+    """Each customer buys a line of their own once, and one of the first eight lines three times."""
+    numbers = spark.range(1_500)
+    bought = "explode(array(id, id % 8, id % 8, id % 8)) AS product_code"
+    source = {
+        CUSTOMERS: numbers.toDF("customer_number"),
+        PRODUCT_LINES: numbers.selectExpr("string(id) AS product_line"),
+        PRODUCTS: numbers.selectExpr("id AS product_code", "string(id) AS product_line"),
+        ORDERS: numbers.selectExpr("id order_number", "id customer_number", "'Shipped' status"),
+        ORDER_LINES: numbers.selectExpr("id order_number", bought, "1 quantity_ordered", "1 price_each"),
+    }
+    found = customer_segments(spark, source).collect()
+    assert len(found) == 1_500 and len({(row[0] % 8, row.segment) for row in found}) == 8

@@ -9,6 +9,7 @@ import pytest
 
 from shopmirror.plans.listings.customers import customers_by_credit_limit
 from shopmirror.plans.listings.orders import preview_orders, revenue_lines
+from shopmirror.plans.quality.estimates import approx_order_value_quantiles
 from shopmirror.plans.reports import cancellations, customers, orders, products, revenue
 from shopmirror.plans.staff import rosters
 from shopmirror.plans.sync import comparisons, history
@@ -77,6 +78,18 @@ def test_a_repeated_refresh_counts_nothing_twice_and_empty_countries_leave(spark
     assert_rows(refresh(later), [("Peru", 2, 0, 1, 1), (None, 1, 0, 1, 0)])
 
 
+@pytest.mark.parametrize("still_cancelled", [{1: 0, 2: 1}, {}], ids=["as before", "reinstated"])
+def test_a_refresh_equals_a_fresh_count_after_customers_moved(spark, store, still_cancelled):
+    orders_at_first = cancelled(spark, {1: 0, 2: 1})
+    source = dict.fromkeys([ORDERS, OLD_ORDERS], orders_at_first)
+    refresh = partial(cancellations.refresh_cancellation_report, spark, output=store.root)
+    refresh(source | {CUSTOMERS: countries(spark, "Peru", "Peru")})
+    later = {ORDERS: cancelled(spark, still_cancelled), CUSTOMERS: countries(spark, "Chile")}
+    assert ("Peru", 2, 0, 2, 0) in bag(refresh(later))
+    fresh = cancellations.cancelled_orders_by_country(spark, later)
+    assert bag(store[cancellations.REFRESHED_REPORT]) == bag(fresh)
+
+
 def test_the_stored_roster_has_only_masked_addresses_under_their_usual_name(
     spark, sample_shop, store
 ):
@@ -136,7 +149,14 @@ def test_the_top_of_each_line_is_cut_before_the_shuffle(spark, sample_shop):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("job", [comparisons.changed_rows, comparisons.classify_changes])
-def test_a_comparison_scans_each_side_once_and_shuffles_once(spark, sample_shop, job):
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [(comparisons.changed_rows, 1), (comparisons.classify_changes, 2)]
+)
+def test_a_comparison_scans_and_shuffles_each_row_once(spark, sample_shop, job, shuffles):
     plan = final_plan(job(spark, sample_shop))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, shuffles)
+    assert "SortAggregate" not in plan
+
+
+def test_the_quantiles_go_back_to_no_table(spark, sample_shop):
+    assert "shop_" not in final_plan(approx_order_value_quantiles(spark, sample_shop))

@@ -3,16 +3,26 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopmirror.operators import hierarchy, pairs
 from shopmirror.operators.pairs import top_pairs
-from shopmirror.operators.skew import hot_values, repeat_rows, salted_join, with_slice
+from shopmirror.operators.skew import (
+    hot_values,
+    repeat_rows,
+    running_total,
+    salted_join,
+    tiled_join,
+    with_slice,
+)
 from shopmirror.operators.validation import key_verdicts
-from shopmirror.plans.listings.orders import revenue_lines
+from shopmirror.plans import sales
+from shopmirror.plans.listings.orders import cancelled_orders_with_customer, revenue_lines
+from shopmirror.plans.reports.orders import order_line_facts
 from shopmirror.plans.reports.products import products_bought_together, top_products_per_line
 from shopmirror.plans.reports.revenue import revenue_exclusions
 from shopmirror.plans.sync.comparisons import paired_line_versions, retained_snapshot_lines
-from shopmirror.shop import KEYS, LIVE_TABLES, OLD_ORDER_LINES, ORDER_LINES, ORDERS
+from shopmirror.shop import CUSTOMERS, KEYS, LIVE_TABLES, OLD_ORDER_LINES, ORDER_LINES, ORDERS
 from shopmirror.sources.tables import ParquetFolder
-from shopmirror.storage.workspace import materialize
+from shopmirror.storage.workspace import Workspace, materialize
 from tests.support import assert_rows, bag, final_plan, settings, task_sizes
 
 # As on a cluster: nothing is small enough to broadcast, and a hot partition counts as large.
@@ -68,6 +78,75 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, hot_s
     assert max(sizes) < sum(sizes) / 10
 
 
+def test_copies_of_one_line_are_written_by_many_tasks(spark, hot_shop):
+    lines = hot_shop[ORDER_LINES]
+    line = lines.where("order_line_number % 3 = 0").first().asDict()
+    is_hot = F.col("order_number") == line["order_number"]
+    copies = lines.withColumns({n: F.when(is_hot, v).otherwise(lines[n]) for n, v in line.items()})
+    with settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": False}):
+        facts = order_line_facts(spark, hot_shop | {ORDER_LINES: copies})
+    sizes = [size for _, size in facts.groupBy(F.input_file_name()).count().collect()]
+    assert facts.where(is_hot).count() > sum(sizes) / 4 and max(sizes) < sum(sizes) / 10
+
+
+def test_thousands_of_versions_of_one_key_are_paired_by_many_tasks(spark):
+    left, right = (spark.range(2_010).selectExpr("greatest(id, 1999) AS k", f"id AS {n}") for n in "ab")
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        sizes = task_sizes(tiled_join(left, right, ["k"]))
+    assert sum(sizes) == 2_000**2 + 10 and max(sizes) < sum(sizes) / 10
+
+
+def test_the_running_total_of_one_key_and_day_is_shared_by_many_tasks(spark):
+    rows = spark.range(20_000).selectExpr("7 AS k", "date(NULL) AS day", "id", "1 AS one")
+    with settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": False}):
+        summed = running_total(rows, "k", "day", "id", "one").where("running_total = id + 1")
+        sizes = task_sizes(summed)
+    assert sum(sizes) == 20_000 and max(sizes) < 2_000
+
+
+def test_joins_on_a_hot_customer_are_split(spark):
+    customer = "if(id % 3 = 0, 1, id) AS customer_number"
+    orders = spark.range(60_000).selectExpr(
+        "xxhash64(id) AS order_number", "date(NULL) AS order_date", "'Cancelled' AS status", customer
+    )
+    customers = spark.range(60_000).selectExpr("id customer_number", "'' customer_name", "'' country")
+    source = {ORDERS: materialize(orders), CUSTOMERS: materialize(customers)}
+    with settings(spark, AT_SCALE):
+        assert "skew=true" in final_plan(sales.with_country(*source.values()))
+        assert "skew=true" in final_plan(cancelled_orders_with_customer(spark, source))
+
+
+@pytest.mark.parametrize("walk", [hierarchy.trace_chains, hierarchy.roll_up])
+def test_joins_on_a_hot_manager_are_split(spark, monkeypatch, walk):
+    parent = "CASE WHEN id = 0 THEN NULL WHEN id % 3 = 0 THEN 1 ELSE id div 50 END AS parent"
+    links = materialize(spark.range(60_000).selectExpr("id AS node", parent, "1 AS value"))
+    table, plans = Workspace.table, []
+
+    def observed_table(work, rows):
+        plans.append(final_plan(rows))
+        return table(work, rows)
+
+    monkeypatch.setattr(Workspace, "table", observed_table)
+    with settings(spark, AT_SCALE):
+        walk(links)
+    assert all("skew=true" in plan for plan in plans[:2] if "Join" in plan)
+
+
+def test_huge_orders_that_share_all_products_are_paired_by_many_tasks(spark, monkeypatch):
+    items = spark.range(12 * 300).selectExpr("id div 300 AS basket", "id % 300 AS item")
+    pair_up, sizes = pairs._pairs_of_large_baskets, []
+
+    def observed_pairs(*arguments):
+        sizes.extend(task_sizes(pair_up(*arguments)))
+        return pair_up(*arguments)
+
+    monkeypatch.setattr(pairs, "_pairs_of_large_baskets", observed_pairs)
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        found = top_pairs(items, items.select("basket").distinct(), 2, leaders=1, small_basket=30)
+        assert_rows(found, [(0, 1, 12, 1), (0, 2, 12, 2)])
+    assert max(sizes) < sum(sizes) / 10
+
+
 def test_slices_are_even_however_the_values_lie(spark):
     rows = spark.range(8000).select(F.pow("id", F.lit(4)).cast("long").alias("serial"))
     slices = with_slice(rows, "serial", "slice").groupBy("slice")
@@ -93,9 +172,9 @@ def test_unchanged_copies_of_a_line_are_never_paired_up(spark):
 def test_an_order_of_all_products_is_never_paired_up(spark):
     """Its 100,000 products would make five billion pairs."""
     everything = spark.range(100_000).selectExpr("-1L AS order_number", "id AS product_code")
-    pairs = spark.range(3000).selectExpr("id", "explode(array(0, 1 + id % 1500))")
+    small = spark.range(3000).selectExpr("id", "explode(array(0, 1 + id % 1500))")
     orders = spark.range(-1, 3000).selectExpr("id AS order_number", "'Shipped' AS status")
-    source = {ORDERS: orders, ORDER_LINES: everything.union(pairs)}
+    source = {ORDERS: orders, ORDER_LINES: everything.union(small)}
     assert_rows(products_bought_together(spark, source, limit=2), [(0, 1, 3, 1), (0, 2, 3, 2)])
 
 

@@ -1,8 +1,10 @@
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -18,13 +20,26 @@ from shopmirror.errors import (
     SnapshotExistsError,
     SnapshotNotFoundError,
 )
+from shopmirror.plans.ingest.full_run import shop_full_run
+from shopmirror.plans.reports.cancellations import cancelled_orders_by_country
+from shopmirror.plans.reports.revenue import revenue_by_product_line
+from shopmirror.plans.staff.rosters import masked_office_roster
+from shopmirror.storage import files, snapshots
 from shopmirror.storage.journal import Journal
-from shopmirror.storage.results import DELTA, PARQUET, read_result, require_format, store_result
+from shopmirror.storage.results import (
+    DELTA,
+    FORMAT_VARIABLE,
+    PARQUET,
+    read_result,
+    require_format,
+    store_result,
+)
 from shopmirror.storage.snapshots import Partitioning, Snapshot, SnapshotStore
-from shopmirror.storage.workspace import materialize, materialized, shared_folder
+from shopmirror.storage.workspace import Workspace, materialize, materialized, shared_folder
 from tests.support import assert_rows, breaking, files_under
 
 BY_MONTH = Partitioning("month", "trunc(day, 'month')")
+LAYOUTS = [None, Partitioning("ten", "id div 10")]
 
 
 @pytest.fixture
@@ -33,7 +48,8 @@ def snapshot(spark, tmp_path):
 
 
 @pytest.fixture
-def has_delta(spark):
+def has_delta(spark, monkeypatch):
+    monkeypatch.delenv(FORMAT_VARIABLE)
     try:
         require_format(spark, DELTA)
     except ConfigurationError:
@@ -50,6 +66,17 @@ def own_session(spark):
     activate(spark._jsparkSession)
 
 
+def assert_all_readers_find(snapshot, ids):
+    expected = [(number,) for number in ids]
+    assert_rows(snapshot.read(), expected)
+    assert_rows(snapshot.spark.read.parquet(snapshot.path).select("id"), expected)
+    assert_rows(pq.read_table(snapshot.path, columns=["id"]), expected)
+
+
+def folder_of(snapshot, number):
+    return f"{snapshot.path}/_aside/{min(snapshot.version(number).parts.values())}"
+
+
 def test_a_snapshot_keeps_rows_names_and_types(spark, snapshot):
     schema = "`a.b c` int, `e-mail` string, image binary, tags map<string,array<int>>"
     values = [(1, "", b"\x00", {"k": [1]}), (1, "", b"\x00", {"k": [1]}), (2, None, None, None)]
@@ -68,19 +95,62 @@ def test_creating_twice_is_refused_and_touches_nothing(spark, snapshot):
     assert files_under(snapshot.path) == before
 
 
-def test_a_table_written_by_plain_spark_is_not_written_into(spark, snapshot):
-    spark.range(3).write.parquet(snapshot.path)
-    with pytest.raises(SnapshotExistsError):
-        snapshot.create(spark.range(5))
-    with pytest.raises(SnapshotExistsError):
+@pytest.mark.parametrize("name", ["data.parquet", "year=2005/data.parquet", "_delta_log/0.json"])
+def test_a_folder_with_foreign_content_is_not_written_into(spark, snapshot, name):
+    foreign = Path(snapshot.path, name)
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    for write in (snapshot.create, snapshot.replace, Snapshot(spark, foreign).replace):
+        with pytest.raises(SnapshotExistsError):
+            write(spark.range(5))
+    assert list(files_under(snapshot.path)) == [foreign]
+
+
+def test_a_file_that_was_slipped_into_a_snapshot_stops_the_next_write(spark, snapshot):
+    snapshot.create(spark.range(1))
+    Path(snapshot.path, "other.parquet").touch()
+    with pytest.raises(SnapshotExistsError, match="other.parquet"):
         snapshot.replace(spark.range(5))
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_plain_readers_find_exactly_the_current_rows(spark, snapshot, layout):
+    snapshot.create(spark.range(25), layout)
+    with pytest.raises(Exception, match="disk full"):
+        snapshot.replace(breaking(spark.range(100)), layout)
+    assert_all_readers_find(snapshot, range(25))
+    snapshot.append(snapshot.settle(), spark.range(25, 35))
+    assert_all_readers_find(snapshot, range(35))
+    snapshot.replace(spark.range(0), layout)
+    assert_all_readers_find(snapshot, [])
+    snapshot.append(snapshot.settle(), spark.range(12, 14))
+    assert_all_readers_find(snapshot, [12, 13])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("fatal_move", [1, 2, 4])
+def test_a_stop_between_moves_needs_no_repair(spark, snapshot, monkeypatch, layout, fatal_move):
+    snapshot.create(spark.range(0, 20, numPartitions=2), layout)
+    move, moves = files.move, count(1)
+
+    def dying_move(*arguments):
+        if next(moves) == fatal_move:
+            raise OSError("power cut, made up for the test")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "move", dying_move)
+        snapshot.replace(spark.range(5, 15, numPartitions=2), layout)
+    assert_rows(snapshot.read(), [(number,) for number in range(5, 15)])
+    snapshot.settle()
+    assert_all_readers_find(snapshot, range(5, 15))
+    assert snapshot.read(snapshot.version(1)).count() == 20
+
+
 def test_a_snapshot_can_be_replaced_from_itself(spark, snapshot):
-    opened_before = snapshot.create(spark.range(2))
+    snapshot.create(spark.range(2))
     snapshot.replace(snapshot.read().select((F.col("id") + 10).alias("id")))
-    assert_rows(snapshot.read(), [(10,), (11,)])
-    assert_rows(opened_before, [(0,), (1,)])
+    assert_all_readers_find(snapshot, [10, 11])
     assert_rows(snapshot.read(snapshot.version(1)), [(0,), (1,)])
 
 
@@ -88,9 +158,21 @@ def test_an_earlier_version_is_restored_and_its_files_are_in_use_again(spark, sn
     snapshot.create(spark.range(1))
     snapshot.replace(spark.range(0))
     snapshot.restore(1)
-    assert_rows(snapshot.read(), [(0,)])
-    emptied = f"{snapshot.path}/{snapshot.version(2).folders[0]}"
-    assert snapshot.obsolete_folders(keep_versions=1) == [emptied]
+    assert_all_readers_find(snapshot, [0])
+    assert snapshot.obsolete_paths(keep_versions=1) == [folder_of(snapshot, 2)]
+
+
+def test_old_versions_are_removed_only_by_the_process_that_wrote_them(spark, snapshot, monkeypatch):
+    snapshot.create(spark.range(1))
+    monkeypatch.setattr(snapshots, "_written", {})
+    for size in range(2, 8):
+        snapshot.replace(spark.range(size))
+    left = sorted(map(str, Path(snapshot.path, "_aside").iterdir()))
+    assert left == [folder_of(snapshot, number) for number in (1, 5, 6, 7)]
+    assert snapshot.obsolete_paths() == left[:1]
+    with pytest.raises(SnapshotNotFoundError, match="not kept"):
+        snapshot.restore(2)
+    assert_all_readers_find(snapshot, range(7))
 
 
 def test_a_failed_first_write_is_no_snapshot(spark, snapshot):
@@ -141,13 +223,13 @@ def test_unusable_partitionings_are_refused(spark, snapshot):
         snapshot.create(spark.range(1), Partitioning("name", "string(id)"))
 
 
-def test_obsolete_folders_spare_what_is_in_use_or_being_written(spark, snapshot):
+def test_obsolete_paths_spare_what_is_in_use_or_being_written(spark, snapshot):
     for size in (1, 2, 3):
         snapshot.replace(spark.range(size))
     snapshot.stage(spark.range(4))
-    paths = [f"{snapshot.path}/{snapshot.version(number).folders[0]}" for number in (1, 2)]
-    assert snapshot.obsolete_folders() == paths[:1]
-    assert snapshot.obsolete_folders(keep_versions=1) == paths
+    paths = [folder_of(snapshot, number) for number in (1, 2)]
+    assert snapshot.obsolete_paths(keep_versions=2) == paths[:1]
+    assert snapshot.obsolete_paths(keep_versions=1) == paths
 
 
 def test_the_folders_of_the_last_set_never_become_obsolete(spark, tmp_path):
@@ -158,8 +240,7 @@ def test_the_folders_of_the_last_set_never_become_obsolete(spark, tmp_path):
     store.publish_set({"table": snapshot.stage(spark.range(1))})
     for size in (2, 3):
         snapshot.replace(spark.range(size))
-    second = f"{snapshot.path}/{snapshot.version(2).folders[0]}"
-    assert store.obsolete_folders(keep_versions=1) == [second]
+    assert store.obsolete_paths(keep_versions=1) == [folder_of(snapshot, 2)]
 
 
 def test_a_journal_finds_its_last_record(spark, tmp_path):
@@ -174,6 +255,7 @@ def test_a_parquet_result_is_replaced_whole(spark, tmp_path):
     store_result(spark.range(3), tmp_path, PARQUET)
     store_result(spark.range(1).select(F.lit("x").alias("other")), tmp_path, PARQUET)
     assert_rows(read_result(spark, tmp_path, PARQUET), [("x",)])
+    assert_rows(pq.read_table(tmp_path), [("x",)])
 
 
 def test_a_delta_result_is_replaced_whole(spark, tmp_path, has_delta):
@@ -215,11 +297,15 @@ def test_a_delta_result_is_overwritten_through_the_connector(own_session, tmp_pa
     assert_rows(store_result(own_session.range(3, numPartitions=1), tmp_path), [(3,)])
 
 
-def test_delta_is_the_default_and_never_falls_back(spark, tmp_path, has_delta):
+def test_delta_is_the_default_and_never_falls_back(spark, odd_shop, tmp_path, has_delta):
     if has_delta:
         pytest.skip("needs a session without the Delta connector")
     with pytest.raises(ConfigurationError, match="Delta connector"):
         store_result(spark.range(1), tmp_path)
+    jobs = cancelled_orders_by_country, revenue_by_product_line, masked_office_roster, shop_full_run
+    for job in jobs:
+        with pytest.raises(ConfigurationError, match="Delta connector"):
+            job(spark, odd_shop, output=tmp_path)
     assert not files_under(tmp_path)
 
 
@@ -241,6 +327,16 @@ def test_a_scoped_intermediate_table_is_removed(spark):
     assert not folder.exists()
 
 
+def test_a_workspace_removes_all_tables_but_those_it_keeps(spark):
+    with Workspace(spark) as work:
+        tables = [work.table(spark.range(3)) for _ in range(3)]
+        folders = [Path(urlparse(table.inputFiles()[0]).path).parent for table in tables]
+        assert work.advance(tables[0], tables[0].where("id > 0")).count() == 2
+        work.keep(tables[1])
+        assert [folder.exists() for folder in folders] == [False, True, True]
+    assert [folder.exists() for folder in folders] == [False, True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

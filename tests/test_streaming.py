@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopmirror.catalog import equivalent_sql
-from shopmirror.shop import EMPLOYEES, ORDER_CHANGES, ORDER_LINES, PAYMENTS
+from shopmirror.shop import CUSTOMERS, EMPLOYEES, ORDER_CHANGES, ORDER_LINES, PAYMENTS
 from shopmirror.storage.snapshots import Snapshot
 from shopmirror.streaming import jobs
 from shopmirror.streaming.replica import Replica
@@ -98,6 +98,18 @@ def test_a_batch_that_dies_midway_is_counted_once(
     feed.run_and_check()
 
 
+def test_the_cancellation_report_follows_customers_who_move_or_go(spark, tmp_path):
+    feed = Feed(spark, jobs.stream_cancelled_by_country, tmp_path)
+    path = f"{feed.source}/{CUSTOMERS}.parquet"
+    for pieces in ([0], [], [1, 2]):
+        customers = pq.read_table(path)
+        place = customers.schema.get_field_index("country")
+        pq.write_table(customers[1:].set_column(place, "country", customers["country"][:-1]), path)
+        for piece in pieces:
+            feed.deliver(piece)
+        feed.run_and_check()
+
+
 def test_readers_do_not_see_the_files_of_an_unfinished_batch(spark, tmp_path):
     feed = Feed(spark, jobs.stream_append_snapshot, tmp_path)
     piece = feed.deliver(0)
@@ -107,17 +119,22 @@ def test_readers_do_not_see_the_files_of_an_unfinished_batch(spark, tmp_path):
     assert bag(spark.read.parquet(str(stored))) == finished
 
 
-def test_a_replica_rewrites_only_touched_blocks_and_ignores_older_changes(spark, tmp_path):
+def test_a_batch_writes_only_its_own_rows_and_older_changes_are_ignored(spark, tmp_path):
     def log(*changes):
         rows = [(change_id, None, op, key, value) for change_id, op, key, value in changes]
         schema = "change_id long, changed_at timestamp_ntz, op string, k long, v string"
         return spark.createDataFrame(rows, schema)
 
-    start = spark.createDataFrame([(key, "old") for key in range(4)], "k long, v string")
-    replica = Replica(Snapshot(spark, tmp_path), "k").seed(start, rows_per_block=2)
-    second_block = replica.snapshot.read(partitions=[1]).inputFiles()
-    replica.apply(log((5, "D", 0, None), (6, "U", 1, None)))
-    replica.apply(log((1, "I", 0, "stale"), (2, "U", 1, "stale"), (3, "U", 4, "new")))
-    expected = [(1, None, 6), (2, "old", None), (3, "old", None), (4, "new", 3)]
-    assert_rows(replica.rows(), expected)
-    assert second_block and replica.snapshot.read(partitions=[1]).inputFiles() == second_block
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    start = spark.range(100_000).selectExpr("id AS k", "'old' AS v")
+    replica = Replica(Snapshot(spark, tmp_path), "k").seed(start)
+    replica.apply(log((5, "D", 0, None), (6, "U", 1, None), (7, "U", 99_999, "last")))
+    assert rows_on_disk() == 100_003
+    replica.fold()
+    replica.apply(log((1, "I", 0, "stale"), (2, "U", 1, "stale"), (3, "U", -1, "new")))
+    expected = [(-1, "new", 3), (1, None, 6), (2, "old", None)]
+    assert_rows(replica.rows().where("k < 3"), expected)
+    replica.fold()
+    assert_rows(spark.read.parquet(str(tmp_path)).where("k < 3"), expected)
