@@ -167,14 +167,21 @@ class _ItemIndex:
 
     def _near_windows(self, texts: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """Row, item, distance and start of the item-sized windows within the radius."""
+        probed = defaultdict(list)
         for first in range(0, len(texts.values) if self._widest else 0, _WINDOWS_AT_ONCE):
             stretch = texts.values[first : first + _WINDOWS_AT_ONCE + self._widest - 1]
             sliding = SlidingSimHash(stretch, self._widest)
-            for width, (members, index) in self._by_width.items():
-                for distance, place, entry in index.search(sliding.of_width(width)[:_WINDOWS_AT_ONCE]):
-                    row = int(texts.offsets.searchsorted(first + place, "right")) - 1
-                    if first + place + width <= texts.offsets[row + 1]:
-                        yield row, members[entry], distance, first + place - int(texts.offsets[row])
+            for width, (_, index) in self._by_width.items():
+                fingerprints = sliding.of_width(width)[:_WINDOWS_AT_ONCE]
+                places = index.probe(fingerprints)
+                probed[width].append((first + places, fingerprints[places]))
+        for width, parts in probed.items():
+            members, index = self._by_width[width]
+            starts, fingerprints = map(np.concatenate, zip(*parts))
+            for distance, place, entry in index.search(fingerprints):
+                row = int(texts.offsets.searchsorted(starts[place], "right")) - 1
+                if starts[place] + width <= texts.offsets[row + 1]:
+                    yield row, members[entry], distance, int(starts[place] - texts.offsets[row])
 
     def _near_short(self, texts: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """The same for whole texts that are shorter than an item."""

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from shopmirror.llm.core.ragged import ranges
+from shopmirror.llm.core.ragged import Ragged
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
@@ -48,17 +48,25 @@ class HammingIndex:
         self._own_bits = (1 << np.arange(_BLOCKS, dtype=np.uint8)).view(np.uint32)[0]
         keys = (near * _BLOCKS + values[:_BLOCKS, None]).ravel()
         order = np.argsort(keys)
-        self._keys, self._entries = keys[order], (order // near[0].size).astype(np.int32)
+        self._keys, starts = np.unique(keys[order], return_index=True)
+        entries, offsets = order // near[0].size, np.append(starts, len(keys))
+        self._entries = Ragged(entries.astype(np.int32), offsets.astype(np.int32))
+
+    def probe(self, queries: np.ndarray) -> np.ndarray:
+        """The places of the queries that have a block in the index. No other has a match."""
+        return np.flatnonzero(self._marks(queries) != 0)
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int, int]]:
         """Every match as its distance, the query's place and the indexed fingerprint's place."""
-        blocks = queries.view(np.uint16)
-        marks = self._present.take(blocks, mode="wrap").view(np.uint32) & self._own_bits
-        hits = np.flatnonzero(marks.view(np.uint8) != 0)
-        keys = (blocks[hits].astype(np.int64) * _BLOCKS + (hits & _BLOCKS - 1)).astype(np.int32)
-        starts = self._keys.searchsorted(keys)
-        counts = self._keys.searchsorted(keys, "right") - starts
-        asking, entries = np.repeat(hits // _BLOCKS, counts), self._entries[ranges(starts, counts)]
+        hits = np.flatnonzero(self._marks(queries).view(np.uint8) != 0).astype(np.int32)
+        keys = queries.view(np.uint16)[hits].astype(np.int32) * _BLOCKS + hits % _BLOCKS
+        listed = self._entries.take(self._keys.searchsorted(keys))
+        asking, entries = np.repeat(hits // _BLOCKS, listed.lengths()), listed.values
         distances = np.bitwise_count(queries[asking] ^ self._fingerprints[entries])
         near = distances <= self._radius
         return set(zip(distances[near].tolist(), asking[near].tolist(), entries[near].tolist()))
+
+    def _marks(self, queries: np.ndarray) -> np.ndarray:
+        """Per query, one byte for each block, which is 0 unless the index has its value."""
+        blocks = queries.view(np.uint16).astype(np.intp)
+        return self._present.take(blocks).view(np.uint32) & self._own_bits
