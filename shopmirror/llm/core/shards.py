@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopmirror.llm.core.batches import binary_array, flat, text_bytes
@@ -22,9 +22,14 @@ _ROW_BYTES = 64
 _SHARDS_PER_BUCKET = 2
 
 
+def row_bytes() -> Column:
+    """The size of the ``text``, with an allowance for the rest of its row."""
+    return F.octet_length("text").cast("long") + _ROW_BYTES
+
+
 def corpus_bytes(rows: DataFrame) -> int:
-    """The size of all texts, with an allowance for each row."""
-    return rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+    """The size of all rows."""
+    return rows.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def shard_count(size: float, shard_size: int) -> int:
@@ -32,9 +37,14 @@ def shard_count(size: float, shard_size: int) -> int:
     return max(1, ceil(size / shard_size))
 
 
+def shard_number(shards: int) -> Column:
+    """A hash of the ``row_key``, which scatters copies and large sources."""
+    return F.pmod(F.xxhash64("row_key"), F.lit(shards))
+
+
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Deal rows by a hash of their ``row_key``, which scatters copies and large sources."""
-    return rows.withColumn("shard", F.pmod(F.xxhash64("row_key"), F.lit(shards))).groupBy("shard")
+    """Deal rows by their ``shard_number``."""
+    return rows.withColumn("shard", shard_number(shards)).groupBy("shard")
 
 
 def with_corpus_counts(

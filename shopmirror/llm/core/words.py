@@ -43,12 +43,13 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def strings(self) -> pa.Array:
-        """All words in order."""
-        bounds = np.zeros(2 * len(self.starts) + 1, np.int64)
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        """The words with these numbers."""
+        bounds = np.zeros(2 * len(self.starts) + 1, np.int32)
         bounds[1::2], bounds[2::2] = self.starts, self.ends
-        gaps_and_words = string_array(Ragged(self.texts.values, bounds))
-        return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2))
+        buffers = pa.py_buffer(bounds), pa.py_buffer(self.texts.values)
+        gaps_and_words = pa.StringArray.from_buffers(len(bounds) - 1, *buffers)
+        return gaps_and_words.take(2 * chosen + 1)
 
     def hashes(self) -> np.ndarray:
         """A fingerprint of every whole word, taken eight bytes at a time."""

@@ -3,16 +3,18 @@
 The next symbol's probability is that of its class times that of its place in the class, so a
 prediction costs ``classes + class_size`` outputs rather than their product. Symbol 0 ends a text;
 reading it clears the state, and every text starts by reading it.
+
+States have one column per text, so that numpy's inner loops are long. Biases are the weights of a
+constant input, and logits are in bits.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil, prod
+from math import ceil, log, prod
 
 import numpy as np
 
-from shopmirror.llm.core.fitting import sigmoid
 from shopmirror.llm.core.ragged import Ragged, offsets_of
 
 END = 0
@@ -26,8 +28,8 @@ _SCORED_AT_ONCE = 4096
 # Adam's decay rates, and the gradient below which it stops magnifying.
 _MOMENTUM, _SCALE_MOMENTUM, _FLOOR = 0.9, 0.99, 1e-5
 
-# States lie within -1 and 1, so bounding the output weights keeps exp() finite in 32 bits.
-_LARGEST_LOGIT = 60
+# States lie within -1 and 1, so bounding the output weights keeps powers finite in 32 bits.
+_LARGEST_LOGIT = 90
 
 
 @dataclass(frozen=True)
@@ -46,39 +48,38 @@ class Shape:
 
 
 class Gru:
-    """Named views of one flat vector of ``weights``. Gates come as update, reset and candidate."""
+    """Named views of one flat vector of ``weights``.
+
+    ``cell`` maps the state, the embedded symbol and a constant to four blocks: the update gate, the
+    reset gate, and the candidate's parts from the state and from the symbol.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None):
         sizes = [
             (shape.symbols, shape.embedding),
-            (3, shape.embedding, shape.hidden),
-            (3, shape.hidden, shape.hidden),
-            (3, 1, shape.hidden),
-            (shape.hidden, shape.classes),
-            (shape.classes,),
-            (shape.classes, shape.hidden, shape.class_size),
-            (shape.classes, shape.class_size),
+            (4 * shape.hidden, shape.hidden + shape.embedding + 1),
+            (shape.classes, shape.hidden + 1),
+            (shape.classes, shape.hidden + 1, shape.class_size),
         ]
         offsets = offsets_of([prod(size) for size in sizes])
         self.shape = shape
         self.weights = np.zeros(offsets[-1], np.float32) if weights is None else weights.copy()
-        parts = [part.reshape(size) for part, size in zip(Ragged(self.weights, offsets), sizes)]
-        self.embedding, self.from_input, self.from_state, self.gate_bias = parts[:4]
-        self.to_class, self.class_bias, self.to_place, self.place_bias = parts[4:]
+        parts = (part.reshape(size) for part, size in zip(Ragged(self.weights, offsets), sizes))
+        self.embedding, self.cell, self.to_class, self.to_place = parts
+        self._disconnect()
 
     @classmethod
     def untrained(cls, shape: Shape, frequencies: np.ndarray) -> "Gru":
-        """A network that ignores its state and predicts symbols by their positive ``frequencies``."""
+        """A network that ignores its state and predicts symbols by positive ``frequencies``."""
         network, chance = cls(shape), np.random.default_rng(0)
         network.embedding[:] = chance.normal(0, 0.3, network.embedding.shape)
-        for matrix in (network.from_input, network.from_state):
-            matrix[:] = chance.normal(0, 0.5 / np.sqrt(matrix.shape[1]), matrix.shape)
+        network.cell[:, :-1] = chance.normal(0, 0.1, network.cell[:, :-1].shape)
         # The units start with memories of different lengths.
-        network.gate_bias[0] = np.linspace(-2, 3, shape.hidden)
+        network.cell[: shape.hidden, -1] = np.linspace(-1, 1.5, shape.hidden)
         by_class = frequencies.reshape(shape.classes, shape.class_size)
-        network.class_bias[:] = np.log(by_class.sum(1) / by_class.sum())
-        network.place_bias[:] = np.log(by_class / by_class.sum(1, keepdims=True))
-        return network
+        network.to_class[:, -1] = np.log2(by_class.sum(1) / by_class.sum())
+        network.to_place[:, -1] = np.log2(by_class / by_class.sum(1, keepdims=True))
+        return cls(shape, network.weights)
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """The natural log of each symbol's probability given all of its text before it."""
@@ -92,9 +93,8 @@ class Gru:
         lanes = int(np.clip(len(symbols) // (_WINDOW * _LEAST_UPDATES), 1, _MOST_LANES))
         length = ceil(len(symbols) / lanes)
         inputs, targets = (np.resize(s, (lanes, length)).T for s in (np.roll(symbols, 1), symbols))
-        state = np.zeros((lanes, self.shape.hidden), self.weights.dtype)
+        state = np.zeros((self.shape.hidden, lanes), self.weights.dtype)
         mean, square = np.zeros((2, len(self.weights)), self.weights.dtype)
-        limit = _LARGEST_LOGIT / self.shape.hidden
         for update, start in enumerate(range(0, length, _WINDOW), 1):
             window = slice(start, start + _WINDOW)
             _, gradient, state = self.backpropagate(inputs[window], targets[window], state)
@@ -102,104 +102,121 @@ class Gru:
             square += (1 - _SCALE_MOMENTUM) * (gradient * gradient - square)
             scale = np.sqrt(square / (1 - _SCALE_MOMENTUM**update)) + _FLOOR
             self.weights -= rate * (1 - start / length) / (1 - _MOMENTUM**update) * mean / scale
-            for matrix in (self.to_class, self.to_place):
-                np.clip(matrix, -limit, limit, out=matrix)
+        limit = _LARGEST_LOGIT / self.shape.hidden
+        for matrix in (self.to_class[:, :-1], self.to_place[:, :-1]):
+            np.clip(matrix, -limit, limit, out=matrix)
 
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """For a window of steps by lanes: the mean loss, its gradient, and the state afterwards."""
-        steps, lanes = inputs.shape
-        embedded = self.embedding.take(inputs, axis=0)
-        carries = (inputs != END)[:, :, None].astype(state.dtype)
-        trace, states = [], np.empty((steps, *state.shape), state.dtype)
-        for step in range(steps):
-            before = state * carries[step]
-            state, *gates = self._step(embedded[step] @ self.from_input + self.gate_bias, before)
-            states[step] = state
-            trace.append((before, *gates))
+        hidden, trace, states = self.shape.hidden, [], []
+        carries = (inputs != END).astype(state.dtype, order="C")
+        frames = np.empty((len(inputs), self.cell.shape[1], inputs.shape[1]), state.dtype)
+        frames[:, hidden:-1], frames[:, -1] = self.embedding.take(inputs, axis=0).mT, 1
+        for frame, continues in zip(frames, carries):
+            np.multiply(state, continues, out=frame[:hidden])
+            state, blocks = self._step(frame)
+            states.append(state)
+            trace.append(blocks)
 
         gradient = Gru(self.shape, np.zeros_like(self.weights))
-        flat_states = states.reshape(steps * lanes, -1)
-        log_likelihoods, pulls = self._predict(flat_states, targets.ravel(), gradient)
-        pulls, pull, on_embedded = pulls.reshape(states.shape), 0, np.empty_like(embedded)
-        on_gates, every_lane = np.empty((3, *state.shape), state.dtype), np.ones_like(carries[0].T)
-        for step in reversed(range(steps)):
-            before, update, reset, recalled, candidate = trace[step]
+        log_likelihoods, pulls = self._predict(np.hstack(states), targets.ravel(), gradient)
+        pulls, pull = pulls.reshape(*inputs.shape, hidden).mT.copy(), 0
+        on_embedded = np.empty((len(inputs), self.shape.embedding, inputs.shape[1]), state.dtype)
+        on_blocks = np.empty((4, *state.shape), state.dtype)
+        on_update, on_reset, on_recalled, on_read = on_blocks
+        for step in reversed(range(len(inputs))):
+            update, reset, recalled, candidate = trace[step]
             pull = pull + pulls[step]
-            on_new = pull * (1 - update)
-            on_gates[0] = on_new * update * (before - candidate)
-            on_gates[2] = on_new * (1 - candidate * candidate)
-            on_recalled = on_gates[2] * reset
-            on_gates[1] = on_recalled * recalled * (1 - reset)
-            gradient.gate_bias += every_lane @ on_gates
-            gradient.from_input += embedded[step].T @ on_gates
-            on_embedded[step] = (on_gates @ self.from_input.mT).sum(0)
-            on_gates[2] = on_recalled
-            gradient.from_state += before.T @ on_gates
-            pull = (pull * update + (on_gates @ self.from_state.mT).sum(0)) * carries[step]
-        cells = inputs[:, :, None] * self.shape.embedding + np.arange(self.shape.embedding)
+            carried = pull * update
+            on_candidate = pull - carried
+            np.multiply(on_candidate, 1 - candidate * candidate, out=on_read)
+            np.multiply(on_read, reset, out=on_recalled)
+            np.multiply(on_candidate, states[step] - candidate, out=on_update)
+            np.multiply(on_recalled * recalled, 1 - reset, out=on_reset)
+            on_blocks[:2] *= 2
+            gradient.cell += on_blocks.reshape(4 * hidden, -1) @ frames[step].T
+            on_frame = self.cell[:, :-1].T @ on_blocks.reshape(4 * hidden, -1)
+            pull, on_embedded[step] = on_frame[:hidden] + carried, on_frame[hidden:]
+            pull *= carries[step]
+        cells = inputs[:, None] * self.shape.embedding + np.arange(self.shape.embedding)[:, None]
         np.add.at(gradient.embedding.reshape(-1), cells.ravel(), on_embedded.ravel())
-        return -log_likelihoods.mean(), gradient.weights / inputs.size, state
+        gradient._disconnect()
+        return -log_likelihoods.mean(), gradient.weights * (log(2) / inputs.size), state
+
+    def _disconnect(self) -> None:
+        """Each part of the candidate sees only its own input."""
+        hidden = self.shape.hidden
+        self.cell[2 * hidden : 3 * hidden, hidden:] = self.cell[3 * hidden :, :hidden] = 0
 
     def _windows_of_states(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Read all texts side by side, carrying their states from one window to the next."""
-        drive = self.embedding @ self.from_input + self.gate_bias
+        table = np.column_stack([self.embedding, np.ones_like(self.embedding[:, 0])])
         inputs = np.roll(texts.values, 1)
-        state = np.zeros((len(texts), self.shape.hidden), self.weights.dtype)
+        state = np.zeros((self.shape.hidden, len(texts)), self.weights.dtype)
         window, size = [], 0
         for places in texts.steps():
-            state = self._step(drive.take(inputs[places], axis=1), state[: len(places)])[0]
+            frame = np.concatenate([state[:, : len(places)], table.take(inputs[places], 0).T])
+            state, _ = self._step(frame)
             window.append((places, state))
             size += len(places)
             if size >= _SCORED_AT_ONCE:
-                yield tuple(map(np.concatenate, zip(*window)))
+                yield tuple(map(np.hstack, zip(*window)))
                 window, size = [], 0
         if window:
-            yield tuple(map(np.concatenate, zip(*window)))
-
-    def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        recalled = state @ self.from_state
-        update, reset = sigmoid(drive[:2] + recalled[:2])
-        candidate = np.tanh(drive[2] + reset * recalled[2])
-        return candidate + update * (state - candidate), update, reset, recalled[2], candidate
+            yield tuple(map(np.hstack, zip(*window)))
+
+    def _step(self, frame: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next state, and the two gates, the recalled state and the candidate behind it."""
+        blocks = (self.cell @ frame).reshape(4, self.shape.hidden, -1)
+        gates, candidate = blocks[:2], blocks[3]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        candidate += gates[1] * blocks[2]
+        np.tanh(candidate, out=candidate)
+        return candidate + gates[0] * (frame[: self.shape.hidden] - candidate), blocks
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: "Gru | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log-likelihoods. With ``gradient``, fill it and return that of the states."""
-        order = np.argsort((targets // self.shape.class_size).astype(np.int16), kind="stable")
+        """The targets' log-likelihoods. Fills ``gradient``, and returns that of each state."""
+        classes = targets.astype(np.int32) // self.shape.class_size
+        order = np.argsort(classes.astype(np.int16), kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        states = states.take(order, axis=0)
-        classes, places = np.divmod(targets[order], self.shape.class_size)
+        classes = classes[order]
+        places = targets[order] - classes * self.shape.class_size
+        rows = np.ones((len(targets), self.shape.hidden + 1), states.dtype)
+        rows[:, :-1] = states.T
+        rows = rows.take(order, axis=0)
         bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
         members = [(c, slice(a, b)) for c, (a, b) in enumerate(pairwise(bounds)) if a < b]
 
-        of_class = states @ self.to_class + self.class_bias
-        of_place = self.place_bias.take(classes, axis=0)
-        for number, rows in members:
-            of_place[rows] += states[rows] @ self.to_place[number]
-        learning = gradient is not None
-        result = _softmax(of_class, classes, learning) + _softmax(of_place, places, learning)
+        of_class, learning = rows @ self.to_class.T, gradient is not None
+        bits = _softmax(of_class, classes, learning)
+        of_place = np.empty((len(targets), self.shape.class_size), states.dtype)
+        for number, own in members:
+            np.matmul(rows[own], self.to_place[number], out=of_place[own])
+        bits += _softmax(of_place, places, learning)
         if not learning:
-            return result[back], None
+            return log(2) * bits[back], None
 
-        pulls, every_row = of_class @ self.to_class.T, np.ones(len(states), states.dtype)
-        gradient.to_class[:], gradient.class_bias[:] = states.T @ of_class, every_row @ of_class
-        for number, rows in members:
-            pulls[rows] += of_place[rows] @ self.to_place[number].T
-            gradient.to_place[number] = states[rows].T @ of_place[rows]
-            gradient.place_bias[number] = every_row[rows] @ of_place[rows]
-        return result[back], pulls.take(back, axis=0)
+        pulls, gradient.to_class[:] = np.empty_like(rows), of_class.T @ rows
+        for number, own in members:
+            np.matmul(of_place[own], self.to_place[number].T, out=pulls[own])
+            np.matmul(rows[own].T, of_place[own], out=gradient.to_place[number])
+        pulls += of_class @ self.to_class
+        return log(2) * bits[back], pulls.take(back, axis=0)[:, :-1]
 
 
 def _softmax(logits: np.ndarray, targets: np.ndarray, learning: bool) -> np.ndarray:
-    """The targets' log-probabilities. When ``learning``, ``logits`` become the loss's gradient."""
-    rows = np.arange(len(targets))
-    chosen = logits[rows, targets]
-    totals = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+    """The log2 of the targets' chances. When ``learning``, ``logits`` become their gradient."""
+    cells, flat = np.arange(0, logits.size, logits.shape[1]) + targets, logits.reshape(-1)
+    chosen = flat[cells]
+    totals = np.exp2(logits, out=logits) @ np.ones_like(logits[0])
     if learning:
         logits *= (1 / totals)[:, None]
-        logits[rows, targets] -= 1
-    return np.minimum(chosen - np.log(totals), 0)
+        flat[cells] -= 1
+    return np.minimum(chosen - np.log2(totals), 0)

@@ -11,16 +11,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopmirror.llm.core.batches import flat, row_key, whole_text
 from shopmirror.llm.core.ragged import Ragged
-from shopmirror.llm.core.shards import SHARD_BYTES, by_shard, corpus_bytes, shard_count
+from shopmirror.llm.core.shards import (
+    SHARD_BYTES,
+    by_shard,
+    corpus_bytes,
+    row_bytes,
+    shard_count,
+    shard_number,
+)
 from shopmirror.llm.lm.gru import Gru, Shape
 from shopmirror.llm.lm.vocabulary import SMOOTHING, Alphabet, Vocabulary, tokenize
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_LONG_TEXT_BYTES = 16_000
 
 
 @dataclass(frozen=True)
@@ -66,8 +74,10 @@ class LanguageModel:
         by a half. Repeated rows score alike, and a null id is carried along.
         """
         rows, vocabulary = _texts(documents), self.vocabulary
-        shards = shard_count(corpus_bytes(rows), shard_bytes)
-        scorer = _ShardScorer(vocabulary, self.network)
+        number, scorer = _shard_by_length(rows, shard_bytes), _ShardScorer(vocabulary, self.network)
+
+        def shards() -> GroupedData:
+            return rows.withColumn("shard", number).groupBy("shard")
 
         def ask(shard: pa.Table) -> pa.Table:
             return scorer.rare_words(shard)
@@ -75,15 +85,23 @@ class LanguageModel:
         def score(shard: pa.Table, rare_counts: pa.Table) -> pa.Table:
             return scorer.score(shard, rare_counts)
 
-        asked = by_shard(rows, shards).applyInArrow(ask, "shard long, word string")
+        asked = shards().applyInArrow(ask, "shard long, word string")
         answered = asked.join(vocabulary.counts, "word").groupBy("shard")
-        return by_shard(rows, shards).cogroup(answered).applyInArrow(score, _SCORES)
+        return shards().cogroup(answered).applyInArrow(score, _SCORES)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def _shard_by_length(rows: DataFrame, shard_bytes: int) -> Column:
+    """A shard takes as many steps as its longest text, so long texts get shards of their own."""
+    is_long = row_bytes() > _LONG_TEXT_BYTES
+    sizes = dict(rows.groupBy(is_long).agg(F.sum(row_bytes())).collect())
+    long, short = (shard_count(sizes.get(kind, 0), shard_bytes) for kind in (True, False))
+    return F.when(is_long, shard_number(long)).otherwise(long + shard_number(short))
+
+
 def _train_and_average(network: Gru, shards: GroupedData, alphabet: Alphabet, rate: float) -> Gru:
     shape, start = network.shape, network.weights
 

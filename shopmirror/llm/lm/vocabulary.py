@@ -8,6 +8,7 @@ probability is shared by their smoothed counts, so the vocabulary as a whole has
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -29,9 +30,11 @@ _END_WORD = ""
 def tokenize(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct tokens, and each text as indices into them: its lower-cased words, then its end."""
     words = split_words(pc.ascii_lower(texts))
-    encoded = words.strings().dictionary_encode()
-    distinct = pa.concat_arrays([encoded.dictionary, pa.array([_END_WORD])])
-    indices = np.insert(encoded.indices.to_numpy(), words.offsets[1:], len(distinct) - 1)
+    which, hashes = pd.factorize(words.hashes(), size_hint=len(words.starts) // 4)
+    examples = np.empty(len(hashes), np.int64)
+    examples[which] = np.arange(len(which))
+    distinct = pa.concat_arrays([words.strings(examples), pa.array([_END_WORD])])
+    indices = np.insert(which, words.offsets[1:], len(distinct) - 1)
     return distinct, Ragged(indices, offsets_of(words.counts() + 1))
 
 

@@ -121,7 +121,7 @@ def _runs(rows: pa.Table, edges: Ragged, counts: np.ndarray, window: int) -> dic
     owners = np.searchsorted(edges.offsets, firsts, "right") - 1
     origins = firsts - edges.offsets[owners]
     words = split_words(flat(rows, "text"))
-    covered = words.strings().take(ranges(words.offsets[owners] + origins, lengths))
+    covered = words.strings(ranges(words.offsets[owners] + origins, lengths))
     texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(lengths), covered), " ")
     return {"row_key": flat(rows, "row_key").take(owners), "origin": origins, "text": texts}
 

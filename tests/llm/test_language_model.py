@@ -26,7 +26,7 @@ def counting_rhymes(chance, count):
 
 def test_the_gradient_equals_finite_differences(network):
     chance = np.random.default_rng(1)
-    window = (*chance.integers(0, TINY.symbols, (2, 6, 4)), chance.normal(0, 0.5, (4, TINY.hidden)))
+    window = (*chance.integers(0, TINY.symbols, (2, 6, 4)), chance.normal(0, 0.5, (TINY.hidden, 4)))
     window[0][3, 1] = END
     differences = [
         Gru(TINY, network.weights + nudge).backpropagate(*window)[0]
@@ -47,7 +47,7 @@ def test_the_state_is_carried_through_a_whole_text_and_no_further(network):
     texts = [np.append(chance.integers(1, TINY.symbols, size), END) for size in (3, 9_000, 0, 500)]
     texts = Ragged.of(texts, np.int64)
     in_one_window = np.roll(texts.values, 1)[:, None], texts.values[:, None]
-    loss = network.backpropagate(*in_one_window, np.ones((1, TINY.hidden)))[0]
+    loss = network.backpropagate(*in_one_window, np.ones((TINY.hidden, 1)))[0]
     assert network.log_likelihoods(texts).mean() == pytest.approx(-loss, rel=1e-12)
 
 
