@@ -60,10 +60,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents, writing and rereading the result of each."""
-    docs = open_tables(spark, sf_dir)["documents"]
+    first, *later = (stage for _, stage in STAGES)
     with Workspace(spark) as work:
-        for number, (_, stage) in enumerate(STAGES):
-            previous, docs = docs, work.table(stage(spark, docs, sf_dir))
-            if number:
-                work.release(previous)
+        docs = work.table(first(spark, open_tables(spark, sf_dir)["documents"], sf_dir))
+        for stage in later:
+            docs = work.advance(docs, stage(spark, docs, sf_dir))
         return work.keep(docs)

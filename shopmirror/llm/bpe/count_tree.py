@@ -6,7 +6,7 @@ CHARACTERS, TOKENS = 0, 1
 
 
 class CountTree:
-    """Each node holds the characters and tokens of a stretch of text, a leaf those of a few pre-tokens.
+    """A node counts the characters and tokens of a stretch of text, a leaf of a few pre-tokens.
 
     ``sums`` has one row per node: the root is 1, and the children of node n are 2n and 2n + 1.
     Leaves may be empty.
@@ -35,7 +35,7 @@ class CountTree:
         return int(self.sums[1, TOKENS])
 
     def locate(self, position: int) -> tuple[int, int, int]:
-        """The leaf that holds the character at or nearest to ``position``, its start and its end."""
+        """The leaf with the character at or nearest to ``position``, its start and its end."""
         position = max(min(position, self.characters - 1), 0)
         node, start = 1, 0
         while node < self._first_leaf:

@@ -42,7 +42,8 @@ class PrefixEncoder:
             while start := end - lengths[token]:
                 pair = last_tokens[start] << 32 | token
                 if (fits := verdicts.get(pair)) is None:
-                    fits = verdicts[pair] = self._compatible(last_tokens[start], token, len(lengths))
+                    fits = self._compatible(last_tokens[start], token, before=len(lengths))
+                    verdicts[pair] = fits
                 if fits:
                     break
                 token = self._shorter[token]

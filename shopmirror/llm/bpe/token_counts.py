@@ -25,7 +25,7 @@ LEAF_PRE_TOKENS = 32
 
 
 def count_tokens(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Per row, repeated or not: ``doc_id``, ``text``, ``n_tokens`` and the ``tree`` for later edits.
+    """Per row, repeated or not: ``doc_id``, ``text``, ``n_tokens`` and the ``tree`` for edits.
 
     A null text becomes empty and has no tokens.
     """

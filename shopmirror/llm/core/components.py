@@ -19,8 +19,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
     edges = work.table(downward.where(F.col("node") != F.col("component")).distinct())
     while not _only_stars(edges):
-        previous, edges = edges, work.table(_join_parents(_skip_parent(edges)))
-        work.release(previous)
+        edges = work.advance(edges, _join_parents(_skip_parent(edges)))
     return edges
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from shopmirror.llm.core.batches import string_array, text_bytes
+from shopmirror.llm.core.batches import text_bytes
 from shopmirror.llm.core.ragged import Ragged, offsets_of, ranges
 
 WHITE_SPACE = b"\t\n\v\f\r "
@@ -32,7 +32,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is bytes ``starts[i]`` to ``ends[i]`` of ``texts``; ``offsets`` group them by text."""
+    """Word ``i`` is bytes ``starts[i]`` to ``ends[i]`` of ``texts``. ``offsets`` are by text."""
 
     texts: Ragged
     starts: np.ndarray

@@ -60,8 +60,9 @@ class LeakSearch:
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Per row of ``documents`` and item of ``benchmark`` (``item_id``, ``text``) that it holds:
-    ``doc_id``, ``item_id``, and the ``first_word``, ``distance`` and ``similarity`` of the best window.
+    """Each row's ``doc_id`` with the ``item_id`` of every benchmark ``text`` that it holds.
+
+    ``first_word``, Hamming ``distance`` and ``similarity`` describe the best window.
 
     A document shorter than an item is compared whole. Texts with fewer words than a shingle, null
     ones included, match nothing. Equal items count once, and null ids are carried along.
@@ -141,7 +142,8 @@ class _ItemIndex:
         self._by_width = {}
         for width in np.unique(self._items.lengths()).tolist():
             members = np.flatnonzero(self._items.lengths() == width)
-            self._by_width[width] = members.tolist(), HammingIndex(fingerprints[members], search.radius)
+            index = HammingIndex(fingerprints[members], search.radius)
+            self._by_width[width] = members.tolist(), index
         self._widest = max(self._by_width, default=0)
 
     def leaks(self, rows: pa.RecordBatch) -> dict:

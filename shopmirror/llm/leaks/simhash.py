@@ -1,4 +1,4 @@
-"""SimHash fingerprints of sliding windows, and multi-index search for them (Norouzi et al., 2012)."""
+"""SimHash of sliding windows, and multi-index Hamming search (Norouzi et al., 2012)."""
 
 import numpy as np
 

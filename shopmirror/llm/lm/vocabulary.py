@@ -28,7 +28,7 @@ _END_WORD = ""
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct tokens, and each text as indices into them: its lower-cased words, then its end."""
+    """The distinct tokens, and per text the indices of its lower-cased words and of its end."""
     words = split_words(pc.ascii_lower(texts))
     which, hashes = pd.factorize(words.hashes(), size_hint=len(words.starts) // 4)
     examples = np.empty(len(hashes), np.int64)
@@ -79,7 +79,8 @@ class Vocabulary:
         """Count every token of every ``text``. The last two arguments bound ``frequent``."""
         partial_counts = map_slices(texts.select("text"), _count, "word string, count long")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        frequent = most_frequent(counts.where(F.octet_length("word") <= max_word_bytes), max_frequent)
+        short = counts.where(F.octet_length("word") <= max_word_bytes)
+        frequent = most_frequent(short, max_frequent)
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         best = flat(frequent, "word")[: symbols * 3 // 4 - 1].to_pylist()
         alphabet = Alphabet(pa.array(dict.fromkeys([_END_WORD, *best]), pa.string()), symbols)

@@ -17,6 +17,7 @@ _UNSEEN = set(
     "script style title noscript template svg canvas iframe object video audio "
     "select textarea button label".split()
 )
+_LANDMARKS = frozenset({"h1", "article", "main"})
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag closes, and those beyond which it doesn't look for them.
@@ -38,7 +39,8 @@ _FURNITURE_WORDS = set(
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _HEADER_WORDS = {"header", "head"}
-_MAIN_WORDS = {"article", "main", "post", "entry", "story", "content"}
+_ARTICLE_WORDS = {"article", "post", "entry", "story"}
+_MAIN_WORDS = _ARTICLE_WORDS | {"main", "content"}
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -48,38 +50,42 @@ _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``label`` is its tag and the words of its class, id and role."""
+    """A block-level element. ``names`` are the words of its class, id and role.
+
+    ``characters`` and ``landmarks`` are the visible text and the telling tags in and below it.
+    """
 
     parent: "Element | None"
     tag: str
     names: frozenset[str] = frozenset()
     characters: int = 0
-    holds_main: bool = False
+    landmarks: frozenset[str] = frozenset()
 
     @property
     def label(self) -> tuple:
         """What elements on the same tag path have in common."""
-        return (self.tag, self.names if self.is_layout or self.seems_furniture else None)
+        return self.tag, self.names if self.is_layout else None, "h1" in self.landmarks
 
     @property
     def is_layout(self) -> bool:
         """Whether it divides the page, rather than structuring running text."""
-        return self.tag not in _TEXT_STRUCTURE
-
-    @property
-    def is_furniture(self) -> bool:
-        """Whether its tag says that it is no part of the article."""
-        return self.tag in _FURNITURE
-
-    @property
-    def seems_furniture(self) -> bool:
-        """Whether it is a form or its names suggest furniture. Either may also wrap a whole page."""
-        return self.tag == "form" or not self.names.isdisjoint(_FURNITURE_WORDS)
-
-    @property
-    def is_header(self) -> bool:
-        """Whether it heads the page or, inside one, an article."""
-        return self.tag == "header" or self.is_layout and not self.names.isdisjoint(_HEADER_WORDS)
+        return self.tag not in _TEXT_STRUCTURE or self.tag == "td" and bool(self.landmarks)
+
+    def is_furniture(self, page: "Element", in_main: bool) -> bool:
+        """Whether its tag or names say that it is no part of the article.
+
+        A form, or a name like 'has-sidebar', says nothing on an element that wraps the article.
+        """
+        if self.tag in _FURNITURE:
+            return True
+        most_of_page = 2 * self.characters > page.characters
+        has_article = "h1" in self.landmarks and (most_of_page or "article" in self.landmarks)
+        wraps_article = "main" in self.landmarks or has_article
+        if self.tag == "form" or self.names & _FURNITURE_WORDS:
+            return not wraps_article
+        is_header = self.tag == "header" or self.is_layout and bool(self.names & _HEADER_WORDS)
+        heads_article = in_main or self.names & _ARTICLE_WORDS or self.landmarks - {"h1"}
+        return is_header and not heads_article
 
     @property
     def seems_main(self) -> bool:
@@ -103,7 +109,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.close()
     for element in reversed(reader.elements[1:]):
         element.parent.characters += element.characters
-        element.parent.holds_main |= element.holds_main or element.tag in ("h1", "main")
+        element.parent.landmarks |= element.landmarks
     return reader.elements, reader.blocks
 
 
@@ -130,7 +136,7 @@ class _BlockReader(HTMLParser):
         unseen = unseen or tag in _UNSEEN or _is_hidden(given)
         if is_block and not unseen:
             self._end_block()
-            element = Element(element, tag, names)
+            element = Element(element, tag, names, landmarks=_LANDMARKS & {tag})
             self.elements.append(element)
         self._in_link = "href" in given if tag == "a" else self._in_link
         self._open.append((tag, element, unseen))

@@ -72,7 +72,7 @@ def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row, repeated or not: ``page_id``, ``url``, its ``main_text`` as ``text``, ``n_chars``."""
+    """Per row, repeated or not: ``page_id``, ``url``, the main ``text`` and its ``n_chars``."""
     texts = pages.select("page_id", "url", main_text("html", threshold).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -102,22 +102,17 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
     path_of, known = {page: _Path(None, page.tag)}, {}
     for element in elements[1:]:
         above = path_of[element.parent]
-        wraps_page = element.holds_main and 2 * element.characters > page.characters
-        heads_page = element.is_header and not (above.in_main or element.seems_main)
-        doubted = (element.seems_furniture and not wraps_page) or heads_page
-        excluded = above.excluded or element.is_furniture or doubted
-        key = (above, element.label, excluded, element.holds_main)
+        excluded = above.excluded or element.is_furniture(page, above.in_main)
+        key = (above, element.label, excluded)
         if key not in known:
             across = _ACROSS_ARTICLE if above.in_article else _ACROSS_LAYOUT
-            # A table cell that holds further blocks lays out the page.
-            divides = element.is_layout or element.tag == "td" and element.holds_main
             known[key] = _Path(
                 above,
                 element.tag,
                 excluded,
                 in_main=above.in_main or element.seems_main,
                 in_article=above.in_article or element.tag == "article",
-                passes=across if divides else 1.0,
+                passes=across if element.is_layout else 1.0,
             )
         path_of[element] = known[key]
     return path_of

@@ -70,7 +70,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5)
     """
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    ruled = parsed.withColumns({"rule": matching_rule(host, path, rules), "url": F.concat(host, path)})
+    ruled = parsed.withColumns(
+        {"rule": matching_rule(host, path, rules), "url": F.concat(host, path)}
+    )
     model = UrlModel.fit(ruled.withColumn("accepted", F.col("rule.verdict") == ALLOW))
     acceptance = model.acceptance(F.col("log_ratio"))
     learnt = F.when(acceptance >= threshold, ALLOW).otherwise(BLOCK)

@@ -15,7 +15,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class Rule:
-    """A verdict for a lower-case host and all its subdomains, where the path starts with ``path``."""
+    """A verdict for a lower-case host and its subdomains, if the path starts with ``path``."""
 
     verdict: str
     host: str
@@ -42,7 +42,7 @@ def url_path(url: Column) -> Column:
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, or null. Of equals, a block wins."""
+    """The ``name`` and ``verdict`` of the longest fitting rule, or null. A block wins a tie."""
     chosen = [F.lit(None).cast("struct<name: string, verdict: string>")]
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == ALLOW, rule.name)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)

@@ -65,7 +65,9 @@ class QualityModel:
         return struct_array(score=score.clip(0, 1), lines=labelled.to_arrow())
 
 
-def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+def _sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
+) -> pa.Table:
     """Choose among the sizes of the labelled texts, so that only the chosen texts are moved."""
     text = whole_text()
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality"))
@@ -84,6 +86,6 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_byt
         if size <= room:
             chosen[key], room = good, room - size
     keys = pa.table({"row_key": list(chosen), "good": list(chosen.values())})
-    wanted = F.broadcast(documents.sparkSession.createDataFrame(keys, "row_key string, good boolean"))
-    texts = documents.select(row_key(), text.alias("text")).join(wanted, "row_key")
+    wanted = documents.sparkSession.createDataFrame(keys, "row_key string, good boolean")
+    texts = documents.select(row_key(), text.alias("text")).join(F.broadcast(wanted), "row_key")
     return texts.distinct().toArrow().sort_by("row_key")

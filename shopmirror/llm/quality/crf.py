@@ -15,7 +15,7 @@ from shopmirror.llm.quality.lines import WORD_BUCKETS, Lines
 
 # The precision of the Gaussian prior on the weights of shapes, of words and of cohesion.
 _SHAPE_PENALTY = 0.05
-_WORD_PENALTY = 1.0
+_WORD_PENALTY = 10.0
 _COHESION_PENALTY = 1.0
 
 

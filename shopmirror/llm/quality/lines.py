@@ -11,6 +11,9 @@ from shopmirror.llm.core.words import Words, byte_mask, mix, split_words
 
 WORD_BUCKETS = 1 << 14
 
+# A line's shares are half trusted at this many words, so that one odd word can't condemn it.
+_HALF_TRUSTED_WORDS = 20
+
 _UPPER = string.ascii_uppercase.encode()
 _BEYOND_ASCII = bytes(range(128, 256))
 _LETTERS = string.ascii_letters.encode() + _BEYOND_ASCII
@@ -67,14 +70,16 @@ def _shapes(words: Words, hashes: Ragged, bounds: np.ndarray) -> np.ndarray:
         ~(changes(hashes.values) | hashes.firsts()),
         _in_repeated_pair(hashes),
     ]
+    shares = [Ragged(of_kind, byte_bounds).sums() / filled for of_kind in kinds]
+    shares += [Ragged(trait, bounds).sums() / counts for trait in word_traits]
+    trust = counts / (counts + _HALF_TRUSTED_WORDS)
     return np.column_stack(
         [
-            np.log1p(counts) / 5,
-            np.log(filled / counts) / 3,
+            trust,
             byte_mask(_UPPER + _BEYOND_ASCII)[opening[bounds[:-1]]],
-            byte_mask(b".?\"")[closing[bounds[1:] - 1]],
-            *(Ragged(of_kind, byte_bounds).sums() / filled for of_kind in kinds),
-            *(Ragged(trait, bounds).sums() / counts for trait in word_traits),
+            byte_mask(b'.?"')[closing[bounds[1:] - 1]],
+            trust * np.log(filled / counts) / 3,
+            *(trust * np.sqrt(share) for share in shares),
         ]
     )
 
@@ -88,7 +93,7 @@ def _in_repeated_pair(hashes: Ragged) -> np.ndarray:
 
 
 def _with_neighbours(shapes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A constant and a line's shape, then both for the lines before and after, or zeros for none."""
+    """A constant and a line's shape, then both for the lines before and after it, or zeros."""
     own = np.column_stack([np.ones(len(shapes)), shapes])
     opens = Ragged(own, offsets).firsts()[:, None]
     before = np.where(opens, 0, np.roll(own, 1, axis=0))

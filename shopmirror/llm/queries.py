@@ -30,7 +30,7 @@ URL_RULES = (
 def nearest_vectors(
     spark: SparkSession, source: Source, *, k: int = 5, query_step: int = 50
 ) -> DataFrame:
-    """For each vector whose id is a multiple of ``query_step``, the ``k`` others that score best."""
+    """For each vector whose id is a multiple of ``query_step``, the ``k`` best others."""
     embeddings = open_tables(spark, source)["embeddings"]
     vectors = quantized(embeddings.select("vec_id", "embedding").toDF("id", "vector"))
     best = top_k(vectors.where(F.col("id") % query_step == 0), vectors, k, exclude_own_id=True)
@@ -47,9 +47,9 @@ def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     documents, held_out = open_tables(spark, source)["documents"], _held_out(folds=5)
     model = LanguageModel.fit(documents.where(~held_out))
     trained_on = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
-    return model.score(documents).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained_on, "base_score", "score"
-    )
+    scored = model.score(documents).withColumn("held_out", held_out)
+    counts = ["n_tokens", "n_known", trained_on]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score")
 
 
 def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,7 +67,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
     tokenizer = BpeTokenizer.from_file(vocabulary)
-    encoded = open_tables(spark, source)["documents"].select("doc_id", tokenizer.encode().alias("ids"))
+    documents = open_tables(spark, source)["documents"]
+    encoded = documents.select("doc_id", tokenizer.encode().alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -100,5 +101,5 @@ def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _held_out(folds: int) -> Column:
-    """One of ``folds`` parts of the documents, the same in every engine. A null id is never in it."""
+    """One of ``folds`` parts of the documents, the same in every engine. It has no null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

@@ -102,7 +102,8 @@ class ShardIndex:
         weights = weights[present]
         bounds = np.maximum(weights * self._lowest[lists], weights * self._highest[lists]).clip(0)
         order = np.argsort(bounds)
-        lists, weights, reach = lists[order], weights[order], [0, *accumulate(bounds[order].tolist())]
+        lists, weights = lists[order], weights[order]
+        reach = [0, *accumulate(bounds[order].tolist())]
         best, scores = np.empty((2, 0), np.int64)
         window = range(min(_FIRST_WINDOW, self._size))
         while window:

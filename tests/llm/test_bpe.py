@@ -14,7 +14,7 @@ from tests.support import assert_rows
 
 def merge_by_rank(merges, piece):
     tokens = [bytes([byte]) for byte in piece]
-    while found := [(merges.index(pair), i) for i, pair in enumerate(pairwise(tokens)) if pair in merges]:
+    while found := [(merges.index(p), i) for i, p in enumerate(pairwise(tokens)) if p in merges]:
         place = min(found)[1]
         tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
     return tokens
@@ -38,7 +38,8 @@ def test_ids_equal_the_standard_ones_and_decode_to_the_text(spark, tokenizer, st
     chance = random.Random(1)
     codes = [code for code in range(0, 0x33500, 7) if not 0xD800 <= code < 0xE000]
     texts = [tricky_text(chance, chance.randrange(14)) for _ in range(5_000)] + ODD_TEXTS * 2
-    texts += ["a".join(map(chr, codes)), "ab" * 100_000, " " * 9_999, "<|endof", "text|>", "it'", "s"]
+    texts += ["a".join(map(chr, codes)), "ab" * 100_000, " " * 9_999]
+    texts += ["<|endof", "text|>", "it'", "s"]
     texts += ["A text that is longer than one slice. " * 60_000, "after it"]
     documents = with_clashing_columns(corpus(spark, texts)).coalesce(1)
     encoded = documents.select("doc_id", tokenizer.encode().alias("ids"))
@@ -53,7 +54,8 @@ def test_any_ids_decode_as_standard(spark, tokenizer, standard_tokenizer):
     chance = random.Random(2)
     lists = [chance.choices([*range(300), 50_256, 99_999], k=8) for _ in range(300)] + [[]]
     expected = [standard_tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    lists += [None, [None, -1, 64]]
+    rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
     assert_rows(rows.select(tokenizer.decode("ids")), [(text,) for text in [*expected, "", "a"]])
 
 

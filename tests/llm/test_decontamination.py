@@ -46,7 +46,8 @@ def test_sliding_fingerprints_equal_majority_votes(width):
     hashes[100:900] = 2**64 - 1
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
     votes = [2 * bits[start : start + width].sum(0) > width for start in range(1_501 - width)]
-    assert (SlidingSimHash(hashes, width).of_width(width) == np.packbits(votes).view(np.uint64)).all()
+    fingerprints = SlidingSimHash(hashes, width).of_width(width)
+    assert (fingerprints == np.packbits(votes).view(np.uint64)).all()
 
 
 def test_items_are_found_anywhere_and_in_any_portion(spark):
@@ -60,7 +61,8 @@ def test_items_are_found_anywhere_and_in_any_portion(spark):
             texts.append(around[0] + " (" + ",\n".join(item).upper() + ") " + around[1])
         texts += [" ".join(item[: len(item) // 2]), " ".join(item[len(item) // 2 :])]
     benchmark = benchmark_of(spark, [" ".join(item) for item in items])
-    leaks = find_leaks(corpus(spark, texts).coalesce(1), benchmark, LeakSearch(portion_shingles=300))
+    search = LeakSearch(portion_shingles=300)
+    leaks = find_leaks(corpus(spark, texts).coalesce(1), benchmark, search)
     assert_rows(leaks, expected)
 
 

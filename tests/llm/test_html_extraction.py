@@ -16,6 +16,7 @@ PARAGRAPHS = "".join(f"<p>{sentence}</p>" for sentence in SENTENCES)
 MENU = "<ul>" + "<li><a href='/'>A section of the site</a>" * 6 + "</ul>"
 REMARK = "I read this twice, and I disagree! Here is why, in my own words."
 REMARKS = f"<div class='x7'><b>reader</b><p>{REMARK}</p></div>" * 8
+FRAGMENTS = "<p> </p> <li> <td> </table> <div> <h1> </h2> <a> <![ <!-- &# < a.".split()
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>All the news, daily.</p></header><nav>{MENU}</nav>
@@ -35,14 +36,16 @@ LAYOUTS = {
     "a form around everything": f"<form><nav>{MENU}</nav><h1>Title</h1>{PARAGRAPHS}</form>",
     "divisions for paragraphs": f"""<div>{MENU}</div><div class=m><h1>Title</h1>
         {PARAGRAPHS.replace("p>", "div>")}</div><div class=z>Contact us.</div>""",
-    "line breaks": f"<div>{MENU}</div><div class=m><h1>Title</h1>{'<br> <br>'.join(SENTENCES)}</div>",
+    "line breaks": f"""<div>{MENU}</div><div class=m><h1>Title</h1>
+        {"<br> <br>".join(SENTENCES)}</div>""",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left(layout):
     head = "<head><title>Site</title><style>p {}</style><script>var a = '</p>';</script></head>"
-    assert extract_page(f"<html>{head}<body>{LAYOUTS[layout]}").split("\n\n") == ["Title", *SENTENCES]
+    text = extract_page(f"<html>{head}<body>{LAYOUTS[layout]}")
+    assert text.split("\n\n") == ["Title", *SENTENCES]
 
 
 def test_short_blocks_inherit_the_ratios_of_their_article():
@@ -59,7 +62,7 @@ def test_markup_references_and_white_space():
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </table> <div> <h1> </h2> <a> <![ <!-- &# < a.".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tangle_of_markup_gives_trimmed_blocks(pieces):
     assert all(block == block.strip() for block in extract_page("".join(pieces)).split("\n\n"))
 
@@ -77,6 +80,7 @@ def test_odd_pages(spark):
         ("<p>" + "<p>".join(long), "\n\n".join(long)),
     ]
     schema = "page_id long, url string, html string"
-    pages = with_clashing_columns(spark.createDataFrame([(None, None, h) for h, _ in cases], schema))
+    rows = [(None, None, html) for html, _ in cases]
+    pages = with_clashing_columns(spark.createDataFrame(rows, schema))
     assert_rows(extract_main_text(pages), [(None, None, text, len(text)) for _, text in cases])
     assert extract_main_text(pages.limit(0)).count() == 0

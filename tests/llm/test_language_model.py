@@ -33,7 +33,8 @@ def test_the_gradient_equals_finite_differences(network):
         - Gru(TINY, network.weights - nudge).backpropagate(*window)[0]
         for nudge in np.eye(len(network.weights)) * 1e-6
     ]
-    assert network.backpropagate(*window)[1] == pytest.approx(np.array(differences) / 2e-6, abs=1e-7)
+    _, gradient, _ = network.backpropagate(*window)
+    assert gradient == pytest.approx(np.array(differences) / 2e-6, abs=1e-7)
 
 
 def test_the_next_symbols_share_a_probability_of_one(network):

@@ -58,7 +58,8 @@ def test_quality_is_predicted_for_held_out_documents(spark, sample_shop, texts):
     labels = by_id(sample_shop, "labels", "quality")
     rows = queries.quality_scores(spark, sample_shop).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
-    right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row[0] in labels]
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    right = [row.predicted == labels[row.doc_id] for row in unseen]
     assert len(right) > 100 and sum(right) >= 0.99 * len(right)
 
 
@@ -82,7 +83,8 @@ def test_every_page_gives_its_article(spark, sample_shop):
 
 def test_exactly_the_documents_with_an_item_are_contaminated(spark, sample_shop, texts):
     items = [" ".join(item.split()) for item in by_id(sample_shop, "benchmark", "text").values()]
-    expected = {n: any(item in " ".join(text.split()) for item in items) for n, text in texts.items()}
+    spaced = {number: " ".join(text.split()) for number, text in texts.items()}
+    expected = {number: any(item in text for item in items) for number, text in spaced.items()}
     rows = queries.benchmark_contamination(spark, sample_shop).collect()
     assert any(expected.values()) and {row.doc_id: row.contaminated for row in rows} == expected
 

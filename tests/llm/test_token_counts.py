@@ -37,7 +37,8 @@ def test_counts_stay_exact_through_several_series_of_edits(spark, tokenizer, sta
 
 def test_an_edit_reencodes_only_its_surroundings(spark, tokenizer):
     counted = count_tokens(corpus(spark, ["word " * 200_000, "left alone"]), tokenizer)
-    edited = apply_edits(counted, spark.createDataFrame([(0, 500_000, 0, "new ")], EDITS), tokenizer)
+    edits = spark.createDataFrame([(0, 500_000, 0, "new ")], EDITS)
+    edited = apply_edits(counted, edits, tokenizer)
     long, untouched = edited.drop("text", "tree").sort("doc_id").collect()
     assert long.n_tokens == long.n_tokens_before + 1 and 0 < long.reencoded_chars < 400
     assert (untouched.n_tokens, untouched.reencoded_chars) == (2, 0)
@@ -46,7 +47,8 @@ def test_an_edit_reencodes_only_its_surroundings(spark, tokenizer):
 def test_odd_edits(spark, tokenizer):
     documents = corpus(spark, ["abcdef", "abcdef", None, "no id", "gone"], [1, 1, 2, None, 3])
     edits = [(1, -2, 3, "<"), (1, 2, 2, None), (1, 3, 2, "+"), (1, 99, 5, ">"), (3, 0, 99, "")]
-    edits += [(2, 0, None, "a"), (2, 0, None, "a"), (2, None, 1, "b"), (None, 0, 1, "c"), (9, 0, 0, "")]
+    edits += [(2, 0, None, "a"), (2, 0, None, "a")]
+    edits += [(2, None, 1, "b"), (None, 0, 1, "c"), (9, 0, 0, "")]
     edits = with_clashing_columns(spark.createDataFrame(edits, EDITS))
     edited = apply_edits(count_tokens(documents, tokenizer), edits, tokenizer)
     expected = [(1, "<b+f>", 5), (1, "<b+f>", 5), (2, "aa", 1), (None, "no id", 2), (3, "", 0)]

@@ -57,7 +57,8 @@ def test_vectors_that_cannot_be_scored_take_no_part(spark):
     unusable = [None, [None, 1.0], [math.nan], [-math.inf, 0.0], [3e38]]
     usable = [[0.5, -0.001], [1.0], [], [-1.0, 0.25, 9.0]]
     rows = [*enumerate(usable + unusable), (None, [1.0])]
-    vectors = quantized(with_clashing_columns(spark.createDataFrame(rows, "id int, vector array<float>")))
+    given = spark.createDataFrame(rows, "id int, vector array<float>")
+    vectors = quantized(with_clashing_columns(given))
     found = top_k(vectors.where("id in (0, 4)"), vectors, 5, exclude_own_id=True)
     assert_rows(found, [(0, 1, 1, 128 * 256), (0, 2, 2, 0), (0, 3, 3, -128 * 256 - 64)])
 
