@@ -1,8 +1,8 @@
 """Comparing a source table with its target, with or without a key.
 
-Columns pair by name, null equals null and values are compared in full, never by hash. Without a key,
-both tables are stacked and grouped once, which folds a much-repeated row before the shuffle. With
-one, the keys alone are checked that way, and then the rows meet in one full join.
+Columns pair by name, null equals null and values are compared in full, never by hash. Without a
+key, both tables are stacked and grouped once, which folds a much-repeated row before the shuffle.
+With one, the keys alone are checked that way, and then the rows meet in one full join.
 """
 
 from pyspark.sql import DataFrame

@@ -52,7 +52,9 @@ def compare_columns(live: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per column of either table: its type and number of values on each side, and a ``verdict``."""
 
     def side(rows: DataFrame, label: str) -> DataFrame:
-        described = [F.struct(F.lit(name), F.lit(kind), F.count(column(name))) for name, kind in rows.dtypes]
+        described = [
+            F.struct(F.lit(name), F.lit(kind), F.count(column(name))) for name, kind in rows.dtypes
+        ]
         return _per_column(rows, described).toDF("column_name", f"{label}_type", f"{label}_filled")
 
     old, new = F.col("snapshot_type"), F.col("live_type")

@@ -101,7 +101,8 @@ def running_total(rows: DataFrame, key: str, day: str, serial: str, value: str)
     parts_in_order = Window.partitionBy(column(key)).orderBy(column(day), "_slice")
     start = F.sum("_total").over(parts_in_order) - F.col("_total")
     totals = sliced.groupBy(columns(part)).agg(F.sum(column(value)).alias("_total"))
-    started = join_on_keys(sliced, totals.select(*columns(part), start.alias("_start")), part, "inner")
+    starts = totals.select(*columns(part), start.alias("_start"))
+    started = join_on_keys(sliced, starts, part, "inner")
     within = F.sum(column(value)).over(Window.partitionBy(columns(part)).orderBy(column(serial)))
     return started.withColumn("running_total", F.col("_start") + within).drop("_slice", "_start")
 

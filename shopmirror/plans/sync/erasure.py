@@ -61,7 +61,8 @@ def _erase(snapshot: Snapshot, keys: DataFrame, name: str) -> DataFrame:
     rows = snapshot.read()
     before = F.lit(rows.count()).cast("long")
     if not keys.isEmpty():
-        rows = snapshot.revise(snapshot.settle(), join_on_keys(rows, keys, keys.columns, "left_anti"))
+        remaining = join_on_keys(rows, keys, keys.columns, "left_anti")
+        rows = snapshot.revise(snapshot.settle(), remaining)
     for path in snapshot.trim(keep_versions=1):
         log.warning("%s is from an earlier run and may hold erased rows; delete it", path)
     return rows.agg(

@@ -293,7 +293,7 @@ class Snapshot:
 
     def _refuse(self, foreign: set[str]) -> None:
         if foreign:
-            raise SnapshotExistsError(f"{self.path} holds {min(foreign)}, which is not a snapshot's")
+            raise SnapshotExistsError(f"{self.path} holds foreign content: {min(foreign)}")
 
     def _write(
         self,

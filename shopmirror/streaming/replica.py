@@ -63,7 +63,8 @@ class Replica:
         return rows
 
     def _append(self, rows: DataFrame) -> None:
-        self._recent.revise(self._recent.settle(), rows, partitions=[], properties={"pending": True})
+        recent = self._recent.settle()
+        self._recent.revise(recent, rows, partitions=[], properties={"pending": True})
 
     def _folded(self) -> DataFrame:
         return self.snapshot.read().withColumn("_deleted", F.lit(False))

@@ -111,7 +111,7 @@ def test_the_oldest_revenue_still_counts(spark, sample_shop):
     tables = with_orders(spark, sample_shop, lambda orders: orders)
     oldest = tables[ORDERS].where("year(order_date) = 2003")
     whole, without_oldest, only_oldest = (
-        forecast_line_revenue(spark, tables | {ORDER_LINES: lines}).agg(F.sum("forecast")).first()[0]
+        forecast_line_revenue(spark, tables | {ORDER_LINES: lines}).toPandas().forecast.sum()
         for lines in (
             tables[ORDER_LINES],
             tables[ORDER_LINES].join(oldest, "order_number", "left_anti"),
@@ -170,7 +170,9 @@ def test_any_number_of_product_lines_is_clustered(spark):
         PRODUCT_LINES: numbers.selectExpr("string(id) AS product_line"),
         PRODUCTS: numbers.selectExpr("id AS product_code", "string(id) AS product_line"),
         ORDERS: numbers.selectExpr("id order_number", "id customer_number", "'Shipped' status"),
-        ORDER_LINES: numbers.selectExpr("id order_number", bought, "1 quantity_ordered", "1 price_each"),
+        ORDER_LINES: numbers.selectExpr(
+            "id order_number", bought, "1 quantity_ordered", "1 price_each"
+        ),
     }
     found = customer_segments(spark, source).collect()
     assert len(found) == 1_500 and len({(row[0] % 8, row.segment) for row in found}) == 8

@@ -35,7 +35,8 @@ class RestlessShop:
 
 def test_a_commit_at_every_read_still_gives_orders_with_their_lines(spark, odd_shop, tmp_path):
     source = RestlessShop(spark, odd_shop)
-    moment = snapshot_one_moment(spark, source, output=tmp_path).agg(F.max("log_position")).first()[0]
+    report = snapshot_one_moment(spark, source, output=tmp_path)
+    moment = report.agg(F.max("log_position")).first()[0]
     stored = SnapshotStore(spark, tmp_path).last_set()
     assert stored.keys() == set(LIVE_TABLES) and moment < source.position
     assert bag(stored[ORDERS]) == bag(source.at(moment, ORDERS)) != bag(source.at(-10, ORDERS))

@@ -90,7 +90,8 @@ def test_copies_of_one_line_are_written_by_many_tasks(spark, hot_shop):
 
 
 def test_thousands_of_versions_of_one_key_are_paired_by_many_tasks(spark):
-    left, right = (spark.range(2_010).selectExpr("greatest(id, 1999) AS k", f"id AS {n}") for n in "ab")
+    left = spark.range(2_010).selectExpr("greatest(id, 1999) AS k", "id AS old")
+    right = left.toDF("k", "new")
     with settings(spark, {"spark.sql.shuffle.partitions": 32}):
         sizes = task_sizes(tiled_join(left, right, ["k"]))
     assert sum(sizes) == 2_000**2 + 10 and max(sizes) < sum(sizes) / 10
@@ -107,9 +108,11 @@ def test_the_running_total_of_one_key_and_day_is_shared_by_many_tasks(spark):
 def test_joins_on_a_hot_customer_are_split(spark):
     customer = "if(id % 3 = 0, 1, id) AS customer_number"
     orders = spark.range(60_000).selectExpr(
-        "xxhash64(id) AS order_number", "date(NULL) AS order_date", "'Cancelled' AS status", customer
+        "xxhash64(id) order_number", "date(NULL) order_date", "'Cancelled' status", customer
+    )
+    customers = spark.range(60_000).selectExpr(
+        "id customer_number", "'' customer_name", "'' country"
     )
-    customers = spark.range(60_000).selectExpr("id customer_number", "'' customer_name", "'' country")
     source = {ORDERS: materialize(orders), CUSTOMERS: materialize(customers)}
     with settings(spark, AT_SCALE):
         assert "skew=true" in final_plan(sales.with_country(*source.values()))
