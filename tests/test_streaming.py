@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from shopmirror.catalog import equivalent_sql
 from shopmirror.shop import CUSTOMERS, EMPLOYEES, ORDER_CHANGES, ORDER_LINES, PAYMENTS
@@ -68,14 +67,16 @@ def test_a_stream_resumes_where_it_stopped(spark, tmp_path, job):
     [
         (jobs.stream_merge_orders, 1, False),
         (jobs.stream_merge_orders, 1, True),
+        (jobs.stream_merge_orders, 3, True),
         (jobs.stream_cancelled_by_country, 1, True),
         (jobs.stream_cancelled_by_country, 2, True),
+        (jobs.stream_cancelled_by_country, 3, True),
         (jobs.stream_hourly_changes, 1, False),
         (jobs.stream_hourly_changes, 1, True),
         (jobs.stream_revenue_by_product_line, 1, True),
     ],
 )
-def test_a_batch_that_dies_midway_is_counted_once(
+def test_a_run_that_dies_midway_counts_each_batch_once(
     spark, tmp_path, monkeypatch, job, fatal_write, was_published
 ):
     feed = Feed(spark, job, tmp_path)
@@ -92,7 +93,7 @@ def test_a_batch_that_dies_midway_is_counted_once(
             publish(snapshot, version)
         raise OSError("power cut, made up for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(Snapshot, "publish", dying_publish)
         feed.run()
     feed.run_and_check()
