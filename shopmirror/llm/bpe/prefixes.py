@@ -8,10 +8,42 @@ end through the whole encoding. Time is linear in the length.
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import inf
+
+import numpy as np
+
+from shopmirror.llm.core.ragged import Ragged
 
 _BYTES = 256
-_MOST_REMEMBERED_PAIRS = 400_000
+
+# A memo has 2**20 entries, each with 21 bits for two arguments and for their result.
+_MEMO_BITS, _FIELD = 20, 21
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+# With fewer unfinished pieces than this, a plain loop is faster than numpy.
+_SIDE_BY_SIDE = 100
+
+
+class _Memo:
+    """Recent results of a function of two small numbers, in a table of fixed size."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self._function, self._table = function, None
+
+    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        if self._table is None:
+            self._table = np.full(1 << _MEMO_BITS, -1, np.int64)
+        keys = firsts.astype(np.int64) << _FIELD | seconds
+        slots = (keys.view(np.uint64) * _GOLDEN_RATIO >> 64 - _MEMO_BITS).view(np.int64)
+        entries = self._table[slots]
+        missed = np.flatnonzero(entries >> _FIELD != keys)
+        if len(missed):
+            new, which = np.unique(keys[missed], return_inverse=True)
+            results = [self._function(*divmod(key, 1 << _FIELD)) for key in new.tolist()]
+            entries[missed] = (new << _FIELD | np.array(results))[which]
+            self._table[slots[missed]] = entries[missed]
+        return entries & (1 << _FIELD) - 1
 
 
 class PrefixEncoder:
@@ -25,36 +57,61 @@ class PrefixEncoder:
         ordered = all(max(parts) < token for parts, token in self._merged.items())
         if len(numbers) < len(self.spellings) or not ordered:
             raise ValueError("Every merge must make a new token out of two earlier ones")
-        self._lengths = [len(spelling) for spelling in self.spellings]
-        self._verdicts: dict[int, bool] = {}
+        self._lengths = np.array([len(spelling) for spelling in self.spellings], np.int32)
         self._build_automaton(self._reachable_tokens())
+        if max(len(self._longest), len(self._lengths)) >= 1 << _FIELD:
+            raise ValueError("The tokens have over two million different prefixes")
+        self._move_all, self._all_compatible = _Memo(self._move), _Memo(self._compatible)
+
+    def encode(self, pieces: Ragged) -> Ragged:
+        """For each list of bytes, what merging the lowest-ranked pair again and again leaves."""
+        last_tokens = self._last_tokens(pieces)
+        on_path = np.zeros(len(last_tokens), bool)
+        starts, places = pieces.offsets[:-1], pieces.offsets[1:] - 1
+        while (unfinished := places >= starts).any():
+            starts, places = starts[unfinished], places[unfinished]
+            on_path[places] = True
+            places = places - self._lengths[last_tokens[places]]
+        return Ragged(last_tokens, pieces.offsets).filter(on_path)
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens that merging the lowest-ranked pair again and again would leave."""
-        if len(self._verdicts) > _MOST_REMEMBERED_PAIRS:
-            self._verdicts.clear()
-        moves, lengths, verdicts = self._moves, self._lengths, self._verdicts
-        last_tokens, state = [0], 0
-        for end, byte in enumerate(piece, 1):
-            while (following := moves.get(state << 8 | byte)) is None:
-                state = self._fallback[state]
-            state, token = following, self._longest[following]
-            while start := end - lengths[token]:
-                pair = last_tokens[start] << 32 | token
-                if (fits := verdicts.get(pair)) is None:
-                    fits = self._compatible(last_tokens[start], token, before=len(lengths))
-                    verdicts[pair] = fits
-                if fits:
+    def _last_tokens(self, pieces: Ragged) -> np.ndarray:
+        """At each byte, the last token of the prefix that it ends. Pieces advance side by side."""
+        last_tokens, states = np.empty(len(pieces.values), np.int32), np.zeros(len(pieces), int)
+        for length, places in enumerate(pieces.steps(), 1):
+            if len(places) < _SIDE_BY_SIDE:
+                for piece in np.flatnonzero(pieces.lengths() >= length):
+                    Ragged(last_tokens, pieces.offsets)[piece][:] = self._walk(pieces[piece])
+                break
+            states = self._move_all(states[: len(places)], pieces.values[places])
+            tokens = self._longest[states]
+            while len(places):
+                last_tokens[places] = tokens
+                follows = self._lengths[tokens] < length
+                places, tokens = places[follows], tokens[follows]
+                before = last_tokens[places - self._lengths[tokens]]
+                clashes = self._all_compatible(before, tokens) == 0
+                places, tokens = places[clashes], self._shorter[tokens[clashes]]
+        return last_tokens
+
+    def _walk(self, piece: np.ndarray) -> list[int]:
+        """The same for one piece."""
+        last_tokens, state = [], 0
+        for length, byte in enumerate(piece.tolist(), 1):
+            state = self._move(state, byte)
+            token = self._longest.item(state)
+            while (size := self._lengths.item(token)) < length:
+                if self._compatible(last_tokens[-size], token):
                     break
-                token = self._shorter[token]
+                token = self._shorter.item(token)
             last_tokens.append(token)
-        tokens, end = [], len(piece)
-        while end:
-            tokens.append(last_tokens[end])
-            end -= lengths[last_tokens[end]]
-        return tokens[::-1]
+        return last_tokens
+
+    def _move(self, state: int, byte: int) -> int:
+        while state << 8 | byte not in self._moves:
+            state = self._fallback[state]
+        return self._moves[state << 8 | byte]
 
-    def _compatible(self, left: int, right: int, before: int) -> bool:
+    def _compatible(self, left: int, right: int, before: float = inf) -> bool:
         """Whether no merge older than ``before`` reaches across the border between two tokens.
 
         Their merges are undone, the youngest first. Of two equal merges the left comes first.
@@ -89,8 +146,8 @@ class PrefixEncoder:
                 state = self._moves[state << 8 | byte]
             token_at[state] = token
 
-        self._fallback, self._longest = [0] * len(children), [0] * len(children)
-        self._shorter = [0] * len(self.spellings)
+        self._fallback, self._longest = [0] * len(children), np.zeros(len(children), np.int32)
+        self._shorter = np.zeros(len(self.spellings), np.int32)
         waiting = deque(state for _, state in children[0])
         while waiting:
             state = waiting.popleft()
@@ -99,8 +156,5 @@ class PrefixEncoder:
             if state in token_at:
                 self._shorter[token_at[state]] = inherited
             for byte, child in children[state]:
-                suffix = self._fallback[state]
-                while suffix << 8 | byte not in self._moves:
-                    suffix = self._fallback[suffix]
-                self._fallback[child] = self._moves[suffix << 8 | byte]
+                self._fallback[child] = self._move(self._fallback[state], byte)
                 waiting.append(child)

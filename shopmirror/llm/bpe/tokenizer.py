@@ -1,16 +1,16 @@
 """Encoding and decoding columns of text with a byte-level BPE vocabulary.
 
-Both are one pass without a shuffle. Each task encodes a distinct pre-token once.
+Both are one pass without a shuffle. Within a slice of texts, equal pre-tokens are encoded once.
 """
 
 import json
 import os
-from array import array
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +22,6 @@ from shopmirror.llm.core.ragged import Ragged
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MOST_REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED_PIECE = 64
-
 
 class BpeTokenizer:
     """``ids`` maps the bytes of every token to its id, and ``specials`` whole strings to theirs."""
@@ -38,11 +35,10 @@ class BpeTokenizer:
         self.specials = list(specials)
         self._special_ids = {text.encode(): number for text, number in specials.items()}
         self._encoder = PrefixEncoder(merges)
-        self._ids = [ids[spelling] for spelling in self._encoder.spellings]
+        self._ids = np.array([ids[spelling] for spelling in self._encoder.spellings], np.int32)
         spelt = {number: spelling for spelling, number in {**ids, **self._special_ids}.items()}
         spellings = [spelt.get(number, b"") for number in range(max(spelt) + 1)]
         self._spellings = text_bytes(pa.array(spellings, pa.binary()))
-        self._remembered: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | os.PathLike | None = None) -> "BpeTokenizer":
@@ -96,20 +92,14 @@ class BpeTokenizer:
 
     def _encode_distinct(self, pieces: Ragged) -> tuple[Ragged, np.ndarray]:
         """The ids of the distinct pieces, and which of these each piece is."""
-        if len(self._remembered) > _MOST_REMEMBERED_PIECES:
-            self._remembered.clear()
-        indexed, recall = binary_array(pieces).dictionary_encode(), self._remembered.get
-        encodings = [recall(piece) or self._pack(piece) for piece in indexed.dictionary.to_pylist()]
-        raw = text_bytes(pa.array(encodings, pa.binary()))
-        return Ragged(raw.values.view(np.int32), raw.offsets // 4), indexed.indices.to_numpy()
-
-    def _pack(self, piece: bytes) -> bytes:
-        if piece in self._special_ids:
-            return array("i", [self._special_ids[piece]]).tobytes()
-        ids = array("i", [self._ids[token] for token in self._encoder.encode(piece)]).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self._remembered[piece] = ids
-        return ids
+        indexed = binary_array(pieces).dictionary_encode()
+        tokens = self._encoder.encode(text_bytes(indexed.dictionary))
+        ids, keep = self._ids[tokens.values], np.ones(len(tokens.values), bool)
+        for spelling, number in self._special_ids.items():
+            if (piece := pc.index(indexed.dictionary, spelling).as_py()) >= 0:
+                start, end = tokens.offsets[piece : piece + 2]
+                ids[start], keep[start + 1 : end] = number, False
+        return Ragged(ids, tokens.offsets).filter(keep), indexed.indices.to_numpy()
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         lengths = lists.value_lengths().fill_null(0).to_numpy()

@@ -3,11 +3,13 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from shopmirror.errors import ConfigurationError
 from shopmirror.llm.bpe.prefixes import PrefixEncoder
 from shopmirror.llm.bpe.tokenizer import BpeTokenizer
+from shopmirror.llm.core.batches import text_bytes
 from tests.llm.corpora import ODD_TEXTS, corpus, tricky_text, with_clashing_columns
 from tests.support import assert_rows
 
@@ -29,9 +31,9 @@ def test_prefixes_give_what_merging_gives_for_any_vocabulary(seed):
             merges.append(pair)
             tokens.append(b"".join(pair))
     encoder = PrefixEncoder(merges)
-    for _ in range(300):
-        piece = bytes(chance.choices(b"aab", k=chance.randrange(25)))
-        assert [encoder.spellings[t] for t in encoder.encode(piece)] == merge_by_rank(merges, piece)
+    pieces = [bytes(chance.choices(b"aab", k=chance.randrange(25))) for _ in range(400)]
+    for piece, found in zip(pieces, encoder.encode(text_bytes(pa.array(pieces))), strict=True):
+        assert [encoder.spellings[token] for token in found] == merge_by_rank(merges, piece)
 
 
 def test_ids_equal_the_standard_ones_and_decode_to_the_text(spark, tokenizer, standard_tokenizer):
