@@ -35,6 +35,7 @@ from shopmirror.storage.workspace import Workspace
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _WINDOWS_AT_ONCE = 8192
+_WINDOWS_PER_SEARCH = 16 * _WINDOWS_AT_ONCE
 _LEAKS = (
     "row_key string, doc_id long, item_id long, first_word long, distance long, similarity double"
 )
@@ -169,21 +170,27 @@ class _ItemIndex:
 
     def _near_windows(self, texts: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """Row, item, distance and start of the item-sized windows within the radius."""
+        for first in range(0, len(texts.values) if self._widest else 0, _WINDOWS_PER_SEARCH):
+            last = min(first + _WINDOWS_PER_SEARCH, len(texts.values))
+            for width, parts in self._probe(texts.values, range(first, last)).items():
+                members, index = self._by_width[width]
+                starts, fingerprints = map(np.concatenate, zip(*parts))
+                for distance, place, entry in index.search(fingerprints):
+                    row = int(texts.offsets.searchsorted(starts[place], "right")) - 1
+                    if starts[place] + width <= texts.offsets[row + 1]:
+                        yield row, members[entry], distance, int(starts[place] - texts.offsets[row])
+
+    def _probe(self, shingles: np.ndarray, starts: range) -> dict[int, list]:
+        """Per width, the starts and fingerprints of the windows that have a block in its index."""
         probed = defaultdict(list)
-        for first in range(0, len(texts.values) if self._widest else 0, _WINDOWS_AT_ONCE):
-            stretch = texts.values[first : first + _WINDOWS_AT_ONCE + self._widest - 1]
+        for first in starts[::_WINDOWS_AT_ONCE]:
+            stretch = shingles[first : first + _WINDOWS_AT_ONCE + self._widest - 1]
             sliding = SlidingSimHash(stretch, self._widest)
             for width, (_, index) in self._by_width.items():
                 fingerprints = sliding.of_width(width)[:_WINDOWS_AT_ONCE]
                 places = index.probe(fingerprints)
                 probed[width].append((first + places, fingerprints[places]))
-        for width, parts in probed.items():
-            members, index = self._by_width[width]
-            starts, fingerprints = map(np.concatenate, zip(*parts))
-            for distance, place, entry in index.search(fingerprints):
-                row = int(texts.offsets.searchsorted(starts[place], "right")) - 1
-                if starts[place] + width <= texts.offsets[row + 1]:
-                    yield row, members[entry], distance, int(starts[place] - texts.offsets[row])
+        return probed
 
     def _near_short(self, texts: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """The same for whole texts that are shorter than an item."""
