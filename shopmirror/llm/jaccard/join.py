@@ -12,6 +12,8 @@
 Shingles are compared by 64-bit fingerprints.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopmirror.llm.core.batches import flat, packed, row_key, whole_text
@@ -57,13 +59,19 @@ class JaccardJoin:
             raise ValueError("The similarity must be above 0 and at most 100 percent")
 
 
-def similarity_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, join: JaccardJoin = JaccardJoin(), *, count_links: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
     Repeated rows each get a row. A null id links like any other but names no component, so a
     component without any id has a null one. No documents give no rows.
+
+    ``count_links`` adds ``n_links``, the number of other rows that each links with. That takes a
+    third search, which emits no pairs but must visit all those among different near copies.
     """
-    return _label_rows(documents, join).select("doc_id", "n_shingles", "component_id")
+    results = ["doc_id", "n_shingles", "component_id"] + ["n_links"] * count_links
+    return _label_rows(documents, join, count_links).select(results)
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -79,7 +87,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     return kept.dropDuplicates(["row_key"]).select("row.*")
 
 
-def _label_rows(documents: DataFrame, join: JaccardJoin) -> DataFrame:
+def _label_rows(documents: DataFrame, join: JaccardJoin, count_links: bool = False) -> DataFrame:
     rows = documents.select(row_key(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     fingerprint = partial(_shingle_sets, width=join.shingle_words)
     describe = partial(_describe_sets, percent=join.percent)
@@ -88,19 +96,28 @@ def _label_rows(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         # Rows are numbered as they are written, so the numbers hold whatever is lost later.
         described = work.table(described.withColumn("node", F.monotonically_increasing_id()))
         linkable = described.where(F.col("digest").isNotNull())
-        distinct = work.table(linkable.groupBy("digest").agg(F.min("node").alias("node")))
-        sets = work.table(_with_blocks(linkable.join(distinct, "node", "left_semi"), join))
-        components = _connect(sets, join, work)
-
-        by_digest = distinct.join(components, "node", "left").select(
-            "digest", F.coalesce("component", "node").alias("component")
+        folded = [F.min("node").alias("node"), F.count("*").alias("rows")]
+        distinct = work.table(linkable.groupBy("digest").agg(*folded))
+        sets = work.table(_with_blocks(linkable.join(distinct.drop("digest"), "node"), join))
+        if count_links:
+            n_links = F.col("rows") - 1 + F.coalesce("partners", F.lit(0))
+            distinct = distinct.join(_count_partners(sets, join, work), "node", "left")
+            distinct = distinct.withColumn("n_links", n_links).drop("partners")
+        by_digest = (
+            distinct.join(_connect(sets, join, work), "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .drop("node", "rows")
         )
+
         own = ["row_key", "doc_id", F.col("size").alias("n_shingles")]
-        linked = join_on_keys(linkable, by_digest, ["digest"], "inner").select(*own, "component")
-        linked = work.table(linked)
+        linked = join_on_keys(linkable.select(*own, "digest"), by_digest, ["digest"], "inner")
+        linked = work.table(linked.drop("digest"))
         names = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        alone = described.where(F.col("digest").isNull()).select(*own, "node", "doc_id")
-        labelled = join_on_keys(linked, names, ["component"], "inner").union(alone)
+        alone = described.where(F.col("digest").isNull()).select(
+            *own, F.col("node").alias("component"), F.col("doc_id").alias("component_id")
+        )
+        alone = alone.withColumn("n_links", F.lit(0)) if count_links else alone
+        labelled = join_on_keys(linked, names, ["component"], "inner").unionByName(alone)
         return work.keep(work.table(labelled))
 
 
@@ -142,18 +159,34 @@ def _with_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     part = F.pmod(F.xxhash64("digest"), F.col("parts"))
     block = F.pmod(F.xxhash64("anchor", part), F.lit(blocks)).alias("block")
     dealt = join_on_keys(sets, parts, ["anchor"], "inner")
-    return dealt.select("node", "size", block, "rare", "common")
+    return dealt.select("node", "size", "rows", block, "rare", "common")
 
 
 def _connect(sets: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
     """The components of the sets. A set searches only among those of a lower ``rank``."""
     unlinked = sets.withColumn("rank", F.col("node"))
     routes = work.table(_route_to_first_holders(unlinked))
-    groups = connected_components(_search(unlinked, routes, join, first_only=True), work)
+    groups = connected_components(_links(unlinked, routes, join, first_only=True), work)
     ranked = work.table(_rank_by_group(sets, groups))
     work.release(sets, routes)
     routes = work.table(_route_to_other_groups(ranked, join.percent))
-    return connected_components(groups.union(_search(ranked, routes, join, first_only=False)), work)
+    return connected_components(groups.union(_links(ranked, routes, join, first_only=False)), work)
+
+
+def _count_partners(sets: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
+    """Per ``node`` with any, the number of rows whose set differs from its own and matches it."""
+
+    def count(task: pa.Table) -> pa.Table:
+        nodes, rows, partners = task["node"].to_pylist(), task["rows"].to_pylist(), Counter()
+        for query, match in _matches(task, join.percent, first_only=False):
+            partners[nodes[query]] += rows[match]
+            partners[nodes[match]] += rows[query]
+        return _pair_table(list(partners.items()), ["node", "partners"])
+
+    unlinked = sets.withColumn("rank", F.col("node"))
+    routes = work.table(_route_to_other_groups(unlinked, join.percent))
+    counts = _tasks(unlinked, routes, join).applyInArrow(count, "node long, partners long")
+    return work.table(counts.groupBy("node").agg(F.sum("partners").alias("partners")))
 
 
 def _rank_by_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -202,8 +235,16 @@ def _route_to_other_groups(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _search(sets: DataFrame, routes: DataFrame, join: JaccardJoin, first_only: bool) -> DataFrame:
-    """Run the routed queries. A block with more than a block's worth is copied to several tasks."""
+def _links(sets: DataFrame, routes: DataFrame, join: JaccardJoin, first_only: bool) -> DataFrame:
+    def link(task: pa.Table) -> pa.Table:
+        nodes, matches = task["node"].to_pylist(), _matches(task, join.percent, first_only)
+        return _pair_table([(nodes[query], nodes[match]) for query, match in matches], ["a", "b"])
+
+    return _tasks(sets, routes, join).applyInArrow(link, "a long, b long")
+
+
+def _tasks(sets: DataFrame, routes: DataFrame, join: JaccardJoin) -> GroupedData:
+    """Each block with its queries. One with more than a block's worth is copied several times."""
     sized = routes.join(sets.select("node", "size"), "node")
     loads = sized.groupBy("block").agg(F.ceil(F.sum("size") / join.block_shingles).alias("copies"))
     copy = F.pmod(F.xxhash64("node"), F.col("copies")).alias("copy")
@@ -211,33 +252,25 @@ def _search(sets: DataFrame, routes: DataFrame, join: JaccardJoin, first_only: b
     queries = queries.join(sets.drop("block"), "node")
     indexed = join_on_keys(sets, loads, ["block"], "inner")
     indexed = indexed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    kept = ["block", "copy", "node", "rank", "size", F.concat("rare", "common").alias("shingles")]
+    shingles = F.concat("rare", "common").alias("shingles")
+    kept = ["block", "copy", "node", "rank", "size", "rows", shingles]
     tasks = queries.select(*kept, F.lit(True).alias("asks"))
-    tasks = tasks.union(indexed.select(*kept, F.lit(False)))
-
-    def search_block(task: pa.Table) -> pa.Table:
-        return _search_block(task, join.percent, first_only)
-
-    return tasks.groupBy("block", "copy").applyInArrow(search_block, "node long, partner long")
-
-
-def _search_block(task: pa.Table, percent: int, first_only: bool) -> pa.Table:
-    """Link each query to one matching set of every group of lower rank, or of the first only."""
-    queries, indexed = task.filter(pc.field("asks")), task.filter(~pc.field("asks"))
-    indexed = indexed.sort_by([("rank", "ascending"), ("node", "ascending")])
-    nodes, ranks, sizes = (indexed[name].to_numpy() for name in ("node", "rank", "size"))
-    index = InvertedIndex(Ragged.from_arrow(flat(indexed, "shingles")), sizes, percent)
-    next_group = np.searchsorted(ranks, ranks, "right")
-    resume = np.full(len(ranks), len(ranks)) if first_only else next_group
-    asked = zip(
-        queries["node"].to_pylist(),
-        Ragged.from_arrow(flat(queries, "shingles")),
-        queries["size"].to_pylist(),
-        np.searchsorted(ranks, queries["rank"].to_numpy()).tolist(),
-    )
-    links = [
-        (node, nodes[match])
-        for node, shingles, size, below in asked
-        for match in index.search(shingles, size, below, resume)
-    ]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "partner"])
+    return tasks.union(indexed.select(*kept, F.lit(False))).groupBy("block", "copy")
+
+
+def _matches(task: pa.Table, percent: int, first_only: bool) -> Iterator[tuple[int, int]]:
+    """Each query's row with that of one match in every group of lower rank, or in the first."""
+    asks, ranks, sizes = (task[name].to_numpy() for name in ("asks", "rank", "size"))
+    sets, indexed = Ragged.from_arrow(flat(task, "shingles")), np.flatnonzero(~asks)
+    indexed = indexed[np.argsort(ranks[indexed])]
+    index, ascending = InvertedIndex(sets.take(indexed), sizes[indexed], percent), ranks[indexed]
+    next_group = np.searchsorted(ascending, ascending, "right")
+    resume = np.full(len(indexed), len(indexed)) if first_only else next_group
+    for query in np.flatnonzero(asks).tolist():
+        below = int(ascending.searchsorted(ranks[query]))
+        for match in index.search(sets[query], int(sizes[query]), below, resume):
+            yield query, indexed[match]
+
+
+def _pair_table(pairs: list[tuple[int, int]], names: list[str]) -> pa.Table:
+    return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), names)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -29,12 +30,13 @@ def shingle_set(text, width):
 
 def groups_by_all_pairs(texts, width=5, percent=80):
     sets = [shingle_set(text, width) for text in texts]
-    labels = list(range(len(texts)))
+    labels, links = list(range(len(texts))), Counter()
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and labels[i] != labels[j] and 100 * len(a & b) >= percent * len(a | b):
+        if a and 100 * len(a & b) >= percent * len(a | b):
+            links.update((i, j))
             low, high = sorted((labels[i], labels[j]))
             labels = [low if label == high else label for label in labels]
-    return [(i, len(sets[i]), labels[i]) for i in range(len(texts))]
+    return [(i, len(sets[i]), labels[i], links[i]) for i in range(len(texts))]
 
 
 def drifting_copies(seed):
@@ -58,7 +60,7 @@ def test_groups_equal_those_of_all_pairs_across_many_blocks(spark, seed, width,
     texts = drifting_copies(seed) + ODD_TEXTS * 2
     join = JaccardJoin(width, percent, block_shingles=400, shard_bytes=9_000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        groups = similarity_groups(corpus(spark, texts), join)
+        groups = similarity_groups(corpus(spark, texts), join, count_links=True)
     assert_rows(groups, groups_by_all_pairs(texts, width, percent))
 
 
