@@ -7,9 +7,10 @@ otherwise, a word is a longest run of characters other than ASCII white space.
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The package's functions travel with the task, so executors don't need it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import shopmirror
+
+# Models travel with the task, and so does all the code that they refer to. Executors therefore
+# don't need the library installed.
+cloudpickle.register_pickle_by_value(shopmirror)
