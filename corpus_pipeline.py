@@ -44,9 +44,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids`` and ``n_tokens``. A null or empty text has no ids."""
-    encoded = docs.select("doc_id", BpeTokenizer.from_file().encode().alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding ``restores_text``.
+
+    A null or empty text has no ids.
+    """
+    tokenizer = BpeTokenizer.from_file()
+    encoded = docs.select("doc_id", "text", tokenizer.encode().alias("token_ids"))
+    return encoded.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("restores_text"),
+    )
 
 
 STAGES = [
