@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from shopmirror.llm.core.batches import binary_array, flat, text_bytes
 from shopmirror.llm.core.ragged import Ragged, changes
+from shopmirror.operators.skew import shuffle_width
 
 SHARD_BYTES = 1 << 22
 
 _ROW_BYTES = 64
 _SHARDS_PER_BUCKET = 2
+_TASK_FACTOR = 4
 
 
 def row_bytes() -> Column:
@@ -42,9 +44,18 @@ def shard_number(shards: int) -> Column:
     return F.pmod(F.xxhash64("row_key"), F.lit(shards))
 
 
+def dealt(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group by a key with that many values.
+
+    Each group is much work, and hashing puts several into some tasks. More tasks than a shuffle
+    usually gets keep those from holding up the stage.
+    """
+    return rows.repartition(min(groups, _TASK_FACTOR * shuffle_width(rows)), key).groupBy(key)
+
+
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
     """Deal rows by their ``shard_number``."""
-    return rows.withColumn("shard", shard_number(shards)).groupBy("shard")
+    return dealt(rows.withColumn("shard", shard_number(shards)), "shard", shards)
 
 
 def with_corpus_counts(
@@ -84,8 +95,8 @@ def with_corpus_counts(
 
     parcel = "shard long, bucket long, marks binary, counts binary"
     asked = by_shard(rows, shards).applyInArrow(ask, parcel)
-    answered = asked.groupBy("bucket").applyInArrow(_answer, parcel)
-    return by_shard(rows, shards).cogroup(answered.groupBy("shard")).applyInArrow(receive, schema)
+    answered = dealt(dealt(asked, "bucket", buckets).applyInArrow(_answer, parcel), "shard", shards)
+    return by_shard(rows, shards).cogroup(answered).applyInArrow(receive, schema)
 
 
 def _parcels(shard: np.ndarray, bucket: np.ndarray, marks: Ragged, counts: np.ndarray) -> pa.Table:

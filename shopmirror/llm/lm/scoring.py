@@ -20,6 +20,7 @@ from shopmirror.llm.core.shards import (
     SHARD_BYTES,
     by_shard,
     corpus_bytes,
+    dealt,
     row_bytes,
     shard_count,
     shard_number,
@@ -74,10 +75,11 @@ class LanguageModel:
         by a half. Repeated rows score alike, and a null id is carried along.
         """
         rows, vocabulary = _texts(documents), self.vocabulary
-        number, scorer = _shard_by_length(rows, shard_bytes), _ShardScorer(vocabulary, self.network)
+        number, count = _shard_by_length(rows, shard_bytes)
+        scorer = _ShardScorer(vocabulary, self.network)
 
         def shards() -> GroupedData:
-            return rows.withColumn("shard", number).groupBy("shard")
+            return dealt(rows.withColumn("shard", number), "shard", count)
 
         def ask(shard: pa.Table) -> pa.Table:
             return scorer.rare_words(shard)
@@ -86,7 +88,7 @@ class LanguageModel:
             return scorer.score(shard, rare_counts)
 
         asked = shards().applyInArrow(ask, "shard long, word string")
-        answered = asked.join(vocabulary.counts, "word").groupBy("shard")
+        answered = dealt(asked.join(vocabulary.counts, "word"), "shard", count)
         return shards().cogroup(answered).applyInArrow(score, _SCORES)
 
 
@@ -94,12 +96,15 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def _shard_by_length(rows: DataFrame, shard_bytes: int) -> Column:
-    """A shard takes as many steps as its longest text, so long texts get shards of their own."""
+def _shard_by_length(rows: DataFrame, shard_bytes: int) -> tuple[Column, int]:
+    """Each row's shard, and how many there are.
+
+    A shard takes as many steps as its longest text, so long texts get shards of their own.
+    """
     is_long = row_bytes() > _LONG_TEXT_BYTES
     sizes = dict(rows.groupBy(is_long).agg(F.sum(row_bytes())).collect())
     long, short = (shard_count(sizes.get(kind, 0), shard_bytes) for kind in (True, False))
-    return F.when(is_long, shard_number(long)).otherwise(long + shard_number(short))
+    return F.when(is_long, shard_number(long)).otherwise(long + shard_number(short)), long + short
 
 
 def _train_and_average(network: Gru, shards: GroupedData, alphabet: Alphabet, rate: float) -> Gru:
