@@ -44,9 +44,9 @@ def require_unique_keys(source: DataFrame, target: DataFrame, keys: list[str]) -
     require_comparable(target)
     uses = tally_rows(align(source, target).select(columns(keys)), target.select(columns(keys)))
     repeated = uses.where(F.greatest("source_count", "target_count") > 1)
-    if faults := repeated.count():
+    if not repeated.isEmpty():
         at_fault = [join_on_keys(side, repeated, keys, "left_semi") for side in (source, target)]
-        message = f"Refusing a repeated key: {faults} values of ({', '.join(keys)}) occur twice"
+        message = f"Refusing a repeated key: {repeated.count()} values of ({', '.join(keys)})"
         raise RepeatedKeyError(message, key_faults(*at_fault, keys))
 
 

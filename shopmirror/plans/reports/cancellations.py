@@ -7,7 +7,7 @@ from shopmirror.operators.diff import tally_rows
 from shopmirror.operators.ranking import largest_first, with_position
 from shopmirror.operators.totals import add_to_totals, last_step
 from shopmirror.plans import sales
-from shopmirror.shop import CANCELLED, Shop
+from shopmirror.shop import CANCELLED, CUSTOMERS, ORDERS, Shop
 from shopmirror.sources.tables import Source
 from shopmirror.storage.results import store_result, store_sorted
 from shopmirror.storage.snapshots import SnapshotStore
@@ -30,7 +30,7 @@ def cancelled_orders_by_country(
     The stored rows come back with the largest count first, so the first row answers which country
     cancels the most.
     """
-    report = _counts(Shop(spark, source), status)
+    report = _counts(spark, source, status)
     path = f"{output_folder(spark, output)}/{CANCELLATION_REPORT}"
     return store_sorted(report, largest_first("count", "country"), path, result_format)
 
@@ -39,7 +39,7 @@ def most_cancelling_country(
     spark: SparkSession, source: Source, *, status: str = CANCELLED
 ) -> DataFrame:
     """The first row of the cancellation report alone, without storing anything."""
-    return _counts(Shop(spark, source), status).orderBy(largest_first("count", "country")).limit(1)
+    return _counts(spark, source, status).orderBy(largest_first("count", "country")).limit(1)
 
 
 def cancelled_items_by_country(
@@ -121,7 +121,8 @@ def refresh_cancellation_report(
     )
 
 
-def _counts(shop: Shop, status: str) -> DataFrame:
+def _counts(spark: SparkSession, source: Source, status: str) -> DataFrame:
+    shop = Shop(spark, source, [ORDERS, CUSTOMERS])
     return sales.count_by_country(sales.orders_with(shop.orders, status), shop.customers)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopmirror.operators import diff
 from shopmirror.operators.schema import align, stack
 from shopmirror.operators.skew import join_on_keys, repeat_rows, tiled_join
-from shopmirror.shop import KEYS, ORDER_LINES, ORDERS, Shop
+from shopmirror.shop import KEYS, OLD_ORDER_LINES, OLD_ORDERS, ORDER_LINES, ORDERS, Shop
 from shopmirror.sources.tables import Source
 from shopmirror.storage.workspace import materialize
 
@@ -19,7 +19,7 @@ def changed_product_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def changed_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The live order lines that are new or modified since the snapshot. No key is needed."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, [ORDER_LINES, OLD_ORDER_LINES])
     return diff.new_rows(shop.order_lines, shop.old_order_lines)
 
 
@@ -31,7 +31,7 @@ def superseded_snapshot_orders(spark: SparkSession, source: Source) -> DataFrame
 
 def classify_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Label every order as inserted, updated, deleted or unchanged since the snapshot."""
-    shop = Shop(spark, source)
+    shop = Shop(spark, source, [ORDERS, OLD_ORDERS])
     return diff.classify(shop.orders, shop.old_orders, KEYS[ORDERS])
 
 
