@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopmirror.llm.core.batches import flat, packed, row_key, whole_text
@@ -153,13 +153,18 @@ def _describe_sets(rows: pa.Table, sets: Ragged, counts: np.ndarray, percent: in
 
 
 def _with_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Deal sets by their least shingle, which similar sets tend to share, splitting heavy ones."""
+    """Deal sets by their least shingle, which similar sets tend to share.
+
+    Too many with one such shingle are split over several blocks, of which one is their ``lead``.
+    """
     blocks = shard_count(sets.agg(F.sum("size")).first()[0] or 0, join.block_shingles)
     parts = sets.groupBy("anchor").agg(F.ceil(F.sum("size") / join.block_shingles).alias("parts"))
-    part = F.pmod(F.xxhash64("digest"), F.col("parts"))
-    block = F.pmod(F.xxhash64("anchor", part), F.lit(blocks)).alias("block")
+    lead = F.pmod(F.xxhash64("anchor"), F.lit(blocks))
+    block = (lead + F.pmod(F.xxhash64("digest"), F.col("parts"))) % blocks
     dealt = join_on_keys(sets, parts, ["anchor"], "inner")
-    return dealt.select("node", "size", "rows", block, "rare", "common")
+    return dealt.select(
+        "node", "size", "rows", block.alias("block"), lead.alias("lead"), "rare", "common"
+    )
 
 
 def _connect(sets: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
@@ -200,24 +205,27 @@ def _rank_by_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.coalesce("rank", "node"))
 
 
-def _rare_postings(sets: DataFrame) -> DataFrame:
-    rare = F.posexplode("rare").alias("position", "shingle")
-    return sets.select("node", "rank", "size", "block", F.size("rare").alias("rare_count"), rare)
+def _rare_postings(sets: DataFrame, *carried: Column | str) -> DataFrame:
+    return sets.select("node", *carried, F.posexplode("rare").alias("position", "shingle"))
 
 
 def _route_to_first_holders(sets: DataFrame) -> DataFrame:
-    """Send each set to the block of the first set that holds each of its rare shingles."""
-    postings = _rare_postings(sets)
+    """Send each set to the block of the first set that holds each of its rare shingles.
+
+    That one may be an outlier of a large group, so the set also goes to its own lead block.
+    """
+    postings = _rare_postings(sets, "lead")
     firsts = postings.groupBy("shingle").agg(F.min("node").alias("first"))
     asking = join_on_keys(postings, firsts, ["shingle"], "inner").where("first != node")
+    asking = asking.select("node", "lead", "first").distinct()
     homes = sets.select(F.col("node").alias("first"), "block")
-    asked = join_on_keys(asking.select("node", "first").distinct(), homes, ["first"], "inner")
-    return asked.select("node", "block").distinct()
+    both_blocks = F.explode(F.array("block", "lead")).alias("block")
+    return join_on_keys(asking, homes, ["first"], "inner").select("node", both_blocks).distinct()
 
 
 def _route_to_other_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Send each set to every block in which a group of lower rank might match it."""
-    postings = _rare_postings(sets)
+    postings = _rare_postings(sets, "rank", "size", "block", F.size("rare").alias("rare_count"))
     lowest = postings.groupBy("shingle").agg(F.min("rank").alias("lowest"))
     asking = join_on_keys(postings.drop("block"), lowest, ["shingle"], "inner")
     held = postings.groupBy("shingle", "block").agg(
@@ -226,6 +234,7 @@ def _route_to_other_groups(sets: DataFrame, percent: int) -> DataFrame:
     # If this is the first shingle in common, only it and those after it can overlap.
     common_count = F.expr(f"({percent} * size + 99) div 100 - 1")
     reach = F.col("rare_count") - F.col("position") + common_count
+    # With a shuffle between the two joins, adaptive execution can split a hot shingle in both.
     return (
         join_on_keys(asking.where("rank > lowest").hint("rebalance"), held, ["shingle"], "inner")
         .where("held_rank < rank")

@@ -127,7 +127,9 @@ class _BlockReader(HTMLParser):
         if tag in _VOID:
             return self._handle_void(tag)
         given = dict(attrs)
-        described = " ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        # A heading's id merely repeats its text.
+        naming = ("class",) if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+        described = " ".join(given.get(name) or "" for name in naming)
         names = frozenset(map(str.lower, _NAME_WORDS.findall(described)))
         is_block = tag in _TEXT_STRUCTURE or tag in _LAYOUT
         if is_block:

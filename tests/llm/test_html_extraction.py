@@ -49,7 +49,8 @@ def test_only_the_article_is_left(layout):
 
 
 def test_short_blocks_inherit_the_ratios_of_their_article():
-    inner = """<h2>Facts</h2><ul><li>long<li>wet</ul><blockquote><p>Said so</blockquote>
+    inner = """<h2 id=related-facts>Facts</h2><ul><li>long<li>wet</ul>
+        <blockquote><p>Said so</blockquote>
         <table><tr><th>km<td>12</table><pre>a\n  b</pre><p><a href=/>A lone link</a>"""
     blocks = extract_page(f"<div>{PARAGRAPHS}{inner}<div>{MENU}</div></div>").split("\n\n")
     assert blocks[4:] == ["Facts", "long", "wet", "Said so", "km", "12", "a b", "A lone link"]

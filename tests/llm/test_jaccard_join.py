@@ -73,6 +73,21 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     assert [row.component_id for row in groups.sort("doc_id").collect()] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_a_large_group_of_near_copies_needs_few_links(spark, monkeypatch):
+    chance, emitted = random.Random(6), []
+    base, places = invented_words(chance, 150), chance.choices(range(150), k=5_000)
+    texts = [" ".join([*base[:place], f"own{n}", *base[place:]]) for n, place in enumerate(places)]
+
+    def counting_components(links, work):
+        emitted.append(links.count())
+        return connected_components(links, work)
+
+    monkeypatch.setattr("shopmirror.llm.jaccard.join.connected_components", counting_components)
+    groups = similarity_groups(corpus(spark, texts), JaccardJoin(block_shingles=20_000))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 5_000)])
+    assert max(emitted) < 5 * 5_000
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = " ".join(invented_words(random.Random(4), 80))
     texts = [text, text + " more", text + " more", text.upper(), "other", None, "", "alone"]
