@@ -14,7 +14,7 @@ Shingles are compared by 64-bit fingerprints.
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,7 +30,7 @@ from shopmirror.llm.core.ragged import Ragged, changes
 from shopmirror.llm.core.shards import SHARD_BYTES, shard_count, with_corpus_counts
 from shopmirror.llm.core.words import split_words
 from shopmirror.llm.jaccard.divide_skip import InvertedIndex
-from shopmirror.operators.skew import join_on_keys
+from shopmirror.operators.skew import join_on_keys, shuffle_width
 from shopmirror.storage.workspace import Workspace
 
 _SETS = (
@@ -98,7 +98,10 @@ def _label_rows(documents: DataFrame, join: JaccardJoin, count_links: bool = Fal
         linkable = described.where(F.col("digest").isNotNull())
         folded = [F.min("node").alias("node"), F.count("*").alias("rows")]
         distinct = work.table(linkable.groupBy("digest").agg(*folded))
-        sets = work.table(_with_blocks(linkable.join(distinct.drop("digest"), "node"), join))
+        sets = linkable.join(distinct.drop("digest"), "node")
+        total = sets.agg(F.sum("size")).first()[0] or 0
+        join = _with_enough_blocks(join, total, shuffle_width(sets))
+        sets = work.table(_with_blocks(sets, shard_count(total, join.block_shingles), join))
         if count_links:
             n_links = F.col("rows") - 1 + F.coalesce("partners", F.lit(0))
             distinct = distinct.join(_count_partners(sets, join, work), "node", "left")
@@ -152,12 +155,17 @@ def _describe_sets(rows: pa.Table, sets: Ragged, counts: np.ndarray, percent: in
     }
 
 
-def _with_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+def _with_enough_blocks(join: JaccardJoin, shingles: int, tasks: int) -> JaccardJoin:
+    """Shrink blocks, by a factor of eight at most, where full ones would leave tasks idle."""
+    size = max(shard_count(shingles, tasks), join.block_shingles // 8)
+    return replace(join, block_shingles=min(size, join.block_shingles))
+
+
+def _with_blocks(sets: DataFrame, blocks: int, join: JaccardJoin) -> DataFrame:
     """Deal sets by their least shingle, which similar sets tend to share.
 
     Too many with one such shingle are split over several blocks, of which one is their ``lead``.
     """
-    blocks = shard_count(sets.agg(F.sum("size")).first()[0] or 0, join.block_shingles)
     parts = sets.groupBy("anchor").agg(F.ceil(F.sum("size") / join.block_shingles).alias("parts"))
     lead = F.pmod(F.xxhash64("anchor"), F.lit(blocks))
     block = (lead + F.pmod(F.xxhash64("digest"), F.col("parts"))) % blocks
