@@ -40,8 +40,9 @@ class InvertedIndex:
         After a match with set ``i`` the search goes on at set ``resume[i]``.
         """
         query = np.sort(query)
-        lists = np.searchsorted(self._shingles, query).clip(max=len(self._shingles) - 1)
-        lists = lists[self._shingles[lists] == query]
+        lists = np.searchsorted(self._shingles, query)
+        lists = lists[lists < len(self._shingles)]
+        lists = lists[self._shingles[lists] == query[: len(lists)]]
         ends = np.searchsorted(self._cells, lists * len(self._sizes) + below)
         lengths = ends - self._starts[lists]
         by_length = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths == 0) :]

@@ -120,6 +120,12 @@ def test_divide_skip_finds_exactly_the_similar_sets(percent):
         assert list(index.search(query, len(query), number, np.arange(len(sets)) + 1)) == expected
 
 
+def test_an_empty_block_matches_nothing():
+    nothing = np.empty(0, np.int64)
+    index = InvertedIndex(Ragged.of([], np.int64), nothing, 80)
+    assert list(index.search(np.arange(5), 5, 0, nothing)) == []
+
+
 def test_components_follow_long_shuffled_chains(spark):
     nodes = random.Random(5).sample(range(60), 60)
     chains = [nodes[:45], nodes[45:]]
