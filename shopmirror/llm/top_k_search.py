@@ -122,28 +122,39 @@ class ShardIndex:
         """A window's documents above ``threshold``. The first i terms add ``reach[i]`` at most."""
         starts = np.searchsorted(self._cells, lists * self._size + window.start)
         ends = np.searchsorted(self._cells, lists * self._size + window.stop)
+        terms = list(zip(map(slice, starts.tolist(), ends.tolist()), weights.tolist()))
         non_essential = max(bisect_right(reach, threshold) - 1, 0)
 
-        lengths = (ends - starts)[non_essential:]
-        postings = ranges(starts[non_essential:], lengths)
-        gains = self._weights[postings] * np.repeat(weights[non_essential:], lengths)
-        scores = np.zeros(window.stop, np.int64)
-        np.add.at(scores, self._documents[postings], gains)
-        self.postings_read += len(postings)
+        scores = np.zeros(len(window), np.int64)
+        for postings, weight in terms[non_essential:]:
+            gains = weight * self._weights[postings]
+            if len(gains) == len(window):
+                scores += gains
+            else:
+                scores[self._documents[postings] - window.start] += gains
+            self.postings_read += len(gains)
 
-        found = np.flatnonzero(scores[window.start :] > threshold - reach[non_essential])
-        found += window.start
+        found = np.flatnonzero(scores > threshold - reach[non_essential])
         scores = scores[found]
         for term in reversed(range(non_essential)):
-            holders = self._documents[starts[term] : ends[term]]
-            if len(holders) and len(found):
-                places = np.minimum(holders.searchsorted(found), len(holders) - 1)
-                held = self._weights[starts[term] + places] * (holders[places] == found)
-                scores += weights[term] * held
-                self.postings_read += len(found)
-            competitive = scores > threshold - reach[term]
+            if not len(found):
+                break
+            postings, weight = terms[term]
+            scores += weight * self._probe(postings, window, found)
+            competitive = np.flatnonzero(scores > threshold - reach[term])
             found, scores = found[competitive], scores[competitive]
-        return found, scores
+        return found + window.start, scores
+
+    def _probe(self, postings: slice, window: range, found: np.ndarray) -> np.ndarray | int:
+        """A term's weights in some of a window's documents. If all hold it, no search is needed."""
+        holders, weights = self._documents[postings], self._weights[postings]
+        if not len(holders):
+            return 0
+        self.postings_read += len(found)
+        if len(holders) == len(window):
+            return weights[found]
+        places = np.minimum(holders.searchsorted(found + window.start), len(holders) - 1)
+        return weights[places] * (holders[places] == found + window.start)
 
 
 def _search_shard(queries: pa.Table, documents: pa.Table, k: int, exclude_own: bool) -> pa.Table:
