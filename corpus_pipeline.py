@@ -48,13 +48,12 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or empty text has no ids.
     """
-    tokenizer = BpeTokenizer.from_file()
-    encoded = docs.select("doc_id", "text", tokenizer.encode().alias("token_ids"))
-    return encoded.select(
+    coded = BpeTokenizer.from_file().encode_and_decode().alias("coded")
+    return docs.select("doc_id", "text", coded).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("restores_text"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("restores_text"),
     )
 
 

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from shopmirror.errors import ConfigurationError
 from shopmirror.llm.bpe.pre_tokens import PreTokens, split_pre_tokens
 from shopmirror.llm.bpe.prefixes import PrefixEncoder
-from shopmirror.llm.core.batches import binary_array, in_slices, text_bytes, whole_text
+from shopmirror.llm.core.batches import (
+    binary_array,
+    in_slices,
+    struct_array,
+    text_bytes,
+    whole_text,
+)
 from shopmirror.llm.core.ragged import Ragged
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -78,6 +84,15 @@ class BpeTokenizer:
         """
         return in_slices(self._decode, "string", F.col(ids) if isinstance(ids, str) else ids)
 
+    def encode_and_decode(self, text: Column | str = "text") -> Column:
+        """A struct of the text's ``ids`` and what they are ``decoded`` to, in one Python pass."""
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            return struct_array(ids=ids, decoded=self._decode(ids))
+
+        return in_slices(both_ways, "ids array<int>, decoded string", whole_text(text))
+
     def count_by_piece(self, texts: pa.Array) -> tuple[PreTokens, np.ndarray]:
         """Within a task: the texts' pre-tokens, and the number of tokens in each."""
         split = split_pre_tokens(texts, self.specials)

@@ -74,9 +74,11 @@ def slices(values: pa.Array) -> Iterator[slice]:
 def in_slices(function: Callable[..., pa.Array], result_type: str, *arguments: Column) -> Column:
     """The column that ``function`` computes from slices of ``arguments``, sized by the first."""
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        parts = [function(*(array[part] for array in arrays)) for part in slices(arrays[0])]
-        return pa.concat_arrays(parts)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(arrays[0]):
+                yield function(*(array[part] for array in arrays))
 
     # The mark keeps the optimiser from computing the column once for each of its uses.
     return F.arrow_udf(apply, result_type).asNondeterministic()(*arguments)

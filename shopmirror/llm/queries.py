@@ -68,12 +68,13 @@ def bpe_round_trip(
     """Every document's token count, with digests of its ids and of the text decoded from them."""
     tokenizer = BpeTokenizer.from_file(vocabulary)
     documents = open_tables(spark, source)["documents"]
-    encoded = documents.select("doc_id", tokenizer.encode().alias("ids"))
+    encoded = documents.select("doc_id", tokenizer.encode_and_decode().alias("coded"))
+    written_ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(written_ids, 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

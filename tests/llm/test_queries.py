@@ -93,6 +93,7 @@ def test_the_pipeline_leaves_a_clean_corpus(spark, sample_shop, texts, standard_
     rows = corpus_pipeline.run(spark, sample_shop).collect()
     kept = {row.doc_id: standard_tokenizer.decode(row.token_ids) for row in rows}
     labels = by_id(sample_shop, "labels", "quality")
+    assert all(row.restores_text for row in rows)
     assert len(kept) == len(rows) and all(labels.get(number, 1) for number in kept)
     assert sum(text == texts[number] for number, text in kept.items()) > 0.5 * len(texts)
     assert len({texts[number] for number in kept}) == len(kept)
