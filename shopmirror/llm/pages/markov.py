@@ -21,9 +21,9 @@ _BITS = 9
 _BOUNDARY = 257
 _LONGEST_GRAM = 7
 
-# The counts that each kind of follower hands to the shorter context (Carpenter, 2005). Several of
+# The counts that each kind of follower hands to the shorter context (Carpenter, 2005). Many of
 # them keep a long context from trusting the chance digits of ids.
-ESCAPE_COUNTS = 6
+ESCAPE_COUNTS = 20
 
 
 class MarkovModel:
@@ -55,18 +55,20 @@ class MarkovModel:
         return Ragged(np.log(chance), symbols.offsets).sums() / symbols.lengths()
 
 
-def fit_pair(examples: DataFrame, order: int, max_grams: int) -> tuple[MarkovModel, MarkovModel]:
+def fit_pair(
+    examples: DataFrame, order: int, max_grams: int, min_count: int = 1
+) -> tuple[MarkovModel, MarkovModel]:
     """Models of every ``text`` that is and is not ``accepted``, with ``order`` symbols of context.
 
-    Both keep the same ``max_grams`` n-grams, the most frequent of all. Contexts thus end where
-    the evidence does, and neither model is favoured by what was pruned.
+    Both keep the same ``max_grams`` n-grams, the most frequent of those seen ``min_count`` times.
+    Contexts thus end where the evidence does, and neither model is favoured by what was pruned.
     """
     if not 0 <= order < _LONGEST_GRAM:
         raise ValueError(f"The order must be from 0 to {_LONGEST_GRAM - 1}")
     rows, schema = examples.select("text", "accepted"), "gram long, count long, accepted long"
     per_gram = map_slices(rows, partial(_count, order=order), schema).groupBy("gram")
     totals = per_gram.agg(F.sum("count").alias("count"), F.sum("accepted").alias("accepted"))
-    with materialized(totals) as table:
+    with materialized(totals.where(F.col("count") >= min_count)) as table:
         grams, counts, accepted = (kept.to_numpy() for kept in most_frequent(table, max_grams))
     return MarkovModel(grams, accepted, order), MarkovModel(grams, counts - accepted, order)
 

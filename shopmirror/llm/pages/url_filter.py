@@ -1,36 +1,40 @@
 """Judging URLs by how much more they read like accepted ones than like rejected ones.
 
 One character model is fitted to each kind. A URL's score is the difference of their log-likelihoods
-per character, and Platt scaling on URLs that neither model has seen turns it into a probability.
+per character, and isotonic regression on URLs that neither model has seen makes it a probability.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.llm.core.batches import in_slices, whole_text
-from shopmirror.llm.core.fitting import minimize, sigmoid
+from shopmirror.llm.core.batches import in_slices, struct_array, whole_text
 from shopmirror.llm.pages.markov import MarkovModel, fit_pair
 from shopmirror.llm.pages.url_rules import ALLOW, BLOCK, Rule, matching_rule, url_host, url_path
 
 _CALIBRATION_FOLDS = 5
 
+# Two assumed examples as score, accepted count and count. Where real ones are lacking, they let the
+# sign of a score decide.
+_ASSUMED = [(-0.5, 0, 1), (0.5, 1, 1)]
+
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the line that maps their difference to log-odds."""
+    """The two character models, and the curve from their difference to a probability."""
 
     accepted: MarkovModel
     rejected: MarkovModel
-    slope: float = 1.0
-    offset: float = 0.0
+    curve: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, order: int = 5, max_grams: int = 500_000) -> "UrlModel":
+    def fit(
+        cls, examples: DataFrame, order: int = 5, max_grams: int = 500_000, min_count: int = 4
+    ) -> "UrlModel":
         """Learn from all rows of ``url`` and boolean ``accepted``; a null label is skipped.
 
         A fifth of the distinct URLs calibrate what the others have taught. ``max_grams`` bounds
@@ -39,25 +43,25 @@ class UrlModel:
         """
         rows = examples.select(whole_text("url").alias("text"), "accepted").dropna()
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-        model = cls(*fit_pair(rows.where(~calibrates), order, max_grams))
+        models = fit_pair(rows.where(~calibrates), order, max_grams, min_count)
+        score = cls(*models, _isotonic(_ASSUMED)).assess("text")["log_ratio"]
         # Scores lie within a few hundred of 0, which bounds the number of these bins.
-        scored = rows.where(calibrates).withColumn("bin", F.round(model.log_ratio("text"), 2))
-        histogram = scored.groupBy("bin", "accepted").count().collect()
-        slope, offset = _platt_scaling(*np.array(sorted(histogram), float).reshape(-1, 3).T)
-        return replace(model, slope=slope, offset=offset)
+        bins = rows.where(calibrates).withColumn("bin", F.round(score, 3)).groupBy("bin")
+        histogram = bins.agg(F.count_if("accepted"), F.count("*")).collect()
+        return cls(*models, _isotonic(histogram + _ASSUMED))
 
-    def log_ratio(self, url: Column | str) -> Column:
-        """The log-likelihood per character as an accepted URL, minus that as a rejected one."""
+    def assess(self, url: Column | str) -> Column:
+        """A struct of the URL's ``log_ratio`` and the calibrated chance of its ``acceptance``.
 
-        def difference(urls: pa.Array) -> pa.Array:
-            as_accepted = self.accepted.mean_log_likelihood(urls)
-            return pa.array(as_accepted - self.rejected.mean_log_likelihood(urls))
+        The ratio is the log-likelihood per character as an accepted URL, less that as a rejected.
+        """
 
-        return in_slices(difference, "double", whole_text(url))
+        def weigh(urls: pa.Array) -> pa.Array:
+            ratio = self.accepted.mean_log_likelihood(urls)
+            ratio -= self.rejected.mean_log_likelihood(urls)
+            return struct_array(log_ratio=ratio, acceptance=np.interp(ratio, *self.curve))
 
-    def acceptance(self, log_ratio: Column) -> Column:
-        """The calibrated probability that a URL with this score is of the accepted kind."""
-        return 1 / (1 + F.exp(-(self.slope * log_ratio + self.offset)))
+        return in_slices(weigh, "log_ratio double, acceptance double", whole_text(url))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
@@ -74,28 +78,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5)
         {"rule": matching_rule(host, path, rules), "url": F.concat(host, path)}
     )
     model = UrlModel.fit(ruled.withColumn("accepted", F.col("rule.verdict") == ALLOW))
-    acceptance = model.acceptance(F.col("log_ratio"))
-    learnt = F.when(acceptance >= threshold, ALLOW).otherwise(BLOCK)
-    return ruled.withColumn("log_ratio", model.log_ratio("url")).select(
+    learnt = F.when(F.col("assessed.acceptance") >= threshold, ALLOW).otherwise(BLOCK)
+    return ruled.withColumn("assessed", model.assess("url")).select(
         "page_id",
         "host",
         "path",
         F.col("rule.name").alias("rule"),
         F.coalesce("rule.verdict", learnt).alias("verdict"),
-        "log_ratio",
-        acceptance.alias("acceptance"),
+        "assessed.*",
     )
 
 
-def _platt_scaling(scores: np.ndarray, accepted: np.ndarray, counts: np.ndarray) -> list[float]:
-    """Fit slope and offset to softened labels, leaning to 1 and 0 while examples are few."""
-    good, bad = counts @ accepted, counts @ (1 - accepted)
-    targets = np.where(accepted > 0, (good + 1) / (good + 2), 1 / (bad + 2))
-    design, prior = np.stack([scores, np.ones(len(scores))]), np.array([1.0, 0.0])
-
-    def loss(line: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds, drift = line @ design, line - prior
-        value = counts @ (np.logaddexp(0, log_odds) - targets * log_odds) + drift @ drift / 2
-        return value, design @ (counts * (sigmoid(log_odds) - targets)) + drift
-
-    return minimize(loss, prior).tolist()
+def _isotonic(histogram: list[tuple[float, int, int]]) -> np.ndarray:
+    """Scores and their accepted shares, with neighbouring bins pooled until the shares rise."""
+    pools = []
+    for score, accepted, count in sorted(histogram):
+        lowest = score
+        while pools and pools[-1][2] * count >= accepted * pools[-1][3]:
+            lowest, _, pooled_accepted, pooled_count = pools.pop()
+            accepted, count = accepted + pooled_accepted, count + pooled_count
+        pools.append((lowest, score, accepted, count))
+    return np.array([(end, accepted / count) for *ends, accepted, count in pools for end in ends]).T

@@ -46,9 +46,9 @@ def test_the_character_models_equal_plain_counting(spark):
         assert model.mean_log_likelihood(pa.array(texts)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("bound", "precision"), [({}, 0.93), ({"max_grams": 3_000}, 0.91)])
-def test_unseen_urls_are_told_apart_with_calibrated_chances(spark, bound, precision):
-    """A tenth of the labels mislead, which limits precision to 0.955. Pruning costs some."""
+@pytest.mark.parametrize("bound", [{}, {"max_grams": 3_000}])
+def test_unseen_urls_are_told_apart_with_calibrated_chances(spark, bound):
+    """A tenth of the labels mislead, which limits precision to 0.955."""
     chance = random.Random(1)
     topics = {True: ["news", "science", "recipes"], False: ["casino", "pills", "winbig"]}
     rows = []
@@ -58,11 +58,11 @@ def test_unseen_urls_are_told_apart_with_calibrated_chances(spark, bound, precis
         rows.append((number, f"{site}{chance.randrange(99)}.example/{page}/{number}", accepted))
     examples = spark.createDataFrame(rows, "number int, url string, accepted boolean")
     model = UrlModel.fit(examples.where("number % 3 > 0"), **bound)
-    acceptance = model.acceptance(model.log_ratio("url"))
+    acceptance = model.assess("url")["acceptance"]
     unseen = examples.where("number % 3 = 0").withColumn("p", acceptance)
     sides = unseen.groupBy(F.col("p") >= 0.5).agg(F.avg("p"), F.avg(F.col("accepted").cast("int")))
     (_, low, blocked), (_, high, allowed) = sorted(sides.collect())
-    assert blocked < 0.25 and allowed > precision
+    assert blocked < 0.25 and allowed > 0.93
     assert (low, high) == pytest.approx((blocked, allowed), abs=0.05)
 
 
