@@ -15,7 +15,7 @@ from shopmirror.plans.sync.erasure import erase_deleted_customers
 from shopmirror.plans.sync.merges import merge_key_check, merge_mirror
 from shopmirror.shop import OLD_ORDER_LINES, ORDER_LINES, ORDERS
 from shopmirror.storage.snapshots import Partitioning, Snapshot, SnapshotStore
-from tests.support import assert_rows, bag, breaking, files_under
+from tests.support import assert_rows, bag, breaking, files_under, final_plan
 
 # The key is deliberately not the first column.
 TARGET = [("a", 2), ("a", 3), (None, 4), ("a", 5), ("a", 6), ("a", None), (None, 0)]
@@ -182,6 +182,13 @@ def test_the_source_is_read_only_once(spark, snapshot, table):
     assert reads.value == len(SOURCE)
 
 
+def test_the_merged_rows_are_written_without_another_shuffle(snapshot, table, monkeypatch):
+    plans = []
+    monkeypatch.setattr(snapshot, "revise", lambda _, rows, **__: plans.append(final_plan(rows)))
+    merge_into(snapshot, table(SOURCE), ["k"], delete_missing=False)
+    assert "Exchange" not in plans[0]
+
+
 def test_a_merge_that_fails_while_writing_is_completed_by_the_next(snapshot, table, monkeypatch):
     revise = snapshot.revise
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
