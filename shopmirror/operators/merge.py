@@ -6,12 +6,12 @@ again. The snapshot is touched only after the checks have passed, and only if so
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmirror.errors import MergeRefusedError
@@ -23,14 +23,13 @@ from shopmirror.operators.diff import (
     UPDATE,
     pair_by_key,
     require_unique_keys,
-    tally_rows,
 )
-from shopmirror.operators.schema import align, require_keys, widen
-from shopmirror.operators.skew import join_on_keys
+from shopmirror.operators.schema import align, require_comparable, require_keys, stack, widen
+from shopmirror.operators.skew import crowded_keys, join_on_keys
 from shopmirror.session import run_each
 from shopmirror.sources.tables import Tables
 from shopmirror.storage.snapshots import Snapshot, SnapshotStore
-from shopmirror.storage.workspace import materialize, materialized, pinned
+from shopmirror.storage.workspace import materialize, pinned
 
 log = logging.getLogger(__name__)
 
@@ -122,28 +121,28 @@ def merge_with_quarantine(
 
     Identical rows count as one. A key with several different source rows is in conflict: these
     rows replace the content of ``quarantine``, and the key's snapshot rows stay as 'held'.
+
+    Both tables are shuffled once, into a labelled table. The quarantine, the new snapshot and the
+    changes are filters of that table.
     """
     base = snapshot.settle()
     target = snapshot.read(base)
     require_keys(target, keys)
-    in_source, in_target = F.col("source_count") > 0, F.col("target_count") > 0
-    change_type = (
-        F.when(F.count_if(in_source) > 1, HELD)
-        .when(F.count_if(in_source) == 0, DELETE)
-        .when(F.count_if(in_target) == 0, INSERT)
-        .when(F.count("*") > 1, UPDATE)
-    )
-    with materialized(tally_rows(source, target)) as tally:
-        per_key = tally.groupBy(columns(keys)).agg(change_type.alias("change_type"))
-        changes = materialize(per_key.where(F.col("change_type").isNotNull()))
-        conflicts = changes.where(F.col("change_type") == HELD)
-        marked = join_on_keys(
-            tally, conflicts.withColumnRenamed("change_type", "_conflict"), keys, "left"
-        )
-        is_held, stored = F.col("_conflict").isNotNull(), columns(target.columns)
-        quarantine.replace(marked.where(is_held & in_source).select(stored))
-        merged = marked.where(F.when(is_held, in_target).otherwise(in_source)).select(stored)
-        rows = snapshot.revise(base, merged.sortWithinPartitions(columns(keys)))
+    require_comparable(source)
+    labelled = _label_different_rows(pinned(align(source, target)), target, keys)
+    in_source, change = F.col("_in_source"), F.col("_change")
+    labelled = materialize(labelled.where(in_source | change.isin(HELD, DELETE)))
+
+    is_held, stored = change == HELD, columns(target.columns)
+    quarantine.replace(labelled.where(is_held & in_source).select(stored))
+    merged = labelled.where(F.when(is_held, ~in_source).otherwise(in_source))
+    rows = snapshot.revise(base, merged.select(stored))
+
+    def keys_of(*change_types: str) -> DataFrame:
+        chosen = labelled.where(change.isin(*change_types))
+        return chosen.select(*columns(keys), change.alias("change_type"))
+
+    changes = keys_of(INSERT, UPDATE).union(keys_of(HELD, DELETE).distinct())
     return MergeResult(rows, changes, keys, _count_types(changes))
 
 
@@ -166,6 +165,47 @@ def merge_tables(source: Tables, keys: Mapping[str, list[str]], store: SnapshotS
     return reduce(DataFrame.unionByName, run_each(store.spark, merge_one, keys).values())
 
 
+def _label_different_rows(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """The different rows of each table, with ``_in_source`` and the ``_change`` of their key.
+
+    A key's rows meet in one window. Those of a crowded key would hold up its task, so they are
+    spread by all their columns instead, and their label is joined to them.
+    """
+    both = stack({"source": source, "target": target}, origin="_side")
+    both = both.withColumn("_in_source", F.col("_side") == "source").drop("_side")
+    values = columns(name for name in target.columns if name not in keys)
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        same_key = Window.partitionBy(columns(keys))
+        in_order = same_key.orderBy(*values, "_in_source")
+        is_copy = F.row_number().over(in_order) > F.rank().over(in_order)
+        different = rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+        return different.withColumn("_change", _change(values, lambda total: total.over(same_key)))
+
+    is_crowded = crowded_keys(both, keys)
+    if is_crowded is None:
+        return in_windows(both)
+    spread = both.where(is_crowded).distinct()
+    labels = spread.groupBy(columns(keys)).agg(_change(values).alias("_change"))
+    joined = join_on_keys(spread, F.broadcast(labels), keys, "inner")
+    return in_windows(both.where(~is_crowded)).unionByName(joined)
+
+
+def _change(
+    values: list[Column], per_key: Callable[[Column], Column] = lambda total: total
+) -> Column:
+    """What befalls a key, from aggregates of the different rows that each table has for it."""
+    in_source, row = F.col("_in_source"), F.struct(*values)
+    new_rows, old_rows = per_key(F.count_if(in_source)), per_key(F.count_if(~in_source))
+    return (
+        F.when(new_rows > 1, HELD)
+        .when(new_rows == 0, DELETE)
+        .when(old_rows == 0, INSERT)
+        .when(per_key(F.min(row)).eqNullSafe(per_key(F.max(row))), UNCHANGED)
+        .otherwise(UPDATE)
+    )
+
+
 def _label(delete_missing: bool, columns_before_widening: list[str] | None) -> Column:
     label = found = F.col("change_type")
     if not delete_missing:

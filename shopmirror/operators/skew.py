@@ -3,7 +3,7 @@
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmirror.functions.names import column, columns, quoted
@@ -11,6 +11,7 @@ from shopmirror.storage.workspace import materialize
 
 _HOT_SHARE = 0.05
 _SAMPLED_SHARE = 0.01
+_CROWDED_ROWS = 50_000
 _SMALLEST_RUN = 100
 _TILE_ROWS = 128
 _SLICES_PER_TASK = 4
@@ -39,6 +40,18 @@ def hot_values(rows: DataFrame, names: list[str]) -> dict[str, list]:
     return dict(zip(names, sample.freqItems(list(map(quoted, names)), _HOT_SHARE).first()))
 
 
+def crowded_keys(rows: DataFrame, keys: list[str]) -> Column | None:
+    """A condition for the keys that hold tens of thousands of rows, or None if a sample shows none.
+
+    It depends on the key alone, so it never parts a key's rows. Use it to choose between two ways
+    to the same result.
+    """
+    mark = F.xxhash64(*columns(keys))
+    sampled = rows.sample(_SAMPLED_SHARE, seed=1).groupBy(mark.alias("mark")).count()
+    crowded = sampled.where(F.col("count") >= _CROWDED_ROWS * _SAMPLED_SHARE).collect()
+    return mark.isin([row.mark for row in crowded]) if crowded else None
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: list[str]
 ) -> DataFrame:

@@ -9,13 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shopmirror.errors import MergeRefusedError, RepeatedKeyError, SchemaMismatchError
-from shopmirror.operators import diff
+from shopmirror.operators import diff, merge
 from shopmirror.operators.merge import merge_into, merge_tables, merge_with_quarantine
 from shopmirror.plans.sync.erasure import erase_deleted_customers
 from shopmirror.plans.sync.merges import merge_key_check, merge_mirror
 from shopmirror.shop import OLD_ORDER_LINES, ORDER_LINES, ORDERS
 from shopmirror.storage.snapshots import Partitioning, Snapshot, SnapshotStore
-from tests.support import assert_rows, bag, breaking, files_under, final_plan
+from tests.support import assert_rows, bag, breaking, files_under, final_plan, settings, task_sizes
 
 # The key is deliberately not the first column.
 TARGET = [("a", 2), ("a", 3), (None, 4), ("a", 5), ("a", 6), ("a", None), (None, 0)]
@@ -225,6 +225,47 @@ def test_conflicting_keys_are_quarantined_and_their_rows_held(store, table):
     assert store["lines"].columns == ["v", "k"]
 
 
+def test_quarantine_and_snapshot_are_written_without_another_shuffle(
+    spark, store, snapshot, table, monkeypatch
+):
+    plans, quarantine = [], store.quarantine("table")
+    monkeypatch.setattr(snapshot, "revise", lambda _, rows: plans.append(final_plan(rows)))
+    monkeypatch.setattr(quarantine, "replace", lambda rows: plans.append(final_plan(rows)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged = merge_with_quarantine(snapshot, table([*SOURCE, ("c", 2)]), ["k"], quarantine)
+    assert [("Exchange" in plan, "Sort" in plan) for plan in plans] == [(False, False)] * 2
+    assert merged.counts == {"insert": 1, "update": 3, "delete": 1, "held": 1}
+
+
+def test_crowded_keys_are_merged_alike_and_spread_over_tasks(spark, store, table, monkeypatch):
+    def crowd(value, key):
+        return spark.range(0, 70_000, 1, 1).selectExpr(f"string({value}) AS v", f"int({key}) AS k")
+
+    def measured(rows, materialize=merge.materialize):
+        sizes.extend(task_sizes(rows))
+        return materialize(rows)
+
+    sizes, quarantine = [], store.quarantine("lines")
+    monkeypatch.setattr(merge, "materialize", measured)
+    old = table([("a", None), ("7", 1), ("a", 5)]).union(crowd("id", 2)).union(crowd("id % 2", 3))
+    new = table([("1", 3), ("b", 5)]).union(crowd("id", "NULL")).union(crowd(7, 1))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        merged = merge_with_quarantine(store.seed("lines", old), new, ["k"], quarantine)
+    assert_rows(
+        merged.labelled_rows(),
+        [("a", None, "held"), ("7", 1, "unchanged"), ("1", 3, "update"), ("b", 5, "update")],
+    )
+    assert merged.counts == {"held": 1, "update": 2, "delete": 1}
+    assert bag(quarantine.read()) == bag(crowd("id", "NULL"))
+    assert max(sizes) < 25_000
+
+
+def test_a_table_of_key_columns_is_merged_without_conflicts(store, table):
+    snapshot, source = store.seed("keys", table([("a", 1), ("b", 1)])), [("a", 1), ("c", None)]
+    merged = merge_with_quarantine(snapshot, table(source * 2), ["k", "v"], store.quarantine("k"))
+    assert_rows(merged.labelled_rows(), [("a", 1, "unchanged"), ("c", None, "insert")])
+
+
 def test_a_rejected_table_does_not_stop_the_others(store, table):
     source = {"twins": table([("a", 7)] * 2), "narrow": table([]).drop("v"), "good": table(SOURCE)}
     for name in source:
