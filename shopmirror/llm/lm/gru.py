@@ -5,13 +5,14 @@ prediction costs ``classes + class_size`` outputs rather than their product. Sym
 reading it clears the state, and every text starts by reading it.
 
 States have one column per text, so that numpy's inner loops are long. Biases are the weights of a
-constant input, and logits are in bits.
+constant input, and the output weights give logits in bits. Gates and chances are all computed from
+``exp``: on processors without AVX-512, numpy takes twice as long for ``tanh`` or ``exp2``.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil, log, prod
+from math import ceil, log, prod, sqrt
 
 import numpy as np
 
@@ -83,25 +84,36 @@ class Gru:
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """The natural log of each symbol's probability given all of its text before it."""
-        result = np.empty(len(texts.values))
-        for places, states in self._windows_of_states(texts):
-            result[places] = self._predict(states, texts.values[places])[0]
+        result, outputs = np.empty(len(texts.values)), _Outputs(self)
+        with np.errstate(over="ignore"):
+            for places, rows in self._windows_of_states(texts):
+                result[places] = outputs.predict(rows, texts.values.take(places))[0]
         return result
 
     def train(self, symbols: np.ndarray, rate: float) -> None:
         """Make one pass of truncated backpropagation over texts that follow each other."""
         lanes = int(np.clip(len(symbols) // (_WINDOW * _LEAST_UPDATES), 1, _MOST_LANES))
         length = ceil(len(symbols) / lanes)
-        inputs, targets = (np.resize(s, (lanes, length)).T for s in (np.roll(symbols, 1), symbols))
+        inputs, targets = (
+            np.resize(s, (lanes, length)).T.copy() for s in (np.roll(symbols, 1), symbols)
+        )
         state = np.zeros((self.shape.hidden, lanes), self.weights.dtype)
-        mean, square = np.zeros((2, len(self.weights)), self.weights.dtype)
+        mean, square, change = np.zeros((3, len(self.weights)), self.weights.dtype)
         for update, start in enumerate(range(0, length, _WINDOW), 1):
             window = slice(start, start + _WINDOW)
             _, gradient, state = self.backpropagate(inputs[window], targets[window], state)
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SCALE_MOMENTUM) * (gradient * gradient - square)
-            scale = np.sqrt(square / (1 - _SCALE_MOMENTUM**update)) + _FLOOR
-            self.weights -= rate * (1 - start / length) / (1 - _MOMENTUM**update) * mean / scale
+            # Both moments are kept as decaying sums; their scales go into the floor and the pace.
+            mean *= _MOMENTUM
+            mean += gradient
+            square *= _SCALE_MOMENTUM
+            square += np.square(gradient, out=gradient)
+            unit = sqrt((1 - _SCALE_MOMENTUM) / (1 - _SCALE_MOMENTUM**update))
+            pace = rate * (1 - start / length) * (1 - _MOMENTUM) / (1 - _MOMENTUM**update)
+            np.sqrt(square, out=change)
+            change += _FLOOR / unit
+            np.divide(mean, change, out=change)
+            change *= pace / unit
+            self.weights -= change
         limit = _LARGEST_LOGIT / self.shape.hidden
         for matrix in (self.to_class[:, :-1], self.to_place[:, :-1]):
             np.clip(matrix, -limit, limit, out=matrix)
@@ -110,40 +122,56 @@ class Gru:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """For a window of steps by lanes: the mean loss, its gradient, and the state afterwards."""
-        hidden, trace, states = self.shape.hidden, [], []
-        carries = (inputs != END).astype(state.dtype, order="C")
+        hidden, cell, trace = self.shape.hidden, _Cell(self), []
+        fresh = [ends.nonzero()[0] for ends in inputs == END]
         frames = np.empty((len(inputs), self.cell.shape[1], inputs.shape[1]), state.dtype)
         frames[:, hidden:-1], frames[:, -1] = self.embedding.take(inputs, axis=0).mT, 1
-        for frame, continues in zip(frames, carries):
-            np.multiply(state, continues, out=frame[:hidden])
-            state, blocks = self._step(frame)
-            states.append(state)
-            trace.append(blocks)
+        rows = np.empty((*inputs.shape, hidden + 1), state.dtype)
+        rows[..., -1] = 1
+        with np.errstate(over="ignore"):
+            for frame, cleared, own_rows in zip(frames, fresh, rows):
+                frame[:hidden] = state
+                if len(cleared):
+                    frame[:hidden, cleared] = 0
+                state, blocks = cell.step(frame)
+                own_rows[:, :-1] = state.T
+                trace.append(blocks)
 
         gradient = Gru(self.shape, np.zeros_like(self.weights))
-        log_likelihoods, pulls = self._predict(np.hstack(states), targets.ravel(), gradient)
-        pulls, pull = pulls.reshape(*inputs.shape, hidden).mT.copy(), 0
+        rows = rows.reshape(inputs.size, -1)
+        log_likelihoods, pulls = _Outputs(self).predict(rows, targets.ravel(), gradient)
+        pulls, pull = pulls.reshape(*inputs.shape, hidden).mT.copy(), np.zeros_like(state)
+        # The slopes' constant factors, applied once to the weights instead of at every step.
+        factors = np.repeat(np.array([2, -1, 1, 1], state.dtype), hidden)[:, None]
+        to_frame = (factors * self.cell[:, :-1]).T.copy()
         on_embedded = np.empty((len(inputs), self.shape.embedding, inputs.shape[1]), state.dtype)
-        on_blocks = np.empty((4, *state.shape), state.dtype)
-        on_update, on_reset, on_recalled, on_read = on_blocks
+        on_blocks = np.empty((4 * hidden, inputs.shape[1]), state.dtype)
+        on_update, on_reset, on_recalled, on_read = on_blocks.reshape(4, hidden, -1)
         for step in reversed(range(len(inputs))):
-            update, reset, recalled, candidate = trace[step]
-            pull = pull + pulls[step]
-            carried = pull * update
-            on_candidate = pull - carried
-            np.multiply(on_candidate, 1 - candidate * candidate, out=on_read)
-            np.multiply(on_read, reset, out=on_recalled)
-            np.multiply(on_candidate, states[step] - candidate, out=on_update)
-            np.multiply(on_recalled * recalled, 1 - reset, out=on_reset)
-            on_blocks[:2] *= 2
-            gradient.cell += on_blocks.reshape(4 * hidden, -1) @ frames[step].T
-            on_frame = self.cell[:, :-1].T @ on_blocks.reshape(4 * hidden, -1)
-            pull, on_embedded[step] = on_frame[:hidden] + carried, on_frame[hidden:]
-            pull *= carries[step]
-        cells = inputs[:, None] * self.shape.embedding + np.arange(self.shape.embedding)[:, None]
-        np.add.at(gradient.embedding.reshape(-1), cells.ravel(), on_embedded.ravel())
+            per_update, per_reset, recalled, candidate, kept = trace[step]
+            pull += pulls[step]
+            carried = np.divide(pull, per_update, out=per_update)
+            pull -= carried
+            np.multiply(pull, kept, out=on_update)
+            candidate *= candidate
+            candidate *= pull
+            np.subtract(pull, candidate, out=on_read)
+            np.divide(on_read, per_reset, out=on_recalled)
+            np.subtract(on_read, on_recalled, out=on_reset)
+            on_reset *= recalled
+            gradient.cell += on_blocks @ frames[step].T
+            on_frame = to_frame @ on_blocks
+            pull, on_embedded[step] = on_frame[:hidden], on_frame[hidden:]
+            pull += carried
+            if len(fresh[step]):
+                pull[:, fresh[step]] = 0
+        gradient.cell *= factors
+        read = inputs.ravel().astype(np.intp)
+        by_unit = on_embedded.swapaxes(0, 1).astype(float, order="C").reshape(-1, len(read))
+        gradient.embedding.T[:] = [np.bincount(read, unit, self.shape.symbols) for unit in by_unit]
         gradient._disconnect()
-        return -log_likelihoods.mean(), gradient.weights * (log(2) / inputs.size), state
+        gradient.weights *= 1 / inputs.size
+        return -log_likelihoods.mean(), gradient.weights, state
 
     def _disconnect(self) -> None:
         """Each part of the candidate sees only its own input."""
@@ -151,72 +179,109 @@ class Gru:
         self.cell[2 * hidden : 3 * hidden, hidden:] = self.cell[3 * hidden :, :hidden] = 0
 
     def _windows_of_states(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Read all texts side by side, carrying their states from one window to the next."""
-        table = np.column_stack([self.embedding, np.ones_like(self.embedding[:, 0])])
+        """Read all texts side by side, carrying their states from one window to the next.
+
+        A window has one row per place, its state and a constant, and is overwritten by the next.
+        """
+        hidden, cell = self.shape.hidden, _Cell(self)
         inputs = np.roll(texts.values, 1)
-        state = np.zeros((self.shape.hidden, len(texts)), self.weights.dtype)
+        state = np.zeros((hidden, len(texts)), self.weights.dtype)
+        rows = np.ones((_SCORED_AT_ONCE + len(texts), hidden + 1), state.dtype)
         window, size = [], 0
         for places in texts.steps():
-            frame = np.concatenate([state[:, : len(places)], table.take(inputs[places], 0).T])
-            state, _ = self._step(frame)
-            window.append((places, state))
+            frame = np.empty((self.cell.shape[1], len(places)), state.dtype)
+            frame[:hidden], frame[-1] = state[:, : len(places)], 1
+            frame[hidden:-1] = self.embedding.take(inputs.take(places), 0).T
+            state, _ = cell.step(frame)
+            rows[size : size + len(places), :-1] = state.T
+            window.append(places)
             size += len(places)
             if size >= _SCORED_AT_ONCE:
-                yield tuple(map(np.hstack, zip(*window)))
+                yield np.concatenate(window), rows[:size]
                 window, size = [], 0
         if window:
-            yield tuple(map(np.hstack, zip(*window)))
-
-    def _step(self, frame: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The next state, and the two gates, the recalled state and the candidate behind it."""
-        blocks = (self.cell @ frame).reshape(4, self.shape.hidden, -1)
-        gates, candidate = blocks[:2], blocks[3]
-        np.tanh(gates, out=gates)
-        gates += 1
-        gates *= 0.5
-        candidate += gates[1] * blocks[2]
-        np.tanh(candidate, out=candidate)
-        return candidate + gates[0] * (frame[: self.shape.hidden] - candidate), blocks
-
-    def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradient: "Gru | None" = None
+            yield np.concatenate(window), rows[:size]
+
+
+class _Cell:
+    """A network's recurrent weights without their empty corners, scaled by -2.
+
+    A gate is ``1 / (1 + exp(-2x))``, and ``tanh`` twice that less one. Where the power overflows,
+    dividing by it rightly gives 0.
+    """
+
+    def __init__(self, network: Gru):
+        hidden, scaled = network.shape.hidden, -2 * network.cell
+        self._hidden, self._one = hidden, np.ones((), scaled.dtype)
+        self._to_gates = scaled[: 2 * hidden]
+        self._to_recalled = scaled[2 * hidden : 3 * hidden, :hidden]
+        self._to_read = scaled[3 * hidden :, hidden:]
+
+    def step(self, frame: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The next state; the gates' inverses, the recalled part, the candidate, the kept part."""
+        hidden, state = self._hidden, frame[: self._hidden]
+        inverses = self._to_gates @ frame
+        np.exp(inverses, out=inverses)
+        inverses += self._one
+        per_update, per_reset = inverses[:hidden], inverses[hidden:]
+        recalled = self._to_recalled @ state
+        recalled /= per_reset
+        candidate = self._to_read @ frame[hidden:]
+        candidate += recalled
+        np.exp(candidate, out=candidate)
+        candidate += self._one
+        np.divide(2, candidate, out=candidate)
+        candidate -= self._one
+        kept = state - candidate
+        kept /= per_update
+        return candidate + kept, (per_update, per_reset, recalled, candidate, kept)
+
+
+class _Outputs:
+    """A network's output weights, scaled to natural logits."""
+
+    def __init__(self, network: Gru):
+        self._shape = network.shape
+        self._to_class, self._to_place = log(2) * network.to_class, log(2) * network.to_place
+
+    def predict(
+        self, rows: np.ndarray, targets: np.ndarray, gradient: Gru | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log-likelihoods. Fills ``gradient``, and returns that of each state."""
-        classes = targets.astype(np.int32) // self.shape.class_size
-        order = np.argsort(classes.astype(np.int16), kind="stable")
+        classes = targets.astype(np.int32) // self._shape.class_size
+        order = np.argsort(classes.astype(np.min_scalar_type(self._shape.classes)), kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        classes = classes[order]
-        places = targets[order] - classes * self.shape.class_size
-        rows = np.ones((len(targets), self.shape.hidden + 1), states.dtype)
-        rows[:, :-1] = states.T
-        rows = rows.take(order, axis=0)
-        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
+        classes, rows = classes.take(order), rows.take(order, axis=0)
+        places = targets.take(order) - classes * self._shape.class_size
+        bounds = np.searchsorted(classes, np.arange(self._shape.classes + 1)).tolist()
         members = [(c, slice(a, b)) for c, (a, b) in enumerate(pairwise(bounds)) if a < b]
 
-        of_class, learning = rows @ self.to_class.T, gradient is not None
-        bits = _softmax(of_class, classes, learning)
-        of_place = np.empty((len(targets), self.shape.class_size), states.dtype)
+        of_class, learning = rows @ self._to_class.T, gradient is not None
+        logs = _softmax(of_class, classes, learning)
+        of_place = np.empty((len(targets), self._shape.class_size), rows.dtype)
         for number, own in members:
-            np.matmul(rows[own], self.to_place[number], out=of_place[own])
-        bits += _softmax(of_place, places, learning)
+            np.matmul(rows[own], self._to_place[number], out=of_place[own])
+        logs += _softmax(of_place, places, learning)
         if not learning:
-            return log(2) * bits[back], None
+            return logs.take(back), None
 
-        pulls, gradient.to_class[:] = np.empty_like(rows), of_class.T @ rows
+        pulls = np.empty((len(rows), self._shape.hidden), rows.dtype)
         for number, own in members:
-            np.matmul(of_place[own], self.to_place[number].T, out=pulls[own])
+            np.matmul(of_place[own], self._to_place[number, :-1].T, out=pulls[own])
             np.matmul(rows[own].T, of_place[own], out=gradient.to_place[number])
-        pulls += of_class @ self.to_class
-        return log(2) * bits[back], pulls.take(back, axis=0)[:, :-1]
+        pulls += of_class @ self._to_class[:, :-1]
+        gradient.to_class[:] = log(2) * (rows.T @ of_class).T
+        gradient.to_place *= log(2)
+        return logs.take(back), pulls.take(back, axis=0)
 
 
 def _softmax(logits: np.ndarray, targets: np.ndarray, learning: bool) -> np.ndarray:
-    """The log2 of the targets' chances. When ``learning``, ``logits`` become their gradient."""
+    """The log of the targets' chances. When ``learning``, ``logits`` become their gradient."""
     cells, flat = np.arange(0, logits.size, logits.shape[1]) + targets, logits.reshape(-1)
-    chosen = flat[cells]
-    totals = np.exp2(logits, out=logits) @ np.ones_like(logits[0])
+    chosen = flat.take(cells)
+    totals = np.exp(logits, out=logits) @ np.ones_like(logits[0])
     if learning:
         logits *= (1 / totals)[:, None]
         flat[cells] -= 1
-    return np.minimum(chosen - np.log2(totals), 0)
+    return np.minimum(chosen - np.log(totals), 0)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shopmirror.llm.core.batches import flat, row_key, whole_text
+from shopmirror.llm.core.batches import binary_array, flat, row_key, text_bytes, whole_text
 from shopmirror.llm.core.ragged import Ragged
 from shopmirror.llm.core.shards import (
     SHARD_BYTES,
@@ -25,11 +25,14 @@ from shopmirror.llm.core.shards import (
     shard_count,
     shard_number,
 )
+from shopmirror.llm.lm import parcels
 from shopmirror.llm.lm.gru import Gru, Shape
 from shopmirror.llm.lm.vocabulary import SMOOTHING, Alphabet, Vocabulary, tokenize
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_PIECE = "first long, weights binary"
 _LONG_TEXT_BYTES = 16_000
+_SHARDS_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
@@ -56,14 +59,15 @@ class LanguageModel:
         Without documents the model is untrained, and still scores every text.
         """
         rows = _texts(documents)
-        vocabulary = Vocabulary.count(rows, shape.symbols, max_frequent)
-        network = Gru.untrained(shape, vocabulary.masses)
         size, lots = corpus_bytes(rows), 2**phases - 1
+        buckets = shard_count(size, _SHARDS_PER_BUCKET * shard_bytes)
+        vocabulary = Vocabulary.count(rows, buckets, shape.symbols, max_frequent)
+        network = Gru.untrained(shape, vocabulary.masses)
         lot = F.pmod(F.hash("row_key"), F.lit(lots)) + 1
         for share in (2**phase for phase in range(phases)):
             shards = shard_count(size * share / lots, shard_bytes)
-            dealt = by_shard(rows.where(lot.between(share, 2 * share - 1)), shards)
-            network = _train_and_average(network, dealt, vocabulary.alphabet, learning_rate)
+            phase = rows.where(lot.between(share, 2 * share - 1))
+            network = _train_and_average(network, phase, shards, vocabulary.alphabet, learning_rate)
         return cls(vocabulary, network)
 
     def score(self, documents: DataFrame, shard_bytes: int = 2 * SHARD_BYTES) -> DataFrame:
@@ -76,19 +80,21 @@ class LanguageModel:
         """
         rows, vocabulary = _texts(documents), self.vocabulary
         number, count = _shard_by_length(rows, shard_bytes)
+        buckets = max(vocabulary.buckets, shard_count(count, _SHARDS_PER_BUCKET))
         scorer = _ShardScorer(vocabulary, self.network)
 
         def shards() -> GroupedData:
             return dealt(rows.withColumn("shard", number), "shard", count)
 
         def ask(shard: pa.Table) -> pa.Table:
-            return scorer.rare_words(shard)
+            asked = parcels.pack(scorer.rare_words(shard), buckets)
+            return asked.append_column("shard", pa.repeat(shard["shard"][0], asked.num_rows))
 
-        def score(shard: pa.Table, rare_counts: pa.Table) -> pa.Table:
-            return scorer.score(shard, rare_counts)
+        def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            return scorer.score(shard, parcels.unpack(answers))
 
-        asked = shards().applyInArrow(ask, "shard long, word string")
-        answered = dealt(asked.join(vocabulary.counts, "word"), "shard", count)
+        asked = shards().applyInArrow(ask, parcels.ASKED)
+        answered = dealt(parcels.look_up(asked, vocabulary.counts, buckets), "shard", count)
         return shards().cogroup(answered).applyInArrow(score, _SCORES)
 
 
@@ -107,23 +113,36 @@ def _shard_by_length(rows: DataFrame, shard_bytes: int) -> tuple[Column, int]:
     return F.when(is_long, shard_number(long)).otherwise(long + shard_number(short)), long + short
 
 
-def _train_and_average(network: Gru, shards: GroupedData, alphabet: Alphabet, rate: float) -> Gru:
+def _train_and_average(
+    network: Gru, rows: DataFrame, shards: int, alphabet: Alphabet, rate: float
+) -> Gru:
+    """Weights travel in pieces, so short that all shards' copies of one fill a shard at most."""
     shape, start = network.shape, network.weights
+    firsts = np.arange(0, len(start), max(1, SHARD_BYTES // (start.itemsize * shards)))
 
     def train(shard: pa.Table) -> pa.Table:
         scrambled = pc.sort_indices(pc.utf8_reverse(shard["row_key"]))
         distinct, texts = tokenize(flat(shard, "text").take(scrambled))
         copy = Gru(shape, start)
-        copy.train(alphabet.symbols(distinct)[texts.values], rate)
-        tokens = np.full(len(start), len(texts.values))
-        return pa.table({"place": np.arange(len(start)), "weight": copy.weights, "tokens": tokens})
-
-    copies = shards.applyInArrow(train, "place long, weight float, tokens long")
-    mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
-    averaged = copies.groupBy("place").agg(mean.cast("float").alias("weight")).toArrow()
+        copy.train(alphabet.symbols(distinct).take(texts.values), rate)
+        pieces = binary_array(Ragged(copy.weights, np.append(firsts, len(start))))
+        tokens = np.full(len(firsts), len(texts.values))
+        return pa.table({"first": firsts, "weights": pieces, "tokens": tokens})
+
+    def average(piece: pa.Table) -> pa.Table:
+        weights = _weights_in(piece).reshape(piece.num_rows, -1)
+        mean = np.average(weights, axis=0, weights=piece["tokens"].to_numpy()).astype(np.float32)
+        return pa.table({"first": piece["first"][:1], "weights": [mean.tobytes()]})
+
+    copies = by_shard(rows, shards).applyInArrow(train, f"{_PIECE}, tokens long")
+    averaged = dealt(copies, "first", len(firsts)).applyInArrow(average, _PIECE).toArrow()
     if averaged.num_rows == 0:
         return network
-    return Gru(shape, averaged.sort_by("place")["weight"].to_numpy())
+    return Gru(shape, _weights_in(averaged.sort_by("first")))
+
+
+def _weights_in(pieces: pa.Table) -> np.ndarray:
+    return text_bytes(flat(pieces, "weights")).values.view(np.float32)
 
 
 class _ShardScorer:
@@ -137,7 +156,7 @@ class _ShardScorer:
     def rare_words(self, shard: pa.Table) -> pa.Table:
         distinct, _ = tokenize(flat(shard, "text"))
         rare = distinct.filter(pc.invert(pc.is_in(distinct, flat(self._frequent, "word"))))
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(rare)), "word": rare})
+        return pa.table({"word": rare})
 
     def score(self, shard: pa.Table, rare_counts: pa.Table) -> pa.Table:
         distinct, texts = tokenize(flat(shard, "text"))
@@ -147,10 +166,10 @@ class _ShardScorer:
             counts += flat(known, "count").take(places).fill_null(0).to_numpy()
         symbols = self._alphabet.symbols(distinct)
         network = Gru(self._shape, self._weights)
-        of_symbols = network.log_likelihoods(Ragged(symbols[texts.values], texts.offsets))
+        of_symbols = network.log_likelihoods(Ragged(symbols.take(texts.values), texts.offsets))
 
         def per_text(of_token: np.ndarray) -> np.ndarray:
-            return Ragged(of_token[texts.values], texts.offsets).sums()
+            return Ragged(of_token.take(texts.values), texts.offsets).sums()
 
         within_symbols = per_text(np.log10((counts + SMOOTHING) / self._masses[symbols]))
         return pa.table(

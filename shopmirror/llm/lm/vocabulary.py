@@ -5,6 +5,7 @@ its ending, which still tells its language and punctuation. Among the words of o
 probability is shared by their smoothed counts, so the vocabulary as a whole has no limit.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.llm.core.batches import flat, in_slices, map_slices, text_bytes
+from shopmirror.llm.core.batches import flat, in_slices, slices, text_bytes
 from shopmirror.llm.core.fitting import most_frequent
 from shopmirror.llm.core.ragged import Ragged, offsets_of
 from shopmirror.llm.core.words import mix, split_words
+from shopmirror.llm.lm import parcels
 from shopmirror.llm.lm.gru import END
 from shopmirror.storage.workspace import materialize
 
@@ -26,6 +28,9 @@ SMOOTHING = 0.5
 # No word is empty, so the empty string can stand for the end of a text.
 _END_WORD = ""
 
+# A task adds up this much of its slices' counts before it hands them to Spark.
+_PENDING_BYTES = 1 << 24
+
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct tokens, and per text the indices of its lower-cased words and of its end."""
@@ -46,7 +51,7 @@ class Alphabet:
     size: int
 
     def symbols(self, tokens: pa.Array) -> np.ndarray:
-        """The symbol of each token."""
+        """The symbol of each token, in the narrowest signed type."""
         encoded = text_bytes(tokens)
         data, ending = np.append(encoded.values, np.uint8(0)), np.zeros(len(tokens), np.uint64)
         for back in (1, 2):
@@ -54,7 +59,7 @@ class Alphabet:
             ending = ending << 8 | byte * (encoded.lengths() >= back)
         shared = len(self.listed) + (mix(ending) % (self.size - len(self.listed))).astype(np.int64)
         own = pc.index_in(tokens, self.listed).fill_null(-1).to_numpy()
-        return np.where(own >= END, own, shared)
+        return np.where(own >= END, own, shared).astype(np.min_scalar_type(-self.size))
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,7 @@ class Vocabulary:
     """The ``counts`` of all training tokens, and what is small enough to send to every task.
 
     ``frequent`` is a bounded part of the counts. ``masses`` are the smoothed counts per symbol,
-    each ending's with room for one unknown word.
+    each ending's with room for one unknown word. The counts were added up in ``buckets`` groups.
     """
 
     counts: DataFrame
@@ -71,30 +76,56 @@ class Vocabulary:
     frequent: pa.Table
     alphabet: Alphabet
     masses: np.ndarray
+    buckets: int
 
     @classmethod
     def count(
-        cls, texts: DataFrame, symbols: int, max_frequent: int, max_word_bytes: int = 64
+        cls,
+        texts: DataFrame,
+        buckets: int,
+        symbols: int,
+        max_frequent: int,
+        max_word_bytes: int = 64,
     ) -> "Vocabulary":
         """Count every token of every ``text``. The last two arguments bound ``frequent``."""
-        partial_counts = map_slices(texts.select("text"), _count, "word string, count long")
-        counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        short = counts.where(F.octet_length("word") <= max_word_bytes)
+
+        def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _partial_counts(batches):
+                yield from parcels.pack(parcels.added_up(part), buckets).to_batches()
+
+        counted = texts.select("text").mapInArrow(count_parts, parcels.COUNTED)
+        counts = materialize(parcels.totals(counted, buckets))
+        short = counts.where(F.octet_length("word") <= max_word_bytes).select("word", "count")
         frequent = most_frequent(short, max_frequent)
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         best = flat(frequent, "word")[: symbols * 3 // 4 - 1].to_pylist()
         alphabet = Alphabet(pa.array(dict.fromkeys([_END_WORD, *best]), pa.string()), symbols)
 
-        symbol = in_slices(lambda words: pa.array(alphabet.symbols(words)), "long", F.col("word"))
+        def symbols_of(words: pa.Array) -> pa.Array:
+            return pa.array(alphabet.symbols(words), pa.int64())
+
+        symbol = in_slices(symbols_of, "long", F.col("word"))
         per_symbol = counts.withColumn("symbol", symbol).groupBy("symbol")
         occurrences, words = np.zeros((2, symbols), np.int64)
         for number, total, distinct in per_symbol.agg(F.sum("count"), F.count("*")).collect():
             occurrences[number], words[number] = total, distinct
         unknown = (np.arange(symbols) >= len(alphabet.listed)) | (words == 0)
         masses = occurrences + SMOOTHING * (words + unknown)
-        return cls(counts, int(occurrences.sum()), int(words.sum()), frequent, alphabet, masses)
-
-
-def _count(rows: pa.RecordBatch) -> dict:
-    distinct, texts = tokenize(rows["text"])
-    return {"word": distinct, "count": np.bincount(texts.values, minlength=len(distinct))}
+        total, distinct = int(occurrences.sum()), int(words.sum())
+        return cls(counts, total, distinct, frequent, alphabet, masses, buckets)
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The word counts of slice after slice, stacked into tables of bounded size."""
+    pending, size = [], 0
+    for batch in batches:
+        for part in slices(batch["text"]):
+            distinct, texts = tokenize(batch["text"][part])
+            counts = np.bincount(texts.values, minlength=len(distinct))
+            pending.append(pa.table({"word": distinct, "count": counts}))
+            size += pending[-1].nbytes
+            if size >= _PENDING_BYTES:
+                yield pa.concat_tables(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.concat_tables(pending)

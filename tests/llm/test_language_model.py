@@ -3,12 +3,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopmirror.llm.core.ragged import Ragged
+from shopmirror.llm.lm import parcels, scoring
 from shopmirror.llm.lm.gru import END, Gru, Shape
 from shopmirror.llm.lm.scoring import LanguageModel
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, with_clashing_columns, words_of
+from tests.support import assert_rows
 
 TINY = Shape(classes=3, class_size=4, embedding=3, hidden=5)
 
@@ -52,6 +55,51 @@ def test_the_state_is_carried_through_a_whole_text_and_no_further(network):
     assert network.log_likelihoods(texts).mean() == pytest.approx(-loss, rel=1e-12)
 
 
+def textbook_log_likelihoods(network, text):
+    state, shape = np.zeros(network.shape.hidden), network.shape
+    for before, symbol in zip([END, *text], text):
+        frame = np.concatenate([state, network.embedding[before], [1]])
+        update, reset, recalled, read = (network.cell @ frame).reshape(4, -1)
+        candidate = np.tanh(read + (1 + np.tanh(reset)) / 2 * recalled)
+        state = candidate + (1 + np.tanh(update)) / 2 * (state - candidate)
+        number, place = divmod(symbol, shape.class_size)
+        classes = 2 ** (network.to_class @ np.append(state, 1))
+        places = 2 ** (np.append(state, 1) @ network.to_place[number])
+        yield math.log(classes[number] / classes.sum() * places[place] / places.sum())
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("steepness", [1, 1_000])
+def test_scores_follow_the_textbook_without_slow_functions(network, steepness, monkeypatch):
+    network.cell *= steepness
+    text = np.array([3, 11, 4, 4, 9, 1, END])
+    expected = list(textbook_log_likelihoods(network, text))
+    monkeypatch.delattr(np, "tanh")
+    monkeypatch.delattr(np, "exp2")
+    assert network.log_likelihoods(Ragged.of([text], np.int64)) == pytest.approx(expected)
+    network.train(text, 0.01)
+    assert np.isfinite(network.weights).all()
+
+
+def test_words_travel_in_a_row_per_bucket_and_keep_exact_counts(spark):
+    counts = {"": 3, "é" * 99: 2**40} | {f"w{n}": n + 1 for n in range(500)}
+    packed = parcels.pack(pa.table({"word": list(counts), "count": list(counts.values())}), 3)
+    assert packed.num_rows == 3
+    twice = spark.createDataFrame(pa.concat_tables([packed, packed]))
+    words = ["", "é" * 99, "w7", "unseen"]
+    asked = spark.createDataFrame(parcels.pack(pa.table({"word": words}), 7))
+    found = parcels.look_up(asked.selectExpr("*", "0L AS shard"), parcels.totals(twice, 3), 7)
+    assert_rows(parcels.unpack(found.toArrow()), [(w, 2 * counts.get(w, 0)) for w in words])
+
+
+def test_weights_averaged_in_pieces_equal_those_averaged_whole(spark, monkeypatch):
+    documents = corpus(spark, counting_rhymes(random.Random(4), 30))
+    whole = LanguageModel.fit(documents, TINY, phases=1, shard_bytes=2_000)
+    monkeypatch.setattr(scoring, "SHARD_BYTES", 1_000)
+    pieced = LanguageModel.fit(documents, TINY, phases=1, shard_bytes=2_000)
+    assert pieced.network.weights == pytest.approx(whole.network.weights)
+
+
 def test_counts_are_exact_and_averaged_shards_learn_word_order(spark):
     chance = random.Random(3)
     training = counting_rhymes(chance, 600) + ODD_TEXTS * 2
