order_line_facts: shuffle fewer and narrower lines

Symptom: Building the fact table shuffled about nine times the size of its input.
Evidence: On 4.0 million lines, folding copies shuffled 99 MB, the order join 107 MB, and the product join 170 MB, as each line then carried its order's columns.
Fix: Fold only lines whose order and product are both frequent, salt only keys that really are frequent, and join orders last. No broadcast is added.
Effect: at 1 GB of input CPU 1041 -> 766 s, shuffle 4.30 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.36 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 639 -> 721 MB; at 6 GB of input CPU 3846 -> 3279 s, shuffle 26.42 -> 14.76 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 8.39 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 839 -> 688 MB; with hot keys, at 1 GB of input CPU 950 -> 948 s, shuffle 3.83 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.57 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 706 -> 822 MB.

@@ -6,7 +6,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmirror.functions.names import column, columns, quoted
+from shopmirror.functions.names import column, columns
 from shopmirror.storage.workspace import materialize
 
 _HOT_SHARE = 0.05
@@ -35,9 +35,15 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -
 
 
 def hot_values(rows: DataFrame, names: list[str]) -> dict[str, list]:
-    """Per column, up to 20 values among which are those that hold 5% of a sample of the rows."""
+    """Per column, the values other than null that hold about 5% or more of a sample of the rows."""
     sample = rows.select(columns(names)).sample(_SAMPLED_SHARE, seed=1)
-    return dict(zip(names, sample.freqItems(list(map(quoted, names)), _HOT_SHARE).first()))
+    most = F.lit(round(1 / _HOT_SHARE))
+    leaders = [F.call_function("approx_top_k", column(name), most) for name in names]
+    size, *found = sample.agg(F.count("*"), *leaders).first()
+    return {
+        name: [value for value, count in top if value is not None and count >= _HOT_SHARE * size]
+        for name, top in zip(names, found)
+    }
 
 
 def crowded_keys(rows: DataFrame, keys: list[str]) -> Column | None:
@@ -61,6 +67,8 @@ def salted_join(
     are followed by so much work per row that a smaller one already holds up the job. The salt is
     a hash, so a repeated task sends each row to the same place.
     """
+    if not hot:
+        return rows.join(lookup, key)
     width = shuffle_width(rows)
     salts = F.when(column(key).isin(hot), width).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*columns(spread_by)), salts))
@@ -141,6 +149,17 @@ def cut_into_runs(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def fold_copies(rows: DataFrame, condition: Column) -> DataFrame:
+    """Fold equal rows that meet ``condition`` into runs. Each other row is a run of one.
+
+    Only the rows that meet it are shuffled.
+    """
+    is_folded = condition.eqNullSafe(True)
+    runs = cut_into_runs(rows.where(is_folded).groupBy(columns(rows.columns)).count(), "count")
+    run_of_one = {"_run_start": F.lit(0).cast("long"), "_run_length": F.lit(1)}
+    return rows.where(~is_folded).withColumns(run_of_one).unionByName(runs)
+
+
 def expand_runs(runs: DataFrame) -> DataFrame:
     """The copies that the rows of ``cut_into_runs`` stand for."""
     copies = runs.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "_run_length")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmirror.functions.money import line_amount
 from shopmirror.operators.ranking import largest_first, with_position
-from shopmirror.operators.skew import cut_into_runs, expand_runs, hot_values, salted_join
+from shopmirror.operators.skew import expand_runs, fold_copies, hot_values, salted_join
 from shopmirror.plans import sales
 from shopmirror.shop import Shop
 from shopmirror.sources.tables import Source
@@ -37,15 +37,19 @@ def order_line_facts(
 
     It has a folder per year: ``Snapshot(spark, path).read(partitions=[2005])`` opens one alone.
     The tasks that join also write, so the most frequent orders and products are salted. Copies of
-    a line would share one salt, so they are folded into runs that each get their own.
+    a line would share one salt, so they are folded into runs that each get their own. Enough copies
+    to matter make both their order and their product frequent, so no other lines are folded.
     """
     shop = Shop(spark, source)
     orders = sales.with_country(shop.orders, shop.customers, "left")
     lines = shop.order_lines
-    runs = joined = cut_into_runs(lines.groupBy(lines.columns).count(), "count")
-    lookups = {"order_number": orders, "product_code": shop.listed_products}
-    for key, hot in hot_values(lines, list(lookups)).items():
-        joined = salted_join(joined, lookups[key], key, hot, spread_by=runs.columns)
+    # Orders come last: their four columns are then never shuffled once per line.
+    lookups = {"product_code": shop.listed_products, "order_number": orders}
+    hot = hot_values(lines, list(lookups))
+    of_hot_product, of_hot_order = (F.col(key).isin(hot[key]) for key in lookups)
+    runs = joined = fold_copies(lines, of_hot_product & of_hot_order)
+    for key, lookup in lookups.items():
+        joined = salted_join(joined, lookup, key, hot[key], spread_by=runs.columns)
     facts = expand_runs(joined).select(
         "order_number",
         "order_line_number",

@@ -1,11 +1,15 @@
 """A key with a third of all rows must not end up in one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopmirror.operators import hierarchy, pairs
 from shopmirror.operators.pairs import top_pairs
 from shopmirror.operators.skew import (
+    expand_runs,
+    fold_copies,
     hot_values,
     repeat_rows,
     running_total,
@@ -22,6 +26,7 @@ from shopmirror.plans.reports.revenue import revenue_exclusions
 from shopmirror.plans.sync.comparisons import paired_line_versions, retained_snapshot_lines
 from shopmirror.shop import CUSTOMERS, KEYS, LIVE_TABLES, OLD_ORDER_LINES, ORDER_LINES, ORDERS
 from shopmirror.sources.tables import ParquetFolder
+from shopmirror.storage.snapshots import Snapshot
 from shopmirror.storage.workspace import Workspace, materialize
 from tests.support import assert_rows, bag, final_plan, settings, task_sizes
 
@@ -89,6 +94,32 @@ def test_copies_of_one_line_are_written_by_many_tasks(spark, hot_shop):
     assert facts.where(is_hot).count() > sum(sizes) / 4 and max(sizes) < sum(sizes) / 10
 
 
+def test_lines_are_shuffled_once_per_join_and_meet_their_order_last(
+    spark, sample_shop, monkeypatch
+):
+    monkeypatch.setattr(Snapshot, "replace", lambda _, rows, partitioning: rows)
+    with settings(spark, AT_SCALE):
+        plan = final_plan(order_line_facts(spark, sample_shop))
+    above_lines = plan.partition("FileScan")[0]
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", above_lines)
+    assert shuffled_by == ["order_number", "product_code"]
+    assert "Aggregate" not in plan and plan.count("FileScan") == 5
+
+
+def test_only_frequent_values_are_hot_and_null_never_is(spark):
+    rows = spark.range(100_000).selectExpr("id", "array('hot', NULL, string(id))[id % 3] AS name")
+    assert hot_values(rows, ["id", "name"]) == {"id": [], "name": ["hot"]}
+    assert hot_values(rows.limit(0), ["id", "name"]) == {"id": [], "name": []}
+
+
+@pytest.mark.parametrize(("hot", "run_count"), [([], 255), (["a"], 8)])
+def test_folding_some_rows_keeps_all_copies_and_nulls(spark, hot, run_count):
+    given = [("a", None)] * 250 + [("a", 1), ("b", 1), ("b", 1), (None, None), (None, None)]
+    runs = fold_copies(spark.createDataFrame(given, "k string, v int"), F.col("k").isin(hot))
+    assert runs.count() == run_count
+    assert_rows(expand_runs(runs), given)
+
+
 def test_thousands_of_versions_of_one_key_are_paired_by_many_tasks(spark):
     left = spark.range(2_010).selectExpr("greatest(id, 1999) AS k", "id AS old")
     right = left.toDF("k", "new")
