@@ -8,7 +8,7 @@ again. The snapshot is touched only after the checks have passed, and only if so
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,15 +43,20 @@ class MergeResult:
     """What a merge did.
 
     ``rows`` is the reopened snapshot. ``changes`` has the ``change_type`` of every key that was
-    not left unchanged, and ``counts`` the number of keys per type.
+    not left unchanged. A merge that had to count them passes the result on as ``known_counts``.
     """
 
     rows: DataFrame
     changes: DataFrame
     keys: list[str]
-    counts: dict[str, int]
+    known_counts: dict[str, int] | None = None
     touched_partitions: list[str | None] = field(default_factory=list)
 
+    @cached_property
+    def counts(self) -> dict[str, int]:
+        """The number of keys per type of change, counted on first use unless already known."""
+        return _count_types(self.changes) if self.known_counts is None else self.known_counts
+
     def labelled_rows(self) -> DataFrame:
         """The snapshot's rows, each with what the merge did to it."""
         labels = self.changes.select(*columns(self.keys), "change_type")
@@ -138,12 +143,10 @@ def merge_with_quarantine(
     merged = labelled.where(F.when(is_held, ~in_source).otherwise(in_source))
     rows = snapshot.revise(base, merged.select(stored))
 
-    def keys_of(*change_types: str) -> DataFrame:
-        chosen = labelled.where(change.isin(*change_types))
-        return chosen.select(*columns(keys), change.alias("change_type"))
-
-    changes = keys_of(INSERT, UPDATE).union(keys_of(HELD, DELETE).distinct())
-    return MergeResult(rows, changes, keys, _count_types(changes))
+    # An inserted or updated key has just its source row here; the others may have several rows.
+    once_per_key = change.isin(INSERT, UPDATE) | (change.isin(HELD, DELETE) & F.col("_first"))
+    changes = labelled.where(once_per_key).select(*columns(keys), change.alias("change_type"))
+    return MergeResult(rows, changes, keys)
 
 
 def merge_tables(source: Tables, keys: Mapping[str, list[str]], store: SnapshotStore) -> DataFrame:
@@ -168,8 +171,9 @@ def merge_tables(source: Tables, keys: Mapping[str, list[str]], store: SnapshotS
 def _label_different_rows(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """The different rows of each table, with ``_in_source`` and the ``_change`` of their key.
 
-    A key's rows meet in one window. Those of a crowded key would hold up its task, so they are
-    spread by all their columns instead, and their label is joined to them.
+    One row of each key is its ``_first``. A key's rows meet in one window. Those of a crowded key
+    would hold up its task, so they are spread by all their columns instead, and their label is
+    joined to them.
     """
     both = stack({"source": source, "target": target}, origin="_side")
     both = both.withColumn("_in_source", F.col("_side") == "source").drop("_side")
@@ -178,16 +182,19 @@ def _label_different_rows(source: DataFrame, target: DataFrame, keys: list[str])
     def in_windows(rows: DataFrame) -> DataFrame:
         same_key = Window.partitionBy(columns(keys))
         in_order = same_key.orderBy(*values, "_in_source")
-        is_copy = F.row_number().over(in_order) > F.rank().over(in_order)
-        different = rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+        places = {"_place": F.row_number().over(in_order), "_rank": F.rank().over(in_order)}
+        different = rows.withColumns(places).where(F.col("_place") == F.col("_rank"))
+        different = different.withColumn("_first", F.col("_place") == 1).drop(*places)
         return different.withColumn("_change", _change(values, lambda total: total.over(same_key)))
 
     is_crowded = crowded_keys(both, keys)
     if is_crowded is None:
         return in_windows(both)
-    spread = both.where(is_crowded).distinct()
-    labels = spread.groupBy(columns(keys)).agg(_change(values).alias("_change"))
+    spread, row = both.where(is_crowded).distinct(), F.struct(*values, "_in_source")
+    per_key = _change(values).alias("_change"), F.min(row).alias("_least")
+    labels = spread.groupBy(columns(keys)).agg(*per_key)
     joined = join_on_keys(spread, F.broadcast(labels), keys, "inner")
+    joined = joined.withColumn("_first", row.eqNullSafe(F.col("_least"))).drop("_least")
     return in_windows(both.where(~is_crowded)).unionByName(joined)
 
 

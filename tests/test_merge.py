@@ -2,6 +2,7 @@ from datetime import date
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -237,6 +238,41 @@ def test_quarantine_and_snapshot_are_written_without_another_shuffle(
     assert merged.counts == {"insert": 1, "update": 3, "delete": 1, "held": 1}
 
 
+def test_each_changed_key_is_listed_once_by_one_scan(store, table):
+    old = [("a", 1), ("b", 1), (None, 1), ("a", None), (None, None), ("a", 2), ("b", 2), (None, 3)]
+    new = [(None, None), ("x", None), ("c", 2), (None, 3), (None, 4), ("x", 5), ("y", 5)]
+    snapshot = store.seed("lines", table(old * 2))
+    merged = merge_with_quarantine(snapshot, table(new * 2), ["k"], store.quarantine("lines"))
+    expected = [(1, "delete"), (None, "held"), (2, "update"), (4, "insert"), (5, "held")]
+    assert_rows(merged.changes, expected)
+    assert merged.counts == {"insert": 1, "update": 1, "delete": 1, "held": 2}
+    plan = final_plan(merged.changes)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_changes_are_counted_at_most_once_and_only_when_needed(store, snapshot, table, monkeypatch):
+    monkeypatch.setattr(merge, "_count_types", counting := Mock(wraps=merge._count_types))
+    merged = merge_with_quarantine(snapshot, table(SOURCE), ["k"], store.quarantine("table"))
+    assert counting.call_count == 0
+    assert [merged.counts, merged.counts] == [{"insert": 1, "update": 4, "delete": 1}] * 2
+    assert counting.call_count == 1
+    assert merge_into(snapshot, table(SOURCE), ["k"]).counts == {}
+    assert counting.call_count == 2
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "counts"),
+    [([], [], {}), (TARGET, TARGET, {}), (TARGET, [], {"delete": 7}), ([], SOURCE, {"insert": 7})],
+)
+def test_empty_and_equal_tables_leave_an_empty_quarantine(store, table, old, new, counts):
+    quarantine = store.quarantine("lines")
+    merged = merge_with_quarantine(store.seed("lines", table(old)), table(new), ["k"], quarantine)
+    assert merged.counts == counts
+    assert_rows(merged.labelled_rows().drop("change_type"), new)
+    assert_rows(store["lines"], new)
+    assert_rows(quarantine.read(schema_from_files=True), [])
+
+
 def test_crowded_keys_are_merged_alike_and_spread_over_tasks(spark, store, table, monkeypatch):
     def crowd(value, key):
         return spark.range(0, 70_000, 1, 1).selectExpr(f"string({value}) AS v", f"int({key}) AS k")
