language_model_scores: shuffle symbols instead of texts

Symptom: Training and scoring wrote 3.3 times their input to the shuffle and read 4.4 times.
Evidence: On 0.51 GB, whole texts took 1,029 MB although the network reads only their symbols; words took 589 MB, mostly in padded arrays, and came back with every answer.
Fix: Tokenize where texts are read and send only what the next step needs: symbols, rare words joined by spaces, and counts alone as answers. Shards and model are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 931 -> 916 s, shuffle 1.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 5.59 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 84 -> 68 MB; at 6 GB of input CPU 5976 -> 5625 s, shuffle 19.56 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 55.16 -> 55.05 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 237 -> 136 MB; with hot keys, at 0.6 GB of input CPU 486 -> 492 s, shuffle 0.59 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.67 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -1,28 +1,45 @@
 """Adding up and looking up word counts, with the words shuffled in parcels.
 
 A corpus has so many rare words that a row for each would cost more than counting them. A parcel is
-one row with a list of words that share a hash bucket. The hash only routes them: words are compared
-in full. The number of buckets grows with the corpus, so a task's memory does not.
+one row with the words that share a hash bucket. The hash only routes them: words are compared in
+full. The number of buckets grows with the corpus, so a task's memory does not.
+
+Words hold no white space, so they travel joined by spaces. In an array, Spark would give each one
+eight bytes for its place, and pad it to a multiple of eight.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopmirror.llm.core.batches import flat, text_bytes
 from shopmirror.llm.core.ragged import Ragged, changes, offsets_of
 from shopmirror.llm.core.shards import dealt
 from shopmirror.llm.core.words import Words
 
-COUNTED = "bucket long, word array<string>, count array<long>"
-ASKED = "bucket long, word array<string>, shard long"
+COUNTED = "bucket long, word string, count array<long>"
+ASKED = "bucket long, word string, shard long"
+
+
+def joined(words: pa.ListArray) -> pa.Array:
+    """Each list of words as one string. An empty list is null, to tell it from the empty word."""
+    return pc.if_else(pc.greater(words.value_lengths(), 0), pc.binary_join(words, " "), None)
+
+
+def parted(strings: pa.Array) -> pa.ListArray:
+    """The lists of words that were ``joined``."""
+    return pc.split_pattern(strings, " ").fill_null([])
 
 
 def pack(words: pa.Table, buckets: int) -> pa.Table:
-    """One row per ``bucket`` of the column ``word``, with every column as a list."""
-    bucket = _marks(flat(words, "word")) % buckets
+    """One row per ``bucket``, in their order, with the column ``word`` joined and others as lists.
+
+    Buckets are ranges of the hash, so words packed together stay close for any number of buckets.
+    """
+    bucket = _marks(flat(words, "word")) * buckets >> 32
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     starts = np.flatnonzero(changes(bucket[order]))
     offsets = pa.array(np.append(starts, len(order)), pa.int32())
@@ -30,12 +47,19 @@ def pack(words: pa.Table, buckets: int) -> pa.Table:
         name: pa.ListArray.from_arrays(offsets, flat(words, name).take(order))
         for name in words.column_names
     }
-    return pa.table({"bucket": bucket[order[starts]], **lists})
+    return pa.table({"bucket": bucket[order[starts]], **lists, "word": joined(lists["word"])})
 
 
 def unpack(parcels: pa.Table) -> pa.Table:
     """One row per ``word`` of the parcels, with its ``count``."""
-    return pa.table({name: flat(parcels, name).flatten() for name in ("word", "count")})
+    words, counts = parted(flat(parcels, "word")), flat(parcels, "count")
+    return pa.table({"word": words.flatten(), "count": counts.flatten()})
+
+
+def counts_of(words: pa.Array, known: pa.Table) -> np.ndarray:
+    """The ``count`` that ``known`` gives each of the words; 0 if it lacks the ``word``."""
+    places = pc.index_in(words, flat(known, "word"))
+    return flat(known, "count").take(places).fill_null(0).to_numpy()
 
 
 def added_up(counts: pa.Table) -> pa.Table:
@@ -47,28 +71,29 @@ def added_up(counts: pa.Table) -> pa.Table:
 
 
 def totals(counted: DataFrame, buckets: int) -> DataFrame:
-    """Each ``word`` of ``COUNTED`` parcels with its whole ``count`` and its routing ``mark``."""
+    """Each ``word`` of ``COUNTED`` parcels with its whole ``count``."""
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        counts = added_up(unpack(parcels))
-        return counts.append_column("mark", pa.array(_marks(flat(counts, "word"))))
+        return added_up(unpack(parcels))
 
-    schema = "word string, count long, mark long"
-    return dealt(counted, "bucket", buckets).applyInArrow(add_up, schema)
+    return dealt(counted, "bucket", buckets).applyInArrow(add_up, "word string, count long")
 
 
 def look_up(asked: DataFrame, counts: DataFrame, buckets: int) -> DataFrame:
     """Give the words of ``ASKED`` parcels their ``count`` from ``totals``; 0 if they have none."""
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pack(pa.table(batch), buckets).to_batches()
+
     def answer(parcels: pa.Table, known: pa.Table) -> pa.Table:
-        words = flat(parcels, "word")
-        places = pc.index_in(words.flatten(), flat(known, "word"))
-        found = flat(known, "count").take(places).fill_null(0).to_numpy()
+        words = parted(flat(parcels, "word"))
+        found = counts_of(words.flatten(), unpack(known))
         lists = Ragged(found, offsets_of(words.value_lengths().to_numpy())).to_arrow()
-        return pa.table({"shard": parcels["shard"], "word": words, "count": lists})
+        return parcels.append_column("count", lists)
 
-    known = dealt(counts.withColumn("bucket", F.col("mark") % buckets), "bucket", buckets)
-    schema = "shard long, word array<string>, count array<long>"
+    known = dealt(counts.mapInArrow(packed, COUNTED), "bucket", buckets)
+    schema = f"{ASKED}, count array<long>"
     return dealt(asked, "bucket", buckets).cogroup(known).applyInArrow(answer, schema)
 
 

@@ -4,6 +4,9 @@ Training is one pass of local SGD. The documents are divided into phases, each t
 the one before. Every shard of a phase trains its own copy of the network, and Spark averages the
 copies, weighted by their tokens, into the start of the next phase. Shards depend only on the rows,
 so a repeated task, or a repeated run, learns the same.
+
+Texts are tokenized where they are read. Only their symbols are shuffled, and for scoring also the
+words too rare for every task to know their counts.
 """
 
 from dataclasses import dataclass
@@ -11,11 +14,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmirror.llm.core.batches import binary_array, flat, row_key, text_bytes, whole_text
-from shopmirror.llm.core.ragged import Ragged
+from shopmirror.llm.core.batches import (
+    binary_array,
+    flat,
+    map_slices,
+    row_key,
+    text_bytes,
+    whole_text,
+)
+from shopmirror.llm.core.ragged import Ragged, offsets_of
 from shopmirror.llm.core.shards import (
     SHARD_BYTES,
     by_shard,
@@ -30,6 +40,9 @@ from shopmirror.llm.lm.gru import Gru, Shape
 from shopmirror.llm.lm.vocabulary import SMOOTHING, Alphabet, Vocabulary, tokenize
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_PARTLY_SCORED = (
+    "shard long, doc_id long, n_known long, base_score double, score double, rare string"
+)
 _PIECE = "first long, weights binary"
 _LONG_TEXT_BYTES = 16_000
 _SHARDS_PER_BUCKET = 4
@@ -82,26 +95,33 @@ class LanguageModel:
         number, count = _shard_by_length(rows, shard_bytes)
         buckets = max(vocabulary.buckets, shard_count(count, _SHARDS_PER_BUCKET))
         scorer = _ShardScorer(vocabulary, self.network)
-
-        def shards() -> GroupedData:
-            return dealt(rows.withColumn("shard", number), "shard", count)
+        numbered = rows.select(number.alias("shard"), "doc_id", "text")
+        schema = f"{_PARTLY_SCORED}, symbols array<{vocabulary.alphabet.spark_type}>"
+        shards = dealt(map_slices(numbered, scorer.encode, schema), "shard", count)
 
         def ask(shard: pa.Table) -> pa.Table:
-            asked = parcels.pack(scorer.rare_words(shard), buckets)
+            asked = parcels.pack(_rare_words(shard), buckets)
             return asked.append_column("shard", pa.repeat(shard["shard"][0], asked.num_rows))
 
         def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            return scorer.score(shard, parcels.unpack(answers))
+            answered = ask(shard).append_column("count", answers.sort_by("bucket")["count"])
+            return scorer.score(shard, parcels.unpack(answered))
 
-        asked = shards().applyInArrow(ask, parcels.ASKED)
-        answered = dealt(parcels.look_up(asked, vocabulary.counts, buckets), "shard", count)
-        return shards().cogroup(answered).applyInArrow(score, _SCORES)
+        # A shard can tell which words it asked for, so only their counts travel back.
+        asked = shards.applyInArrow(ask, parcels.ASKED)
+        answers = parcels.look_up(asked, vocabulary.counts, buckets).drop("word")
+        return shards.cogroup(dealt(answers, "shard", count)).applyInArrow(score, _SCORES)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def _rare_words(shard: pa.Table) -> pa.Table:
+    """Each ``word`` of the column ``rare`` once, sorted, as the rows may arrive in any order."""
+    return pa.table({"word": parcels.parted(flat(shard, "rare")).flatten().unique().sort()})
+
+
 def _shard_by_length(rows: DataFrame, shard_bytes: int) -> tuple[Column, int]:
     """Each row's shard, and how many there are.
 
@@ -120,13 +140,18 @@ def _train_and_average(
     shape, start = network.shape, network.weights
     firsts = np.arange(0, len(start), max(1, SHARD_BYTES // (start.itemsize * shards)))
 
+    def encode(batch: pa.RecordBatch) -> dict:
+        distinct, texts = tokenize(batch["text"])
+        symbols = _per_token(alphabet.symbols(distinct), texts)
+        return {"row_key": batch["row_key"], "symbols": symbols.to_arrow()}
+
     def train(shard: pa.Table) -> pa.Table:
         scrambled = pc.sort_indices(pc.utf8_reverse(shard["row_key"]))
-        distinct, texts = tokenize(flat(shard, "text").take(scrambled))
+        symbols = flat(shard, "symbols").take(scrambled).flatten().to_numpy()
         copy = Gru(shape, start)
-        copy.train(alphabet.symbols(distinct).take(texts.values), rate)
+        copy.train(symbols, rate)
         pieces = binary_array(Ragged(copy.weights, np.append(firsts, len(start))))
-        tokens = np.full(len(firsts), len(texts.values))
+        tokens = np.full(len(firsts), len(symbols))
         return pa.table({"first": firsts, "weights": pieces, "tokens": tokens})
 
     def average(piece: pa.Table) -> pa.Table:
@@ -134,13 +159,18 @@ def _train_and_average(
         mean = np.average(weights, axis=0, weights=piece["tokens"].to_numpy()).astype(np.float32)
         return pa.table({"first": piece["first"][:1], "weights": [mean.tobytes()]})
 
-    copies = by_shard(rows, shards).applyInArrow(train, f"{_PIECE}, tokens long")
+    encoded = map_slices(rows, encode, f"row_key string, symbols array<{alphabet.spark_type}>")
+    copies = by_shard(encoded, shards).applyInArrow(train, f"{_PIECE}, tokens long")
     averaged = dealt(copies, "first", len(firsts)).applyInArrow(average, _PIECE).toArrow()
     if averaged.num_rows == 0:
         return network
     return Gru(shape, _weights_in(averaged.sort_by("first")))
 
 
+def _per_token(of_distinct: np.ndarray, texts: Ragged) -> Ragged:
+    return Ragged(of_distinct.take(texts.values), texts.offsets)
+
+
 def _weights_in(pieces: pa.Table) -> np.ndarray:
     return text_bytes(flat(pieces, "weights")).values.view(np.float32)
 
@@ -153,31 +183,41 @@ class _ShardScorer:
         self._masses, self._shape, self._weights = vocabulary.masses, network.shape, network.weights
         self._base_mass = vocabulary.total + SMOOTHING * (vocabulary.distinct + 1)
 
-    def rare_words(self, shard: pa.Table) -> pa.Table:
-        distinct, _ = tokenize(flat(shard, "text"))
-        rare = distinct.filter(pc.invert(pc.is_in(distinct, flat(self._frequent, "word"))))
-        return pa.table({"word": rare})
+    def encode(self, batch: pa.RecordBatch) -> dict:
+        """Per text: what its frequent tokens add to the scores, its other tokens, its symbols."""
+        distinct, texts = tokenize(batch["text"])
+        counts = parcels.counts_of(distinct, self._frequent)
+        symbols, is_frequent = self._alphabet.symbols(distinct), (counts > 0).take(texts.values)
+        rare = texts.filter(~is_frequent)
+        rare_words = pa.ListArray.from_arrays(rare.offsets, distinct.take(rare.values))
+        return {
+            "shard": batch["shard"],
+            "doc_id": batch["doc_id"],
+            **self._from_counts(texts.filter(is_frequent), counts, symbols),
+            "rare": parcels.joined(rare_words),
+            "symbols": _per_token(symbols, texts).to_arrow(),
+        }
 
     def score(self, shard: pa.Table, rare_counts: pa.Table) -> pa.Table:
-        distinct, texts = tokenize(flat(shard, "text"))
-        counts = np.zeros(len(distinct), np.int64)
-        for known in filter(len, (self._frequent, rare_counts)):
-            places = pc.index_in(distinct, flat(known, "word"))
-            counts += flat(known, "count").take(places).fill_null(0).to_numpy()
-        symbols = self._alphabet.symbols(distinct)
-        network = Gru(self._shape, self._weights)
-        of_symbols = network.log_likelihoods(Ragged(symbols.take(texts.values), texts.offsets))
-
-        def per_text(of_token: np.ndarray) -> np.ndarray:
-            return Ragged(of_token.take(texts.values), texts.offsets).sums()
-
-        within_symbols = per_text(np.log10((counts + SMOOTHING) / self._masses[symbols]))
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"],
-                "n_tokens": texts.lengths(),
-                "n_known": per_text(counts > 0),
-                "base_score": per_text(np.log10((counts + SMOOTHING) / self._base_mass)),
-                "score": Ragged(of_symbols, texts.offsets).sums() / np.log(10) + within_symbols,
-            }
+        """Complete the scores of ``encode`` with those of the rare tokens and of the network."""
+        rare = parcels.parted(flat(shard, "rare"))
+        words = rare.flatten().dictionary_encode()
+        of_rare = self._from_counts(
+            Ragged(words.indices.to_numpy(), offsets_of(rare.value_lengths().to_numpy())),
+            parcels.counts_of(words.dictionary, rare_counts),
+            self._alphabet.symbols(words.dictionary),
         )
+        scores = {name: shard[name].to_numpy() + part for name, part in of_rare.items()}
+        texts = Ragged.from_arrow(flat(shard, "symbols"))
+        of_symbols = Gru(self._shape, self._weights).log_likelihoods(texts)
+        scores["score"] += Ragged(of_symbols, texts.offsets).sums() / np.log(10)
+        return pa.table({"doc_id": shard["doc_id"], "n_tokens": texts.lengths(), **scores})
+
+    def _from_counts(self, texts: Ragged, counts: np.ndarray, symbols: np.ndarray) -> dict:
+        """Sums per text. Of the ``score``, counts give the tokens' shares within their symbols."""
+        terms = {
+            "n_known": counts > 0,
+            "base_score": np.log10((counts + SMOOTHING) / self._base_mass),
+            "score": np.log10((counts + SMOOTHING) / self._masses[symbols]),
+        }
+        return {name: _per_token(term, texts).sums() for name, term in terms.items()}

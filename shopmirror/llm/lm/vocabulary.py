@@ -50,6 +50,11 @@ class Alphabet:
     listed: pa.Array
     size: int
 
+    @property
+    def spark_type(self) -> str:
+        """Spark's name for the type that ``symbols`` returns."""
+        return {1: "tinyint", 2: "smallint", 4: "int"}[np.min_scalar_type(-self.size).itemsize]
+
     def symbols(self, tokens: pa.Array) -> np.ndarray:
         """The symbol of each token, in the narrowest signed type."""
         encoded = text_bytes(tokens)

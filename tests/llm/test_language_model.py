@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from shopmirror.llm.lm import parcels, scoring
 from shopmirror.llm.lm.gru import END, Gru, Shape
 from shopmirror.llm.lm.scoring import LanguageModel
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, with_clashing_columns, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 TINY = Shape(classes=3, class_size=4, embedding=3, hidden=5)
 
@@ -121,6 +122,45 @@ def test_counts_are_exact_and_averaged_shards_learn_word_order(spark):
     assert rows[0].score > rows[0].base_score / 4 and rows[2].score < rows[2].base_score
 
 
+def test_joined_words_keep_empty_lists_and_empty_words_apart():
+    lists = [[], [""], ["a", ""], ["", "é\xa0\x00", "a"], []]
+    assert parcels.parted(parcels.joined(pa.array(lists))).to_pylist() == lists
+
+
+def test_no_text_or_array_of_words_is_shuffled_and_scoring_tokenizes_once(spark, monkeypatch):
+    documents, shuffled = corpus(spark, counting_rhymes(random.Random(5), 30)), set()
+
+    def observed(rows, *arguments, repartition=type(documents).repartition):
+        shuffled.update(rows.dtypes)
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(type(documents), "repartition", observed)
+    model = LanguageModel.fit(documents, phases=1, max_frequent=10)
+    plan = final_plan(model.score(documents, shard_bytes=2_000))
+    names, types = zip(*shuffled)
+    assert "text" not in names and "array<string>" not in types
+    assert ("symbols", "array<smallint>") in shuffled
+    assert "ReusedExchange" in plan
+
+
+def test_odd_rows_score_alike_whichever_of_their_words_are_rare(spark):
+    texts = [*ODD_TEXTS, "one again", "one again", "again unseen"]
+    ids = [*range(len(ODD_TEXTS)), None, None, 0]
+    training, documents = corpus(spark, texts[:-1], ids[:-1]), corpus(spark, texts, ids)
+    model = LanguageModel.fit(training, TINY, phases=1, shard_bytes=500)
+
+    def scores(frequent):
+        vocabulary = replace(model.vocabulary, frequent=model.vocabulary.frequent[:frequent])
+        scored = replace(model, vocabulary=vocabulary).score(documents, shard_bytes=2_000)
+        return scored.sort("doc_id", "n_tokens").collect()
+
+    expected = scores(None)
+    assert [row[:3] for row in expected[:4]] == [(None, 3, 3), (None, 3, 3), (0, 1, 1), (0, 3, 2)]
+    for frequent in (0, 2):
+        for row, wanted in zip(scores(frequent), expected, strict=True):
+            assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-12)
+
+
 def test_an_empty_corpus_gives_an_untrained_model(spark):
     model = LanguageModel.fit(corpus(spark, []), phases=1)
     assert model.score(corpus(spark, [])).count() == 0
